@@ -1,0 +1,122 @@
+"""What the keepers of the manifest and the register should look at, even if a release loads."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quarterbook.conventions import ORIGINAL, STANDARD_LAYOUT, SheetLayout
+from quarterbook.functions.labels import each_label
+from quarterbook.functions.periods import is_calendar_quarter, period_ordinal, year_and_quarter
+from quarterbook.operators.grouping import first_per_group, with_previous
+from quarterbook.releases.admission import LIST_ORDER
+from quarterbook.releases.sheets import data_rows, dated_entries, read_rows, vintage_rows
+
+
+def release_warnings(
+    manifest: DataFrame,
+    sheets: DataFrame,
+    organisations: DataFrame,
+    layout: SheetLayout = STANDARD_LAYOUT,
+) -> DataFrame:
+    """What loading each release would silently drop, blank out, repeat or leave unmatched.
+
+    - `dropped_figures`: the row has figures but no new headcount, so it is not a data row.
+    - `empty_restatement`: its null restatement would displace last quarter's figures.
+    - `period_gap`: the sheet restates another quarter than the one directly before.
+    - `repeated_name`: an earlier row of the sheet has the same name.
+    - `unresolved_new`, `unresolved_previous`: the register has no single match for that quarter.
+    """
+    rows = read_rows(manifest, sheets, layout)
+    entries = dated_entries(manifest, sheets, layout)
+
+    previous_figure = F.coalesce("previous_headcount", "previous_fte")
+    skipped = F.isnotnull("name_cell") & ~F.col("is_data")
+    by_row = each_label(
+        {
+            "dropped_figures": skipped
+            & (F.col("row_idx") >= layout.first_body_row)
+            & F.coalesce("new_fte", previous_figure).isNotNull(),
+            "empty_restatement": F.col("is_data") & previous_figure.isNull(),
+        }
+    )
+    own = rows.select("release_id", "row_idx", by_row.alias("warning"), "organisation_name")
+
+    gaps = entries.where("previous_period != new_period - 1").select(
+        "release_id", F.lit(layout.label_row), F.lit("period_gap"), F.lit(None)
+    )
+
+    names = rows.where("is_data").select("release_id", "row_idx", "organisation_name")
+    repeated_names = (
+        names.groupBy("release_id", "organisation_name")
+        .agg(F.min("row_idx").alias("first_row"), F.count("*").alias("listings"))
+        .where("listings > 1")
+    )
+    repeats = (
+        names.join(repeated_names, ["release_id", "organisation_name"])
+        .where("row_idx > first_row")
+        .select("release_id", "row_idx", F.lit("repeated_name"), "organisation_name")
+    )
+
+    which = F.when(F.col("original") == ORIGINAL, "unresolved_new").otherwise("unresolved_previous")
+    unresolved = (
+        vintage_rows(entries, sheets, organisations, layout)
+        .where("year IS NOT NULL AND organisation_id IS NULL")
+        .select("release_id", "row_idx", which, "organisation_name")
+    )
+    return own.union(gaps).union(repeats).union(unresolved)
+
+
+def roster_changes(
+    manifest: DataFrame, sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT
+) -> DataFrame:
+    """The names that each release adds or drops, against the last one of its series with names."""
+    names = data_rows(manifest, sheets, layout).select("release_id", "organisation_name")
+    listed = manifest.select("series_id", *LIST_ORDER).join(
+        names.select("release_id").distinct(), "release_id"
+    )
+    steps = (
+        with_previous(listed, "series_id", "entry_idx", "release_id")
+        .where(F.isnotnull("previous_release_id"))
+        .withColumn("roster_id", F.explode(F.array("release_id", "previous_release_id")))
+    )
+    in_later = F.col("roster_id") == F.col("release_id")
+    step_and_name = ["series_id", "release_id", "previous_release_id", "organisation_name"]
+    return (
+        steps.join(names.withColumnRenamed("release_id", "roster_id"), "roster_id")
+        .groupBy(*step_and_name)
+        .agg(F.bool_or(in_later).alias("now"), F.bool_or(~in_later).alias("before"))
+        .where("now != before")
+        .select(*step_and_name, F.when(F.col("now"), "added").otherwise("dropped").alias("change"))
+    )
+
+
+def release_calendar(manifest: DataFrame) -> DataFrame:
+    """Every quarter from each series' first listed one to its last, and how it was listed.
+
+    `lag_days` runs from the end of the quarter to its first entry, which is `out_of_order` if a
+    later quarter stands before it in the list. Unlisted quarters have 0 `entries`.
+    """
+    listed = manifest.where(is_calendar_quarter()).select(
+        "series_id", period_ordinal().alias("listed_period"), *LIST_ORDER, "listed_at"
+    )
+    quarters = first_per_group(
+        listed, ["series_id", "listed_period"], LIST_ORDER, F.count("*").alias("entries")
+    )
+    latest_first = Window.partitionBy("series_id").orderBy(F.desc("listed_period"))
+    listed_period = F.col("listed_period")
+    until = F.coalesce(F.lag(listed_period).over(latest_first) - 1, listed_period)
+    calendar = quarters.withColumns(
+        {"until": until, "out_of_order": F.min("entry_idx").over(latest_first) < F.col("entry_idx")}
+    ).withColumn("period", F.explode(F.sequence(listed_period, "until")))
+
+    year, quarter = year_and_quarter()
+    is_listed = F.col("period") == listed_period
+    lag_days = F.datediff("listed_at", F.last_day(F.make_date(year, quarter * 3, F.lit(1))))
+    return calendar.select(
+        "series_id",
+        year,
+        quarter,
+        F.when(is_listed, F.col("entries")).otherwise(0).alias("entries"),
+        F.when(is_listed, F.col("release_id")).alias("first_release_id"),
+        F.when(is_listed, lag_days).alias("lag_days"),
+        F.when(is_listed, F.col("out_of_order")).alias("out_of_order"),
+    )
