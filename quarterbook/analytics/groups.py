@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarterbook.analytics.organisations import neighbour
 from quarterbook.functions.figures import sum_or_zero
 from quarterbook.functions.periods import interval_bounds, year_and_quarter
+from quarterbook.operators.grouping import splittable_join
 from quarterbook.operators.temporal import interval_join, latest_starter
 from quarterbook.operators.vintages import best_known_figures, body_rows
 from quarterbook.workspace import materialize
@@ -43,7 +44,7 @@ def group_quarter_totals(ledger: DataFrame, group_spells: DataFrame) -> DataFram
     totals = materialize(total_by_group(best_known_figures(ledger, "headcount", "fte"), group_spells))
     series_quarter = ["series_id", "year", "quarter"]
     whole = totals.groupBy(*series_quarter).agg(F.sum("fte").alias("series_fte"))
-    return totals.join(whole, series_quarter).select(
+    return splittable_join(totals, whole, series_quarter).select(
         *totals.columns, F.try_divide("fte", "series_fte").alias("fte_share")
     )
 

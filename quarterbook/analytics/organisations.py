@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.labels import first_label
 from quarterbook.functions.periods import quarter_of, year_and_quarter
+from quarterbook.operators.grouping import splittable_join
 from quarterbook.operators.vintages import BODY, best_known_figures, placed_rows
 
 BODY_COLUMNS = ("series_id", "organisation_id")
@@ -206,7 +207,7 @@ def reporting_gaps(ledger: DataFrame) -> DataFrame:
         .where("from_period <= to_period")
     )
     start, end = F.col("from_period"), F.col("to_period")
-    return gaps.join(calendars, "series_id").select(
+    return splittable_join(gaps, calendars, ["series_id"]).select(
         *BODY_COLUMNS,
         start,
         end,

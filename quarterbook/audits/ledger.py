@@ -7,9 +7,10 @@ from quarterbook.conventions import ORIGINAL, RESTATED, TOTAL_ROW
 from quarterbook.functions.figures import sum_or_zero
 from quarterbook.functions.labels import each_label, first_label
 from quarterbook.functions.periods import (
+    OPEN_END,
+    OPEN_START,
     interval_bounds,
     is_calendar_quarter,
-    is_covered,
     period_ordinal,
 )
 from quarterbook.operators.grouping import (
@@ -18,9 +19,10 @@ from quarterbook.operators.grouping import (
     join_nulls_equal,
     repeated_keys,
 )
-from quarterbook.operators.temporal import interval_join, merge_intervals, resolve_entity_id
+from quarterbook.operators.temporal import interval_join, resolve_entity_id, timeline
 from quarterbook.operators.vintages import SERIES_QUARTER, choose_vintage, preferred_vintage
 from quarterbook.sources.schemas import LEDGER_COLUMNS
+from quarterbook.workspace import materialize_as_table
 
 # A load gives each name one row per quarter and vintage; copies agree in all the rest as well.
 ROW_KEY = ("organisation_name", *SERIES_QUARTER, "original")
@@ -35,7 +37,8 @@ def distinct_rows(ledger: DataFrame) -> DataFrame:
 def surplus_copies(ledger: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows that `distinct_rows` left out of `kept`, with the `kept_id` that stands for each."""
     repeated = kept.where("copies > 1").select(*ROW_CONTENT, F.col("id").alias("kept_id"))
-    return join_nulls_equal(ledger, repeated, ROW_CONTENT, "inner").where("id != kept_id")
+    copies = join_nulls_equal(ledger, materialize_as_table(repeated), ROW_CONTENT, "inner")
+    return copies.where("id != kept_id")
 
 
 def flag_conflicts(kept: DataFrame) -> DataFrame:
@@ -51,8 +54,14 @@ def unresolved_names(ledger: DataFrame, organisations: DataFrame) -> DataFrame:
     `ambiguous` between several, or is `now_resolvable`.
     """
     name = ["series_id", "organisation_name"]
-    registered = organisations.select("series_id", "name").distinct().toDF(*name)
-    unmatched = resolve_entity_id(ledger.where(F.isnull("organisation_id")), organisations)
+    registered = organisations.selectExpr(
+        "series_id", "name AS organisation_name", "true AS registered"
+    ).distinct()
+    unmatched = (
+        ledger.where(F.isnull("organisation_id"))
+        .groupBy(*name, "year", "quarter")
+        .agg(F.count("*").alias("n_rows"), F.max("headcount").alias("headcount"))
+    )
     period, holders = period_ordinal(), F.coalesce("holders", F.lit(0))
     reason = first_label(
         {
@@ -64,10 +73,11 @@ def unresolved_names(ledger: DataFrame, organisations: DataFrame) -> DataFrame:
         otherwise="now_resolvable",
     )
     return (
-        unmatched.join(registered.withColumn("registered", F.lit(True)), name, "left")
+        resolve_entity_id(unmatched, organisations)
+        .join(registered, name, "left")
         .groupBy(*name, reason.alias("reason"))
         .agg(
-            F.count("*").alias("n_rows"),
+            F.sum("n_rows").alias("n_rows"),
             F.min(period).alias("first_period"),
             F.max(period).alias("last_period"),
             F.max("headcount").alias("max_headcount"),
@@ -103,24 +113,31 @@ def _value_problems(ledger: DataFrame) -> DataFrame:
 def _register_problems(
     ledger: DataFrame, organisations: DataFrame, group_spells: DataFrame
 ) -> DataFrame:
-    key = ["organisation_id"]
-    with_spells = group_spells.select(*key).distinct().withColumn("has_spells", F.lit(True))
-    lifetimes = organisations.select(F.col("id").alias("organisation_id"), *interval_bounds())
-    # Merged spells are disjoint, so joining them cannot multiply a ledger row.
-    memberships = merge_intervals(group_spells.select(*key, *interval_bounds()), key)
-    rows = (
-        ledger.where(F.isnotnull("organisation_id"))
-        .select("id", "series_id", *key, F.when(is_calendar_quarter(), period_ordinal()).alias("at"))
-        .join(lifetimes.join(with_spells, key, "left"), key, "left")
-        .withColumns({"known": F.isnotnull("start_period"), "existed": is_covered("at")})
-        .drop("start_period", "end_period")
+    """The register is made into one timeline per body first, so the ledger is joined only once."""
+    key, counters = ["organisation_id"], ["known", "alive", "has_spells", "in_spell"]
+
+    def intervals(dated: DataFrame, always: str, within_bounds: str) -> DataFrame:
+        for_ever = (F.lit(-OPEN_END).alias("start_period"), F.lit(OPEN_END).alias("end_period"))
+        return dated.select(*key, *for_ever, F.lit(always).alias("counter")).union(
+            dated.select(*key, *interval_bounds(), F.lit(within_bounds))
+        )
+
+    register = intervals(organisations.withColumnRenamed("id", *key), "known", "alive").union(
+        intervals(group_spells, "has_spells", "in_spell")
+    )
+    counted = register.selectExpr("*", *(f"int(counter = '{c}') AS {c}" for c in counters))
+    dated = is_calendar_quarter()
+    placed = interval_join(
+        ledger.where(F.isnotnull(*key)),
+        timeline(counted, key, counters).where("known > 0"),
+        key,
+        F.coalesce(period_ordinal(), F.lit(OPEN_START)),
     )
     problems = {
-        "unknown_organisation": ~F.col("known"),
-        "outside_validity": ~F.col("existed"),
-        "outside_spells": F.isnotnull("at") & F.col("has_spells") & F.isnull("start_period"),
+        "unknown_organisation": F.isnull("known"),
+        "outside_validity": dated & F.expr("alive = 0"),
+        "outside_spells": dated & F.expr("has_spells > 0 AND in_spell = 0"),
     }
-    placed = interval_join(rows, memberships, key, F.col("at"))
     return placed.select("id", "series_id", each_label(problems).alias("problem"))
 
 

@@ -14,8 +14,7 @@ INDETERMINATE = "Indeterminate"
 LEFT_THE_SERVICE = "Non-civil service"
 
 # The longest texts that the ledger stores, in code points.
-MAX_NAME_LENGTH = 200
-MAX_VINTAGE_LENGTH = 20
+TEXT_LIMITS = {"organisation_name": 200, "original": 20}
 
 # The sheet of a hand-kept history workbook, and the texts that mean "no value" in it.
 HISTORY_SHEET = "Data.Collated"

@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterbook.functions import ColumnOrName
+from quarterbook.functions import ColumnOrName, as_column
 
 # The code points with the Unicode White_Space property. Spark's `trim` knows only the plain space.
 WHITE_SPACE = (
@@ -36,19 +36,19 @@ def strip_footnote(name: ColumnOrName, pattern: str = FOOTNOTE_PATTERN) -> Colum
 
 
 def _substitute(name: Column, old: Column, new: Column) -> Column:
-    nothing = F.lit("")
-    return strip_text(F.replace(name, F.coalesce(old, nothing), F.coalesce(new, nothing)))
+    changed = strip_text(F.replace(name, old, F.coalesce(new, F.lit(""))))
+    return F.when(name.contains(old), changed).otherwise(name)
 
 
 def remove_literals(name: Column, removals: ColumnOrName) -> Column:
-    """Delete each text of the array `removals` from `name`, in order, stripping after each."""
+    """Delete each text of the array `removals` from a stripped `name`, in order, stripping anew."""
     return F.aggregate(
         F.coalesce(removals, F.array()), name, lambda text, old: _substitute(text, old, F.lit(""))
     )
 
 
 def replace_literals(name: Column, replacements: ColumnOrName) -> Column:
-    """Apply an array of `(old_text, new_text)` to `name`, in order, stripping after each."""
+    """Apply an array of `(old_text, new_text)` to a stripped `name`, in order, stripping anew."""
     return F.aggregate(
         F.coalesce(replacements, F.array()),
         name,
@@ -58,7 +58,9 @@ def replace_literals(name: Column, replacements: ColumnOrName) -> Column:
 
 def strip_iteration_suffix(name: ColumnOrName) -> Column:
     """`name` without any " - 2017 iteration" tag, wherever it stands."""
-    return F.regexp_replace(name, ITERATION_PATTERN, "")
+    name = as_column(name)
+    untagged = F.regexp_replace(name, ITERATION_PATTERN, "")
+    return F.when(name.contains("iteration"), untagged).otherwise(name)
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
@@ -84,9 +86,7 @@ def words(plain: ColumnOrName) -> Column:
 
 def trigrams(plain: ColumnOrName) -> Column:
     """The distinct runs of three code points in `plain`; none if it is shorter."""
-    starts = F.when(F.length(plain) >= 3, F.sequence(F.lit(1), F.length(plain) - 2))
-    runs = F.transform(starts.otherwise(F.array()), lambda start: F.substring(plain, start, 3))
-    return F.array_distinct(runs)
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit("(?s)(?=(...))."), 1))
 
 
 def jaccard(first: ColumnOrName, second: ColumnOrName) -> Column:

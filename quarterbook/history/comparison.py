@@ -9,6 +9,7 @@ from quarterbook.history.backfill import NUMBER_TYPES, named_rows
 from quarterbook.operators.reconcile import Reconciliation, reconcile
 from quarterbook.reporting.dimension import Lookups
 from quarterbook.reporting.reports import legacy_report
+from quarterbook.workspace import materialize_as_table
 
 COMPARISON_KEY = ("series_id", "year", "quarter", "organisation", "original")
 
@@ -44,7 +45,8 @@ def reconcile_history(history: DataFrame, ledger: DataFrame, lookups: Lookups) -
     left = named_rows(history).withColumns(
         {name: F.regexp_replace(name, r"\.0\z", "") for name in NUMBER_TYPES}
     )
-    covered = ledger.join(history.select("series_id").distinct(), "series_id", "left_semi")
+    series = materialize_as_table(history.select("series_id").distinct())
+    covered = ledger.join(series, "series_id", "left_semi")
     right = in_history_style(legacy_report(covered, lookups), lookups.label_rules).withColumns(
         {name: F.col(name).cast("string") for name in NUMBER_TYPES}
     )

@@ -14,22 +14,23 @@ def profile_history(history: DataFrame) -> DataFrame:
     """One row per text column: its blanks, NA tokens and values, and what those values are like.
 
     All counts are exact but `distinct_values`, an estimate. It takes one scan, and each task
-    passes on a single row.
+    passes on a single row per column.
     """
-    profiles = []
-    for name in HISTORY_COLUMNS:
-        text = F.col(name)
-        is_token = text.isin(*HISTORY_NA_VALUES)
-        value = F.when((text != "") & ~is_token, text)
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count_if(text.isNull() | (text == "")).alias("blanks"),
-                F.count_if(is_token).alias("na_tokens"),
-                F.count(value).alias("present"),
-                F.count_if(value.rlike(NUMBER_PATTERN)).alias("numbers"),
-                F.max(F.length(value)).alias("max_length"),
-                estimate(distinct_sketch(value)).alias("distinct_values"),
-            )
+    text, value = F.col("text"), F.col("value")
+    is_token = text.isin(*HISTORY_NA_VALUES)
+    cells = history.fillna("").unpivot([], list(HISTORY_COLUMNS), "column_name", "text")
+    # These rows have no text and count as nothing; they keep the columns of an empty history.
+    names = history.sparkSession.tvf.explode(F.lit(list(HISTORY_COLUMNS))).toDF("column_name")
+    return (
+        cells.unionByName(names, allowMissingColumns=True)
+        .withColumn("value", F.when((text != "") & ~is_token, text))
+        .groupBy("column_name")
+        .agg(
+            F.count_if(text == "").alias("blanks"),
+            F.count_if(is_token).alias("na_tokens"),
+            F.count(value).alias("present"),
+            F.count_if(value.rlike(NUMBER_PATTERN)).alias("numbers"),
+            F.max(F.length(value)).alias("max_length"),
+            estimate(distinct_sketch(value)).alias("distinct_values"),
         )
-    return history.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    )

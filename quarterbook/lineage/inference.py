@@ -16,7 +16,7 @@ from quarterbook.functions.periods import period_ordinal, year_and_quarter
 from quarterbook.functions.text import jaccard, plain_form, words
 from quarterbook.lineage.successions import succession_edges
 from quarterbook.models.logistic import logistic
-from quarterbook.operators.grouping import first_per_group
+from quarterbook.operators.grouping import first_per_group, splittable_join
 from quarterbook.operators.vintages import best_known_figures
 from quarterbook.workspace import materialize
 
@@ -92,17 +92,21 @@ def _events(bodies: DataFrame, links: DataFrame, group_spells: DataFrame) -> Dat
     )
 
 
-def _clues(band_offsets: tuple[int, ...]) -> Column:
+def _combined(clues: Column, details: Column) -> Column:
+    def extended(clue: Column) -> Column:
+        return F.transform(details, lambda detail: F.concat(clue, F.lit("|"), detail))
+
+    return F.flatten(F.transform(clues, extended))
+
+
+def _clues(size_slack: int) -> Column:
     """A generator of an event's clues: its words, and its group, type and size in combination."""
     band = F.floor(F.log(SAME_STAFF_FACTOR, "staff"))
-    sizes = [F.lit("any"), *((band + offset).cast("string") for offset in band_offsets)]
-    clues = [
-        F.concat(size, F.lit("|"), group, F.lit("|"), kind)
-        for size in sizes
-        for group in (F.lit("any"), F.col("group"))
-        for kind in (F.lit("any"), F.col("type"))
-    ]
-    return F.explode(F.concat(F.array_compact(F.array(*clues)), "words")).alias("clue")
+    bands = F.sequence(band - size_slack, band + size_slack).cast("array<string>")
+    clues = F.array(F.lit(""))
+    for values in (bands, F.array("group"), F.array("type")):
+        clues = _combined(clues, F.array_append(F.coalesce(values, F.array()), "any"))
+    return F.explode(F.concat(F.array_compact(clues), F.coalesce("words", F.array()))).alias("clue")
 
 
 def _candidates(events: DataFrame) -> DataFrame:
@@ -111,15 +115,15 @@ def _candidates(events: DataFrame) -> DataFrame:
     body = F.struct("organisation_id", "name", "type", "group", "words", "staff", "kind", "was_split")
     departures = events.where("departs")
     telling = (
-        departures.select(*place, "organisation_id", _clues((-1, 0, 1)))
+        departures.select(*place, "organisation_id", _clues(size_slack=1))
         .groupBy(*place, "clue")
         .agg(F.count("*").alias("departures"), F.min("organisation_id").alias("predecessor_id"))
         .where("departures = 1")
     )
     arrivals = events.where("NOT departs")
+    offered = arrivals.select(*place, "organisation_id", _clues(size_slack=0))
     pairs = (
-        arrivals.select(*place, "organisation_id", _clues((0,)))
-        .join(telling, [*place, "clue"])
+        splittable_join(offered, telling, [*place, "clue"])
         .select("organisation_id", "handover", "predecessor_id")
         .distinct()
     )

@@ -8,6 +8,7 @@ from quarterbook.analytics.organisations import positive_fte
 from quarterbook.conventions import INDETERMINATE, LEFT_THE_SERVICE
 from quarterbook.functions.periods import interval_bounds, year_and_quarter
 from quarterbook.operators import graph
+from quarterbook.operators.grouping import splittable_join
 from quarterbook.operators.vintages import best_known_figures
 from quarterbook.workspace import materialize
 
@@ -32,12 +33,8 @@ def succession_closure(links: DataFrame) -> DataFrame:
     """Every direct and indirect successor of each body. One on a cycle is its own successor."""
     edges = succession_edges(links)
     succeeded = edges.selectExpr("source AS target", "true AS succeeded").distinct()
-    return (
-        graph.shortest_paths(edges)
-        .join(succeeded, "target", "left")
-        .selectExpr(
-            "source AS ancestor_id", "target AS descendant_id", "hops", "succeeded IS NULL AS is_final"
-        )
+    return splittable_join(graph.shortest_paths(edges), succeeded, ["target"], "left").selectExpr(
+        "source AS ancestor_id", "target AS descendant_id", "hops", "succeeded IS NULL AS is_final"
     )
 
 
@@ -59,11 +56,11 @@ def expected_successors(links: DataFrame, organisations: DataFrame) -> DataFrame
     )
     stop = F.when(F.isnull("source"), F.col("id")).otherwise(F.col("target"))
     name = F.when(F.isnull("last_determinate_id"), INDETERMINATE).otherwise(F.col("stop_name"))
-    return (
-        organisations.join(walks, F.col("id") == F.col("source"), "left")
-        .select(F.col("id").alias("organisation_id"), stop.alias("last_determinate_id"))
-        .join(stops, "last_determinate_id", "left")
-        .select("organisation_id", name.alias("expected_name"), "last_determinate_id")
+    walked = organisations.join(walks, F.col("id") == F.col("source"), "left").select(
+        F.col("id").alias("organisation_id"), stop.alias("last_determinate_id")
+    )
+    return splittable_join(walked, stops, ["last_determinate_id"], "left").select(
+        "organisation_id", name.alias("expected_name"), "last_determinate_id"
     )
 
 
@@ -102,7 +99,7 @@ def lineage_families(links: DataFrame, organisations: DataFrame) -> DataFrame:
     families = members.groupBy("component").agg(
         F.min("organisation_id").alias("family_id"), F.count("*").alias("family_size")
     )
-    return members.join(families, "component").drop("component")
+    return splittable_join(members, families, ["component"]).drop("component")
 
 
 def lineage_staffing(ledger: DataFrame, links: DataFrame, organisations: DataFrame) -> DataFrame:

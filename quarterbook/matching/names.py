@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.text import plain_form
 from quarterbook.operators.graph import connected_components
-from quarterbook.operators.grouping import salted_join
+from quarterbook.operators.grouping import salted_join, splittable_join
 from quarterbook.operators.similarity import edit_distance_join, trigram_self_join
 from quarterbook.workspace import materialize
 
@@ -41,14 +41,14 @@ def suggest_matches(
         .where(F.col("spelling") <= choices)
     )
     closest_first = Window.partitionBy("scope", "text").orderBy("distance", "suggested_name")
-    return (
+    closest = (
         edit_distance_join(_forms(unknown), _forms(known), max_distance)
         .join(known.withColumnRenamed("text", "match"), ["scope", "match"])
         .withColumn("choice", F.row_number().over(closest_first))
         .where(F.col("choice") <= choices)
-        .join(unknown, ["scope", "text"])
-        .select(*name, "choice", "suggested_name", "distance")
     )
+    suggestions = splittable_join(unknown, closest, ["scope", "text"])
+    return suggestions.select(*name, "choice", "suggested_name", "distance")
 
 
 def variant_clusters(ledger: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -72,7 +72,7 @@ def variant_clusters(ledger: DataFrame, max_distance: int = 2) -> DataFrame:
     clusters = members.groupBy("cluster").agg(
         commonest.alias("standard_name"), F.count("*").alias("cluster_size")
     )
-    return members.join(clusters, "cluster").drop("cluster")
+    return splittable_join(members, clusters, ["cluster"]).drop("cluster")
 
 
 def similar_organisations(organisations: DataFrame, threshold: float = 0.7) -> DataFrame:

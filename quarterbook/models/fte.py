@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.analytics.organisations import BODY_COLUMNS, history_window, neighbour, positive_fte
 from quarterbook.functions.periods import year_and_quarter
+from quarterbook.operators.grouping import splittable_join
 from quarterbook.workspace import materialize
 
 # A body's ratio of FTE to headcount is kept in thousandths, which bounds the state of its median.
@@ -73,15 +74,8 @@ def impute_fte(ledger: DataFrame, held_out: Column | None = None) -> DataFrame:
     by_series = by_body.groupBy("series_id").agg(F.median("body_ratio").alias("series_ratio"))
     overall = by_body.agg(F.median("body_ratio")).scalar()
     best_ratio = F.coalesce("body_ratio", "series_ratio", overall, F.lit(RATIO_STEPS)) / RATIO_STEPS
-    return (
-        rows.where(is_target)
-        .join(by_body, body, "left")
-        .join(by_series, "series_id", "left")
-        .select(
-            "id",
-            "series_id",
-            "headcount",
-            "fte",
-            (F.col("headcount") * best_ratio).alias("estimated_fte"),
-        )
+    targets = rows.where(is_target).join(by_body, body, "left")
+    estimate = (F.col("headcount") * best_ratio).alias("estimated_fte")
+    return splittable_join(targets, by_series, ["series_id"], "left").select(
+        "id", "series_id", "headcount", "fte", estimate
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import plain_form, words
-from quarterbook.operators.grouping import first_per_group
+from quarterbook.operators.grouping import first_per_group, splittable_join
 from quarterbook.workspace import materialize
 
 # A word counts as if it had also been seen in this many names of all types in their usual mix.
@@ -46,6 +46,6 @@ def classify_types(organisations: DataFrame, held_out: Column | None = None) ->
         .agg((-F.sum("evidence")).alias("doubt"))
     )
     predictions = first_per_group(scores, ["name"], ["doubt", "predicted_type"])
-    return targets.join(predictions, "name", "left").selectExpr(
+    return splittable_join(targets, predictions, ["name"], "left").selectExpr(
         "id AS organisation_id", "name", "type AS actual_type", "predicted_type"
     )

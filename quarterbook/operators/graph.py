@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.workspace import materialize, materialize_counting
+from quarterbook.operators.grouping import splittable_join
+from quarterbook.workspace import materialize, materialize_as_table, materialize_counting
 
 # Edges that one task contracts together; this bounds its memory.
 CONTRACTION_ROWS = 1_000_000
@@ -69,7 +70,8 @@ def final_shares(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     parts = edges.groupBy("source").agg((1 / F.count("*")).alias("share"))
-    shares, flowing = edges.join(parts, "source").withColumn("ended", F.lit(False)), True
+    shares = splittable_join(edges, parts, ["source"]).withColumn("ended", F.lit(False))
+    flowing = True
     while flowing:
         passed_on = (
             shares.where("NOT ended")
@@ -115,15 +117,14 @@ def _local_roots(edges: DataFrame, seed: int, contraction_rows: int) -> DataFram
         return pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
     def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_rows = [], 0
+        held = None
         for batch in batches:
-            held.append(batch)
-            held_rows += batch.num_rows
-            if held_rows >= contraction_rows:
-                yield contract(pa.Table.from_batches(held))
-                held, held_rows = [], 0
-        if held_rows:
-            yield contract(pa.Table.from_batches(held))
+            held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+            while held.num_rows >= contraction_rows:
+                yield contract(held.slice(0, contraction_rows))
+                held = held.slice(contraction_rows)
+        if held:
+            yield contract(held)
 
     node_type = edges.schema["source"].dataType.simpleString()
     return (
@@ -144,7 +145,7 @@ def connected_components(edges: DataFrame, contraction_rows: int = CONTRACTION_R
     """
     levels = []
     for seed in count():
-        roots = materialize(_local_roots(edges, seed, contraction_rows))
+        roots = materialize_as_table(_local_roots(edges, seed, contraction_rows))
         parents = roots.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(parents)
         ties = (
@@ -157,7 +158,8 @@ def connected_components(edges: DataFrame, contraction_rows: int = CONTRACTION_R
             break
     components = levels.pop()
     for parents in reversed(levels):
-        components = parents.join(components.toDF("component", "merged"), "component", "left").select(
+        merged = components.toDF("component", "merged")
+        components = splittable_join(parents, merged, ["component"], "left").select(
             "node", F.coalesce("merged", "component").alias("component")
         )
     return components

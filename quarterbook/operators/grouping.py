@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.workspace import materialize_as_table
+
 # Rows of one key that a task takes on at a time.
 BLOCK_ROWS = 2048
 
@@ -23,6 +25,21 @@ def first_per_group(
     return grouped.select(*keys, "_first.*", *grouped.columns[len(keys) + 1 :])
 
 
+def splittable_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which Spark's adaptive execution is free to split a hot key of `rows`.
+
+    Spark splits a skewed partition only if neither input, nor the step after the join, shares the
+    join's partitioning; so not next to an aggregation or window on the same keys. Joining on a
+    hash of the keys as well gives the join a partitioning of its own. A small `lookup` is still
+    broadcast.
+    """
+    route = F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
+    left, right = (side.withColumn("_route", route) for side in (rows, lookup))
+    return left.join(right, ["_route", *keys], how).drop("_route")
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys` as a grouping would see them: a null matches a null."""
     renamed = {key: f"_{key}" for key in keys}
@@ -40,9 +57,22 @@ def outside_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_nulls_equal(rows, keys, keys.columns, "left_anti")
 
 
+def not_yet_in(batch: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `batch` whose `keys` are not in `held`.
+
+    `held` is first cut down to the batch's keys, so that a small batch need not shuffle all of it.
+    """
+    seen = held.join(batch.select(*keys), list(keys), "left_semi")
+    return batch.join(seen.select(*keys).distinct(), list(keys), "left_anti")
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The values of `keys` that more than one row has."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
+    """The values of `keys` that more than one row has.
+
+    They are usually few, so they are stored: joining them back then need not shuffle `rows` again.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return materialize_as_table(counts.where("_rows > 1").drop("_rows"))
 
 
 def with_previous(

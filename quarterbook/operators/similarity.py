@@ -12,11 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import jaccard, trigrams
-from quarterbook.operators.grouping import BLOCK_ROWS, salted_join
+from quarterbook.operators.grouping import BLOCK_ROWS, salted_join, splittable_join
 from quarterbook.workspace import materialize
 
 PIECE_LENGTH = 3
 
+# The length of a trigram set's signature, in 64-bit words.
+SIGNATURE_WORDS = 4
+
+
+def _with_crowding(pieces: DataFrame, crowding: DataFrame) -> DataFrame:
+    """Add `key_rows`. As a left join, this can never broadcast the exploded `pieces`."""
+    return splittable_join(pieces, crowding, crowding.columns[:-1], "left")
+
 
 def _piece_width(length: Column, max_distance: int) -> Column:
     """The width, up to PIECE_LENGTH, at which a text has more pieces than edits can spoil."""
@@ -67,8 +75,7 @@ def edit_distance_join(
     rarest_first = Window.partitionBy("scope", "text").orderBy("key_rows", "before")
     slack = max_distance - F.abs("shift_before")
     lookups = (
-        _disjoint_pieces(probes, max_distance)
-        .join(crowding, ["scope", "piece"], "left")
+        _with_crowding(_disjoint_pieces(probes, max_distance), crowding)
         .withColumn("rarity", F.row_number().over(rarest_first))
         .where((F.col("rarity") <= max_distance + 1) & F.isnotnull("key_rows"))
         .withColumn("shift_before", F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance))))
@@ -84,9 +91,8 @@ def edit_distance_join(
         .where("before >= 0 AND after >= 0")
     )
     place = ["scope", "piece", "before", "after"]
-    candidates = salted_join(
-        lookups, pieces.join(crowding, ["scope", "piece"]), place, "match", block_rows
-    )
+    index = _with_crowding(pieces, crowding)
+    candidates = salted_join(lookups, index, place, "match", block_rows)
     distance = F.levenshtein("text", "match", max_distance).alias("distance")
     return candidates.select("scope", "text", "match", distance).where("distance >= 0").distinct()
 
@@ -96,38 +102,59 @@ def _at_least(size: Column, fraction: Fraction) -> Column:
     return F.ceil(size * fraction.numerator / fraction.denominator)
 
 
+def _fronts(texts: DataFrame, bound: Fraction) -> DataFrame:
+    """Each text's rarest trigrams: so many that a match must share one of them.
+
+    `remaining` counts the trigrams from this one on. `bits` has one bit flipped for each trigram.
+    """
+    grams = texts.selectExpr("scope", "text", "bigint(size(grams)) AS size", "explode(grams) AS gram")
+    crowding = grams.groupBy("scope", "gram").agg(F.count("*").alias("key_rows"))
+    rarest_first = Window.partitionBy("scope", "text").orderBy("key_rows", "gram")
+    whole_text = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bit = f"pmod(hash(gram), {64 * SIGNATURE_WORDS})"
+    signature = (
+        F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0))").over(whole_text)
+        for word in range(SIGNATURE_WORDS)
+    )
+    remaining = F.col("size") - F.row_number().over(rarest_first) + 1
+    return (
+        _with_crowding(grams, crowding)
+        .withColumns({"remaining": remaining, "bits": F.array(*signature)})
+        .where((F.col("remaining") >= _at_least(F.col("size"), bound)) & (F.col("key_rows") > 1))
+    )
+
+
 def trigram_self_join(texts: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """`(scope, text, match, similarity)`, once per pair of texts whose trigram sets are alike.
 
     `similarity` is the Jaccard index, at least `threshold`. With trigrams ordered rarest first, two
-    such sets must share one near the front of both (Xiao and others, "Efficient similarity joins
-    for near duplicate detection", 2008).
+    such sets share one near the front of both (Xiao and others, "Efficient similarity joins for
+    near duplicate detection", 2008). They also differ in at least as many trigrams as their
+    signatures do in bits (Sandes and others, "Bitmap filter", 2020), which turns most candidates
+    away in a few instructions.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     bound = Fraction(threshold).limit_denominator(10_000)
-    grams = texts.withColumn("grams", trigrams("text")).select(
-        "scope", "text", F.size("grams").cast("long").alias("size"), F.explode("grams").alias("gram")
-    )
-    crowding = grams.groupBy("scope", "gram").agg(F.count("*").alias("key_rows"))
-    rarest_first = Window.partitionBy("scope", "text").orderBy("key_rows", "gram")
-    size, remaining = F.col("size"), F.col("remaining")
-    fronts = materialize(
-        grams.join(crowding, ["scope", "gram"])
-        .withColumn("remaining", size - F.row_number().over(rarest_first) + 1)
-        .where((remaining >= _at_least(size, bound)) & (F.col("key_rows") > 1))
-    )
-    smaller = fronts.where(remaining >= _at_least(size, 2 * bound / (1 + bound))).withColumnsRenamed(
-        {"text": "match", "size": "match_size", "remaining": "match_remaining"}
-    )
-    needed_overlap = _at_least(size + F.col("match_size"), bound / (1 + bound))
-    return (
-        salted_join(fronts, smaller, ["scope", "gram"], "match", block_rows)
-        .where("match_size < size OR (match_size = size AND match < text)")
+    sets = materialize(texts.withColumn("grams", trigrams("text")))
+    fronts = materialize(_fronts(sets, bound))
+    as_match = {"text": "match"} | {c: f"match_{c}" for c in ("size", "remaining", "bits", "grams")}
+    smaller = fronts.where(F.col("remaining") >= _at_least(F.col("size"), 2 * bound / (1 + bound)))
+
+    both_sizes = F.col("size") + F.col("match_size")
+    needed_overlap = _at_least(both_sizes, bound / (1 + bound))
+    differing = " + ".join(f"bit_count(bits[{w}] ^ match_bits[{w}])" for w in range(SIGNATURE_WORDS))
+    candidates = (
+        salted_join(fronts, smaller.withColumnsRenamed(as_match), ["scope", "gram"], "match", block_rows)
+        .where(F.expr(differing) <= both_sizes - 2 * needed_overlap)
         .where(F.least("remaining", "match_remaining") >= needed_overlap)
+        .where("match_size < size OR (match_size = size AND match < text)")
         .select("scope", "text", "match")
         .distinct()
-        .withColumns({"grams": trigrams("text"), "match_grams": trigrams("match")})
+    )
+    return (
+        candidates.join(sets, ["scope", "text"])
+        .join(sets.withColumnsRenamed(as_match), ["scope", "match"])
         .select("scope", "text", "match", jaccard("grams", "match_grams").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

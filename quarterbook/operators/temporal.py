@@ -115,15 +115,16 @@ def interval_join(
     """Attach every spell with the same `keys` that covers `period`; facts without one stay.
 
     Facts with a null key match nothing, yet a shuffle would send them all to one task. Name a text
-    column with many values in `spread_nulls_by` to route them by that instead.
+    column with many values in `spread_nulls_by` to route them by that instead. The hash among the
+    join keys lets Spark split any other hot key, as in `splittable_join`.
     """
     renamed = {key: f"_{key}" for key in keys}
-    conditions = [is_covered(period)]
-    for key, spell_key in renamed.items():
-        routed = F.coalesce(key, spread_nulls_by) if spread_nulls_by else F.col(key)
-        conditions += [routed == F.col(spell_key), F.isnotnull(key)]
-    joined = facts.join(spells.withColumnsRenamed(renamed), conditions, "left")
-    return joined.drop(*renamed.values())
+    routed = [f"coalesce({key}, {spread_nulls_by})" if spread_nulls_by else key for key in keys]
+    conditions = [f"xxhash64({', '.join(routed)}) = xxhash64({', '.join(renamed.values())})"]
+    conditions += [f"{route} = _{key} AND {key} IS NOT NULL" for route, key in zip(routed, keys)]
+    typed = spells.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    matches = F.expr(" AND ".join(conditions)) & is_covered(period)
+    return facts.join(typed.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
 
 
 def name_timeline(organisations: DataFrame) -> DataFrame:

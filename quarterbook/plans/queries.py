@@ -4,6 +4,7 @@ Each does the whole job, writes included, in a new store under the session's sha
 inputs never change. To keep a store from run to run, use the command line or the jobs themselves.
 """
 
+import os
 import sys
 from contextlib import nullcontext
 
@@ -12,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.history import comparison
 from quarterbook.plans import load, maintain, migrate, publish
 from quarterbook.releases.admission import select_latest_releases
-from quarterbook.releases.layout import infer_layouts, realign_sheets
+from quarterbook.releases.layout import repair_sheets
 from quarterbook.reporting.dimension import Lookups
-from quarterbook.sources.database import Database, embedded_database
+from quarterbook.sources.database import URL_VARIABLE, Database, embedded_database
 from quarterbook.sources.inputs import Inputs
 from quarterbook.sources.landing import Workbooks, land_workbooks, read_landing
 from quarterbook.sources.ledger import empty_store, ledger_copy
 from quarterbook.sources.schemas import LEDGER_COLUMNS
 from quarterbook.sources.tables import DECODED_SHEETS, DIFFERENCE_COUNTS, DIFFERENCES, LEDGER
-from quarterbook.workspace import materialize, materialize_as_table
+from quarterbook.workspace import materialize
 
 
 def _with_origin(rows: DataFrame, *provenance: str) -> DataFrame:
@@ -61,7 +62,7 @@ def ingest_realigned_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the backlog after moving changed layouts back into place; return the rows appended."""
     inputs = Inputs(spark, data_dir)
     manifest, sheets = _releases(inputs)
-    realigned = materialize_as_table(realign_sheets(sheets, infer_layouts(manifest, sheets)))
+    realigned = repair_sheets(manifest, sheets)
     return _with_origin(_trial_load(inputs, manifest, realigned).rows, "release_id", "row_idx")
 
 
@@ -191,9 +192,18 @@ def deduplicate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_ledger_database(
-    spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "staff_ledger"
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    table: str = "staff_ledger_trial",
 ) -> DataFrame:
-    """Copy the ledger to a SQL database, by default an embedded one; return its quarterly counts."""
+    """Copy the ledger to a table in a SQL database, and return that table's quarterly counts.
+
+    The database is `database`, else the one that the environment names, else a throwaway one
+    inside Spark's own process.
+    """
+    if database is None and URL_VARIABLE in os.environ:
+        database = Database.from_environment()
     with (
         nullcontext(database) if database else embedded_database(spark) as target,
         ledger_copy(Inputs(spark, data_dir)).transaction() as transaction,

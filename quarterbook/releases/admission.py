@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.periods import is_calendar_quarter, period_ordinal
-from quarterbook.operators.grouping import first_per_group
+from quarterbook.operators.grouping import first_per_group, splittable_join
 from quarterbook.operators.vintages import count_period_rows
 from quarterbook.releases.sheets import PERIOD_COLUMNS
 
@@ -38,7 +38,7 @@ def guard_releases(entries: DataFrame, ledger: DataFrame) -> DataFrame:
 
     new_rows, restated_rows = held("new_period", "n_rows"), held("previous_period", "restated_rows")
     readable = F.isnotnull("new_period") & F.isnotnull("previous_period")
-    return entries.join(calendars, "series_id", "left").select(
+    return splittable_join(entries, calendars, ["series_id"], "left").select(
         *entries.columns,
         new_rows.alias("new_quarter_rows"),
         restated_rows.alias("restated_rows"),

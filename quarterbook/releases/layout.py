@@ -9,6 +9,8 @@ from quarterbook.functions.labels import first_label
 from quarterbook.functions.periods import parse_period, period_label, period_ordinal
 from quarterbook.functions.text import strip_text
 from quarterbook.operators.grouping import first_per_group
+from quarterbook.releases.checks import layout_checks, run_checks
+from quarterbook.workspace import materialize_as_table
 
 # The ways in which publishers word the two column headers, and remarks such as "(p)" on a label.
 HEADCOUNT_HEADER = r"(?iU)\A\s*head[\s-]*counts?\b"
@@ -59,18 +61,16 @@ def _header_blocks(sheets: DataFrame) -> DataFrame:
 
 
 def _figure_cells(blocks: DataFrame) -> DataFrame:
-    """Give the later label to the new quarter, and each label the headers that stand under it."""
+    """Give each label the headers under it. The new quarter is the listed one, else the latest."""
 
     def first_from(positions: str, start: Column) -> Column:
         return F.array_min(F.filter(positions, lambda at: at >= start))
 
-    latest_first = F.sort_array("labels.periods", asc=False)
-    new_label = F.array_min(
-        F.filter(latest_first, lambda label: label["period"] == latest_first[0]["period"])
-    )
-    earlier = F.filter("labels.periods", lambda label: label["period"] < F.col("new_label.period"))
+    as_listed = F.filter("labels.periods", lambda label: label["period"] == period_ordinal())
+    new_label = F.coalesce(F.get(as_listed, 0), F.array_max("labels.periods"))
+    others = F.array_remove("labels.periods", F.col("new_label"))
     labelled = blocks.withColumn("new_label", new_label).withColumn(
-        "previous_label", F.get(earlier, 0)
+        "previous_label", F.get(others, 0)
     )
     columns = {}
     for prefix in ("new", "previous"):
@@ -84,6 +84,8 @@ def _figure_cells(blocks: DataFrame) -> DataFrame:
         )
     return labelled.select(
         "release_id",
+        "series_id",
+        F.isnotnull(F.get(as_listed, 0)).alias("period_as_listed"),
         F.col("title.row_idx").alias("title_row"),
         F.col("title.texts")[0].alias("title_cell"),
         F.col("labels.row_idx").alias("label_row"),
@@ -110,7 +112,7 @@ def infer_layouts(
 ) -> DataFrame:
     """Where the title, labels, headers, names and figures of each listed sheet really are.
 
-    Positions are found by content alone. `status` is "standard" if they are the usual ones,
+    Positions are found by content. `status` is "standard" if they are the usual ones,
     "moved" if they were all found elsewhere, and "unrecognised" if any is missing.
     `period_as_listed` tells whether the quarter found is the one that the manifest expects.
     """
@@ -131,7 +133,7 @@ def infer_layouts(
         otherwise="moved",
     )
     return (
-        manifest.join(_figure_cells(_header_blocks(sheets)), "release_id")
+        _figure_cells(manifest.join(_header_blocks(sheets), "release_id"))
         .join(_name_cells(sheets), "release_id", "left")
         .select(
             "release_id",
@@ -140,9 +142,7 @@ def infer_layouts(
             *usual,
             "new_period",
             "previous_period",
-            F.coalesce(F.col("new_period") == period_ordinal(), F.lit(False)).alias(
-                "period_as_listed"
-            ),
+            "period_as_listed",
             F.coalesce("supporting_rows", F.lit(0)).alias("supporting_rows"),
         )
     )
@@ -153,8 +153,8 @@ def realign_sheets(
 ) -> DataFrame:
     """Rewrite each recognised sheet in the standard layout; the others stay as they are.
 
-    Labels and headers get their standard wording. The result goes through the usual checks, so a
-    wrong title, quarter or total is still refused.
+    Labels and headers get their standard wording. Rows of the table keep their `row_idx`, unless
+    the standard header block needs their place.
     """
     width = max(standard.name_cell, *standard.figure_cells.values()) + 1
 
@@ -174,7 +174,7 @@ def realign_sheets(
     at, moved = F.col("row_idx"), F.col("status") == "moved"
     below_headers = at - F.greatest("header_row", "label_row")
     body = row(
-        below_headers + standard.first_body_row - 1,
+        F.greatest(at, below_headers + standard.first_body_row - 1),
         {position: found(role) for role, position in roles.items()},
     )
     # The other cells stay at the end of the row: an NA token may occur only there.
@@ -194,3 +194,17 @@ def realign_sheets(
         .select("release_id", F.inline(F.array(realigned)))
         .where(F.isnotnull("row_idx"))
     )
+
+
+def repair_sheets(
+    manifest: DataFrame, sheets: DataFrame, standard: SheetLayout = STANDARD_LAYOUT
+) -> DataFrame:
+    """`sheets`, with those that fail a layout check realigned and all others untouched.
+
+    A load checks the result as usual, so a wrong title, quarter or total is still refused.
+    """
+    results = run_checks(manifest, sheets, layout_checks(standard), standard)
+    failing = materialize_as_table(results.where("NOT passed").select("release_id").distinct())
+    suspects = sheets.join(failing, "release_id", "left_semi")
+    realigned = realign_sheets(suspects, infer_layouts(manifest, suspects, standard), standard)
+    return sheets.join(failing, "release_id", "left_anti").union(materialize_as_table(realigned))

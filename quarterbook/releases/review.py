@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.conventions import ORIGINAL, STANDARD_LAYOUT, SheetLayout
 from quarterbook.functions.labels import each_label
 from quarterbook.functions.periods import is_calendar_quarter, period_ordinal, year_and_quarter
-from quarterbook.operators.grouping import first_per_group, with_previous
+from quarterbook.operators.grouping import first_per_group, splittable_join, with_previous
 from quarterbook.releases.admission import LIST_ORDER
 from quarterbook.releases.sheets import data_rows, dated_entries, read_rows, vintage_rows
 
@@ -51,7 +51,7 @@ def release_warnings(
         .where("listings > 1")
     )
     repeats = (
-        names.join(repeated_names, ["release_id", "organisation_name"])
+        splittable_join(names, repeated_names, ["release_id", "organisation_name"])
         .where("row_idx > first_row")
         .select("release_id", "row_idx", F.lit("repeated_name"), "organisation_name")
     )

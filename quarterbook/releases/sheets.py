@@ -4,10 +4,12 @@ A sheet is its rows `(release_id, row_idx, cells)`. No sheet is ever gathered in
 cleaned one by one, and what is said about a whole sheet comes from aggregates.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.conventions import MAX_NAME_LENGTH, ORIGINAL, RESTATED, STANDARD_LAYOUT, SheetLayout
+from quarterbook.conventions import ORIGINAL, RESTATED, STANDARD_LAYOUT, TEXT_LIMITS, SheetLayout
 from quarterbook.functions.figures import is_storable_figure, parse_figure
 from quarterbook.functions.periods import parse_period, quarter_of, year_of
 from quarterbook.functions.text import (
@@ -17,7 +19,9 @@ from quarterbook.functions.text import (
     strip_footnote,
     strip_text,
 )
+from quarterbook.operators.grouping import splittable_join
 from quarterbook.operators.temporal import resolve_entity_id
+from quarterbook.workspace import materialize_as_table
 
 RULE_COLUMNS = ("na_values", "name_removals", "name_replacements")
 PERIOD_COLUMNS = ("new_period", "previous_period")
@@ -38,7 +42,8 @@ def _header_cell(row: int, position: int) -> Column:
     return blank_to_null(strip_text(F.max(F.when(F.col("row_idx") == row, cell(position)))))
 
 
-def period_cells(layout: SheetLayout = STANDARD_LAYOUT) -> list[Column]:
+@cache
+def period_cells(layout: SheetLayout) -> list[Column]:
     """Aggregates over a sheet: `new_period` and `previous_period`, null where unreadable."""
     on_label_row = F.col("row_idx") == layout.label_row
     return [
@@ -47,7 +52,8 @@ def period_cells(layout: SheetLayout = STANDARD_LAYOUT) -> list[Column]:
     ]
 
 
-def header_cells(layout: SheetLayout = STANDARD_LAYOUT) -> list[Column]:
+@cache
+def header_cells(layout: SheetLayout) -> list[Column]:
     """Aggregates over a sheet: its `title`, periods, four column `headers` and `first_group`."""
     name = cell(layout.name_cell)
     named_row = F.when((F.col("row_idx") >= layout.first_body_row) & (name != ""), F.col("row_idx"))
@@ -82,7 +88,21 @@ def dated_entries(
     manifest: DataFrame, sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT
 ) -> DataFrame:
     """The manifest entries that have a sheet, with the two periods that the sheet names."""
-    return manifest.join(sheets.groupBy("release_id").agg(*period_cells(layout)), "release_id")
+    periods = sheets.groupBy("release_id").agg(*period_cells(layout))
+    return materialize_as_table(manifest.join(periods, "release_id"))
+
+
+@cache
+def _reading_steps(layout: SheetLayout) -> tuple[dict[str, Column], ...]:
+    """The columns that `read_rows` adds, in steps of which each builds on the last."""
+    positions = {"name_cell": layout.name_cell, **layout.figure_cells}
+    is_data = F.isnotnull("name_cell") & F.isnotnull("new_headcount")
+    without_remarks = remove_literals(F.col("listed_name"), "name_removals")
+    return (
+        {name: null_sentinels(cell(at), F.col("na_values")) for name, at in positions.items()},
+        {"is_data": is_data, "listed_name": F.when(is_data, strip_footnote("name_cell"))},
+        {"organisation_name": replace_literals(without_remarks, "name_replacements")},
+    )
 
 
 def read_rows(
@@ -94,18 +114,10 @@ def read_rows(
     has a name and a new headcount, which group headings and notes lack. Only such a row has a
     `listed_name`, without its footnote marker, and an `organisation_name`, after all name rules.
     """
-    positions = {"name_cell": layout.name_cell, **layout.figure_cells}
-    values = {name: null_sentinels(cell(at), F.col("na_values")) for name, at in positions.items()}
-    is_data = F.isnotnull("name_cell") & F.isnotnull("new_headcount")
-    without_remarks = remove_literals(F.col("listed_name"), "name_removals")
-    return (
-        sheets.join(entries, "release_id")
-        .withColumns(values)
-        .withColumns(
-            {"is_data": is_data, "listed_name": F.when(is_data, strip_footnote("name_cell"))}
-        )
-        .withColumn("organisation_name", replace_literals(without_remarks, "name_replacements"))
-    )
+    rows = splittable_join(sheets, entries, ["release_id"])
+    for columns in _reading_steps(layout):
+        rows = rows.withColumns(columns)
+    return rows
 
 
 def data_rows(
@@ -118,9 +130,10 @@ def data_rows(
     )
 
 
+@cache
 def is_storable(*figures: str) -> Column:
     """Whether a row's `organisation_name` and the texts in `figures` fit the ledger."""
-    storable = F.length("organisation_name") <= MAX_NAME_LENGTH
+    storable = F.length("organisation_name") <= TEXT_LIMITS["organisation_name"]
     for figure in figures:
         storable &= is_storable_figure(figure)
     return storable

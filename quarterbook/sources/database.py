@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.conventions import TEXT_LIMITS
 from quarterbook.operators.columns import enforce_schema
 from quarterbook.sources.schemas import LEDGER_SCHEMA
-from quarterbook.sources.tables import TEXT_LIMITS
 
 URL_VARIABLE = "QUARTERBOOK_JDBC_URL"
 PROPERTY_VARIABLES = {"user": "QUARTERBOOK_JDBC_USER", "password": "QUARTERBOOK_JDBC_PASSWORD"}
@@ -75,12 +75,10 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_environment(cls, required: bool = False) -> "Database | None":
-        """The database that QUARTERBOOK_JDBC_URL names, if it is set."""
+    def from_environment(cls) -> "Database":
+        """The database that QUARTERBOOK_JDBC_URL names, with the login set beside it."""
         if URL_VARIABLE not in os.environ:
-            if required:
-                raise ValueError(f"Set {URL_VARIABLE} to the JDBC address of the database")
-            return None
+            raise ValueError(f"Set {URL_VARIABLE} to the JDBC address of the database")
         login = {key: os.environ[var] for key, var in PROPERTY_VARIABLES.items() if var in os.environ}
         return cls(os.environ[URL_VARIABLE], login)
 

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,27 +11,38 @@ from pyspark.sql.types import StructType
 
 from quarterbook.operators.columns import enforce_schema, require_columns
 from quarterbook.sources.database import Database
+from quarterbook.sources.files import FileSystem
 from quarterbook.sources.schemas import HISTORY_COLUMNS, INPUT_SCHEMAS
 
 
-def scan_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read the columns of `schema` from one of these kinds of `location`.
+def location_kind(location: str) -> Literal["table", "database", "json", "parquet"]:
+    """Which of these `location` is.
 
     - `table:NAME`: a table in Spark's catalog.
     - `database:NAME`: a table or view in the SQL database that the environment names.
     - a path ending in `.json`: a JSON array of records, which suits a hand-kept manifest.
     - any other path: Parquet.
     """
-    kind, _, name = location.partition(":")
-    if kind == "table":
-        return enforce_schema(spark.table(name), StructType.fromDDL(schema))
-    if kind == "database":
-        rows = Database.from_environment(required=True).read(spark, name)
-        return enforce_schema(rows, StructType.fromDDL(schema))
-    reader = spark.read.schema(schema)
-    if location.endswith(".json"):
-        return reader.json(location, multiLine=True, mode="FAILFAST")
-    return reader.parquet(location)
+    prefix = location.partition(":")[0]
+    if ":" in location and prefix in ("table", "database"):
+        return prefix
+    return "json" if location.endswith(".json") else "parquet"
+
+
+def scan_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The columns of `schema`, in its types, from any kind of `location`."""
+    name = location.partition(":")[2]
+    match location_kind(location):
+        case "parquet":
+            return spark.read.schema(schema).parquet(location)
+        case "json":
+            return spark.read.schema(schema).json(location, multiLine=True, mode="FAILFAST")
+        case "table":
+            return enforce_schema(spark.table(name), StructType.fromDDL(schema))
+        case "database":
+            declared = StructType.fromDDL(schema)
+            split_by = "series_id" if "series_id" in declared.names else None
+            return enforce_schema(Database.from_environment().read(spark, name, split_by), declared)
 
 
 def query_source(
@@ -77,11 +88,14 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet table `name` as a stream of its present and future files."""
+        location = self.location(name)
+        if not FileSystem(self.spark, location).exists(location):
+            raise FileNotFoundError(location)
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a folder or a pattern; braces make a single file's path into a pattern.
-        return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", self.location(name)))
+        return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", location))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.conventions import TEXT_LIMITS
 from quarterbook.operators.columns import enforce_schema
-from quarterbook.sources.inputs import Inputs
+from quarterbook.sources.inputs import Inputs, location_kind
 from quarterbook.sources.store import Store, Transaction
-from quarterbook.sources.tables import LEDGER, PROVENANCE, TEXT_LIMITS
+from quarterbook.sources.tables import LEDGER, PROVENANCE
 from quarterbook.workspace import run_folder
 
 
@@ -32,13 +33,19 @@ def replace_ledger(transaction: Transaction, rows: DataFrame) -> DataFrame:
     return transaction.replace(LEDGER, _admissible(rows))
 
 
-def open_store(spark: SparkSession, root: str, first_ledger: str | None = None) -> Store:
-    """The store at `root`. If it has no ledger yet, it starts from the Parquet at `first_ledger`."""
-    store = Store(spark, root)
-    if first_ledger:
-        with store.transaction() as transaction:
-            if not transaction.has(LEDGER):
-                transaction.adopt(LEDGER, first_ledger)
+def open_store(inputs: Inputs, root: str) -> Store:
+    """The store at `root`. If it has no ledger yet, it starts from the input `staff_ledger`.
+
+    A Parquet ledger is not copied: the store reads it where it is, and never changes it.
+    """
+    store = Store(inputs.spark, root)
+    with store.transaction() as transaction:
+        if not transaction.has(LEDGER):
+            location = inputs.location("staff_ledger")
+            if location_kind(location) == "parquet":
+                transaction.adopt(LEDGER, location)
+            else:
+                replace_ledger(transaction, inputs.read("staff_ledger"))
     return store
 
 
@@ -49,5 +56,4 @@ def empty_store(spark: SparkSession) -> Store:
 
 def ledger_copy(inputs: Inputs) -> Store:
     """A new store in the shared folder whose ledger is a writable copy of the input ledger."""
-    root = run_folder(inputs.spark, "store")
-    return open_store(inputs.spark, root, inputs.location("staff_ledger"))
+    return open_store(inputs, run_folder(inputs.spark, "store"))

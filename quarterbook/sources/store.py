@@ -97,7 +97,7 @@ class Snapshot:
         self._recorded = {"tables": {}, "marks": {}}
         if version:
             self._recorded = json.loads(store.files.read_text(store.commit_file(version)))
-        self.marks: dict[str, int] = dict(self._recorded["marks"])
+        self.marks = dict(self._recorded["marks"])
         self._segments = {
             name: [Segment(**segment) for segment in segments]
             for name, segments in self._recorded["tables"].items()
@@ -119,10 +119,15 @@ class Snapshot:
         """The rows of `table` in its declared columns and types; none if it was never written."""
         return self._scan(table, self.segments(table))
 
-    def appended_since(self, table: Table, version: int) -> DataFrame | None:
-        """The rows that `table` gained after `version`, or None if it also lost some."""
-        earlier, now = self.store.snapshot(version).segments(table), self.segments(table)
-        return self._scan(table, now[len(earlier) :]) if now[: len(earlier)] == earlier else None
+    def bookmark(self, table: Table) -> list:
+        """The present state of `table`, in a form that can be kept among the `marks`."""
+        return [[segment.path, segment.superseded] for segment in self.segments(table)]
+
+    def appended_since(self, table: Table, bookmark: list) -> DataFrame | None:
+        """The rows that `table` has gained since `bookmark`, or None if it has also lost some."""
+        if self.bookmark(table)[: len(bookmark)] != bookmark:
+            return None
+        return self._scan(table, self.segments(table)[len(bookmark) :])
 
     def _location(self, segment: Segment) -> str:
         return segment.path if segment.adopted else f"{self.store.root}/{segment.path}"
@@ -156,8 +161,10 @@ class Transaction(Snapshot):
 
     def adopt(self, table: Table, path: str) -> None:
         """Start `table` as a writable copy of the files at `path`, which are only ever read."""
-        location = FileSystem(self.store.spark, path).qualified(path)
-        self._segments[table.name] = [Segment(location, adopted=True)]
+        files = FileSystem(self.store.spark, path)
+        if not files.exists(path):
+            raise FileNotFoundError(path)
+        self._segments[table.name] = [Segment(files.qualified(path), adopted=True)]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to `table`."""

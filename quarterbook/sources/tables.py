@@ -1,11 +1,9 @@
 """The tables that the jobs keep in a store."""
 
-from quarterbook.conventions import MAX_NAME_LENGTH, MAX_VINTAGE_LENGTH
 from quarterbook.sources.schemas import HISTORY_FIGURE_COLUMNS, INPUT_SCHEMAS, LEDGER_SCHEMA
 from quarterbook.sources.store import Table
 
 BY_QUARTER = ("year", "quarter")
-TEXT_LIMITS = {"organisation_name": MAX_NAME_LENGTH, "original": MAX_VINTAGE_LENGTH}
 
 # Where a ledger row came from: a row of a release, or a row of a history file. Null if unknown.
 PROVENANCE = "release_id bigint, source_file string, row_idx bigint"
@@ -138,3 +136,5 @@ QUARTER_SKETCHES = Table(
     "quarter_sketches", "year int, quarter int, n_rows bigint, organisations binary, names binary"
 )
 NAME_MATCH_MODEL = Table("name_match_model", "feature string, weight double")
+
+STORED_TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

@@ -33,7 +33,7 @@ class Decoded:
 
 
 def _decode(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per file, its `keys` beside either all rows of its sheet or a single `problem`."""
+    """Each file's `keys` beside the rows of its sheet, then a closing row with any `problem`."""
     schema = pa.schema({"row_idx": pa.int64(), "cells": pa.list_(pa.utf8()), "problem": pa.utf8()})
 
     def decode_file(content: bytes, sheet_name: str) -> list[pa.RecordBatch]:
@@ -43,12 +43,12 @@ def _decode(files: DataFrame, keys: Sequence[str]) -> DataFrame:
                 pa.record_batch([*zip(*rows), [None] * len(rows)], schema)
                 for rows in batched(xlsx.sheet_rows(content, sheet_name), ROWS_PER_BATCH)
             ]
-            problem = "the sheet is empty"
+            problem = None if parts else "the sheet is empty"
         except xlsx.MissingSheetError:
             parts, problem = [], "the workbook has no such sheet"
         except xlsx.DAMAGE as damage:
             parts, problem = [], f"the file is damaged: {damage!r}"
-        return parts or [pa.record_batch([[None], [None], [problem]], schema)]
+        return [*parts, pa.record_batch([[None], [None], [problem]], schema)]
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,16 +71,13 @@ def read_sheet_grid(contents: DataFrame, requests: DataFrame, keys: Sequence[str
     """
     requests = materialize_as_table(requests)
     decoded = materialize(_decode(contents.join(requests, "file"), keys))
-    failures = decoded.where(F.isnotnull("problem")).select(*keys, "problem")
-    read = decoded.where(F.isnull("problem"))
-    problems = (
-        requests.join(read.select(*keys).distinct(), list(keys), "left_anti")
-        .join(failures, list(keys), "left")
-        .fillna({"problem": "the file is missing or empty"})
+    opened = decoded.where(F.isnull("row_idx")).selectExpr(*keys, "problem", "true AS opened")
+    problems = requests.join(opened, list(keys), "left").selectExpr(
+        "source_file", "sheet_name", "if(opened, problem, 'the file is missing or empty') AS problem"
     )
     return Decoded(
-        read.select(*keys, "row_idx", "cells"),
-        problems.select("source_file", "sheet_name", "problem"),
+        decoded.where(F.isnotnull("row_idx")).select(*keys, "row_idx", "cells"),
+        problems.where(F.isnotnull("problem")),
     )
 
 
@@ -153,6 +150,6 @@ def read_sheet_table(
     rows = grid.rows.where("row_idx > 0").join(layouts.where(F.isnull("problem")), "source_file")
     refused = layouts.where(F.isnotnull("problem")).select(*grid.problems.columns)
     return Decoded(
-        rows.selectExpr("series_id", "source_file", "row_idx", *values),
+        materialize(rows.selectExpr("series_id", "source_file", "row_idx", *values)),
         grid.problems.unionByName(refused),
     )

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterbook.operators.grouping import first_per_group
+from quarterbook.operators.grouping import among_keys, first_per_group, not_yet_in
 from quarterbook.sources.store import Store, Transaction
 from quarterbook.sources.tables import FILE_FINGERPRINTS, WEEKLY_ARRIVALS
 from quarterbook.streaming.batches import start_stream
 
 WEEK = ["kind", "week_start"]
+SERIES_WEEK = ["series_id", *WEEK]
 SAME_DOWNLOAD = ["series_id", "size", "digest"]
 COUNTS = ("n_files", "n_bytes", "n_series", "repeats")
 
@@ -37,10 +38,10 @@ def update_weekly_arrivals(transaction: Transaction, files: DataFrame) -> None:
     that place from one counted long ago, so the first of each content concerned is chosen anew.
     """
     held = transaction.read(FILE_FINGERPRINTS)
-    unseen = fingerprints(files).join(held, "source_file", "left_anti")
+    unseen = not_yet_in(fingerprints(files), held, ["source_file"])
     new = transaction.append(FILE_FINGERPRINTS, unseen)
-    rivals = held.join(new.select(*SAME_DOWNLOAD).distinct(), SAME_DOWNLOAD, "left_semi")
-    publishers = new.select(*WEEK, "series_id").distinct().subtract(held.select(*WEEK, "series_id"))
+    rivals = among_keys(held, new.select(*SAME_DOWNLOAD).distinct())
+    publishers = not_yet_in(new.select(*SERIES_WEEK).distinct(), held, SERIES_WEEK)
     changes = [
         new.selectExpr(*WEEK, "1 AS n_files", "size AS n_bytes", "1 AS repeats"),
         publishers.selectExpr(*WEEK, "1 AS n_series"),

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarterbook.analytics.groups import total_by_group
 from quarterbook.conventions import ORIGINAL, RESTATED
 from quarterbook.functions.periods import period_ordinal
-from quarterbook.operators.grouping import among_keys, outside_keys
+from quarterbook.operators.grouping import among_keys, outside_keys, splittable_join
 from quarterbook.operators.vintages import (
     BODY_QUARTER,
     SERIES_QUARTER,
@@ -77,8 +77,8 @@ def stream_group_totals(
 def revision_pairs(rows: DataFrame) -> DataFrame:
     """Each original with each restatement that differs from it, where either `is_new`.
 
-    Distinct figures are paired first, and ids attached afterwards. Many copies that agree thus
-    cost nothing, and the work is proportional to the pairs that are returned.
+    An original meets only the distinct restated figures at first, and then the rows of those that
+    differ. So copies that agree are never paired, however many there are.
     """
     key = list(BODY_QUARTER)
     version = F.struct(F.struct("headcount", "fte").alias("figures"), "is_new")
@@ -88,29 +88,23 @@ def revision_pairs(rows: DataFrame) -> DataFrame:
         return chosen.select(*key, version.alias(name), F.col("id").alias(f"{name}_id"))
 
     originals, restatements = side(ORIGINAL, "original"), side(RESTATED, "restated")
-    revisions = (
-        originals.drop("original_id")
-        .distinct()
-        .join(restatements.drop("restated_id").distinct(), key)
-        .where("original.figures != restated.figures AND (original.is_new OR restated.is_new)")
+    revised = splittable_join(originals, restatements.drop("restated_id").distinct(), key).where(
+        "original.figures != restated.figures AND (original.is_new OR restated.is_new)"
     )
     figures = [
         f"{name}.figures.{figure} AS {name}_{figure}"
         for figure in ("headcount", "fte")
         for name in ("original", "restated")
     ]
-    return (
-        revisions.join(originals, [*key, "original"])
-        .join(restatements, [*key, "restated"])
-        .selectExpr("original_id", "restated_id", *key, *figures)
-    )
+    pairs = revised.join(restatements, [*key, "restated"])
+    return pairs.selectExpr("original_id", "restated_id", *key, *figures)
 
 
 def announce_revisions(transaction: Transaction, rows: DataFrame) -> None:
     """Keep `rows` for partners still to come, and append the revisions that they complete."""
     pairable = rows.where(F.col("original").isin(ORIGINAL, RESTATED)).dropna(subset=BODY_QUARTER)
     held = period_slice(transaction.read(PAIRABLE_ROWS), quarters_in(pairable))
-    waiting = held.join(pairable.select(*BODY_QUARTER).distinct(), list(BODY_QUARTER), "left_semi")
+    waiting = among_keys(held, pairable.select(*BODY_QUARTER).distinct())
     new = transaction.append(PAIRABLE_ROWS, pairable.join(waiting, "id", "left_anti"))
     both = new.withColumn("is_new", F.lit(True)).unionByName(waiting.withColumn("is_new", F.lit(False)))
     transaction.append(REVISION_PAIRS, revision_pairs(both))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarterbook.operators.grouping import not_yet_in
 from quarterbook.plans.load import decode_releases, load_releases
 from quarterbook.releases.admission import select_latest_releases
 from quarterbook.sources.inputs import Inputs
@@ -40,14 +41,17 @@ def load_arrivals(
     """
     file = ["series_id", "source_file"]
     logged = transaction.read(FILE_LOG)
-    arrived = workbooks.of_kind("release").receipts.join(logged, "source_file", "left_anti")
+    arrived = not_yet_in(workbooks.of_kind("release").receipts, logged, ["source_file"])
     listings = select_latest_releases(manifest.where(F.isnotnull("source_file")), per=file)
     files = materialize(arrived.join(listings, file, "left"))
     entries = files.where(F.isnotnull("release_id"))
     sheets = decode_releases(transaction, Workbooks(entries, workbooks.contents), entries)
     log = load_releases(transaction, entries, sheets, organisations, order=ARRIVAL_ORDER).log
-    listed = log.replace("no_sheet", "unreadable", "status").withColumn(
-        "appended_rows", F.col("original_rows") + F.col("restated_rows")
+    listed = log.replace("no_sheet", "unreadable", "status").withColumns(
+        {
+            "appended_rows": F.col("original_rows") + F.col("restated_rows"),
+            "unresolved_rows": F.col("unresolved_rows") + F.col("unresolved_restated_rows"),
+        }
     )
     unlisted = files.where(F.isnull("release_id")).selectExpr(
         *file, "release_id", "'unlisted' AS status", "0 AS appended_rows", "0 AS unresolved_rows"

@@ -29,6 +29,13 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping] = ()) -> DataF
     return spark.createDataFrame(input_rows(name, rows), StructType.fromDDL(INPUT_SCHEMAS[name]))
 
 
+def rows_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Tuples as a DataFrame."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A folder of input tables, of which those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
