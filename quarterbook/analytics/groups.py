@@ -7,15 +7,14 @@ overlapping spells cannot count its staff twice. Bodies without a group form the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.analytics.organisations import neighbour
 from quarterbook.functions.figures import sum_or_zero
 from quarterbook.functions.periods import interval_bounds, year_and_quarter
 from quarterbook.operators.grouping import splittable_join
+from quarterbook.operators.histories import neighbour
 from quarterbook.operators.temporal import interval_join, latest_starter
-from quarterbook.operators.vintages import best_known_figures, body_rows
+from quarterbook.operators.vintages import SERIES_QUARTER, best_known_figures, body_rows
 from quarterbook.workspace import materialize
 
-GROUP_QUARTER = ("series_id", "group_id", "period")
 FLOWS = ("opening", "organic", "moved_in", "entered", "moved_out", "exited", "closing")
 
 
@@ -35,30 +34,35 @@ def staff_totals() -> list[Column]:
 
 def total_by_group(figures: DataFrame, group_spells: DataFrame) -> DataFrame:
     """Best-known `figures` added up per series, group and quarter."""
-    totals = assign_groups(figures, group_spells).groupBy(*GROUP_QUARTER).agg(*staff_totals())
-    return totals.select("series_id", "group_id", *year_and_quarter(), "members", "headcount", "fte")
+    members = assign_groups(figures, group_spells)
+    return members.groupBy("series_id", "group_id", *year_and_quarter()).agg(*staff_totals())
 
 
 def group_quarter_totals(ledger: DataFrame, group_spells: DataFrame) -> DataFrame:
     """Each group's staff per quarter, and its share of the FTE of its series."""
-    totals = materialize(total_by_group(best_known_figures(ledger, "headcount", "fte"), group_spells))
-    series_quarter = ["series_id", "year", "quarter"]
-    whole = totals.groupBy(*series_quarter).agg(F.sum("fte").alias("series_fte"))
-    return splittable_join(totals, whole, series_quarter).select(
+    figures = best_known_figures(ledger, "headcount", "fte")
+    totals = materialize(total_by_group(figures, group_spells))
+    whole = totals.groupBy(*SERIES_QUARTER).agg(F.sum("fte").alias("series_fte"))
+    return splittable_join(totals, whole, SERIES_QUARTER).select(
         *totals.columns, F.try_divide("fte", "series_fte").alias("fte_share")
     )
 
 
+def _following_quarters(ledger: DataFrame) -> DataFrame:
+    """The periods of each series that directly follow another of its periods."""
+    calendars = body_rows(ledger).groupBy("series_id").agg(F.collect_set("period").alias("periods"))
+    followers = F.array_intersect("periods", F.transform("periods", lambda period: period + 1))
+    return calendars.select("series_id", F.explode(followers).alias("period"))
+
+
 def group_change_breakdown(ledger: DataFrame, group_spells: DataFrame) -> DataFrame:
     """Each group's change in FTE between adjoining quarters of its series, split by cause.
 
     opening + organic + moved_in + entered - moved_out - exited = closing. Each of a body's rows
     closes its own quarter and opens the next, so the quarters need no join to each other.
     """
-    figures = best_known_figures(ledger, "fte").select(
-        "series_id", "organisation_id", "period", F.coalesce("fte", F.lit(0)).cast("long").alias("fte")
-    )
-    group, fte = F.col("group_id"), F.col("fte")
+    figures = best_known_figures(ledger, "fte").fillna(0, ["fte"])
+    group, fte = F.col("group_id"), F.col("fte").cast("long")
     linked = assign_groups(figures, group_spells).withColumns(
         {
             "fte_before": neighbour("fte", -1),
@@ -87,14 +91,11 @@ def group_change_breakdown(ledger: DataFrame, group_spells: DataFrame) -> DataFr
         moved_out=F.when(stays & ~group.eqNullSafe(F.col("group_after")), fte),
         exited=F.when(~stays, fte),
     )
-    calendars = body_rows(ledger).groupBy("series_id").agg(F.collect_set("period").alias("periods"))
-    followers = F.array_intersect("periods", F.transform("periods", lambda period: period + 1))
-    comparable = calendars.select("series_id", F.explode(followers).alias("period"))
     return (
         linked.select("series_id", "group_id", F.inline(F.array(closing, opening)))
-        .groupBy(*GROUP_QUARTER)
+        .groupBy("series_id", "group_id", "period")
         .agg(*(sum_or_zero(flow).alias(flow) for flow in FLOWS))
-        .join(comparable, ["series_id", "period"])
+        .join(_following_quarters(ledger), ["series_id", "period"])
         .select("series_id", "group_id", *year_and_quarter(), *FLOWS)
     )
 

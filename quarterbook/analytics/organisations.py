@@ -1,32 +1,19 @@
 """The staffing history of each organisation. Comparisons go by the calendar, never across a gap."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.labels import first_label
 from quarterbook.functions.periods import quarter_of, year_and_quarter
 from quarterbook.operators.grouping import splittable_join
-from quarterbook.operators.vintages import BODY, best_known_figures, placed_rows
-
-BODY_COLUMNS = ("series_id", "organisation_id")
-
-
-def history_window() -> WindowSpec:
-    """A body's quarters in order, for figures with one row per body and period."""
-    return Window.partitionBy(*BODY).orderBy("period")
-
-
-def neighbour(column: str, quarters: int) -> Column:
-    """The body's `column` that many calendar `quarters` later, or earlier if negative."""
-    if abs(quarters) > 1:
-        return F.first(column).over(history_window().rangeBetween(quarters, quarters))
-    adjoins = F.lead("period", quarters).over(history_window()) == F.col("period") + quarters
-    return F.when(adjoins, F.lead(column, quarters).over(history_window()))
-
-
-def positive_fte(ledger: DataFrame) -> DataFrame:
-    """The best-known figures whose FTE is above zero, so that ratios and logarithms make sense."""
-    return best_known_figures(ledger, "fte").where("fte > 0")
+from quarterbook.operators.histories import history_window, neighbour, whole_history
+from quarterbook.operators.vintages import (
+    BODY,
+    BODY_COLUMNS,
+    best_known_figures,
+    placed_rows,
+    positive_fte,
+)
 
 
 def organisation_growth(ledger: DataFrame) -> DataFrame:
@@ -100,19 +87,14 @@ def staffing_spikes(ledger: DataFrame, factor: int = 3) -> DataFrame:
 
 
 def filled_panel(ledger: DataFrame) -> DataFrame:
-    """Every quarter from a body's first FTE to its last, with gaps both carried and interpolated."""
-    spans = (
-        best_known_figures(ledger, "fte")
-        .where(F.isnotnull("fte"))
-        .select(
-            *BODY_COLUMNS,
-            "period",
-            "fte",
-            F.coalesce(F.lead("period").over(history_window()) - F.col("period"), F.lit(1)).alias(
-                "span"
-            ),
-            F.coalesce(F.lead("fte").over(history_window()), "fte").cast("double").alias("next_fte"),
-        )
+    """Every quarter from a body's first FTE to its last, with gaps carried and interpolated."""
+    next_period, next_fte = (F.lead(name).over(history_window()) for name in ("period", "fte"))
+    observations = best_known_figures(ledger, "fte").where(F.isnotnull("fte"))
+    spans = observations.withColumns(
+        {
+            "span": F.coalesce(next_period - F.col("period"), F.lit(1)),
+            "next_fte": F.coalesce(next_fte, "fte").cast("double"),
+        }
     )
     fte, age = F.col("fte"), F.col("age")
     return spans.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
@@ -163,8 +145,7 @@ def seasonally_adjusted(ledger: DataFrame) -> DataFrame:
     # The two sums together weigh the five quarters 1, 2, 2, 2, 1.
     weighted = (F.sum("fte").over(five) + F.sum("fte").over(three)) / 8
     quarter, ratio = quarter_of("period"), F.col("fte") / F.col("trend")
-    whole_history = history_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    q1, q2, q3, q4 = (F.avg(F.when(quarter == q, ratio)).over(whole_history) for q in range(1, 5))
+    q1, q2, q3, q4 = (F.avg(F.when(quarter == q, ratio)).over(whole_history()) for q in range(1, 5))
     factor = F.element_at(F.array(q1, q2, q3, q4), quarter) / ((q1 + q2 + q3 + q4) / 4)
     return (
         positive_fte(ledger)
@@ -201,16 +182,16 @@ def reporting_gaps(ledger: DataFrame) -> DataFrame:
     # Both sets hold at most one element per calendar quarter.
     calendars = reported.groupBy("series_id").agg(F.collect_set("period").alias("series_periods"))
     histories = reported.groupBy(*BODY).agg(F.sort_array(F.collect_set("period")).alias("periods"))
-    gaps = (
-        histories.select(*BODY, "periods", F.posexplode("periods").alias("position", "period"))
-        .selectExpr(*BODY, "period + 1 AS from_period", "get(periods, position + 1) - 1 AS to_period")
-        .where("from_period <= to_period")
-    )
+    reports = histories.select(*BODY, "periods", F.posexplode("periods").alias("at", "period"))
+    gaps = reports.selectExpr(
+        *BODY, "period + 1 AS from_period", "get(periods, at + 1) - 1 AS to_period"
+    ).where("from_period <= to_period")
     start, end = F.col("from_period"), F.col("to_period")
+    reported_by_others = F.filter("series_periods", lambda period: period.between(start, end))
     return splittable_join(gaps, calendars, ["series_id"]).select(
         *BODY_COLUMNS,
         start,
         end,
         (end - start + 1).alias("quarters"),
-        F.size(F.filter("series_periods", lambda p: p.between(start, end))).alias("series_quarters"),
+        F.size(reported_by_others).alias("series_quarters"),
     )

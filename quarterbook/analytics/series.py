@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.analytics.organisations import history_window, positive_fte
 from quarterbook.functions.figures import sum_or_zero
 from quarterbook.functions.periods import year_and_quarter
+from quarterbook.operators.histories import history_window
+from quarterbook.operators.vintages import positive_fte
 
 LARGEST_BODIES = 5
 
@@ -65,10 +66,13 @@ def like_for_like_index(ledger: DataFrame) -> DataFrame:
             }
         )
         .groupBy("series_id", "period", "period_then")
-        .agg(F.count("*").alias("bodies"), F.sum("fte").alias("now"), F.sum("fte_then").alias("then"))
+        .agg(
+            F.count("*").alias("bodies"), F.sum("fte").alias("now"), F.sum("fte_then").alias("then")
+        )
     )
     calendar = Window.partitionBy("series_id").orderBy("period")
     series_then = F.max("period").over(calendar.rangeBetween(Window.unboundedPreceding, -1))
+    chained = F.product(F.coalesce("link_ratio", F.lit(1))).over(calendar)
 
     def matched(column: str) -> Column:
         return F.when(F.col("is_link"), F.col(column))
@@ -85,6 +89,6 @@ def like_for_like_index(ledger: DataFrame) -> DataFrame:
             *year_and_quarter(),
             "matched",
             "link_ratio",
-            (F.product(F.coalesce("link_ratio", F.lit(1))).over(calendar) * 100).alias("index_value"),
+            (chained * 100).alias("index_value"),
         )
     )

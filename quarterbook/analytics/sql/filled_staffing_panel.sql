@@ -11,5 +11,7 @@ SELECT c.series_id, c.organisation_id, (p - 1) // 4 AS year, (p - 1) % 4 + 1 AS
     if(b.period = p, b.fte, b.fte + (a.fte::DOUBLE - b.fte) * age / (a.period - b.period))
         AS interpolated_fte
 FROM calendar c
-ASOF JOIN seen b ON b.series_id = c.series_id AND b.organisation_id = c.organisation_id AND p >= b.period
-ASOF JOIN seen a ON a.series_id = c.series_id AND a.organisation_id = c.organisation_id AND p <= a.period
+ASOF JOIN seen b
+    ON b.series_id = c.series_id AND b.organisation_id = c.organisation_id AND p >= b.period
+ASOF JOIN seen a
+    ON a.series_id = c.series_id AND a.organisation_id = c.organisation_id AND p <= a.period

@@ -11,7 +11,8 @@ WITH moves AS (
     FROM moves WHERE new_fte IS NOT NULL
     UNION ALL
     SELECT *, old_group, false, true
-    FROM moves WHERE old_fte IS NOT NULL AND (new_fte IS NULL OR old_group IS DISTINCT FROM new_group)
+    FROM moves WHERE old_fte IS NOT NULL
+        AND (new_fte IS NULL OR old_group IS DISTINCT FROM new_group)
 ), comparable AS (
     SELECT series_id, period FROM grouped_figures
     INTERSECT SELECT series_id, period + 1 FROM grouped_figures

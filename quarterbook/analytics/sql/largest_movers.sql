@@ -7,7 +7,8 @@ WITH changes AS (
 )
 SELECT year, quarter, if(fte_change > 0, 'rise', 'fall') AS direction,
     row_number() OVER (
-        PARTITION BY period, fte_change > 0 ORDER BY abs(fte_change) DESC, organisation_id, series_id
+        PARTITION BY period, fte_change > 0 ORDER BY abs(fte_change) DESC, organisation_id,
+        series_id
     )::INT AS place,
     series_id, organisation_id, organisation_name, fte, fte_change
 FROM changes

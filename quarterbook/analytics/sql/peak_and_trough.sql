@@ -7,14 +7,16 @@ WITH steps AS (
     WHERE b.period <= n.period AND n.fte IS NOT NULL AND b.fte IS NOT NULL
     GROUP BY 1, 2, 3, 4
 ), runs AS (
-    SELECT *, count_if(NOT fell) OVER (PARTITION BY series_id, organisation_id ORDER BY period) AS run
+    SELECT *, count_if(NOT fell) OVER (PARTITION BY series_id, organisation_id ORDER BY period)
+        AS run
     FROM steps
 ), measured AS (
     SELECT *, count(*) OVER (PARTITION BY series_id, organisation_id, run) - 1 AS decline FROM runs
 )
 SELECT series_id, organisation_id, max(fte) AS peak_fte,
     first(period ORDER BY fte DESC, period) AS peak_period, arg_max(fte, period) AS latest_fte,
-    max(fall) AS deepest_fall, first(period ORDER BY fall DESC, period) FILTER (fall > 0) AS trough_period,
+    max(fall) AS deepest_fall,
+    first(period ORDER BY fall DESC, period) FILTER (fall > 0) AS trough_period,
     max(decline)::INT AS longest_decline
 FROM measured
 GROUP BY ALL

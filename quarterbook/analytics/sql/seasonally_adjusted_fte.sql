@@ -2,7 +2,8 @@
 -- uses: best_known
 WITH trended AS (
     SELECT series_id, organisation_id, n.year, n.quarter, n.fte,
-        if(count(*) = 5, sum(b.fte::BIGINT * if(abs(b.period - n.period) = 2, 1, 2)) / 8, NULL) AS trend
+        if(count(*) = 5, sum(b.fte::BIGINT * if(abs(b.period - n.period) = 2, 1, 2)) / 8, NULL)
+            AS trend
     FROM best_known n JOIN best_known b USING (series_id, organisation_id)
     WHERE abs(b.period - n.period) <= 2 AND n.fte > 0 AND b.fte > 0
     GROUP BY 1, 2, 3, 4, 5

@@ -91,7 +91,7 @@ def preferred_vintage_by_name(ledger: DataFrame) -> DataFrame:
     The published report has room for only one unmatched row per series and quarter.
     """
     unmatched = ledger.where(F.isnull("organisation_id")).select(*ROW_KEY, "id")
-    reported = choose_vintage(unmatched, SERIES_QUARTER).select("id", F.lit(True).alias("in_report"))
+    reported = choose_vintage(unmatched, SERIES_QUARTER).selectExpr("id", "true AS in_report")
     best = preferred_vintage(ledger.select(*LEDGER_COLUMNS), null_keys="by_name")
     by_id = best.where(F.isnotnull("organisation_id")).withColumn("in_report", F.lit(True))
     by_name = best.where(F.isnull("organisation_id")).join(reported, "id", "left")
@@ -144,7 +144,7 @@ def _register_problems(
 def integrity_problems(
     ledger: DataFrame, organisations: DataFrame, group_spells: DataFrame
 ) -> DataFrame:
-    """One row per ledger row and `problem` with its values, its key or its place in the register."""
+    """One row per ledger row and `problem` with its values, key or place in the register."""
     repeated = among_keys(ledger, repeated_keys(ledger, ROW_KEY))
     return (
         _value_problems(ledger)

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.audits import ledger, register
+from quarterbook.operators.vintages import count_period_rows
 from quarterbook.sources.inputs import read_table, read_tables
 
 
+def ledger_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each series and quarter holds: all, restated, and without an id."""
+    return count_period_rows(read_table(spark, data_dir, "staff_ledger"))
+
+
 def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger names without an organisation id, and why: a work list for the register."""
     return ledger.unresolved_names(*read_tables(spark, data_dir, "staff_ledger", "organisations"))

@@ -1,6 +1,6 @@
 """Audits of the register of organisations and their group spells."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.labels import first_label
@@ -49,15 +49,13 @@ def spell_defects(organisations: DataFrame, group_spells: DataFrame) -> DataFram
     spell are like that by design, and are left out.
     """
     body = ["organisation_id", "series_id"]
-    lifetimes = organisations.select(
-        F.col("id").alias("organisation_id"),
-        "series_id",
-        F.struct(*interval_bounds(), F.lit(1).alias("alive"), F.lit(0).alias("spells")).alias("life"),
-    )
-    spells = group_spells.select(
-        "organisation_id",
-        F.struct(*interval_bounds(), F.lit(0).alias("alive"), F.lit(1).alias("spells")).alias("spell"),
-    )
+
+    def interval(alive: int, spells: int) -> Column:
+        counters = F.lit(alive).alias("alive"), F.lit(spells).alias("spells")
+        return F.struct(*interval_bounds(), *counters)
+
+    lifetimes = organisations.select("id", "series_id", interval(1, 0)).toDF(*body, "life")
+    spells = group_spells.select("organisation_id", interval(0, 1).alias("spell"))
     intervals = lifetimes.join(spells, "organisation_id").select(
         *body, F.inline(F.array("life", "spell"))
     )

@@ -6,4 +6,5 @@ WINDOW place AS (
     PARTITION BY series_id, year, quarter, organisation_id,
         if(organisation_id IS NULL, organisation_name, NULL)
 )
-QUALIFY row_number() OVER (place ORDER BY original IS DISTINCT FROM 'Restated', organisation_name, id) = 1
+QUALIFY row_number()
+    OVER (place ORDER BY original IS DISTINCT FROM 'Restated', organisation_name, id) = 1

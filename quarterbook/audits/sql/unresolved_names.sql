@@ -2,7 +2,8 @@
 -- uses: dated_organisations
 WITH judged AS (
     SELECT l.id, l.series_id, organisation_name, headcount, year::INT * 4 + quarter AS period,
-        count(o.id) AS named, count(*) FILTER (year::INT * 4 + quarter BETWEEN start_period AND end_period) AS valid
+        count(o.id) AS named,
+        count(*) FILTER (year::INT * 4 + quarter BETWEEN start_period AND end_period) AS valid
     FROM staff_ledger l
     LEFT JOIN dated_organisations o ON o.series_id = l.series_id AND o.name = l.organisation_name
     WHERE organisation_id IS NULL

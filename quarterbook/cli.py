@@ -39,7 +39,9 @@ class Run:
 
     def store_with_ledger(self) -> Store:
         """The store, which takes over the input ledger on first use."""
-        return self.store() if self.options.new_ledger else open_store(self.inputs, self.options.store)
+        if self.options.new_ledger:
+            return self.store()
+        return open_store(self.inputs, self.options.store)
 
     def sheets(self, transaction: Transaction, manifest: DataFrame) -> DataFrame:
         """The release sheets, from the landing folder if one is given."""
@@ -210,6 +212,20 @@ def sql_command(run: Run) -> None:
     run.deliver(query_source(run.inputs.spark, text, dict(run.options.param), **tables))
 
 
+def tables_command(run: Run) -> None:
+    """List the folders that make up each stored table now. All others hold older versions."""
+    snapshot = run.store().snapshot()
+    for name, table in STORED_TABLES.items():
+        for location in snapshot.locations(table):
+            print(name, location, sep="\t")
+
+
+def compact_command(run: Run) -> None:
+    """Rewrite each stored table that many small writes have scattered."""
+    with run.store().transaction() as transaction:
+        maintain.compact_tables(transaction, run.options.max_writes)
+
+
 def _table_location(text: str) -> tuple[str, str]:
     name, _, location = text.partition("=")
     if name not in INPUT_SCHEMAS or not location:
@@ -248,6 +264,7 @@ OPTIONS = {
     "--rebuild": _flag("work out every quarter again, as after a change to the lookups"),
     "--relearn": _flag("replace the saved model"),
     "--mode": {"choices": ("replace", "append"), "required": True},
+    "--max-writes": {"type": int, "default": 20, "help": "leave tables of no more writes alone"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes', say"},
     "--param": _repeatable(_parameter, "NAME=VALUE", "a parameter; VALUE is JSON or plain text"),
     "stream": {"choices": ("releases", "figures", "groups", "revisions", "arrivals")},
@@ -256,7 +273,7 @@ OPTIONS = {
     "text": {"help": "the SQL statement"},
 }
 
-STORE = ("--table", "--store")
+STORE = ("--inputs", "--table", "--store")
 LEDGER_STORE = (*STORE, "--new-ledger")
 SHEETS = ("--workbooks", "--realign")
 HISTORY = ("--workbooks", "--sheet")
@@ -277,8 +294,10 @@ COMMANDS = {
     export_command: ("target", *LEDGER_STORE, "--mode", *RESULT),
     score_command: (*STORE, "--relearn", *RESULT),
     watch_command: ("stream", *LEDGER_STORE, "--workbooks", "--every"),
-    query_command: ("query", *RESULT),
+    query_command: ("query", "--inputs", *RESULT),
     sql_command: ("text", *STORE, "--param", *RESULT),
+    tables_command: ("--store",),
+    compact_command: ("--store", "--max-writes"),
 }
 
 
@@ -289,8 +308,8 @@ def build_parser() -> argparse.ArgumentParser:
     for command, options in COMMANDS.items():
         name = command.__name__.removesuffix("_command")
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command, table=[])
-        for option in ("--inputs", *options):
+        subparser.set_defaults(command=command, inputs=None, table=[])
+        for option in options:
             subparser.add_argument(option, **OPTIONS[option])
     return parser
 

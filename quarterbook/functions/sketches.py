@@ -15,7 +15,8 @@ SKETCH_BITS = 14
 
 def distinct_sketch(value: ColumnOrName, *qualifiers: ColumnOrName) -> Column:
     """Aggregate: a sketch of the non-null `value`s, told apart also by `qualifiers`."""
-    return F.theta_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value, *qualifiers)), SKETCH_BITS)
+    hashed = F.when(F.isnotnull(value), F.xxhash64(value, *qualifiers))
+    return F.theta_sketch_agg(hashed, SKETCH_BITS)
 
 
 def merged_sketch(sketch: ColumnOrName) -> Column:

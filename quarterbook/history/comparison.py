@@ -23,14 +23,13 @@ def in_history_style(report: DataFrame, label_rules: DataFrame) -> DataFrame:
     iterations = label_rules.selectExpr("organisation_name AS organisation", "iterations")
     suffixes = label_rules.selectExpr("organisation_name AS latest_organisation", "latest_suffix")
     organisation = add_iteration_suffix("organisation", "year", "iterations")
-    latest = add_suffix("latest_organisation", "latest_suffix")
+    successor = add_suffix("latest_organisation", "latest_suffix")
+    latest = sentinel_fallback(successor, LEFT_THE_SERVICE, F.col("organisation"))
     return (
         report.join(iterations, "organisation", "left")
         .join(suffixes, "latest_organisation", "left")
         .withColumn("organisation", organisation)
-        .withColumn(
-            "latest_organisation", sentinel_fallback(latest, LEFT_THE_SERVICE, F.col("organisation"))
-        )
+        .withColumn("latest_organisation", latest)
         .select(*report.columns)
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.history.backfill import rejected_rows
 from quarterbook.history.profile import profile_history
 from quarterbook.sources.inputs import read_table
 
@@ -9,3 +10,8 @@ from quarterbook.sources.inputs import read_table
 def approx_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blanks, NA tokens, numbers, lengths and distinct values of each history column."""
     return profile_history(read_table(spark, data_dir, "collated_history"))
+
+
+def rejected_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history rows that a backfill would reject, and why, so that they can be mended first."""
+    return rejected_rows(read_table(spark, data_dir, "collated_history"))

@@ -1,25 +1,11 @@
 -- The ledger, without ids, that the history gives.
--- uses: named_history, dated_organisations
-WITH parsed AS (
-    SELECT series_id, original, [year, quarter, headcount, fte] AS texts,
-        list_transform(texts, lambda text: try_cast(
-            regexp_extract(text, '^[\s\v\x85\pZ]*(-?[0-9]{1,9})(\.[0-9]+)?[\s\v\x85\pZ]*$', 1) AS INT
-        )) AS n,
-        regexp_replace(
-            organisation, replace(' - \p{Nd}{4} iteration ', ' ', '[\s\v\x85\pZ]*'), '', 'g'
-        ) AS organisation_name
-    FROM named_history
-), accepted AS (
-    SELECT *, try_cast(n[1] AS SMALLINT) AS year, try_cast(n[2] AS TINYINT) AS quarter
-    FROM parsed
-    WHERE list_count([year, quarter, n[3], n[4]]) = list_count(texts)
-        AND length(organisation_name) <= 200 AND coalesce(length(original), 0) <= 20
-)
-SELECT series_id, year, quarter,
+-- uses: judged_history, dated_organisations
+SELECT series_id, n[1]::SMALLINT AS year, n[2]::TINYINT AS quarter,
     (
         SELECT CASE WHEN count(*) = 1 THEN min(id) END FROM dated_organisations o
-        WHERE o.series_id = a.series_id AND o.name = a.organisation_name
-            AND a.year::INT * 4 + a.quarter BETWEEN start_period AND end_period
+        WHERE o.series_id = h.series_id AND o.name = h.organisation_name
+            AND n[1]::BIGINT * 4 + n[2] BETWEEN start_period AND end_period
     ) AS organisation_id,
     organisation_name, n[3] AS headcount, n[4] AS fte, original
-FROM accepted a
+FROM judged_history h
+WHERE reason IS NULL

@@ -4,7 +4,8 @@ WITH old AS (
     SELECT series_id, regexp_replace(year, '\.0$', '') AS year,
         regexp_replace(quarter, '\.0$', '') AS quarter, organisation, original, count(*) AS n,
         any_value([
-            regexp_replace(headcount, '\.0$', ''), regexp_replace(fte, '\.0$', ''), organisation_type,
+            regexp_replace(headcount, '\.0$', ''), regexp_replace(fte, '\.0$', ''),
+            organisation_type,
             departmental_group, latest_organisation, latest_departmental_group
         ]) AS cells
     FROM named_history
@@ -12,7 +13,8 @@ WITH old AS (
 ), styled AS (
     SELECT r.*, concat(organisation, list_filter(
             own.iterations,
-            lambda era: year >= coalesce(era.from_year, year) AND year <= coalesce(era.to_year, year)
+            lambda era: year >= coalesce(era.from_year, year)
+                AND year <= coalesce(era.to_year, year)
         )[1].suffix) AS name,
         latest_organisation || coalesce(later.latest_suffix, '') AS latest
     FROM legacy_report r

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.analytics.groups import assign_groups
-from quarterbook.analytics.organisations import history_window, neighbour
 from quarterbook.functions.labels import first_label
 from quarterbook.functions.periods import period_ordinal, year_and_quarter
 from quarterbook.functions.text import jaccard, plain_form, words
 from quarterbook.lineage.successions import succession_edges
 from quarterbook.models.logistic import logistic
 from quarterbook.operators.grouping import first_per_group, splittable_join
-from quarterbook.operators.vintages import best_known_figures
+from quarterbook.operators.histories import history_window, neighbour
+from quarterbook.operators.vintages import BODY, best_known_figures
 from quarterbook.workspace import materialize
 
 # A rise by this factor that lasts is taken for an intake of staff, not for ordinary growth.
@@ -26,69 +26,95 @@ INTAKE_FACTOR = 1.2
 # Two staff numbers within this factor of each other may be the same people.
 SAME_STAFF_FACTOR = 1.3
 
+# Where and when staff change hands: `handover` is their first quarter in the new place.
+PLACE = ("series_id", "handover")
 
-def _staff_movements(ledger: DataFrame) -> DataFrame:
-    """Per body: its first and last headcount, and its `intakes` as a list of `(period, staff)`."""
+
+def _bodies(ledger: DataFrame, organisations: DataFrame) -> DataFrame:
+    """Each body's lifetime, its first and last headcount, and its `intakes` of staff."""
     headcount, before = F.col("headcount"), F.col("before")
     level_before = F.greatest(before, F.lag(headcount, 2).over(history_window()))
     level_after = F.least(headcount, F.lead(headcount).over(history_window()))
-    intake = F.struct("period", (headcount - before).alias("staff"))
-    return (
+    jumped = before.isNotNull() & (level_after >= level_before * INTAKE_FACTOR)
+    intake = F.struct("period", (headcount - before).alias("staff"), F.lit(False).alias("is_new"))
+    staff = (
         best_known_figures(ledger, "headcount")
         .where(headcount > 0)
         .withColumn("before", neighbour("headcount", -1))
-        .withColumn(
-            "intake", F.when(before.isNotNull() & (level_after >= level_before * INTAKE_FACTOR), intake)
-        )
-        .groupBy("organisation_id", "series_id")
+        .withColumn("intake", F.when(jumped, intake))
+        .groupBy(*BODY)
         .agg(
             F.min_by(headcount, "period").alias("first_staff"),
             F.max_by(headcount, "period").alias("last_staff"),
             F.collect_list("intake").alias("intakes"),
         )
     )
+    register = organisations.select(
+        F.col("id").alias("organisation_id"),
+        "series_id",
+        "name",
+        "type",
+        period_ordinal("start_year", "start_quarter").alias("first_period"),
+        period_ordinal("end_year", "end_quarter").alias("last_period"),
+    )
+    return register.join(staff, list(BODY), "left")
 
 
-def _events(bodies: DataFrame, links: DataFrame, group_spells: DataFrame) -> DataFrame:
-    """The "departure", "birth" and "intake" events that the links leave unexplained."""
-    beginnings = bodies.selectExpr("organisation_id AS target", "born", "first_staff AS passed_on")
-    endings = bodies.selectExpr("organisation_id AS source", "gone")
-    handovers = succession_edges(links).join(endings, "source").join(beginnings, "target")
-    # Of the recorded links only a split can be incomplete: its known parts may leave staff over.
-    all_known = F.count("*") == F.count("passed_on")
-    passed_on = handovers.groupBy(F.col("source").alias("organisation_id")).agg(
-        F.when(all_known, F.sum("passed_on")).alias("passed_on")
-    )
+def _departures(bodies: DataFrame, links: DataFrame) -> DataFrame:
+    """The bodies that ended without a link, or in a split whose known parts leave `staff` over."""
     recorded = links.groupBy(F.col("predecessor_id").alias("organisation_id")).agg(
         F.bool_and(F.col("link_type").eqNullSafe("split")).alias("was_split")
     )
-    last_staff, passed = F.col("last_staff"), F.col("passed_on")
-    unexplained = F.isnull("was_split") | (F.col("was_split") & (last_staff > passed * INTAKE_FACTOR))
-
-    def event(kind: str, period: Column, staff: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), period.alias("period"), staff.cast("long").alias("staff"))
-
-    events = F.concat(
-        F.array(
-            event("departure", F.when(unexplained, F.col("gone")), last_staff - F.coalesce(passed, F.lit(0))),
-            event("birth", F.col("born"), F.col("first_staff")),
-        ),
-        F.transform(F.coalesce("intakes", F.array()), lambda i: event("intake", i["period"], i["staff"])),
+    all_known = F.count("*") == F.count("first_staff")
+    passed_on = (
+        succession_edges(links)
+        .join(bodies.selectExpr("organisation_id AS target", "first_staff"), "target")
+        .groupBy(F.col("source").alias("organisation_id"))
+        .agg(F.when(all_known, F.sum("first_staff")).alias("passed_on"))
     )
-    explained = handovers.selectExpr("target AS organisation_id", "gone AS period", "false AS departs")
-    dated = (
-        bodies.join(recorded, "organisation_id", "left")
+    return (
+        bodies.where(F.isnotnull("last_period"))
+        .join(recorded, "organisation_id", "left")
         .join(passed_on, "organisation_id", "left")
-        .select("series_id", "organisation_id", "name", "type", "was_split", F.inline(events))
+        .where(f"was_split IS NULL OR (was_split AND last_staff > passed_on * {INTAKE_FACTOR})")
+        .selectExpr(
+            "*",
+            "last_period AS period",
+            "last_period + 1 AS handover",
+            "last_staff - coalesce(passed_on, 0) AS staff",
+        )
+    )
+
+
+def _arrivals(bodies: DataFrame, links: DataFrame) -> DataFrame:
+    """The new bodies, and the intakes of old ones, that follow no recorded predecessor's end."""
+    explained = (
+        succession_edges(links)
+        .join(bodies.selectExpr("organisation_id AS source", "last_period"), "source")
+        .selectExpr("target AS organisation_id", "last_period + 1 AS period")
+    )
+    birth = F.expr("struct(first_period AS period, first_staff AS staff, true AS is_new)")
+    return (
+        bodies.select("*", F.inline(F.array_append(F.coalesce("intakes", F.array()), birth)))
         .where(F.isnotnull("period"))
-        .withColumn("departs", F.col("kind") == "departure")
         .join(explained, explained.columns, "left_anti")
-        .withColumns({"handover": F.col("period"), "period": F.col("period") - F.col("departs").cast("int")})
+        .withColumn("handover", F.col("period"))
     )
-    # A department is its own group, and its successor will be too, under the new id.
-    group = F.when(F.col("group_id") == F.col("organisation_id"), "its own").otherwise(F.col("group_id"))
-    return assign_groups(dated, group_spells).withColumns(
-        {"group": group, "words": words(plain_form("name"))}
+
+
+def _described(events: DataFrame, group_spells: DataFrame, detail: str) -> DataFrame:
+    """`events` with the group that the body had at the time, and the words of its name."""
+    # A department is its own group, and its successor will be too, under another id.
+    group = F.expr("if(group_id = organisation_id, 'its own', group_id)")
+    return assign_groups(events, group_spells).select(
+        *PLACE,
+        "organisation_id",
+        "name",
+        "type",
+        "staff",
+        detail,
+        group.alias("group"),
+        words(plain_form("name")).alias("words"),
     )
 
 
@@ -99,45 +125,54 @@ def _combined(clues: Column, details: Column) -> Column:
     return F.flatten(F.transform(clues, extended))
 
 
-def _clues(size_slack: int) -> Column:
-    """A generator of an event's clues: its words, and its group, type and size in combination."""
+def _clues(events: DataFrame, body: str, size_slack: int) -> DataFrame:
+    """Each event's clues: the words of its name, and its size, group and type in combination."""
     band = F.floor(F.log(SAME_STAFF_FACTOR, "staff"))
     bands = F.sequence(band - size_slack, band + size_slack).cast("array<string>")
     clues = F.array(F.lit(""))
-    for values in (bands, F.array("group"), F.array("type")):
-        clues = _combined(clues, F.array_append(F.coalesce(values, F.array()), "any"))
-    return F.explode(F.concat(F.array_compact(clues), F.coalesce("words", F.array()))).alias("clue")
+    for details in (bands, F.array("group"), F.array("type")):
+        clues = _combined(clues, F.array_append(F.coalesce(details, F.array()), "any"))
+    clue = F.explode(F.concat(F.array_compact(clues), F.coalesce("words", F.array())))
+    return events.select(*PLACE, F.col("organisation_id").alias(body), clue.alias("clue"))
 
 
-def _candidates(events: DataFrame) -> DataFrame:
-    """`(old, new)`: each arrival with every departure that one of its clues singles out."""
-    place = ["series_id", "handover"]
-    body = F.struct("organisation_id", "name", "type", "group", "words", "staff", "kind", "was_split")
-    departures = events.where("departs")
+def _candidates(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each arrival, as `new`, with every departure, as `old`, that one of its clues singles out."""
     telling = (
-        departures.select(*place, "organisation_id", _clues(size_slack=1))
-        .groupBy(*place, "clue")
-        .agg(F.count("*").alias("departures"), F.min("organisation_id").alias("predecessor_id"))
+        _clues(departures, "predecessor_id", size_slack=1)
+        .groupBy(*PLACE, "clue")
+        .agg(F.count("*").alias("departures"), F.min("predecessor_id").alias("predecessor_id"))
         .where("departures = 1")
     )
-    arrivals = events.where("NOT departs")
-    offered = arrivals.select(*place, "organisation_id", _clues(size_slack=0))
     pairs = (
-        splittable_join(offered, telling, [*place, "clue"])
-        .select("organisation_id", "handover", "predecessor_id")
+        splittable_join(_clues(arrivals, "successor_id", size_slack=0), telling, [*PLACE, "clue"])
+        .where("predecessor_id != successor_id")
+        .select(*PLACE, "predecessor_id", "successor_id")
         .distinct()
     )
-    return pairs.join(
-        arrivals.select(*place, "organisation_id", body.alias("new")), ["organisation_id", "handover"]
-    ).join(
-        departures.select(F.col("organisation_id").alias("predecessor_id"), body.alias("old")),
-        "predecessor_id",
-    )
+    old = departures.selectExpr("organisation_id AS predecessor_id", "struct(*) AS old")
+    new = arrivals.selectExpr("organisation_id AS successor_id", "handover", "struct(*) AS new")
+    return pairs.join(old, "predecessor_id").join(new, ["successor_id", "handover"])
+
+
+def _confidence() -> Column:
+    """How likely a candidate is. Each piece of evidence adds to the log odds, unless unknown."""
 
+    def weigh(agrees: Column, in_favour: float, against: float) -> Column:
+        return F.when(agrees, in_favour).when(~agrees, against).otherwise(0.0)
 
-def _weigh(agrees: Column, in_favour: float, against: float) -> Column:
-    """The log odds that a piece of evidence adds; nothing if it is unknown."""
-    return F.when(agrees, in_favour).when(~agrees, against).otherwise(0.0)
+    ratio, same_group = F.col("staff_ratio"), F.col("same_group")
+    same_staff = ratio.between(1 / SAME_STAFF_FACTOR, SAME_STAFF_FACTOR)
+    as_new_body = (
+        -2.5
+        + weigh(same_staff, 2.0, 0.0)
+        + weigh(ratio.between(0.1, SAME_STAFF_FACTOR), 0.5, -3.5)
+        + weigh(same_group, 1.5, -1.0)
+        + weigh(F.col("same_type"), 1.5, -1.5)
+        + F.coalesce("name_similarity", F.lit(0)) * 3
+    )
+    as_merger = -1.5 + weigh(same_staff, 3.0, -2.0) + weigh(same_group, 1.0, 0.0)
+    return logistic(F.when(F.col("new.is_new"), as_new_body).otherwise(as_merger))
 
 
 def infer_successions(
@@ -148,57 +183,32 @@ def infer_successions(
     min_confidence: float = 0.5,
 ) -> DataFrame:
     """The likeliest predecessor of each unexplained arrival of staff, with the evidence for it."""
-    register = organisations.select(
-        F.col("id").alias("organisation_id"),
-        "series_id",
-        "name",
-        "type",
-        period_ordinal("start_year", "start_quarter").alias("born"),
-        (period_ordinal("end_year", "end_quarter") + 1).alias("gone"),
-    )
-    bodies = materialize(register.join(_staff_movements(ledger), ["organisation_id", "series_id"], "left"))
-    events = materialize(_events(bodies, links, group_spells))
-
-    ratio, is_birth = F.col("staff_ratio"), F.col("new.kind") == "birth"
-    same_staff = ratio.between(1 / SAME_STAFF_FACTOR, SAME_STAFF_FACTOR)
-    as_new_body = (
-        -2.5
-        + _weigh(same_staff, 2.0, 0.0)
-        + _weigh(ratio.between(0.1, SAME_STAFF_FACTOR), 0.5, -3.5)
-        + _weigh(F.col("same_group"), 1.5, -1.0)
-        + _weigh(F.col("same_type"), 1.5, -1.5)
-        + F.col("name_similarity") * 3
-    )
-    as_merger = -1.5 + _weigh(same_staff, 3.0, -2.0) + _weigh(F.col("same_group"), 1.0, 0.0)
-    link_type = first_label(
-        {"merger": ~is_birth, "split": F.col("old.was_split") | (ratio < 1 / SAME_STAFF_FACTOR)},
-        otherwise="rename",
-    )
+    bodies = materialize(_bodies(ledger, organisations))
+    departures = materialize(_described(_departures(bodies, links), group_spells, "was_split"))
+    arrivals = materialize(_described(_arrivals(bodies, links), group_spells, "is_new"))
+    evidence = {
+        "staff_ratio": F.col("new.staff") / F.col("old.staff"),
+        "name_similarity": jaccard("old.words", "new.words"),
+        "same_group": F.col("old.group") == F.col("new.group"),
+        "same_type": F.col("old.type") == F.col("new.type"),
+    }
+    is_part = F.col("old.was_split") | (F.col("staff_ratio") < 1 / SAME_STAFF_FACTOR)
+    link_type = first_label({"merger": ~F.col("new.is_new"), "split": is_part}, otherwise="rename")
     proposals = (
-        _candidates(events)
-        .withColumns(
-            {
-                "staff_ratio": F.col("new.staff") / F.col("old.staff"),
-                "name_similarity": jaccard("old.words", "new.words"),
-                "same_group": F.col("old.group") == F.col("new.group"),
-                "same_type": F.col("old.type") == F.col("new.type"),
-            }
-        )
+        _candidates(departures, arrivals)
+        .withColumns(evidence)
         .select(
             "series_id",
             "predecessor_id",
             F.col("old.name").alias("predecessor_name"),
-            F.col("organisation_id").alias("successor_id"),
+            "successor_id",
             F.col("new.name").alias("successor_name"),
             link_type.alias("link_type"),
             *year_and_quarter("handover"),
-            "staff_ratio",
-            "name_similarity",
-            "same_group",
-            "same_type",
-            logistic(F.when(is_birth, as_new_body).otherwise(as_merger)).alias("confidence"),
+            *evidence,
+            _confidence().alias("confidence"),
         )
-        .where((F.col("confidence") >= min_confidence) & F.expr("predecessor_id != successor_id"))
+        .where(F.col("confidence") >= min_confidence)
     )
     ranked = proposals.withColumn("doubt", -F.col("confidence"))
     best = first_per_group(ranked, ["successor_id", "year", "quarter"], ["doubt", "predecessor_id"])

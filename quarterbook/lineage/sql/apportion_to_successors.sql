@@ -7,7 +7,8 @@ WITH RECURSIVE forward AS (
     JOIN dated_organisations b ON b.id = target
     WHERE b.end_period > a.end_period
 ), flow AS (
-    SELECT series_id, organisation_id, year, quarter, fte::DOUBLE AS fte FROM best_known WHERE fte > 0
+    SELECT series_id, organisation_id, year, quarter, fte::DOUBLE AS fte
+    FROM best_known WHERE fte > 0
     UNION ALL
     SELECT series_id, target, year, quarter, sum(fte / heirs)
     FROM flow JOIN forward ON source = organisation_id

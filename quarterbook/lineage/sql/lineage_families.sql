@@ -5,7 +5,8 @@ WITH RECURSIVE related AS (
     UNION
     SELECT origin, target
     FROM related
-    JOIN (FROM succession_steps UNION SELECT target, source FROM succession_steps) ON source = relative
+    JOIN (FROM succession_steps UNION SELECT target, source FROM succession_steps)
+        ON source = relative
 )
 SELECT o.id AS organisation_id, o.series_id, min(r.id) AS family_id, count(*) AS family_size
 FROM related JOIN organisations o ON o.id = origin JOIN organisations r ON r.id = relative

@@ -12,11 +12,14 @@ WITH RECURSIVE exits AS (
 ), stops AS (
     SELECT origin, exits.* FROM visited JOIN exits USING (id) WHERE successors <> 1
 )
-SELECT DISTINCT o.id AS organisation_id, if(l.organisation_id IS NULL, 'missing', 'stale') AS problem,
+SELECT DISTINCT o.id AS organisation_id,
+    if(l.organisation_id IS NULL, 'missing', 'stale') AS problem,
     latest_organisation_name AS stored_name,
-    if(successors = 0, stops.name, 'Indeterminate') AS expected_name, stops.id AS last_determinate_id
+    if(successors = 0, stops.name, 'Indeterminate') AS expected_name,
+    stops.id AS last_determinate_id
 FROM organisations o
 LEFT JOIN stops ON origin = o.id
 LEFT JOIN latest_successors l ON l.organisation_id = o.id
 WHERE problem = 'missing'
-    OR stored_name IS DISTINCT FROM expected_name AND stored_name IS DISTINCT FROM 'Non-civil service'
+    OR stored_name IS DISTINCT FROM expected_name AND stored_name IS DISTINCT
+    FROM 'Non-civil service'

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.analytics.groups import staff_totals
-from quarterbook.analytics.organisations import positive_fte
 from quarterbook.conventions import INDETERMINATE, LEFT_THE_SERVICE
 from quarterbook.functions.periods import interval_bounds, year_and_quarter
 from quarterbook.operators import graph
 from quarterbook.operators.grouping import splittable_join
-from quarterbook.operators.vintages import best_known_figures
+from quarterbook.operators.vintages import best_known_figures, positive_fte
 from quarterbook.workspace import materialize
 
 
@@ -74,8 +73,8 @@ def successor_lookup_audit(
     stored = latest_successors.selectExpr(
         "organisation_id", "latest_organisation_name AS stored_name", "'stale' AS problem"
     ).distinct()
-    stored_name = F.col("stored_name")
-    accepted = stored_name.eqNullSafe(F.col("expected_name")) | stored_name.eqNullSafe(LEFT_THE_SERVICE)
+    name = F.col("stored_name")
+    accepted = name.eqNullSafe(F.col("expected_name")) | name.eqNullSafe(LEFT_THE_SERVICE)
     return (
         expected_successors(links, organisations)
         .join(stored, "organisation_id", "left")
@@ -105,11 +104,12 @@ def lineage_families(links: DataFrame, organisations: DataFrame) -> DataFrame:
 def lineage_staffing(ledger: DataFrame, links: DataFrame, organisations: DataFrame) -> DataFrame:
     """Staff per family and quarter: histories that run unbroken through reorganisations."""
     families = lineage_families(links, organisations).select("organisation_id", "family_id")
-    last_quarter = Window.partitionBy("series_id", "family_id").orderBy("period").rangeBetween(-1, -1)
+    family_id = F.coalesce("family_id", "organisation_id").alias("family_id")
+    history = Window.partitionBy("series_id", "family_id").orderBy("period")
     return (
         best_known_figures(ledger, "headcount", "fte")
         .join(families, "organisation_id", "left")
-        .groupBy("series_id", F.coalesce("family_id", "organisation_id").alias("family_id"), "period")
+        .groupBy("series_id", family_id, "period")
         .agg(*staff_totals())
         .select(
             "series_id",
@@ -118,7 +118,7 @@ def lineage_staffing(ledger: DataFrame, links: DataFrame, organisations: DataFra
             "members",
             "headcount",
             "fte",
-            (F.col("fte") - F.first("fte").over(last_quarter)).alias("fte_change"),
+            (F.col("fte") - F.first("fte").over(history.rangeBetween(-1, -1))).alias("fte_change"),
         )
     )
 

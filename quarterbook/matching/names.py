@@ -59,7 +59,8 @@ def variant_clusters(ledger: DataFrame, max_distance: int = 2) -> DataFrame:
     def node(text: str) -> Column:
         return F.concat_ws(":", "scope", text)
 
-    neighbours = edit_distance_join(_forms(names), _forms(names), max_distance).where("text < match")
+    forms = _forms(names)
+    neighbours = edit_distance_join(forms, forms, max_distance).where("text < match")
     components = connected_components(
         neighbours.select(node("text").alias("source"), node("match").alias("target"))
     )
@@ -78,9 +79,8 @@ def variant_clusters(ledger: DataFrame, max_distance: int = 2) -> DataFrame:
 def similar_organisations(organisations: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The pairs of register entries whose names share at least `threshold` of their trigrams."""
     entries = _with_plain_form(organisations, "name").select("scope", "text", "id")
-    forms = materialize(
-        entries.groupBy("scope", "text").agg(F.count("*").alias("key_rows")).where("length(text) >= 3")
-    )
+    counted = entries.groupBy("scope", "text").agg(F.count("*").alias("key_rows"))
+    forms = materialize(counted).where("length(text) >= 3")
     identical = forms.where("key_rows > 1").selectExpr(
         "scope", "text", "text AS match", "1.0D AS similarity"
     )

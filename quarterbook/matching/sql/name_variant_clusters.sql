@@ -11,7 +11,8 @@ WITH RECURSIVE loaded AS (
 ), chained AS (
     SELECT series_id, name AS origin, n_rows AS origin_rows, name FROM loaded
     UNION
-    SELECT series_id, origin, origin_rows, neighbour FROM chained JOIN neighbours USING (series_id, name)
+    SELECT series_id, origin, origin_rows, neighbour
+    FROM chained JOIN neighbours USING (series_id, name)
 )
 SELECT series_id, origin AS organisation_name, origin_rows AS n_rows,
     first(name ORDER BY loaded.n_rows DESC, name) AS standard_name, count(*) AS cluster_size

@@ -2,7 +2,8 @@
 -- `coded` spells that form with one byte for each distinct code point of its series.
 WITH names AS (
     SELECT series_id, name, trim(regexp_replace(
-        replace(translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '&', 'and'),
+        replace(translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '&',
+            'and'),
         '[\s\v\x85\pZ]+', ' ', 'g'
     ), ' ') AS plain
     FROM (

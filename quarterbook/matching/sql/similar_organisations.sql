@@ -2,7 +2,8 @@
 -- uses: plain_names
 WITH sets AS (
     SELECT series_id, id,
-        list_distinct(list_transform(range(1, length(plain) - 1), lambda i: substr(plain, i, 3))) AS grams
+        list_distinct(list_transform(range(1, length(plain) - 1), lambda i: substr(plain, i, 3)))
+            AS grams
     FROM organisations JOIN plain_names USING (series_id, name)
     WHERE length(plain) >= 3
 )

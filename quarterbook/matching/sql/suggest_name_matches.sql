@@ -10,7 +10,8 @@ WITH unknown AS (
     JOIN (FROM plain_names SEMI JOIN organisations USING (series_id, name)) r USING (series_id)
 )
 SELECT series_id, organisation_name,
-    row_number() OVER (PARTITION BY series_id, organisation_name ORDER BY distance, suggested_name)::INT
+    row_number()
+        OVER (PARTITION BY series_id, organisation_name ORDER BY distance, suggested_name)::INT
         AS choice,
     suggested_name, distance
 FROM pairs

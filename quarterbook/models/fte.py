@@ -1,11 +1,12 @@
 """Estimating FTE figures that are suppressed, or not published yet."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.analytics.organisations import BODY_COLUMNS, history_window, neighbour, positive_fte
 from quarterbook.functions.periods import year_and_quarter
 from quarterbook.operators.grouping import splittable_join
+from quarterbook.operators.histories import neighbour, whole_history
+from quarterbook.operators.vintages import BODY_COLUMNS, positive_fte
 from quarterbook.workspace import materialize
 
 # A body's ratio of FTE to headcount is kept in thousandths, which bounds the state of its median.
@@ -19,10 +20,8 @@ def forecast_fte(ledger: DataFrame) -> DataFrame:
     in the same quarter of earlier years the more such years there are. Medians keep
     keying errors and mergers out of it.
     """
-    figures = positive_fte(ledger)
-    whole_history = history_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    steps = figures.withColumns(
-        {"previous_fte": neighbour("fte", -1), "last_period": F.max("period").over(whole_history)}
+    steps = positive_fte(ledger).withColumns(
+        {"previous_fte": neighbour("fte", -1), "last_period": F.max("period").over(whole_history())}
     )
     age = F.col("last_period") - F.col("period")
     rate = F.when(age > 0, F.log(F.col("fte") / F.col("previous_fte")))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +36,15 @@ def describe_proposals(reviews: DataFrame, organisations: DataFrame) -> DataFram
     )
 
 
-def saved_model(transaction: Transaction, proposals: DataFrame, relearn: bool = False) -> dict[str, float]:
-    """The store's model. If it has none, or on request, one is learned from `proposals` and saved."""
+def saved_model(
+    transaction: Transaction, proposals: DataFrame, relearn: bool = False
+) -> dict[str, float]:
+    """The store's model. If there is none, or on request, one is learned from `proposals`."""
     if transaction.has(NAME_MATCH_MODEL) and not relearn:
         return dict(transaction.read(NAME_MATCH_MODEL).take(len(_features()) + 1))
     weights = fit_logistic(proposals.where(F.isnotnull("is_match")), list(_features()), "is_match")
-    by_feature = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-    one_row = proposals.sparkSession.range(1, numPartitions=1)
-    transaction.replace(
-        NAME_MATCH_MODEL, one_row.select(F.explode(by_feature).alias("feature", "weight"))
-    )
+    model = pa.table({"feature": list(weights), "weight": list(weights.values())})
+    transaction.replace(NAME_MATCH_MODEL, proposals.sparkSession.createDataFrame(model))
     return weights
 
 

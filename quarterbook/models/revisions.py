@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.analytics.organisations import BODY_COLUMNS, history_window
 from quarterbook.functions.periods import quarter_of, year_and_quarter
 from quarterbook.models.logistic import fit_logistic, probability
-from quarterbook.operators.vintages import headcount_pairs
+from quarterbook.operators.histories import history_window
+from quarterbook.operators.vintages import BODY_COLUMNS, headcount_pairs
 from quarterbook.workspace import materialize
 
 # Revised and unrevised quarters that every body is credited with before it has a record.

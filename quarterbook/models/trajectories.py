@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.analytics.organisations import BODY_COLUMNS, neighbour, positive_fte
+from quarterbook.operators.histories import neighbour
+from quarterbook.operators.vintages import BODY_COLUMNS, positive_fte
 from quarterbook.workspace import materialize
 
 # Quarterly ratios are limited to this range, so that one merger or typo cannot define a body.
@@ -62,7 +63,8 @@ def _centres(features: DataFrame, clusters: int) -> list[list[float]]:
     if len(points) <= clusters:
         return points.tolist() or [[1.0, 0.0]]
     fits = (_k_means(points, weights, clusters, seed) for seed in range(RESTARTS))
-    return sorted(min(fits, key=lambda c: weights @ _squared_distances(points, c).min(axis=1)).tolist())
+    best = min(fits, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
+    return sorted(best.tolist())
 
 
 def cluster_trajectories(ledger: DataFrame, clusters: int = 4) -> DataFrame:

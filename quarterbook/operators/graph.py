@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from quarterbook.operators.grouping import splittable_join
 from quarterbook.workspace import materialize, materialize_as_table, materialize_counting
 
-# Edges that one task contracts together; this bounds its memory.
-CONTRACTION_ROWS = 1_000_000
+# Edges that one task collapses together; this bounds its memory.
+CHUNK_ROWS = 1_000_000
 
 
 def _onward(rows: DataFrame) -> DataFrame:
@@ -93,14 +93,14 @@ def final_shares(edges: DataFrame) -> DataFrame:
     return shares.drop("ended")
 
 
-def _local_roots(edges: DataFrame, seed: int, contraction_rows: int) -> DataFrame:
+def _local_roots(edges: DataFrame, seed: int, chunk_rows: int) -> DataFrame:
     """`(node, root)` for the components that each task finds among its own share of the edges.
 
     A root is the member with the lowest hash. Edges travel to both their ends, so a node remains a
     root only if it is the lowest in some neighbourhood; a new `seed` keeps that a matter of chance.
     """
 
-    def contract(chunk: pa.Table) -> pa.RecordBatch:
+    def collapse(chunk: pa.Table) -> pa.RecordBatch:
         ends = pa.concat_arrays(chunk["source"].chunks + chunk["target"].chunks).dictionary_encode()
         codes = ends.indices.to_numpy()
         hashes = np.empty(len(ends.dictionary), np.int64)
@@ -116,15 +116,15 @@ def _local_roots(edges: DataFrame, seed: int, contraction_rows: int) -> DataFram
         nodes = ends.dictionary.take(by_hash)
         return pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
-    def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
-            while held.num_rows >= contraction_rows:
-                yield contract(held.slice(0, contraction_rows))
-                held = held.slice(contraction_rows)
+            while held.num_rows >= chunk_rows:
+                yield collapse(held.slice(0, chunk_rows))
+                held = held.slice(chunk_rows)
         if held:
-            yield contract(held)
+            yield collapse(held)
 
     node_type = edges.schema["source"].dataType.simpleString()
     return (
@@ -132,20 +132,20 @@ def _local_roots(edges: DataFrame, seed: int, contraction_rows: int) -> DataFram
         .hint("rebalance", "source")
         .sortWithinPartitions("source")
         .withColumns({f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
-        .mapInArrow(contract_partition, f"node {node_type}, root {node_type}")
+        .mapInArrow(collapse_partition, f"node {node_type}, root {node_type}")
     )
 
 
-def connected_components(edges: DataFrame, contraction_rows: int = CONTRACTION_ROWS) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """`(node, component)` for every end of an edge, whatever the edges' direction.
 
-    `component` is an arbitrary member. Tasks contract their own edges; a node that gets several
+    `component` is an arbitrary member. Tasks collapse their own edges; a node that gets several
     roots ties those roots together, and these ties are the much smaller graph of the next pass.
     The edges of a hub may be spread over many tasks without changing the result.
     """
     levels = []
     for seed in count():
-        roots = materialize_as_table(_local_roots(edges, seed, contraction_rows))
+        roots = materialize_as_table(_local_roots(edges, seed, chunk_rows))
         parents = roots.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(parents)
         ties = (

@@ -76,7 +76,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_previous(
-    rows: DataFrame, key: str, position: str, value: str, block_rows: int = BLOCK_ROWS
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Add `previous_<value>`: the `value` of the key's preceding row, by `position` then `value`.
 
@@ -84,15 +84,15 @@ def with_previous(
     meets the other blocks of its key. `value` must not be null.
     """
     blocked = rows.withColumn("_block", F.floor(F.col(position) / block_rows))
-    across = Window.partitionBy(key).orderBy("_block")
+    across = Window.partitionBy(*keys).orderBy("_block")
     handovers = (
-        blocked.groupBy(key, "_block")
+        blocked.groupBy(*keys, "_block")
         .agg(F.max(F.struct(position, value))[value].alias("_last"))
-        .select(key, "_block", F.lag("_last").over(across).alias("_handed_over"))
+        .select(*keys, "_block", F.lag("_last").over(across).alias("_handed_over"))
     )
-    within = Window.partitionBy(key, "_block").orderBy(position, value)
+    within = Window.partitionBy(*keys, "_block").orderBy(position, value)
     previous = F.coalesce(F.lag(value).over(within), "_handed_over")
-    return blocked.join(handovers, [key, "_block"]).select(
+    return blocked.join(handovers, [*keys, "_block"]).select(
         *rows.columns, previous.alias(f"previous_{value}")
     )
 

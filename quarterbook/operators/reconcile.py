@@ -44,15 +44,14 @@ class Reconciliation:
         )
 
 
-def _mismatches(columns: Sequence[str], comparable: Column) -> Column:
-    found = [F.array().cast("array<struct<column_name:string,left_value:string,right_value:string>>")]
-    for column in columns:
-        left, right = F.col("_left")[column], F.col("_right")[column]
-        cell = F.struct(
-            F.lit(column).alias("column_name"), left.alias("left_value"), right.alias("right_value")
-        )
-        found.append(F.when(comparable & ~left.eqNullSafe(right), F.array(cell)).otherwise(found[0]))
-    return F.concat(*found)
+def _mismatches(columns: Sequence[str]) -> Column:
+    """`(column_name, left_value, right_value)` wherever the arrays `_left` and `_right` differ."""
+    cells = F.arrays_zip(
+        F.lit(list(columns)).alias("column_name"),
+        F.col("_left").alias("left_value"),
+        F.col("_right").alias("right_value"),
+    )
+    return F.filter(cells, lambda cell: ~cell["left_value"].eqNullSafe(cell["right_value"]))
 
 
 def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Reconciliation:
@@ -61,7 +60,7 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Reconci
     A key that is repeated on either side cannot be paired, and is reported as such.
     """
     compared = [name for name in left.columns if name in right.columns and name not in keys]
-    values = F.struct(*(F.col(name).cast("string").alias(name) for name in compared))
+    values = F.array(*(F.col(name).cast("string") for name in compared))
 
     def side(rows: DataFrame, is_left: bool) -> DataFrame:
         return rows.select(*keys, F.lit(is_left).alias("_is_left"), values.alias("_values"))
@@ -88,7 +87,7 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Reconci
         },
         otherwise="different",
     )
-    mismatches = _mismatches(compared, (left_rows == 1) & (right_rows == 1))
+    mismatches = F.when(status == "different", _mismatches(compared)).otherwise(F.array())
     return Reconciliation(
         keys=tuple(keys),
         outcomes=paired.select(*keys, status.alias("status"), mismatches.alias("mismatches")),

@@ -73,12 +73,13 @@ def edit_distance_join(
     pieces = _all_pieces(texts, max_distance).withColumnRenamed("text", "match")
     crowding = materialize(pieces.groupBy("scope", "piece").agg(F.count("*").alias("key_rows")))
     rarest_first = Window.partitionBy("scope", "text").orderBy("key_rows", "before")
-    slack = max_distance - F.abs("shift_before")
+    reach = F.lit(max_distance)
+    slack = reach - F.abs("shift_before")
     lookups = (
         _with_crowding(_disjoint_pieces(probes, max_distance), crowding)
         .withColumn("rarity", F.row_number().over(rarest_first))
         .where((F.col("rarity") <= max_distance + 1) & F.isnotnull("key_rows"))
-        .withColumn("shift_before", F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance))))
+        .withColumn("shift_before", F.explode(F.sequence(-reach, reach)))
         .withColumn("shift_after", F.explode(F.sequence(-slack, slack)))
         .selectExpr(
             "scope",
@@ -107,7 +108,9 @@ def _fronts(texts: DataFrame, bound: Fraction) -> DataFrame:
 
     `remaining` counts the trigrams from this one on. `bits` has one bit flipped for each trigram.
     """
-    grams = texts.selectExpr("scope", "text", "bigint(size(grams)) AS size", "explode(grams) AS gram")
+    grams = texts.selectExpr(
+        "scope", "text", "bigint(size(grams)) AS size", "explode(grams) AS gram"
+    )
     crowding = grams.groupBy("scope", "gram").agg(F.count("*").alias("key_rows"))
     rarest_first = Window.partitionBy("scope", "text").orderBy("key_rows", "gram")
     whole_text = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -124,7 +127,9 @@ def _fronts(texts: DataFrame, bound: Fraction) -> DataFrame:
     )
 
 
-def trigram_self_join(texts: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def trigram_self_join(
+    texts: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """`(scope, text, match, similarity)`, once per pair of texts whose trigram sets are alike.
 
     `similarity` is the Jaccard index, at least `threshold`. With trigrams ordered rarest first, two
@@ -139,13 +144,17 @@ def trigram_self_join(texts: DataFrame, threshold: float, block_rows: int = BLOC
     sets = materialize(texts.withColumn("grams", trigrams("text")))
     fronts = materialize(_fronts(sets, bound))
     as_match = {"text": "match"} | {c: f"match_{c}" for c in ("size", "remaining", "bits", "grams")}
-    smaller = fronts.where(F.col("remaining") >= _at_least(F.col("size"), 2 * bound / (1 + bound)))
+    # The smaller set of a pair must share more of itself, so a shorter front will do for it.
+    shorter_front = F.col("remaining") >= _at_least(F.col("size"), 2 * bound / (1 + bound))
+    smaller = fronts.where(shorter_front).withColumnsRenamed(as_match)
 
     both_sizes = F.col("size") + F.col("match_size")
     needed_overlap = _at_least(both_sizes, bound / (1 + bound))
-    differing = " + ".join(f"bit_count(bits[{w}] ^ match_bits[{w}])" for w in range(SIGNATURE_WORDS))
+    differing = " + ".join(
+        f"bit_count(bits[{w}] ^ match_bits[{w}])" for w in range(SIGNATURE_WORDS)
+    )
     candidates = (
-        salted_join(fronts, smaller.withColumnsRenamed(as_match), ["scope", "gram"], "match", block_rows)
+        salted_join(fronts, smaller, ["scope", "gram"], "match", block_rows)
         .where(F.expr(differing) <= both_sizes - 2 * needed_overlap)
         .where(F.least("remaining", "match_remaining") >= needed_overlap)
         .where("match_size < size OR (match_size = size AND match < text)")

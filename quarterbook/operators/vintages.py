@@ -13,6 +13,8 @@ from quarterbook.operators.grouping import first_per_group
 # The id comes first in these keys because Spark sorts fastest on a varied leading column.
 BODY = ("organisation_id", "series_id")
 BODY_QUARTER = (*BODY, "year", "quarter")
+
+BODY_COLUMNS = ("series_id", "organisation_id")
 SERIES_QUARTER = ("series_id", "year", "quarter")
 
 # A restatement beats anything else; name and id only make the choice repeatable.
@@ -62,16 +64,17 @@ def body_rows(ledger: DataFrame) -> DataFrame:
 
 
 def best_known_figures(ledger: DataFrame, *figures: str) -> DataFrame:
-    """One row per body and `period`: its id, name and `figures` in the preferred vintage.
-
-    This is the base of the analyses. Its size per body is bounded by the calendar, so windows over
-    a body are safe on it, however often the body was loaded.
-    """
+    """One row per body and `period`: its id, name and `figures` in the preferred vintage."""
     rows = body_rows(ledger).withColumn("unrestated", ~is_restated())
     narrow = rows.select(*BODY, "period", *PREFERENCE, *figures)
     return first_per_group(narrow, [*BODY, "period"], PREFERENCE).drop("unrestated")
 
 
+def positive_fte(ledger: DataFrame) -> DataFrame:
+    """The best-known figures whose FTE is above zero, so that ratios and logarithms make sense."""
+    return best_known_figures(ledger, "fte").where("fte > 0")
+
+
 def headcount_pairs(ledger: DataFrame) -> DataFrame:
     """The `original_headcount` and `restated_headcount` of each body and period that has both.
 

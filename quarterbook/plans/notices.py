@@ -17,5 +17,5 @@ def set_aside(
     counted = Observation()
     stored = transaction.append(table, rows.observe(counted, F.count("*").alias("rows")))
     if number := counted.get["rows"]:
-        logger.log(level, "%d %s; see %s", number, what, transaction.locations(table)[-1])
+        logger.log(level, "%s: %d; see %s", what, number, transaction.locations(table)[-1])
     return stored

@@ -111,8 +111,9 @@ def reload_corrected_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the best-known figures as sorted CSV and Parquet, and return the report."""
     inputs = Inputs(spark, data_dir)
+    ledger, lookups = inputs.read("staff_ledger"), Lookups.read(inputs)
     with empty_store(spark).transaction() as transaction:
-        return publish.publish_report(transaction, inputs.read("staff_ledger"), Lookups.read(inputs))
+        return publish.publish_report(transaction, ledger, lookups)
 
 
 def quarterly_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +141,13 @@ def backfill_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         return _with_origin(migrate.backfill_ledger(transaction, history, organisations))
 
 
+def decode_history_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the history workbooks in a landing folder as one table, finding columns by header."""
+    workbooks = _landed(Inputs(spark, data_dir).read("workbook_files").where("kind = 'history'"))
+    with empty_store(spark).transaction() as transaction:
+        return migrate.decode_history(transaction, workbooks)
+
+
 def backfill_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a ledger from the history workbooks in a landing folder, and return it."""
     inputs = Inputs(spark, data_dir)

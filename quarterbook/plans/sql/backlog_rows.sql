@@ -14,7 +14,8 @@ WITH RECURSIVE queue AS (
         if(loads, restated || [previous_period], restated)
     FROM (
         SELECT q.*, held, restated,
-            NOT (list_contains(held, new_period) OR list_contains(restated, previous_period)) AS loads
+            NOT (list_contains(held, new_period) OR list_contains(restated, previous_period))
+                AS loads
         FROM run r JOIN queue q ON q.series_id = r.series_id AND q.turn = r.turn + 1
     )
 )

@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.releases import admission, checks, layout, review, rules, sheets
-from quarterbook.sources.inputs import read_table
+from quarterbook.releases import admission, checks, layout, restatements, rules, sheets, upkeep
+from quarterbook.sources.inputs import read_table, read_tables
 
 
-def _releases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    manifest = read_table(spark, data_dir, "release_manifest")
-    return manifest, read_table(spark, data_dir, "release_sheets")
+def _releases(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "release_manifest", "release_sheets")
+
+
+def latest_listed_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release that each series lists last, which the quarterly routine will try to load."""
+    latest = admission.select_latest_releases(read_table(spark, data_dir, "release_manifest"))
+    return latest.select("series_id", "release_id", "year", "quarter", "source_file", "sheet_name")
 
 
 def release_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +47,9 @@ def release_load_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which releases would repeat a quarter or a restatement that the ledger already holds."""
     entries = sheets.dated_entries(*_releases(spark, data_dir))
     guarded = admission.guard_releases(entries, read_table(spark, data_dir, "staff_ledger"))
-    return guarded.select("release_id", "series_id", "new_quarter_rows", "restated_rows", "may_load")
+    return guarded.select(
+        "release_id", "series_id", "new_quarter_rows", "restated_rows", "may_load"
+    )
 
 
 def cleaning_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,19 +60,30 @@ def cleaning_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load would silently drop, blank out, repeat or leave unmatched."""
     organisations = read_table(spark, data_dir, "organisations")
-    return review.release_warnings(*_releases(spark, data_dir), organisations)
+    return upkeep.release_warnings(*_releases(spark, data_dir), organisations)
 
 
 def release_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that come and go between consecutive releases of a series."""
-    return review.roster_changes(*_releases(spark, data_dir))
+    return upkeep.roster_changes(*_releases(spark, data_dir))
 
 
 def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which quarters each series has skipped, reissued, listed late or listed out of order."""
-    return review.release_calendar(read_table(spark, data_dir, "release_manifest"))
+    return upkeep.release_calendar(read_table(spark, data_dir, "release_manifest"))
 
 
 def infer_sheet_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each sheet really has its headers, names and figures, and whether they have moved."""
     return layout.infer_layouts(*_releases(spark, data_dir))
+
+
+def restatement_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures in the ledger that each listed release revises, with both values."""
+    held = read_tables(spark, data_dir, "organisations", "staff_ledger")
+    return restatements.restatement_preview(*_releases(spark, data_dir), *held)
+
+
+def reissue_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and figures that each reissued release changes, to decide whether to reload it."""
+    return restatements.reissue_differences(*_releases(spark, data_dir))

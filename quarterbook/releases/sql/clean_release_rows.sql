@@ -7,7 +7,8 @@ WITH RECURSIVE rules AS (
     FROM release_manifest
 ), listed AS (
     SELECT release_id, row_idx, v, regexp_replace(
-        regexp_replace(v[1], '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '[\s\v\x85\pZ]*\p{Nd}+$', ''
+        regexp_replace(v[1], '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '[\s\v\x85\pZ]*\p{Nd}+$',
+        ''
     ) AS listed_name
     FROM sheet_values
     WHERE v[1] IS NOT NULL AND v[3] IS NOT NULL

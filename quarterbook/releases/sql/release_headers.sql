@@ -9,13 +9,15 @@ WITH cells AS (
     GROUP BY release_id
 ), stripped AS (
     SELECT release_id, list_transform(
-        [title, first_group] || labels || [header_row[3], header_row[4], header_row[5], header_row[6]],
+        [title, first_group] || labels || [header_row[3], header_row[4], header_row[5],
+            header_row[6]],
         lambda text: nullif(regexp_replace(text, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '')
     ) AS texts
     FROM cells
 ), forms AS (
     SELECT DISTINCT quarter(day)::INT AS quarter, lower(unnest([
-        strftime(day, '%B #'), strftime(day, '%b #'), 'Q' || quarter(day) || ' #', '# Q' || quarter(day)
+        strftime(day, '%B #'), strftime(day, '%b #'), 'Q' || quarter(day) || ' #',
+        '# Q' || quarter(day)
     ])) AS form
     FROM (SELECT make_date(2000, range, 1) AS day FROM range(1, 13))
 ), periods AS (

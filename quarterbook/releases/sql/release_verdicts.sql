@@ -11,5 +11,6 @@ WITH failures AS (
     GROUP BY release_id
 )
 SELECT release_id, series_id, entry_idx, failed_check,
-    new_year * 4 + new_quarter AS new_period, previous_year * 4 + previous_quarter AS previous_period
+    new_year * 4 + new_quarter AS new_period,
+    previous_year * 4 + previous_quarter AS previous_period
 FROM release_manifest JOIN release_headers USING (release_id) LEFT JOIN failures USING (release_id)

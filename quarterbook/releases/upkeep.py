@@ -74,7 +74,7 @@ def roster_changes(
         names.select("release_id").distinct(), "release_id"
     )
     steps = (
-        with_previous(listed, "series_id", "entry_idx", "release_id")
+        with_previous(listed, ["series_id"], *LIST_ORDER)
         .where(F.isnotnull("previous_release_id"))
         .withColumn("roster_id", F.explode(F.array("release_id", "previous_release_id")))
     )

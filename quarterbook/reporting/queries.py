@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.conventions import RESTATED
+from quarterbook.operators import vintages
 from quarterbook.reporting import dimension, pivots, reports
 from quarterbook.reporting.dimension import Lookups
 from quarterbook.sources.inputs import Inputs, query_source, read_table
@@ -14,6 +15,12 @@ WHERE year = :year AND quarter = :quarter AND (:vintage IS NULL OR original = :v
 """
 
 
+def preferred_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger rows that the report shows: one per organisation and quarter, restated first."""
+    best = vintages.preferred_vintage(read_table(spark, data_dir, "staff_ledger"))
+    return best.drop("candidates")
+
+
 def current_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the published report, neither sorted nor written, for further querying."""
     inputs = Inputs(spark, data_dir)

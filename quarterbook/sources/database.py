@@ -79,7 +79,9 @@ class Database:
         """The database that QUARTERBOOK_JDBC_URL names, with the login set beside it."""
         if URL_VARIABLE not in os.environ:
             raise ValueError(f"Set {URL_VARIABLE} to the JDBC address of the database")
-        login = {key: os.environ[var] for key, var in PROPERTY_VARIABLES.items() if var in os.environ}
+        login = {
+            key: os.environ[var] for key, var in PROPERTY_VARIABLES.items() if var in os.environ
+        }
         return cls(os.environ[URL_VARIABLE], login)
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
@@ -93,7 +95,9 @@ class Database:
             if low is not None:
                 ranges = {"column": split_by, "lowerBound": low, "upperBound": high + 1}
                 ranges["numPartitions"] = min(self.connections, high + 1 - low)
-        return spark.read.jdbc(self.url, _checked(table), properties=dict(self.properties), **ranges)
+        return spark.read.jdbc(
+            self.url, _checked(table), properties=dict(self.properties), **ranges
+        )
 
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator[_Connection]:
@@ -171,7 +175,9 @@ def write_ledger_table(
         batchsize=ROWS_PER_INSERT, numPartitions=database.connections
     )
     with database.connect(ledger.sparkSession) as connection:
-        types = {connection.quoted(c): kind for c, kind in ledger_column_types(database.url).items()}
+        types = {
+            connection.quoted(c): kind for c, kind in ledger_column_types(database.url).items()
+        }
         try:
             writer.jdbc(database.url, staging, properties=dict(database.properties))
             [staged] = connection.first_row(f"SELECT SUM(CAST(1 AS BIGINT)) FROM {staging}")

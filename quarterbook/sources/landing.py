@@ -80,7 +80,9 @@ def read_landing(spark: SparkSession, folder: str) -> Workbooks:
     return describe_files(listing, folder)
 
 
-def watch_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_landing(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The files of `folder` as a stream, oldest first. Pass each batch to `describe_files`."""
     reader = spark.readStream.schema(LISTING_SCHEMA).option("recursiveFileLookup", True)
     if files_per_batch:
@@ -92,7 +94,8 @@ def watch_landing(spark: SparkSession, folder: str, files_per_batch: int | None
 def land_workbooks(archive: DataFrame, folder: str | None = None) -> str:
     """Unpack a `workbook_files` table into a landing folder, by default a new one, and name it.
 
-    Executors write the files. One whose path is not portable is stored under a digest of it.
+    Executors write the files, and leave alone any that are there already. One whose path is not
+    portable is stored under a digest of that path.
     """
     spark = archive.sparkSession
     folder = folder or run_folder(spark, "landing")
@@ -113,6 +116,8 @@ def land_workbooks(archive: DataFrame, folder: str | None = None) -> str:
         for batch in batches:
             for file, content in zip(batch["file"].to_pylist(), batch["content"]):
                 path = f"{base}/{file}"
+                if target.get_file_info(path).is_file:
+                    continue
                 draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
                 target.create_dir(posixpath.dirname(path))
                 with target.open_output_stream(draft, compression=None) as stream:

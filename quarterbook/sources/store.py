@@ -13,12 +13,14 @@ data is ever changed or deleted.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +71,13 @@ class Store:
 
     def version(self) -> int:
         """The number of the last commit; 0 if there is none."""
-        commits = self.files.glob(f"{self.root}/_commits/[0-9]*.json")
-        return int(commits[-1].rsplit("/", 1)[1].removesuffix(".json")) if commits else 0
+
+        def is_free(version: int) -> bool:
+            return not self.files.exists(self.commit_file(version))
+
+        # Commits are numbered without gaps, so bisection finds the last without listing them.
+        free = next(2**power for power in count() if is_free(2**power))
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def snapshot(self, version: int | None = None) -> "Snapshot":
         """All tables as of one commit, by default the last."""
@@ -134,6 +141,8 @@ class Snapshot:
 
     def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         spark, schema = self.store.spark, StructType.fromDDL(table.schema)
+        if not segments:
+            return spark.createDataFrame([], schema).limit(0)
         alike = defaultdict(list)
         for segment in segments:
             alike[segment.adopted, tuple(segment.superseded)].append(self._location(segment))
@@ -150,7 +159,7 @@ class Snapshot:
                 )
                 rows = rows.where(~F.expr(folder).isin(*superseded))
             scans.append(rows)
-        return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], schema).limit(0)
+        return reduce(DataFrame.union, scans)
 
 
 class Transaction(Snapshot):
@@ -195,8 +204,9 @@ class Transaction(Snapshot):
         state = {"tables": tables, "marks": self.marks}
         if state == self._recorded:
             return
+        path = self.store.commit_file(self.version + 1)
         try:
-            self.store.files.create_text(self.store.commit_file(self.version + 1), json.dumps(state))
+            self.store.files.create_text(path, json.dumps(state))
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.store.root} changed during this job") from clash
 

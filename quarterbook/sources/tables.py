@@ -137,4 +137,4 @@ QUARTER_SKETCHES = Table(
 )
 NAME_MATCH_MODEL = Table("name_match_model", "feature string, weight double")
 
-STORED_TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
+STORED_TABLES = {item.name: item for item in list(globals().values()) if isinstance(item, Table)}

@@ -73,7 +73,9 @@ def read_sheet_grid(contents: DataFrame, requests: DataFrame, keys: Sequence[str
     decoded = materialize(_decode(contents.join(requests, "file"), keys))
     opened = decoded.where(F.isnull("row_idx")).selectExpr(*keys, "problem", "true AS opened")
     problems = requests.join(opened, list(keys), "left").selectExpr(
-        "source_file", "sheet_name", "if(opened, problem, 'the file is missing or empty') AS problem"
+        "source_file",
+        "sheet_name",
+        "if(opened, problem, 'the file is missing or empty') AS problem",
     )
     return Decoded(
         decoded.where(F.isnotnull("row_idx")).select(*keys, "row_idx", "cells"),

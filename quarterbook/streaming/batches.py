@@ -10,7 +10,9 @@ from quarterbook.sources.store import Store, Transaction
 BatchJob = Callable[[Transaction, DataFrame], object]
 
 
-def apply_once(store: Store, stream_id: str, batch_id: int, batch: DataFrame, job: BatchJob) -> None:
+def apply_once(
+    store: Store, stream_id: str, batch_id: int, batch: DataFrame, job: BatchJob
+) -> None:
     """Run `job` on `batch`, unless the store shows that it already has.
 
     Spark replays the last batch after a stop. The batch's number is committed together with the
@@ -33,7 +35,8 @@ def start_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The query id belongs to the checkpoint: with a new one, batch numbers start again.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply_once(Store(batch.sparkSession, store.root), f"{name}:{query_id}", batch_id, batch, job)
+        target = Store(batch.sparkSession, store.root)
+        apply_once(target, f"{name}:{query_id}", batch_id, batch, job)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)

@@ -106,10 +106,12 @@ def announce_revisions(transaction: Transaction, rows: DataFrame) -> None:
     held = period_slice(transaction.read(PAIRABLE_ROWS), quarters_in(pairable))
     waiting = among_keys(held, pairable.select(*BODY_QUARTER).distinct())
     new = transaction.append(PAIRABLE_ROWS, pairable.join(waiting, "id", "left_anti"))
-    both = new.withColumn("is_new", F.lit(True)).unionByName(waiting.withColumn("is_new", F.lit(False)))
+    both = new.selectExpr("*", "true AS is_new").union(waiting.selectExpr("*", "false"))
     transaction.append(REVISION_PAIRS, revision_pairs(both))
 
 
-def stream_revision_pairs(rows: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def stream_revision_pairs(
+    rows: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Append each revision to the table `revision_pairs` once both of its rows have arrived."""
     return start_stream(rows, store, "revision_pairs", announce_revisions, interval)

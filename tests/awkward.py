@@ -1,4 +1,4 @@
-"""Small input tables, made up for the tests, that are dense with nulls, ties, repeats and garbage."""
+"""Small input tables, made up for the tests, dense with nulls, ties, repeats and garbage."""
 
 import random
 import uuid
@@ -82,7 +82,9 @@ class _Maker:
                 **self.bounds(),
             )
             flag = self.pick(1, 1, 0, 2, None)
-            self.add("core_flags", number % 2, organisation_id=self.some_id(), is_core_department=flag)
+            self.add(
+                "core_flags", number % 2, organisation_id=self.some_id(), is_core_department=flag
+            )
             for _ in range(2):
                 self.add(
                     "group_spells",
@@ -143,7 +145,9 @@ class _Maker:
                 organisation_name=self.mostly(NAMES[number % len(NAMES)], *NAMES, rate=0.3),
                 headcount=self.figure(),
                 fte=self.figure(),
-                original=self.mostly(self.pick("Original", "Restated"), None, "restated", "Restated "),
+                original=self.mostly(
+                    self.pick("Original", "Restated"), None, "restated", "Restated "
+                ),
             )
             if self.random.random() < 0.1:
                 self.add("staff_ledger", **self.tables["staff_ledger"][-1] | {"id": self.uuid()})
@@ -152,7 +156,9 @@ class _Maker:
         cells = {name: self.pick("A", "Agency", "-", None) for name in HISTORY_COLUMNS}
         for name in ("year", "quarter", "headcount", "fte"):
             text = ".." if row[name] is None else str(row[name])
-            cells[name] = self.mostly(text, f"{text}.0", f"\xa0{text}.7 ", "1,240", "300", "", "N/A")
+            cells[name] = self.mostly(
+                text, f"{text}.0", f"\xa0{text}.7 ", "1,240", "300", "", "N/A"
+            )
         suffix = self.mostly("", " - 2020 iteration", "-\t2017iteration x", " - 2020 Iteration")
         cells["organisation"] = self.mostly(row["organisation_name"] + suffix, "-", None, rate=0.03)
         cells["original"] = self.mostly(row["original"], "Original, but later withdrawn", rate=0.03)
@@ -195,8 +201,12 @@ class _Maker:
         }
         for at in self.random.sample(range(8, 40), 6):
             note = self.pick("", " 2 3", "\N{ARABIC-INDIC DIGIT THREE}", "\N{SUPERSCRIPT TWO}", " ")
-            figures = [self.mostly(self.pick("10", "25", "..", "", None), "n/a", rate=0.004) for _ in "1234"]
-            rows[at] = [self.pick(*NAMES, "..", "42") + note, "..", *figures][: self.mostly(6, 3, 1)]
+            figures = [
+                self.mostly(self.pick("10", "25", "..", "", None), "n/a", rate=0.004)
+                for _ in "1234"
+            ]
+            cells = [self.pick(*NAMES, "..", "42") + note, "..", *figures]
+            rows[at] = cells[: self.mostly(6, 3, 1)]
         rows[9_000] = [self.mostly("Total employment7", "Total", **rarely), None, "95", "90"]
         return rows
 
@@ -211,7 +221,8 @@ class _Maker:
         chained = [*replacements, {"old_text": "  Office", "new_text": " Office"}]
         for release_id, entry_idx in enumerate(self.random.sample(range(-9_000, 9_000), 90)):
             series, period = self.pick(*SERIES, 5, 6), self.random.randrange(8095, 8108)
-            path = self.mostly("s/{}.xlsx", "_{}", "../é [{}]*.xlsx", "a:%20{}.xlsx").format(release_id)
+            path = self.mostly("s/{}.xlsx", "_{}", "../é [{}]*.xlsx", "a:%20{}.xlsx")
+            path = path.format(release_id)
             rarely = {"rate": 0.03}
             self.add(
                 "release_manifest",
@@ -237,7 +248,12 @@ class _Maker:
             content = self.mostly(content, b"", content[:900], b"<html>not a workbook</html>")
             self.file(path, self.mostly(series, 7, **rarely), "release", content)
             if self.random.random() < 0.2:
-                self.file(f"copies/{release_id} (1).xlsx", series, self.mostly("release", "other"), content)
+                self.file(
+                    f"copies/{release_id} (1).xlsx",
+                    series,
+                    self.mostly("release", "other"),
+                    content,
+                )
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:

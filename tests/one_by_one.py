@@ -33,7 +33,9 @@ def decoded_history(data_dir: str) -> pa.Table:
     history = []
     for file in stored_input(data_dir, "workbook_files").to_pylist():
         rows = _rows(file["content"], "Data.Collated") if file["kind"] == "history" else {}
-        names = ["_".join(re.findall("[a-z0-9]+", (text or "").lower())) for text in rows.pop(0, [])]
+        names = [
+            "_".join(re.findall("[a-z0-9]+", (text or "").lower())) for text in rows.pop(0, [])
+        ]
         names = ["department_or_agency" if "executive_agency" in name else name for name in names]
         if all(names.count(column) == 1 for column in HISTORY_COLUMNS):
             history += [dict(zip(names, row), series_id=file["series_id"]) for row in rows.values()]

@@ -84,7 +84,7 @@ def _agree(left: object, right: object) -> bool:
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignoring: Sequence[str] = ()
 ) -> None:
-    """Both have the same columns and types, apart from `ignoring`, and the same multiset of rows."""
+    """Both have the same columns and types, apart from `ignoring`, and the same rows."""
     got, wanted = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     got_types, wanted_types = (
         {f.name: f.type for f in table.schema if f.name not in ignoring} for table in (got, wanted)

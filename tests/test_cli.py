@@ -9,8 +9,16 @@ from quarterbook.catalog import all_queries
 from quarterbook.cli import COMMANDS, main
 from quarterbook.sources import tables
 from quarterbook.sources.database import embedded_database
-from tests.small_release import REGISTER, ROWS_PER_RELEASE, entry, grid, release_workbook
-from tests.support import assert_same_rows, defined, tuples, write_inputs
+from quarterbook.sources.ledger import append_ledger
+from tests.small_release import (
+    REGISTER,
+    ROWS_PER_RELEASE,
+    entry,
+    grid,
+    ledger_row,
+    release_workbook,
+)
+from tests.support import assert_same_rows, defined, frame, tuples, write_inputs
 
 
 def test_two_quarters_from_workbooks_to_report(store, tmp_path, capsys):
@@ -73,12 +81,16 @@ def test_reconcile_prints_a_summary(awkward_dir, store, capsys):
     assert "Columns only in the history: release_number, managed, census" in printed
 
 
-def test_export_takes_the_database_from_the_environment(spark, awkward_dir, store, tmp_path, monkeypatch):
+def test_export_takes_the_database_from_the_environment(
+    spark, awkward_dir, store, tmp_path, monkeypatch
+):
     places = ["--inputs", awkward_dir, "--store", store.root, "--out", str(tmp_path / "counts")]
     with embedded_database(spark) as database:
         monkeypatch.setenv("QUARTERBOOK_JDBC_URL", database.url)
         main(["export", "figures", "--mode", "replace", *places])
-    assert_same_rows(pq.read_table(tmp_path / "counts"), defined("stored_quarter_counts", awkward_dir))
+    assert_same_rows(
+        pq.read_table(tmp_path / "counts"), defined("stored_quarter_counts", awkward_dir)
+    )
 
 
 def test_a_named_query_writes_its_whole_result(awkward_dir, tmp_path):
@@ -94,5 +106,17 @@ def test_sql_parameters_are_data(awkward_dir, store, tmp_path, vintage, matches)
     assert tuples(pq.read_table(tmp_path / "out")) == [(matches,)]
 
 
+def test_compacting_keeps_the_rows_in_one_listed_folder(spark, store, capsys):
+    for quarter in (1, 2, 3):
+        with store.transaction() as transaction:
+            append_ledger(transaction, frame(spark, "staff_ledger", [ledger_row("a", quarter)]))
+    main(["compact", "--store", store.root, "--max-writes", "2"])
+    main(["tables", "--store", store.root])
+    [listed] = capsys.readouterr().out.splitlines()
+    name, folder = listed.split("\t")
+    assert name == "ledger" and spark.read.parquet(folder).count() == 3
+    assert_same_rows(store.read(tables.LEDGER), store.snapshot(3).read(tables.LEDGER))
+
+
 def test_every_command_and_query_says_what_it_does():
     assert all(function.__doc__ for function in [*COMMANDS, *all_queries().values()])

@@ -46,7 +46,8 @@ def test_large_sketches_can_be_extended_and_ignore_repeats(spark):
 
 
 def test_quantiles_hold_their_rank(spark, data_dir):
-    types, sizes = dict(tuples(stored_input(data_dir, "organisations"), "id", "type")), defaultdict(list)
+    types = dict(tuples(stored_input(data_dir, "organisations"), "id", "type"))
+    sizes = defaultdict(list)
     figures = tuples(defined("best_known", data_dir), "fte", "organisation_id", "year", "quarter")
     for fte, body, *period in figures:
         if fte is not None:

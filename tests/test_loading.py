@@ -41,7 +41,7 @@ def test_a_release_loads_once(store, caplog):
     ]
     assert tuples(store.read(UNRESOLVED_ON_LOAD), "organisation_name") == [("New Board",)]
     assert "3 original and 3 restated rows" in caplog.text
-    assert "1 new names match no organisation" in caplog.text
+    assert "New names without an organisation: 1;" in caplog.text
 
     again = load(store, (entry(1, 1), grid(1)))
     assert tuples(again.log, "status") == [("already_loaded",)]
@@ -68,7 +68,9 @@ def test_each_fault_is_named_by_its_check(spark):
         (entry(number, 1, **changes), grid(1) | rows)
         for number, (changes, rows) in enumerate(faults.values())
     ]
-    verdicts = tuples(judge_releases(*releases(spark, *listed)), "release_id", "failed_check", "detail")
+    verdicts = tuples(
+        judge_releases(*releases(spark, *listed)), "release_id", "failed_check", "detail"
+    )
     assert [failed for _, failed, _ in verdicts] == list(faults)
     assert verdicts[9][2] == "nothing matches: [x]"
     assert verdicts[3][2] == "the sheet is for 2025 Q1, but is listed for 2024 Q1"

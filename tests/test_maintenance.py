@@ -25,7 +25,8 @@ def test_reresolving_changes_only_the_missing_ids(spark, awkward_dir):
     store, updated = ledger_copy(inputs), []
     for _ in range(2):
         with store.transaction() as transaction:
-            updated.append(tuples(maintain.reresolve_ledger(transaction, inputs.read("organisations"))))
+            updates = maintain.reresolve_ledger(transaction, inputs.read("organisations"))
+        updated.append(tuples(updates))
     by_id = {row[0]: row for row in tuples(stored_input(awkward_dir, "staff_ledger")) + updated[0]}
     ledger = store.read(LEDGER).select(*LEDGER_COLUMNS).toArrow()
     assert updated[0] and not updated[1]
@@ -38,7 +39,9 @@ def test_kept_and_removed_rows_make_up_the_ledger(spark, awkward_dir):
     store = ledger_copy(Inputs(spark, awkward_dir))
     with store.transaction() as transaction:
         maintain.deduplicate_ledger(transaction)
-    kept, removed = (store.read(table).select(*LEDGER_COLUMNS) for table in (LEDGER, REMOVED_COPIES))
+    kept, removed = (
+        store.read(table).select(*LEDGER_COLUMNS) for table in (LEDGER, REMOVED_COPIES)
+    )
     assert_same_rows(kept, defined("deduplicate_ledger", awkward_dir), ["copies", "conflicting"])
     assert_same_rows(kept.union(removed), stored_input(awkward_dir, "staff_ledger"))
 
@@ -70,7 +73,8 @@ def test_append_replace_and_a_failed_write(spark, database):
     write("replace", e=1)
     assert stored() == "e"
     with database.connect(spark) as connection:
-        assert connection.first_row("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == [1]
+        [tables] = connection.first_row("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'")
+    assert tables == 1
 
 
 def test_tasks_that_run_twice_store_their_rows_once(spark, database, monkeypatch):

@@ -32,13 +32,16 @@ def test_a_saved_model_is_used_without_learning_again(spark, sample_dir, store):
         learned = name_matches.saved_model(transaction, proposals)
     with store.transaction() as transaction:
         assert name_matches.saved_model(transaction, proposals.limit(0)) == learned
-        assert name_matches.saved_model(transaction, proposals.repartition(5), relearn=True) == learned
+        shuffled = proposals.repartition(5)
+        assert name_matches.saved_model(transaction, shuffled, relearn=True) == learned
 
 
 def test_forecasts_beat_repeating_the_last_quarter(spark, sample_dir):
     rows = queries.forecast_fte(spark, sample_dir).toPandas()
     error, baseline = (
-        (rows[guess] / rows.actual_fte - 1).abs().median() for guess in ("forecast_fte", "previous_fte")
+        (rows[guess] / rows.actual_fte - 1).abs().median() for guess in (
+            "forecast_fte", "previous_fte"
+        )
     )
     assert len(rows) >= 200 and error <= 0.9 * baseline
 
@@ -60,7 +63,9 @@ def test_forecasts_cover_the_last_quarter_without_seeing_it(spark, awkward_dir):
     forecasts = fte.forecast_fte(ledger).toArrow()
     assert_same_rows(forecasts, expected, ["forecast_fte"])
     assert all(0 < value < np.inf for value in forecasts["forecast_fte"].to_pylist())
-    altered = ledger.withColumn("fte", F.expr("if(year = 2023 AND quarter = 4 AND fte > 0, 7, fte)"))
+    altered = ledger.withColumn(
+        "fte", F.expr("if(year = 2023 AND quarter = 4 AND fte > 0, 7, fte)")
+    )
     assert_same_rows(fte.forecast_fte(altered), forecasts, ["actual_fte"])
 
 
@@ -70,7 +75,8 @@ def test_imputed_fte_beats_one_ratio_for_all(spark, sample_dir):
     learning = "FROM staff_ledger WHERE headcount > 0 AND fte IS NOT NULL AND id NOT LIKE '%0'"
     [(ratio,)] = tuples(run_sql(f"SELECT sum(fte) / sum(headcount) {learning}", sample_dir))
     error = ((judged.estimated_fte - judged.fte).abs() / judged.headcount).mean()
-    assert len(judged) >= 200 and error <= 0.5 * (ratio - judged.fte / judged.headcount).abs().mean()
+    baseline = (ratio - judged.fte / judged.headcount).abs().mean()
+    assert len(judged) >= 200 and error <= 0.5 * baseline
 
 
 def test_imputing_covers_all_targets_without_seeing_them(spark, awkward_dir):
@@ -78,7 +84,9 @@ def test_imputing_covers_all_targets_without_seeing_them(spark, awkward_dir):
     imputed = fte.impute_fte(ledger, held_out).toArrow()
     targets = "FROM staff_ledger WHERE headcount > 0 AND (fte IS NULL OR id LIKE '%0')"
     assert imputed.num_rows == count(targets, awkward_dir)
-    assert all(0 <= guess <= staff for staff, guess in tuples(imputed, "headcount", "estimated_fte"))
+    assert all(
+        0 <= guess <= staff for staff, guess in tuples(imputed, "headcount", "estimated_fte")
+    )
     altered = ledger.withColumn("fte", F.when(held_out, 1).otherwise(F.col("fte")))
     assert_same_rows(fte.impute_fte(altered.repartition(5), held_out), imputed, ["fte"])
 
@@ -88,12 +96,13 @@ def test_revision_probabilities_beat_the_overall_rate(spark, sample_dir):
     pairs = defined("headcount_pairs", sample_dir).to_pandas()
     rate = (pairs.revision[pairs.year < 2022] != 0).mean()
     assert len(rows) == (pairs.year >= 2022).sum() >= 1000
-    assert ((rows.probability - rows.revised) ** 2).mean() <= 0.9 * ((rate - rows.revised) ** 2).mean()
+    error, baseline = (((guess - rows.revised) ** 2).mean() for guess in (rows.probability, rate))
+    assert error <= 0.9 * baseline
 
 
 def test_a_revision_is_predicted_without_its_restatement(spark, awkward_dir):
     ledger = read_table(spark, awkward_dir, "staff_ledger")
-    future = "original = 'Restated' AND year * 4 + quarter >= 2023 * 4 + 1 AND headcount IS NOT NULL"
+    future = "original = 'Restated' AND year >= 2023 AND headcount IS NOT NULL"
     altered = ledger.withColumn("headcount", F.expr(f"if({future}, 30, headcount)"))
     usual, other = (
         revisions.predict_revisions(rows, 2022).where("year = 2022 OR quarter = 1").toArrow()
@@ -113,7 +122,9 @@ def test_types_are_mostly_right(spark, sample_dir):
 def test_a_type_follows_from_the_name_in_any_case(spark):
     known = [(f"{word} Fund", "Fund") for word in "ABC"] + [(f"{w} Board", "Board") for w in "ABCD"]
     unknown = [("SALT FUND", None), ("salt fund", None), ("???", None), (None, None)]
-    entries = [{"id": str(n), "name": name, "type": t} for n, (name, t) in enumerate(known + unknown)]
+    entries = [
+        {"id": str(n), "name": name, "type": t} for n, (name, t) in enumerate(known + unknown)
+    ]
     register = frame(spark, "organisations", entries)
     assert tuples(types.classify_types(register), "name", "predicted_type") == [
         ("???", "Board"),

@@ -49,7 +49,8 @@ def test_edit_distance_join_misses_nothing(spark, limit):
         for other_scope, other in texts
         if scope == other_scope and (distance := edit_distance(text, other)) <= limit
     }
-    assert tuples(similarity.edit_distance_join(rows, rows, limit, block_rows=16)) == sorted(expected)
+    found = similarity.edit_distance_join(rows, rows, limit, block_rows=16)
+    assert tuples(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("threshold", [0.4, 0.7, 1.0])
@@ -98,7 +99,7 @@ def test_components_are_whole_when_no_task_sees_a_whole_one(spark):
     both_ways = edges + [(b, a) for a, b in edges]
     expected = {frozenset(distances_from(node, both_ways)) for node, _ in both_ways}
     found = defaultdict(list)
-    components = graph.connected_components(rows_of(spark, edges, EDGES), contraction_rows=6)
+    components = graph.connected_components(rows_of(spark, edges, EDGES), chunk_rows=6)
     for node, component in tuples(components):
         found[component].append(node)
     assert sorted(found.values()) == sorted(map(sorted, expected))
@@ -126,7 +127,7 @@ def test_previous_rows_are_found_across_blocks(spark):
     rows = sorted((chance.randint(1, 2), chance.randint(-30, 30), value) for value in range(50))
     before = [None, *(a[2] if a[0] == b[0] else None for a, b in pairwise(rows))]
     listed = rows_of(spark, rows, "key int, position int, value int")
-    found = grouping.with_previous(listed, "key", "position", "value", block_rows=4)
+    found = grouping.with_previous(listed, ["key"], "position", "value", block_rows=4)
     assert tuples(found) == [(*row, previous) for row, previous in zip(rows, before)]
 
 
@@ -140,7 +141,7 @@ def test_salting_does_not_change_a_join(spark):
 def test_stretches_agree_with_looking_at_every_period(spark):
     chance = random.Random(5)
     spells = [
-        (chance.randint(1, 6), chance.randint(0, 20), chance.randint(0, 24), chance.choice("abc"), 1)
+        (chance.randint(1, 6), *chance.choices(range(24), k=2), chance.choice("abc"), 1)
         for _ in range(40)
     ]
     rows = rows_of(spark, spells, "key int, start_period int, end_period int, label string, n int")
@@ -173,7 +174,13 @@ def test_choosing_a_vintage_twice_changes_nothing(spark, awkward_dir, null_keys)
 
 
 def test_reconciling_tolerates_one_sided_columns(spark):
-    left = [("same", 1, "x"), (None, None, "x"), ("off", 1, "x"), ("left", 1, "x"), ("twice", 1, "x")]
+    left = [
+        ("same", 1, "x"),
+        (None, None, "x"),
+        ("off", 1, "x"),
+        ("left", 1, "x"),
+        ("twice", 1, "x"),
+    ]
     right = [("same", "1"), (None, None), ("off", None), ("right", "1"), *[("twice", "1")] * 2]
     compared = reconcile(
         rows_of(spark, left, "key string, value int, note string"),

@@ -80,6 +80,7 @@ def test_appended_rows_are_known_until_some_are_replaced(spark, store):
 
 def test_an_overlong_name_fails_the_write(spark, store):
     overlong = frame(spark, "staff_ledger", [ledger_row("a", 1, organisation_name="x" * 201)])
-    with pytest.raises(PySparkException, match="longer than 200"), store.transaction() as transaction:
+    refusal = pytest.raises(PySparkException, match="longer than 200")
+    with refusal, store.transaction() as transaction:
         append_ledger(transaction, overlong)
     assert store.version() == 0

@@ -42,7 +42,7 @@ def stop_before_spark_notes_the_batch(start, monkeypatch):
         apply_once(*arguments)
         raise RuntimeError("stopped for the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="for the test"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(batches, "apply_once", apply_and_stop)
         start().awaitTermination()
 
@@ -118,37 +118,32 @@ def expected_file_log(data_dir: str) -> list[tuple]:
     """The backlog's log for a manifest that lists the files in their order of arrival."""
     manifest = stored_input(data_dir, "release_manifest").sort_by("entry_idx").to_pylist()
     listing = {(entry["source_file"], entry["series_id"]): entry for entry in manifest}
-    files = [(f["source_file"], f["series_id"]) for f in arriving_files(data_dir) if f["kind"] == "release"]
-    reordered = [listing[file] | {"entry_idx": at} for at, file in enumerate(files) if file in listing]
-    log = defined(
-        "release_load_log",
-        data_dir,
-        release_manifest=input_rows("release_manifest", reordered),
-        release_sheets=decoded_sheets(data_dir),
-    )
-    outcomes = {
-        release: (release, status.replace("no_sheet", "unreadable"), 2 * rows)
-        for release, status, rows in tuples(log, "release_id", "status", "original_rows")
+    arrived = [file for file in arriving_files(data_dir) if file["kind"] == "release"]
+    files = [(file["source_file"], file["series_id"]) for file in arrived]
+    entries = [listing[file] | {"entry_idx": n} for n, file in enumerate(files) if file in listing]
+    replaced = {
+        "release_manifest": input_rows("release_manifest", entries),
+        "release_sheets": decoded_sheets(data_dir),
     }
-    appended = defined(
-        "backlog_rows",
-        data_dir,
-        release_manifest=input_rows("release_manifest", reordered),
-        release_sheets=decoded_sheets(data_dir),
-    )
-    unresolved = Counter(r for r, body in tuples(appended, "release_id", "organisation_id") if not body)
-    release_of = {file: listing.get(file, {}).get("release_id") for file in files}
-    return sorted(
-        (*file, *outcomes.get(release, (None, "unlisted", 0)), unresolved[release])
-        for file, release in release_of.items()
-    )
+    log = tuples(defined("release_load_log", data_dir, **replaced), "release_id", "status")
+    rows = tuples(defined("backlog_rows", data_dir, **replaced), "release_id", "organisation_id")
+    expected = []
+    for file in sorted(files):
+        release = listing.get(file, {}).get("release_id")
+        status = dict(log).get(release, "unlisted").replace("no_sheet", "unreadable")
+        bodies = [body for loaded, body in rows if loaded == release]
+        expected.append((*file, release, status, len(bodies), bodies.count(None)))
+    return expected
 
 
 def test_the_workbook_stream_logs_every_file(spark, sample_dir):
-    assert tuples(queries.ingest_workbook_stream(spark, sample_dir)) == expected_file_log(sample_dir)
+    log = queries.ingest_workbook_stream(spark, sample_dir)
+    assert tuples(log) == expected_file_log(sample_dir)
 
 
-def test_workbooks_load_in_order_of_arrival_across_restarts(spark, awkward_dir, tmp_path, monkeypatch):
+def test_workbooks_load_in_order_of_arrival_across_restarts(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     inputs, folder = Inputs(spark, awkward_dir), str(tmp_path / "landing")
     store = ledger_copy(inputs)
 

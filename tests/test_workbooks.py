@@ -2,8 +2,6 @@
 
 from collections import defaultdict
 
-import pytest
-
 from quarterbook.history.backfill import read_history_workbooks
 from quarterbook.plans import queries
 from quarterbook.sources import xlsx
@@ -107,6 +105,11 @@ def test_decoding_equals_opening_the_files_one_by_one(spark, data_dir):
     assert_same_rows(queries.decode_release_workbooks(spark, data_dir), decoded_sheets(data_dir))
 
 
+def test_history_columns_are_found_in_any_order(spark, awkward_dir):
+    history = queries.decode_history_workbooks(spark, awkward_dir)
+    assert_same_rows(history, decoded_history(awkward_dir), ["source_file", "row_idx"])
+
+
 def test_loading_workbooks_equals_loading_their_sheets(spark, data_dir):
     loaded = queries.ingest_release_workbooks(spark, data_dir).toArrow()
     expected = defined("backlog_rows", data_dir, release_sheets=decoded_sheets(data_dir))

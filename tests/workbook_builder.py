@@ -48,7 +48,8 @@ def workbook(sheets: Mapping[str, str], shared: str = "") -> bytes:
         "xl/strings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
     }
     for (_, target), rows in zip(targets, sheets.values()):
-        parts[f"xl/{target}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        data = f"<sheetData>{rows}</sheetData>"
+        parts[f"xl/{target}"] = f'<worksheet xmlns="{MAIN}">{data}</worksheet>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, xml in parts.items():
