@@ -6,10 +6,12 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from quarterbook.catalog import all_queries
 from quarterbook.conventions import HISTORY_SHEET
+from quarterbook.errors import JobError
 from quarterbook.models import name_matches
 from quarterbook.plans import load, maintain, migrate, publish
 from quarterbook.releases.admission import select_latest_releases
@@ -35,13 +37,13 @@ class Run:
 
     def store(self) -> Store:
         """The store as it is."""
-        return Store(self.inputs.spark, self.options.store)
+        return Store(self.inputs.spark, self.options.store, self.options.shards)
 
     def store_with_ledger(self) -> Store:
         """The store, which takes over the input ledger on first use."""
         if self.options.new_ledger:
             return self.store()
-        return open_store(self.inputs, self.options.store)
+        return open_store(self.inputs, self.options.store, self.options.shards)
 
     def sheets(self, transaction: Transaction, manifest: DataFrame) -> DataFrame:
         """The release sheets, from the landing folder if one is given."""
@@ -253,6 +255,7 @@ OPTIONS = {
     "--inputs": {"metavar": "FOLDER", "help": "holds each input table as NAME.parquet"},
     "--table": _repeatable(_table_location, "NAME=LOCATION", "an input table that lies elsewhere"),
     "--store": {"metavar": "FOLDER", "required": True, "help": "holds the ledger and all output"},
+    "--shards": {"type": int, "default": 1, "help": "partitions per quarter in a new store"},
     "--new-ledger": _flag("start a new store with an empty ledger, not with staff_ledger"),
     "--workbooks": {"metavar": "FOLDER", "help": "read .xlsx files from this landing folder"},
     "--realign": _flag("move sheets whose layout has changed back into place first"),
@@ -273,7 +276,7 @@ OPTIONS = {
     "text": {"help": "the SQL statement"},
 }
 
-STORE = ("--inputs", "--table", "--store")
+STORE = ("--inputs", "--table", "--store", "--shards")
 LEDGER_STORE = (*STORE, "--new-ledger")
 SHEETS = ("--workbooks", "--realign")
 HISTORY = ("--workbooks", "--sheet")
@@ -308,7 +311,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command, options in COMMANDS.items():
         name = command.__name__.removesuffix("_command")
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command, inputs=None, table=[])
+        subparser.set_defaults(command=command, inputs=None, table=[], shards=1)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
     return parser
@@ -316,7 +319,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s: %(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)
-    options.command(Run(options, Inputs(build_session(), options.inputs, dict(options.table))))
+    inputs = Inputs(build_session(), options.inputs, dict(options.table))
+    try:
+        options.command(Run(options, inputs))
+    except (JobError, AnalysisException) as problem:
+        parser.exit(1, f"ERROR: {problem}\n")

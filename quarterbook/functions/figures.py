@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quarterbook.functions import ColumnOrName
+from quarterbook.functions.text import blank_to_null
 
 # A figure that fits the ledger: at most nine whole digits, any fraction, any padding.
 FIGURE_PATTERN = r"(?U)\A\s*(-?[0-9]{1,9})(?:\.[0-9]+)?\s*\z"
@@ -11,7 +12,8 @@ FIGURE_PATTERN = r"(?U)\A\s*(-?[0-9]{1,9})(?:\.[0-9]+)?\s*\z"
 
 def parse_figure(text: ColumnOrName, data_type: str = "int") -> Column:
     """The number in `text`, truncated toward zero; null if it holds none that fits `data_type`."""
-    return F.regexp_extract(text, FIGURE_PATTERN, 1).try_cast(data_type)
+    # A cast that fails costs an exception inside Spark, so other text is made null beforehand.
+    return blank_to_null(F.regexp_extract(text, FIGURE_PATTERN, 1)).try_cast(data_type)
 
 
 def is_storable_figure(text: ColumnOrName, data_type: str = "int") -> Column:

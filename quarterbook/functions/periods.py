@@ -72,4 +72,4 @@ def parse_period(label: ColumnOrName) -> Column:
     """The period of "March 2026", "Mar 2026", "2026 Q1" or "Q1 2026" in any case; else null."""
     label = as_column(label)
     quarter = F.coalesce(*(F.when(label.rlike(_label_pattern(q)), q) for q in MONTHS_BY_QUARTER))
-    return period_ordinal(F.regexp_extract(label, "[0-9]{4}", 0).try_cast("int"), quarter)
+    return period_ordinal(F.regexp_substr(label, F.lit("[0-9]{4}")), quarter)

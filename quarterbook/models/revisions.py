@@ -7,7 +7,7 @@ from quarterbook.functions.periods import quarter_of, year_and_quarter
 from quarterbook.models.logistic import fit_logistic, probability
 from quarterbook.operators.histories import history_window
 from quarterbook.operators.vintages import BODY_COLUMNS, headcount_pairs
-from quarterbook.workspace import materialize
+from quarterbook.workspace import materialize_as_table
 
 # Revised and unrevised quarters that every body is credited with before it has a record.
 PRIOR_REVISED = 0.5
@@ -33,7 +33,7 @@ def predict_revisions(ledger: DataFrame, from_year: int) -> DataFrame:
         "size_squared": size * size,
         **{f"is_q{q}": (quarter_of("period") == q).cast("double") for q in (1, 2, 3)},
     }
-    pairs = materialize(
+    pairs = materialize_as_table(
         headcount_pairs(ledger)
         .withColumn("revised", F.col("original_headcount") != F.col("restated_headcount"))
         .withColumns(features)

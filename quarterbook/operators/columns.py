@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.errors import MissingColumnsError
 from quarterbook.functions.ids import keyed_uuid
 
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns that the job relies on."""
-
-
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """`rows`, after checking that it has all of `columns`."""
     present = set(rows.columns)

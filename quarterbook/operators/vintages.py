@@ -1,6 +1,6 @@
 """Selecting, counting and choosing among the vintages that the ledger holds for a quarter."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -97,7 +97,7 @@ def headcount_pairs(ledger: DataFrame) -> DataFrame:
 
 
 def period_slice(
-    ledger: DataFrame, quarters: Sequence[Quarter], vintage: str | None = None
+    ledger: DataFrame, quarters: Iterable[Quarter], vintage: str | None = None
 ) -> DataFrame:
     """The rows of some `(year, quarter)` pairs, and optionally one vintage. Prunes partitions."""
 
@@ -112,11 +112,6 @@ def period_slice(
     return rows if vintage is None else rows.where(F.col("original") == vintage)
 
 
-def quarters_in(rows: DataFrame) -> list[Quarter]:
-    """The distinct `(year, quarter)` pairs of `rows`: a list that the calendar keeps short."""
-    return [tuple(pair) for pair in rows.select("year", "quarter").distinct().collect()]
-
-
 def count_period_rows(ledger: DataFrame) -> DataFrame:
     """Per series and quarter: all rows, restated rows, and rows without an organisation id."""
     return ledger.groupBy(

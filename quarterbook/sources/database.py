@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.conventions import TEXT_LIMITS
+from quarterbook.errors import SetupError
 from quarterbook.operators.columns import enforce_schema
 from quarterbook.sources.schemas import LEDGER_SCHEMA
 
@@ -78,7 +79,7 @@ class Database:
     def from_environment(cls) -> "Database":
         """The database that QUARTERBOOK_JDBC_URL names, with the login set beside it."""
         if URL_VARIABLE not in os.environ:
-            raise ValueError(f"Set {URL_VARIABLE} to the JDBC address of the database")
+            raise SetupError(f"Set {URL_VARIABLE} to the JDBC address of the database")
         login = {
             key: os.environ[var] for key, var in PROPERTY_VARIABLES.items() if var in os.environ
         }
@@ -116,7 +117,7 @@ class Database:
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A throwaway Derby database inside Spark's own process, for trying jobs on one machine."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise ValueError(f"Executors cannot reach an embedded database; set {URL_VARIABLE}")
+        raise SetupError(f"Executors cannot reach an embedded database; set {URL_VARIABLE}")
     no_log_file = "java.io.OutputStream.nullOutputStream"
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", no_log_file)
     address = f"jdbc:derby:memory:quarterbook_{uuid.uuid4().hex}"

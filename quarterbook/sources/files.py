@@ -1,8 +1,9 @@
-"""Small-file operations on any file system that Spark can reach."""
+"""Working with files on any file system that Spark can reach."""
 
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 class FileSystem:
@@ -21,6 +22,10 @@ class FileSystem:
         """Whether there is a file or folder at `path`."""
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file at `path`."""
+        return self._files.isFile(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match `pattern`, in order."""
         matches = self._files.globStatus(self._path(pattern)) or []
@@ -46,3 +51,9 @@ class FileSystem:
         if self._files.exists(target) or not self._files.rename(draft, target):
             self._files.delete(draft, False)
             raise FileExistsError(path)
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of files as they appear. Unlike Spark's default, it skips none for being old."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

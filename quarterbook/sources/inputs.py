@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.errors import SetupError
 from quarterbook.operators.columns import enforce_schema, require_columns
 from quarterbook.sources.database import Database
-from quarterbook.sources.files import FileSystem
+from quarterbook.sources.files import FileSystem, file_stream
 from quarterbook.sources.schemas import HISTORY_COLUMNS, INPUT_SCHEMAS
 
 
@@ -68,7 +69,7 @@ class Inputs:
         if name in self.locations:
             return self.locations[name]
         if self.folder is None:
-            raise ValueError(f"No location was given for the table {name}")
+            raise SetupError(f"No location was given for the table {name}")
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
@@ -89,13 +90,11 @@ class Inputs:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet table `name` as a stream of its present and future files."""
         location = self.location(name)
-        if not FileSystem(self.spark, location).exists(location):
-            raise FileNotFoundError(location)
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream takes a folder or a pattern; braces make a single file's path into a pattern.
-        return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", location))
+        reader = file_stream(self.spark, INPUT_SCHEMAS[name], files_per_batch)
+        if FileSystem(self.spark, location).is_file(location):
+            # A stream takes a folder or a pattern; braces make a file's path into a pattern.
+            location = re.sub(r"[^/]+$", r"{\g<0>}", location)
+        return reader.parquet(location)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

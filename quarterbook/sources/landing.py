@@ -16,7 +16,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.sources.files import FileSystem
+from quarterbook.sources.files import FileSystem, file_stream
 from quarterbook.workspace import run_folder
 
 RECEIPTS_FOLDER = "_receipts"
@@ -63,7 +63,7 @@ def describe_files(listing: DataFrame, folder: str) -> Workbooks:
         F.col("length").alias("size"),
     )
     if files.exists(f"{root}/{RECEIPTS_FOLDER}"):
-        recorded = spark.read.schema(RECEIPTS_SCHEMA).parquet(f"{root}/{RECEIPTS_FOLDER}/*.parquet")
+        recorded = spark.read.schema(RECEIPTS_SCHEMA).parquet(f"{root}/{RECEIPTS_FOLDER}")
         facts = [f"coalesce(recorded.{c}, seen.{c}) AS {c}" for c in receipts.columns[1:]]
         receipts = (
             recorded.alias("recorded")
@@ -84,11 +84,8 @@ def watch_landing(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files of `folder` as a stream, oldest first. Pass each batch to `describe_files`."""
-    reader = spark.readStream.schema(LISTING_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark would skip a file that is a week older than the newest one.
-    return reader.option("maxFileAge", "36500d").load(folder, "binaryFile")
+    reader = file_stream(spark, LISTING_SCHEMA, files_per_batch)
+    return reader.load(folder, "binaryFile", recursiveFileLookup=True)
 
 
 def land_workbooks(archive: DataFrame, folder: str | None = None) -> str:

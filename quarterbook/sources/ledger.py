@@ -33,12 +33,12 @@ def replace_ledger(transaction: Transaction, rows: DataFrame) -> DataFrame:
     return transaction.replace(LEDGER, _admissible(rows))
 
 
-def open_store(inputs: Inputs, root: str) -> Store:
+def open_store(inputs: Inputs, root: str, shards: int = 1) -> Store:
     """The store at `root`. If it has no ledger yet, it starts from the input `staff_ledger`.
 
     A Parquet ledger is not copied: the store reads it where it is, and never changes it.
     """
-    store = Store(inputs.spark, root)
+    store = Store(inputs.spark, root, shards)
     with store.transaction() as transaction:
         if not transaction.has(LEDGER):
             location = inputs.location("staff_ledger")

@@ -15,7 +15,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -23,10 +23,11 @@ from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.errors import ConcurrentWriteError, SetupError
 from quarterbook.operators.columns import enforce_schema
+from quarterbook.operators.vintages import period_slice
 from quarterbook.sources.files import FileSystem
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,15 +35,46 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """What a stored table is called, what it holds and how it is laid out."""
+    """A stored table. One that is partitioned `by_quarter` has a series, a year and a quarter."""
 
     name: str
     schema: str
-    partition_by: tuple[str, ...] = ()
+    by_quarter: bool = False
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """Partitions by year and quarter and, with several `shards`, by a hash of the series too.
+
+    An update rewrites whole partitions, so shards keep it small where a quarter is huge.
+    """
+
+    shards: int
+
+    @property
+    def columns(self) -> list[str]:
+        """The partition columns."""
+        return ["year", "quarter", "shard"] if self.shards > 1 else ["year", "quarter"]
+
+    @property
+    def folder(self) -> str:
+        """SQL for the folder of a row's partition, such as "year=2026/quarter=1"."""
+        levels = (f"'{c}=' || coalesce(string({c}), '{NULL_PARTITION}')" for c in self.columns)
+        return f"concat_ws('/', {', '.join(levels)})"
+
+    def within(self, folders: Iterable[str]) -> str:
+        """SQL for whether a row's partition is one of `folders`."""
+        listed = ", ".join(f"'{folder}'" for folder in folders)
+        return f"{self.folder} IN ({listed})" if listed else "false"
+
+    def with_shard(self, rows: DataFrame) -> DataFrame:
+        """`rows` with all partition columns."""
+        shard = f"pmod(xxhash64(bigint(series_id)), {self.shards}) AS shard"
+        return rows.selectExpr("*", shard) if self.shards > 1 else rows
+
+
 @dataclass
 class Segment:
     """The output of one write: its partitions, and those of them that later writes superseded."""
@@ -53,17 +85,14 @@ class Segment:
     superseded: list[str] = field(default_factory=list)
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job committed first. Nothing was changed, and the job can be run again."""
-
-
 class Store:
-    """The tables under `root`."""
+    """The tables under `root`. The first commit fixes the number of `shards`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, shards: int = 1):
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
+        self.shards = shards
 
     def commit_file(self, version: int) -> str:
         """Where the commit numbered `version` is recorded."""
@@ -101,10 +130,11 @@ class Snapshot:
     def __init__(self, store: Store, version: int):
         self.store = store
         self.version = version
-        self._recorded = {"tables": {}, "marks": {}}
+        self._recorded = {"shards": store.shards, "tables": {}, "marks": {}}
         if version:
             self._recorded = json.loads(store.files.read_text(store.commit_file(version)))
         self.marks = dict(self._recorded["marks"])
+        self._partitioning = Partitioning(self._recorded["shards"])
         self._segments = {
             name: [Segment(**segment) for segment in segments]
             for name, segments in self._recorded["tables"].items()
@@ -126,6 +156,17 @@ class Snapshot:
         """The rows of `table` in its declared columns and types; none if it was never written."""
         return self._scan(table, self.segments(table))
 
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The whole of those partitions of `table` in which `rows` would fall."""
+        if not self.segments(table):
+            return self.read(table)
+        layout = self._partitioning
+        places = layout.with_shard(rows).selectExpr(layout.folder, "year", "quarter")
+        # Only the names of partitions are fetched: at most one per quarter and shard.
+        touched = {folder: (year, quarter) for folder, year, quarter in places.distinct().collect()}
+        held = self._scan(table, self.segments(table), layout.within(touched))
+        return period_slice(held, set(touched.values()))
+
     def bookmark(self, table: Table) -> list:
         """The present state of `table`, in a form that can be kept among the `marks`."""
         return [[segment.path, segment.superseded] for segment in self.segments(table)]
@@ -139,7 +180,7 @@ class Snapshot:
     def _location(self, segment: Segment) -> str:
         return segment.path if segment.adopted else f"{self.store.root}/{segment.path}"
 
-    def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
+    def _scan(self, table: Table, segments: Sequence[Segment], wanted: str = "true") -> DataFrame:
         spark, schema = self.store.spark, StructType.fromDDL(table.schema)
         if not segments:
             return spark.createDataFrame([], schema).limit(0)
@@ -149,16 +190,12 @@ class Snapshot:
         scans = []
         for (adopted, superseded), paths in alike.items():
             reader = spark.read.format(table.format).options(**table.options).schema(schema)
-            if not adopted:
-                reader = reader.option("basePath", f"{self.store.root}/{table.name}")
-            rows = reader.load(paths).selectExpr(*(f"`{name}`" for name in schema.names))
-            if superseded:
-                folder = " || '/' || ".join(
-                    f"'{name}=' || coalesce(string({name}), '{NULL_PARTITION}')"
-                    for name in table.partition_by
-                )
-                rows = rows.where(~F.expr(folder).isin(*superseded))
-            scans.append(rows)
+            if adopted:
+                rows = self._partitioning.with_shard(reader.load(paths))
+            else:
+                rows = reader.load(paths, basePath=f"{self.store.root}/{table.name}")
+            live = rows.where(f"{wanted} AND NOT {self._partitioning.within(superseded)}")
+            scans.append(live.selectExpr(*(f"`{name}`" for name in schema.names)))
         return reduce(DataFrame.union, scans)
 
 
@@ -172,7 +209,7 @@ class Transaction(Snapshot):
         """Start `table` as a writable copy of the files at `path`, which are only ever read."""
         files = FileSystem(self.store.spark, path)
         if not files.exists(path):
-            raise FileNotFoundError(path)
+            raise SetupError(f"There is no {table.name} at {path}")
         self._segments[table.name] = [Segment(files.qualified(path), adopted=True)]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -193,7 +230,9 @@ class Transaction(Snapshot):
         remaining = []
         for old in self.segments(table):
             superseded = replaced.union(old.superseded)
-            if old.adopted or not superseded.issuperset(old.partitions):
+            if not old.adopted:
+                superseded.intersection_update(old.partitions)
+            if old.adopted or len(superseded) < len(old.partitions):
                 remaining.append(Segment(old.path, old.adopted, old.partitions, sorted(superseded)))
         self._segments[table.name] = remaining + written
         return self._scan(table, written)
@@ -201,7 +240,7 @@ class Transaction(Snapshot):
     def commit(self) -> None:
         """Record the next version, unless nothing changed."""
         tables = {name: [asdict(s) for s in segments] for name, segments in self._segments.items()}
-        state = {"tables": tables, "marks": self.marks}
+        state = self._recorded | {"tables": tables, "marks": self.marks}
         if state == self._recorded:
             return
         path = self.store.commit_file(self.version + 1)
@@ -215,12 +254,13 @@ class Transaction(Snapshot):
         segment = Segment(f"{table.name}/write={write_id}")
         folder = self._location(segment)
         rows = enforce_schema(rows, StructType.fromDDL(table.schema))
-        if not table.partition_by:
+        if not table.by_quarter:
             rows.write.save(folder, table.format, **table.options)
             return [segment]
         # Rebalancing gives each partition few files, yet splits a large one among many tasks.
-        balanced = rows.hint("rebalance", *table.partition_by)
-        balanced.write.save(folder, table.format, partitionBy=table.partition_by, **table.options)
-        leaves = self.store.files.glob(folder + "/*=*" * len(table.partition_by))
+        columns = self._partitioning.columns
+        balanced = self._partitioning.with_shard(rows).hint("rebalance", *columns)
+        balanced.write.save(folder, table.format, partitionBy=columns, **table.options)
+        leaves = self.store.files.glob(folder + "/*=*" * len(columns))
         segment.partitions = [leaf.removeprefix(f"{folder}/") for leaf in leaves]
         return [segment] if leaves else []

@@ -3,12 +3,10 @@
 from quarterbook.sources.schemas import HISTORY_FIGURE_COLUMNS, INPUT_SCHEMAS, LEDGER_SCHEMA
 from quarterbook.sources.store import Table
 
-BY_QUARTER = ("year", "quarter")
-
 # Where a ledger row came from: a row of a release, or a row of a history file. Null if unknown.
 PROVENANCE = "release_id bigint, source_file string, row_idx bigint"
 
-LEDGER = Table("ledger", f"{LEDGER_SCHEMA}, {PROVENANCE}", BY_QUARTER)
+LEDGER = Table("ledger", f"{LEDGER_SCHEMA}, {PROVENANCE}", by_quarter=True)
 
 LOAD_LOG = Table(
     "load_log",
@@ -83,7 +81,7 @@ REPORT_CSV = Table(
     format="csv",
     options=CSV_OPTIONS,
 )
-REPORT_BY_QUARTER = Table("report_by_quarter", REPORT_SCHEMA, BY_QUARTER)
+REPORT_BY_QUARTER = Table("report_by_quarter", REPORT_SCHEMA, by_quarter=True)
 REPORT_CHANGES = Table(
     "report_changes", REPORT_SCHEMA.removeprefix("id string, ") + ", change string, copies bigint"
 )
@@ -97,19 +95,19 @@ DIFFERENCE_COUNTS = Table(
     "difference_counts", "series_id bigint, status string, column_name string, n bigint"
 )
 
-CURRENT_FIGURES = Table("current_figures", LEDGER_SCHEMA, BY_QUARTER)
-COUNTED_FIGURES = Table("counted_figures", LEDGER_SCHEMA, BY_QUARTER)
+CURRENT_FIGURES = Table("current_figures", LEDGER_SCHEMA, by_quarter=True)
+COUNTED_FIGURES = Table("counted_figures", LEDGER_SCHEMA, by_quarter=True)
 GROUP_TOTALS = Table(
     "group_totals",
     "series_id bigint, group_id string, year int, quarter int, members bigint, "
     "headcount bigint, fte bigint",
-    BY_QUARTER,
+    by_quarter=True,
 )
 PAIRABLE_ROWS = Table(
     "pairable_rows",
     "id string, series_id bigint, organisation_id string, year int, quarter int, "
     "headcount int, fte int, original string",
-    BY_QUARTER,
+    by_quarter=True,
 )
 REVISION_PAIRS = Table(
     "revision_pairs",

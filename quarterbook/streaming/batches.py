@@ -35,7 +35,7 @@ def start_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The query id belongs to the checkpoint: with a new one, batch numbers start again.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        target = Store(batch.sparkSession, store.root)
+        target = Store(batch.sparkSession, store.root, store.shards)
         apply_once(target, f"{name}:{query_id}", batch_id, batch, job)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -12,9 +12,7 @@ from quarterbook.operators.vintages import (
     BODY_QUARTER,
     SERIES_QUARTER,
     body_rows,
-    period_slice,
     preferred_vintage,
-    quarters_in,
 )
 from quarterbook.sources.inputs import Inputs
 from quarterbook.sources.schemas import LEDGER_COLUMNS
@@ -30,11 +28,11 @@ from quarterbook.streaming.batches import start_stream
 
 
 def upsert_preferred(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
-    """Merge `rows` into the best-known rows in `table`; return the quarters that were rewritten.
+    """Merge `rows` into the best-known rows in `table`; return the partitions as rewritten.
 
     The preferred row is the least by a fixed order, so the order of arrival cannot matter.
     """
-    held = period_slice(transaction.read(table), quarters_in(rows))
+    held = transaction.read_around(table, rows)
     best = preferred_vintage(held.unionByName(rows.select(*LEDGER_COLUMNS)))
     return transaction.replace_partitions(table, best)
 
@@ -59,7 +57,7 @@ def update_group_totals(transaction: Transaction, rows: DataFrame, group_spells:
     touched = rows.select(*SERIES_QUARTER).distinct()
     counted = among_keys(upsert_preferred(transaction, COUNTED_FIGURES, rows), touched)
     fresh = total_by_group(counted.withColumn("period", period_ordinal()), group_spells)
-    held = period_slice(transaction.read(GROUP_TOTALS), quarters_in(rows))
+    held = transaction.read_around(GROUP_TOTALS, touched)
     transaction.replace_partitions(GROUP_TOTALS, outside_keys(held, touched).unionByName(fresh))
 
 
@@ -103,7 +101,7 @@ def revision_pairs(rows: DataFrame) -> DataFrame:
 def announce_revisions(transaction: Transaction, rows: DataFrame) -> None:
     """Keep `rows` for partners still to come, and append the revisions that they complete."""
     pairable = rows.where(F.col("original").isin(ORIGINAL, RESTATED)).dropna(subset=BODY_QUARTER)
-    held = period_slice(transaction.read(PAIRABLE_ROWS), quarters_in(pairable))
+    held = transaction.read_around(PAIRABLE_ROWS, pairable)
     waiting = among_keys(held, pairable.select(*BODY_QUARTER).distinct())
     new = transaction.append(PAIRABLE_ROWS, pairable.join(waiting, "id", "left_anti"))
     both = new.selectExpr("*", "true AS is_new").union(waiting.selectExpr("*", "false"))

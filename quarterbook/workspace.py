@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.errors import SetupError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise SetupError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quarterbook-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
@@ -44,8 +46,8 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet in the shared folder.
 
-    This costs more than a checkpoint, but Spark learns the true size and so can tell, before it
-    shuffles anything, whether a later join may broadcast these rows.
+    This takes longer to start than a checkpoint, but many rows read back faster. Spark also learns
+    their true size, and so knows before it shuffles anything whether a join may broadcast them.
     """
     folder = run_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)

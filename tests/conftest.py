@@ -7,15 +7,22 @@ from quarterbook.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
 
+# On tables this small, the time goes into claiming memory and describing plans, not into rows.
+FOR_TINY_TABLES = {
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn384m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # The tables are tiny, so a JVM that starts quickly beats one that optimises thoroughly.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.driver.memory": "3g",
+        **FOR_TINY_TABLES,
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)

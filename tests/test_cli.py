@@ -118,5 +118,12 @@ def test_compacting_keeps_the_rows_in_one_listed_folder(spark, store, capsys):
     assert_same_rows(store.read(tables.LEDGER), store.snapshot(3).read(tables.LEDGER))
 
 
+def test_a_missing_input_ends_with_a_plain_message(store, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["publish", "--inputs", str(tmp_path), "--store", store.root])
+    assert capsys.readouterr().err.startswith("ERROR: There is no ledger at ")
+    assert store.version() == 0
+
+
 def test_every_command_and_query_says_what_it_does():
     assert all(function.__doc__ for function in [*COMMANDS, *all_queries().values()])

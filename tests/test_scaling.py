@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterbook import workspace
 from quarterbook.catalog import all_queries
+from quarterbook.errors import SetupError
 from quarterbook.operators.grouping import splittable_join
 from quarterbook.operators.temporal import resolve_entity_id
 from quarterbook.operators.vintages import period_slice
@@ -128,7 +129,7 @@ def test_working_files_go_to_the_folder_that_the_session_names(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(SetupError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from quarterbook.errors import ConcurrentWriteError
 from quarterbook.sources.inputs import Inputs
 from quarterbook.sources.ledger import append_ledger, open_store, replace_ledger, with_provenance
 from quarterbook.sources.schemas import LEDGER_COLUMNS
-from quarterbook.sources.store import ConcurrentWriteError, Store
+from quarterbook.sources.store import Store
 from quarterbook.sources.tables import LEDGER, RESOLVED_ROWS
 from tests.small_release import ledger_row
 from tests.support import assert_same_rows, frame, tuples, write_inputs
@@ -66,6 +67,21 @@ def test_replacing_partitions_spares_the_others_and_the_adopted_files(spark, tmp
     assert Path(folder, "staff_ledger.parquet").read_bytes() == original_bytes
 
 
+def test_with_shards_an_update_leaves_most_of_its_quarter_alone(spark, tmp_path):
+    given = [ledger_row(f"{series}", 1, series_id=series) for series in range(40)]
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", staff_ledger=given))
+    store = Store(spark, open_store(inputs, str(tmp_path / "store"), shards=8).root)
+    added = [ledger_row(f"new {n}", 1, series_id=series) for n, series in enumerate([1, 2, 3, 1])]
+    for row in added:
+        with store.transaction() as transaction:
+            new = with_provenance(frame(spark, "staff_ledger", [row]))
+            merged = transaction.read_around(LEDGER, new).unionByName(new)
+            assert 1 < transaction.replace_partitions(LEDGER, merged).count() < 20
+    assert_same_rows(
+        store.read(LEDGER).select(*LEDGER_COLUMNS), frame(spark, "staff_ledger", given + added)
+    )
+
+
 def test_appended_rows_are_known_until_some_are_replaced(spark, store):
     for added in (rows(spark, a=1), rows(spark), rows(spark, b=1)):
         with store.transaction() as transaction:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from quarterbook.sources import tables
 from quarterbook.sources.inputs import Inputs
@@ -79,6 +79,11 @@ def test_rows_may_arrive_in_any_order_and_twice(
     assert_same_rows(store.read(table), defined(definition, awkward_dir))
 
 
+def test_a_stream_of_a_missing_table_fails_at_once(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.stream_revision_pairs(spark, str(tmp_path))
+
+
 def test_entries_load_as_the_backlog_would(spark, awkward_dir, tmp_path, monkeypatch):
     entries = stored_input(awkward_dir, "release_manifest").sort_by("entry_idx").to_pylist()
     feed = tmp_path / "feed"
