@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.figures import sum_or_zero
-from quarterbook.functions.periods import interval_bounds, year_and_quarter
+from quarterbook.functions.periods import interval_bounds, is_covered, year_and_quarter
 from quarterbook.operators.grouping import splittable_join
 from quarterbook.operators.histories import neighbour
-from quarterbook.operators.temporal import interval_join, latest_starter
+from quarterbook.operators.temporal import latest_starter
 from quarterbook.operators.vintages import SERIES_QUARTER, best_known_figures, body_rows
 from quarterbook.workspace import materialize
 
@@ -19,11 +19,17 @@ FLOWS = ("opening", "organic", "moved_in", "entered", "moved_out", "exited", "cl
 
 
 def assign_groups(figures: DataFrame, group_spells: DataFrame) -> DataFrame:
-    """Add the `group_id` of each row's `period`: that of the covering spell that began last."""
+    """Add the `group_id` of each row's `period`: that of the covering spell that began last.
+
+    `figures` has one row per body and period, so no key is hot. A plain join by body will do, and
+    a window over bodies can then reuse its partitioning.
+    """
     spells = group_spells.select("organisation_id", "group_id", *interval_bounds()).dropna()
-    memberships = latest_starter(spells, ["organisation_id"], "group_id")
-    joined = interval_join(figures, memberships, ["organisation_id"], F.col("period"))
-    return joined.drop("start_period", "end_period")
+    memberships = latest_starter(spells, ["organisation_id"], "group_id").withColumnRenamed(
+        "organisation_id", "member_id"
+    )
+    is_member = (F.col("organisation_id") == F.col("member_id")) & is_covered("period")
+    return figures.join(memberships, is_member, "left").select(*figures.columns, "group_id")
 
 
 def staff_totals() -> list[Column]:

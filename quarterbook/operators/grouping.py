@@ -1,6 +1,6 @@
-"""Per-group operators that hold up when one group has a large share of all rows.
+"""Groupings and joins that hold up when one key has a large share of all rows.
 
-A window would send such a group to one task. These reduce it by partial aggregation before the
+A window would send such a key to one task. These reduce it by partial aggregation before the
 shuffle, or cut it into blocks.
 """
 
@@ -25,6 +25,11 @@ def first_per_group(
     return grouped.select(*keys, "_first.*", *grouped.columns[len(keys) + 1 :])
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = BLOCK_ROWS) -> DataFrame:
+    """`rows`, marked for broadcast if there are at most `max_rows`; otherwise left to Spark."""
+    return F.broadcast(rows) if rows.offset(max_rows).isEmpty() else rows
+
+
 def splittable_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -28,9 +28,8 @@ def clean_release_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_vintage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the ledger rows that each release would bring, whether or not it can load."""
-    manifest, grid = _releases(spark, data_dir)
     organisations = read_table(spark, data_dir, "organisations")
-    return sheets.vintage_rows(sheets.dated_entries(manifest, grid), grid, organisations)
+    return sheets.vintage_rows(*_releases(spark, data_dir), organisations)
 
 
 def validate_release_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from quarterbook.operators.grouping import first_per_group, splittable_join, wit
 from quarterbook.operators.reconcile import reconcile
 from quarterbook.operators.vintages import SERIES_QUARTER, is_restated
 from quarterbook.releases.admission import LIST_ORDER
-from quarterbook.releases.sheets import data_rows, dated_entries, vintage_rows
+from quarterbook.releases.sheets import data_rows, vintage_rows
+from quarterbook.workspace import materialize_as_table
 
 
 def restatement_preview(
@@ -23,7 +24,7 @@ def restatement_preview(
     Rows are compared by name. If the original was loaded more than once, its lowest id counts.
     """
     key = ["organisation_name", *SERIES_QUARTER]
-    rows = vintage_rows(dated_entries(manifest, sheets, layout), sheets, organisations, layout)
+    rows = vintage_rows(manifest, sheets, organisations, layout)
     originals = ledger.where(F.col("original") == ORIGINAL).selectExpr(
         *key, "id AS original_id", "headcount AS original_headcount", "fte AS original_fte"
     )
@@ -59,8 +60,12 @@ def reissue_differences(
         .dropna(subset=SERIES_QUARTER)
         .select(*SERIES_QUARTER, *LIST_ORDER)
     )
-    reissues = with_previous(issues, SERIES_QUARTER, *LIST_ORDER).dropna()
-    rows = data_rows(manifest, sheets, layout).withColumnRenamed("release_id", "sheet_id")
+    reissues = materialize_as_table(with_previous(issues, SERIES_QUARTER, *LIST_ORDER).dropna())
+    compared = reissues.selectExpr("explode(array(release_id, previous_release_id)) AS release_id")
+    entries = manifest.join(compared, "release_id", "left_semi")
+    rows = materialize_as_table(
+        data_rows(entries, sheets, layout).withColumnRenamed("release_id", "sheet_id")
+    )
     key = ["series_id", "release_id", "previous_release_id", "organisation_name"]
     earlier, reissued = (
         reissues.join(rows, F.col(issue) == F.col("sheet_id")).select(*key, *layout.figure_cells)

@@ -23,7 +23,6 @@ from quarterbook.operators.grouping import splittable_join
 from quarterbook.operators.temporal import resolve_entity_id
 from quarterbook.workspace import materialize_as_table
 
-RULE_COLUMNS = ("na_values", "name_removals", "name_replacements")
 PERIOD_COLUMNS = ("new_period", "previous_period")
 
 
@@ -144,22 +143,15 @@ def _vintage_slice(prefix: str, vintage: str) -> Column:
     return F.struct(*columns, F.lit(vintage).alias("original"))
 
 
-def vintage_rows(
-    entries: DataFrame,
-    sheets: DataFrame,
-    organisations: DataFrame,
-    layout: SheetLayout = STANDARD_LAYOUT,
-) -> DataFrame:
+def split_vintages(rows: DataFrame, organisations: DataFrame) -> DataFrame:
     """Two typed ledger rows per data row, each matched to the register as of its own quarter.
 
-    `entries` are manifest entries with their sheet's periods, as `dated_entries` gives them. The
-    restatement is kept even if both its figures are null.
+    `rows` are what `read_rows` gives for dated entries. The restatement is kept even if both its
+    figures are null.
     """
-    entries = entries.select("release_id", "series_id", *RULE_COLUMNS, *PERIOD_COLUMNS)
     both = F.array(_vintage_slice("new", ORIGINAL), _vintage_slice("previous", RESTATED))
     typed = (
-        read_rows(entries, sheets, layout)
-        .where("is_data")
+        rows.where("is_data")
         .select("series_id", "release_id", "row_idx", "organisation_name", F.inline(both))
         .withColumns(
             {
@@ -184,3 +176,14 @@ def vintage_rows(
         "original",
         "storable",
     )
+
+
+def vintage_rows(
+    manifest: DataFrame,
+    sheets: DataFrame,
+    organisations: DataFrame,
+    layout: SheetLayout = STANDARD_LAYOUT,
+) -> DataFrame:
+    """The ledger rows that each listed sheet would give, whether or not it passes its checks."""
+    entries = dated_entries(manifest, sheets, layout)
+    return split_vintages(read_rows(entries, sheets, layout), organisations)

@@ -8,7 +8,36 @@ from quarterbook.functions.labels import each_label
 from quarterbook.functions.periods import is_calendar_quarter, period_ordinal, year_and_quarter
 from quarterbook.operators.grouping import first_per_group, splittable_join, with_previous
 from quarterbook.releases.admission import LIST_ORDER
-from quarterbook.releases.sheets import data_rows, dated_entries, read_rows, vintage_rows
+from quarterbook.releases.sheets import PERIOD_COLUMNS, dated_entries, read_rows, split_vintages
+from quarterbook.workspace import materialize_as_table
+
+
+def _lost_figures(rows: DataFrame, layout: SheetLayout) -> DataFrame:
+    previous_figure = F.coalesce("previous_headcount", "previous_fte")
+    skipped = ~F.col("is_data") & (F.col("row_idx") >= layout.first_body_row)
+    warning = each_label(
+        {
+            "dropped_figures": skipped & F.coalesce("new_fte", previous_figure).isNotNull(),
+            "empty_restatement": F.col("is_data") & previous_figure.isNull(),
+        }
+    )
+    return rows.select("release_id", "row_idx", warning.alias("warning"), "organisation_name")
+
+
+def _repeated_names(rows: DataFrame) -> DataFrame:
+    named, key = rows.where("is_data"), ["release_id", "organisation_name"]
+    listings = named.groupBy(*key).agg(F.min("row_idx").alias("first_row"), F.count("*").alias("n"))
+    repeats = splittable_join(named, listings.where("n > 1"), key).where("row_idx > first_row")
+    return repeats.select("release_id", "row_idx", F.lit("repeated_name"), "organisation_name")
+
+
+def _unresolved(rows: DataFrame, organisations: DataFrame) -> DataFrame:
+    which = F.when(F.col("original") == ORIGINAL, "unresolved_new").otherwise("unresolved_previous")
+    return (
+        split_vintages(rows, organisations)
+        .where("year IS NOT NULL AND organisation_id IS NULL")
+        .select("release_id", "row_idx", which, "organisation_name")
+    )
 
 
 def release_warnings(
@@ -25,63 +54,37 @@ def release_warnings(
     - `repeated_name`: an earlier row of the sheet has the same name.
     - `unresolved_new`, `unresolved_previous`: the register has no single match for that quarter.
     """
-    rows = read_rows(manifest, sheets, layout)
     entries = dated_entries(manifest, sheets, layout)
-
-    previous_figure = F.coalesce("previous_headcount", "previous_fte")
-    skipped = F.isnotnull("name_cell") & ~F.col("is_data")
-    by_row = each_label(
-        {
-            "dropped_figures": skipped
-            & (F.col("row_idx") >= layout.first_body_row)
-            & F.coalesce("new_fte", previous_figure).isNotNull(),
-            "empty_restatement": F.col("is_data") & previous_figure.isNull(),
-        }
-    )
-    own = rows.select("release_id", "row_idx", by_row.alias("warning"), "organisation_name")
-
+    needed = ("series_id", "release_id", "row_idx", "is_data", "organisation_name", *PERIOD_COLUMNS)
+    named = read_rows(entries, sheets, layout).where(F.isnotnull("name_cell"))
+    rows = materialize_as_table(named.select(*needed, *layout.figure_cells))
     gaps = entries.where("previous_period != new_period - 1").select(
         "release_id", F.lit(layout.label_row), F.lit("period_gap"), F.lit(None)
     )
-
-    names = rows.where("is_data").select("release_id", "row_idx", "organisation_name")
-    repeated_names = (
-        names.groupBy("release_id", "organisation_name")
-        .agg(F.min("row_idx").alias("first_row"), F.count("*").alias("listings"))
-        .where("listings > 1")
-    )
-    repeats = (
-        splittable_join(names, repeated_names, ["release_id", "organisation_name"])
-        .where("row_idx > first_row")
-        .select("release_id", "row_idx", F.lit("repeated_name"), "organisation_name")
-    )
-
-    which = F.when(F.col("original") == ORIGINAL, "unresolved_new").otherwise("unresolved_previous")
-    unresolved = (
-        vintage_rows(entries, sheets, organisations, layout)
-        .where("year IS NOT NULL AND organisation_id IS NULL")
-        .select("release_id", "row_idx", which, "organisation_name")
+    return (
+        _lost_figures(rows, layout)
+        .union(gaps)
+        .union(_repeated_names(rows))
+        .union(_unresolved(rows, organisations))
     )
-    return own.union(gaps).union(repeats).union(unresolved)
 
 
 def roster_changes(
     manifest: DataFrame, sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT
 ) -> DataFrame:
     """The names that each release adds or drops, against the last one of its series with names."""
-    names = data_rows(manifest, sheets, layout).select("release_id", "organisation_name")
-    listed = manifest.select("series_id", *LIST_ORDER).join(
-        names.select("release_id").distinct(), "release_id"
-    )
+    entry = ["series_id", *LIST_ORDER]
+    named = read_rows(manifest, sheets, layout).where("is_data")
+    rosters = materialize_as_table(named.select(*entry, "organisation_name"))
     steps = (
-        with_previous(listed, ["series_id"], *LIST_ORDER)
+        with_previous(rosters.select(*entry).distinct(), ["series_id"], *LIST_ORDER)
         .where(F.isnotnull("previous_release_id"))
         .withColumn("roster_id", F.explode(F.array("release_id", "previous_release_id")))
     )
     in_later = F.col("roster_id") == F.col("release_id")
     step_and_name = ["series_id", "release_id", "previous_release_id", "organisation_name"]
     return (
-        steps.join(names.withColumnRenamed("release_id", "roster_id"), "roster_id")
+        steps.join(rosters.selectExpr("release_id AS roster_id", "organisation_name"), "roster_id")
         .groupBy(*step_and_name)
         .agg(F.bool_or(in_later).alias("now"), F.bool_or(~in_later).alias("before"))
         .where("now != before")

@@ -9,7 +9,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # No join is hinted: Spark broadcasts a side by its measured size and splits skewed partitions.
+    # The jobs leave it to Spark to broadcast a side by its size, and to split skewed partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
