@@ -21,7 +21,7 @@ from quarterbook.session import build_session
 from quarterbook.sources.database import Database
 from quarterbook.sources.inputs import Inputs, query_source
 from quarterbook.sources.landing import read_landing
-from quarterbook.sources.ledger import open_store
+from quarterbook.sources.ledger import DatabaseLedger, open_store
 from quarterbook.sources.schemas import INPUT_SCHEMAS
 from quarterbook.sources.store import Store, Transaction
 from quarterbook.sources.tables import DECODED_SHEETS, LEDGER, STORED_TABLES
@@ -45,6 +45,12 @@ class Run:
             return self.store()
         return open_store(self.inputs, self.options.store, self.options.shards)
 
+    def ledger(self, transaction: Transaction) -> DataFrame:
+        """The ledger to report on: the store's if it has one, and otherwise the input."""
+        if transaction.has(LEDGER):
+            return transaction.read(LEDGER)
+        return self.inputs.read("staff_ledger")
+
     def sheets(self, transaction: Transaction, manifest: DataFrame) -> DataFrame:
         """The release sheets, from the landing folder if one is given."""
         if self.options.workbooks:
@@ -74,10 +80,13 @@ def load_command(run: Run) -> None:
     manifest, organisations = run.inputs.read("release_manifest"), run.inputs.read("organisations")
     if run.options.latest:
         manifest = select_latest_releases(manifest)
-    with run.store_with_ledger().transaction() as transaction:
+    table = run.options.into_database
+    ledger = DatabaseLedger(Database.from_environment(), table) if table else None
+    store = run.store() if ledger else run.store_with_ledger()
+    with store.transaction() as transaction:
         sheets = run.sheets(transaction, manifest)
         loaded = load.load_releases(
-            transaction, manifest, sheets, organisations, dry_run=run.options.dry_run
+            transaction, manifest, sheets, organisations, ledger=ledger, dry_run=run.options.dry_run
         )
     refused = loaded.log.where("status != 'loaded'")
     run.deliver(refused.select("release_id", "source_file", "status", "failed_check", "detail"))
@@ -102,8 +111,8 @@ def decode_command(run: Run) -> None:
 
 def publish_command(run: Run) -> None:
     """Publish the report on the ledger as CSV and Parquet."""
-    with run.store_with_ledger().transaction() as transaction:
-        publish.publish_report(transaction, transaction.read(LEDGER), Lookups.read(run.inputs))
+    with run.store().transaction() as transaction:
+        publish.publish_report(transaction, run.ledger(transaction), Lookups.read(run.inputs))
 
 
 def update_command(run: Run) -> None:
@@ -131,8 +140,8 @@ def backfill_command(run: Run) -> None:
 
 def reconcile_command(run: Run) -> None:
     """Compare the hand-kept history with the ledger, and print a summary."""
-    with run.store_with_ledger().transaction() as transaction:
-        history, ledger = run.history(transaction), transaction.read(LEDGER)
+    with run.store().transaction() as transaction:
+        history, ledger = run.history(transaction), run.ledger(transaction)
         verified = migrate.verify_ledger(transaction, history, ledger, Lookups.read(run.inputs))
     print(verified.description)
 
@@ -264,6 +273,7 @@ OPTIONS = {
     "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "rows to show without --out"},
     "--latest": _flag("take only the last listed release of each series"),
     "--dry-run": _flag("write the log, but leave the ledger as it is"),
+    "--into-database": {"metavar": "TABLE", "help": "load into this SQL table, not the store"},
     "--rebuild": _flag("work out every quarter again, as after a change to the lookups"),
     "--relearn": _flag("replace the saved model"),
     "--mode": {"choices": ("replace", "append"), "required": True},
@@ -283,14 +293,14 @@ HISTORY = ("--workbooks", "--sheet")
 RESULT = ("--out", "--show")
 
 COMMANDS = {
-    load_command: (*LEDGER_STORE, *SHEETS, "--latest", "--dry-run", *RESULT),
+    load_command: (*LEDGER_STORE, *SHEETS, "--latest", "--dry-run", "--into-database", *RESULT),
     reload_command: (*LEDGER_STORE, *SHEETS, *RESULT),
     decode_command: (*STORE, *SHEETS, *RESULT),
-    publish_command: LEDGER_STORE,
+    publish_command: STORE,
     update_command: (*LEDGER_STORE, *SHEETS),
     refresh_command: (*LEDGER_STORE, "--rebuild", *RESULT),
     backfill_command: (*STORE, *HISTORY),
-    reconcile_command: (*LEDGER_STORE, *HISTORY),
+    reconcile_command: (*STORE, *HISTORY),
     migrate_command: (*STORE, *HISTORY),
     reresolve_command: (*LEDGER_STORE, *RESULT),
     deduplicate_command: (*LEDGER_STORE, *RESULT),

@@ -1,15 +1,18 @@
 """Writing the ledger: the table of every figure that was ever loaded, in every vintage."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.conventions import TEXT_LIMITS
 from quarterbook.operators.columns import enforce_schema
+from quarterbook.sources.database import Database, write_ledger_table
 from quarterbook.sources.inputs import Inputs, location_kind
 from quarterbook.sources.store import Store, Transaction
 from quarterbook.sources.tables import LEDGER, PROVENANCE
-from quarterbook.workspace import run_folder
+from quarterbook.workspace import materialize_as_table, run_folder
 
 
 def with_provenance(rows: DataFrame) -> DataFrame:
@@ -33,6 +36,41 @@ def replace_ledger(transaction: Transaction, rows: DataFrame) -> DataFrame:
     return transaction.replace(LEDGER, _admissible(rows))
 
 
+@dataclass(frozen=True)
+class StoredLedger:
+    """The ledger of a store, as a target for loads."""
+
+    transaction: Transaction
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """All ledger rows of the series and quarters of `rows`, and perhaps others."""
+        return self.transaction.read_around(LEDGER, rows)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add all of `rows` or none, and return them."""
+        return append_ledger(self.transaction, rows)
+
+
+@dataclass(frozen=True)
+class DatabaseLedger:
+    """A ledger that is an existing table in a SQL database, as a target for loads."""
+
+    database: Database
+    table: str
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The ledger rows of the years that `rows` span. The database does the filtering."""
+        first, last = rows.agg(F.min("year"), F.max("year")).first()
+        held = self.database.read(rows.sparkSession, self.table, split_by="series_id")
+        return held.where(F.col("year").between(first, last))
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add all of `rows` or none, and return them."""
+        rows = materialize_as_table(rows)
+        write_ledger_table(rows, self.database, self.table, "append")
+        return rows
+
+
 def open_store(inputs: Inputs, root: str, shards: int = 1) -> Store:
     """The store at `root`. If it has no ledger yet, it starts from the input `staff_ledger`.
 

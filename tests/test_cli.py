@@ -8,7 +8,7 @@ import pytest
 from quarterbook.catalog import all_queries
 from quarterbook.cli import COMMANDS, main
 from quarterbook.sources import tables
-from quarterbook.sources.database import embedded_database
+from quarterbook.sources.database import embedded_database, write_ledger_table
 from quarterbook.sources.ledger import append_ledger
 from tests.small_release import (
     REGISTER,
@@ -17,6 +17,7 @@ from tests.small_release import (
     grid,
     ledger_row,
     release_workbook,
+    sheet,
 )
 from tests.support import assert_same_rows, defined, frame, tuples, write_inputs
 
@@ -93,6 +94,25 @@ def test_export_takes_the_database_from_the_environment(
     )
 
 
+def test_the_ledger_may_live_in_a_database(spark, store, tmp_path, monkeypatch):
+    listed = {
+        "release_manifest": [entry(1, 1), entry(2, 2)],
+        "release_sheets": sheet(1, grid(1)) + sheet(2, grid(2)),
+    }
+    folder = write_inputs(tmp_path / "in", organisations=REGISTER, **listed)
+    places = ["--inputs", folder, "--store", store.root]
+    with embedded_database(spark) as database:
+        monkeypatch.setenv("QUARTERBOOK_JDBC_URL", database.url)
+        held = frame(spark, "staff_ledger", [ledger_row("first quarter", 1)])
+        write_ledger_table(held, database, "figures", "replace")
+        for _ in range(2):
+            main(["load", "--into-database", "figures", *places])
+        assert database.read(spark, "figures").count() == 1 + ROWS_PER_RELEASE
+        main(["publish", "--table", "staff_ledger=database:figures", *places])
+    assert store.read(tables.REPORT).count() == ROWS_PER_RELEASE
+    assert not store.snapshot().has(tables.LEDGER)
+
+
 def test_a_named_query_writes_its_whole_result(awkward_dir, tmp_path):
     main(["query", "total_row_check", "--inputs", awkward_dir, "--out", str(tmp_path / "out")])
     assert_same_rows(pq.read_table(tmp_path / "out"), defined("total_row_check", awkward_dir))
@@ -120,7 +140,7 @@ def test_compacting_keeps_the_rows_in_one_listed_folder(spark, store, capsys):
 
 def test_a_missing_input_ends_with_a_plain_message(store, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
-        main(["publish", "--inputs", str(tmp_path), "--store", store.root])
+        main(["deduplicate", "--inputs", str(tmp_path), "--store", store.root])
     assert capsys.readouterr().err.startswith("ERROR: There is no ledger at ")
     assert store.version() == 0
 
