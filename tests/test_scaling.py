@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from quarterbook import workspace
 from quarterbook.catalog import all_queries
 from quarterbook.errors import SetupError
-from quarterbook.operators.grouping import splittable_join
+from quarterbook.operators.grouping import broadcast_if_small, splittable_join
 from quarterbook.operators.temporal import resolve_entity_id
 from quarterbook.operators.vintages import period_slice
+from quarterbook.reporting.dimension import assemble_dimension
 from quarterbook.sources.inputs import Inputs
 from quarterbook.sources.ledger import append_ledger
 from quarterbook.sources.tables import LEDGER
@@ -114,6 +115,26 @@ def test_a_hot_name_is_resolved_by_many_tasks(spark):
         assert largest_task_share(resolve_entity_id(a_third_under_one_name(spark), register)) < 0.1
 
 
+def test_a_body_with_very_many_spells_is_assembled_by_many_tasks(spark):
+    rows = a_third_under_one_name(spark)
+    names = rows.select("organisation_name", "series_id").distinct().toDF("id", "series_id")
+    spells = rows.selectExpr("organisation_name AS organisation_id", "id AS group_id")
+    with settings(spark, AS_IF_HUGE):
+        dimension = assemble_dimension(
+            names.unionByName(frame(spark, "organisations"), allowMissingColumns=True),
+            frame(spark, "core_flags", [{"organisation_id": "Salt Office"}]),
+            spells.unionByName(frame(spark, "group_spells"), allowMissingColumns=True),
+        )
+        assert largest_task_share(dimension) < 0.1
+
+
+def test_only_a_counted_small_table_is_marked_for_broadcast(spark, plan_of):
+    with settings(spark, AS_IF_HUGE):
+        for size, is_broadcast in ((10, True), (11, False)):
+            joined = spark.range(100).join(broadcast_if_small(spark.range(size), max_rows=10), "id")
+            assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 def test_a_join_to_an_aggregate_is_split_only_if_made_splittable(spark):
     rows, key = a_third_under_one_name(spark), ["organisation_name"]
     counts = rows.groupBy(*key).count()
