@@ -93,7 +93,7 @@ def final_shares(edges: DataFrame) -> DataFrame:
     return shares.drop("ended")
 
 
-def _local_roots(edges: DataFrame, seed: int, chunk_rows: int) -> DataFrame:
+def _local_roots(edges: DataFrame, seed: int, chunk_rows: int, one_chunk: bool) -> DataFrame:
     """`(node, root)` for the components that each task finds among its own share of the edges.
 
     A root is the member with the lowest hash. Edges travel to both their ends, so a node remains a
@@ -127,9 +127,9 @@ def _local_roots(edges: DataFrame, seed: int, chunk_rows: int) -> DataFrame:
             yield collapse(held)
 
     node_type = edges.schema["source"].dataType.simpleString()
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     return (
-        edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-        .hint("rebalance", "source")
+        (both_ways.coalesce(1) if one_chunk else both_ways.hint("rebalance", "source"))
         .sortWithinPartitions("source")
         .withColumns({f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
         .mapInArrow(collapse_partition, f"node {node_type}, root {node_type}")
@@ -141,13 +141,16 @@ def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
 
     `component` is an arbitrary member. Tasks collapse their own edges; a node that gets several
     roots ties those roots together, and these ties are the much smaller graph of the next pass.
-    The edges of a hub may be spread over many tasks without changing the result.
+    The edges of a hub may be spread over many tasks without changing the result. Once the ties
+    fit in one chunk, they are collapsed together, and that is the last pass.
     """
-    levels = []
+    levels, one_chunk = [], False
     for seed in count():
-        roots = materialize_as_table(_local_roots(edges, seed, chunk_rows))
+        roots = materialize_as_table(_local_roots(edges, seed, chunk_rows, one_chunk))
         parents = roots.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(parents)
+        if one_chunk:
+            break
         ties = (
             roots.join(parents, "node")
             .where("root != component")
@@ -156,6 +159,7 @@ def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
         edges, remaining = materialize_counting(ties.distinct(), F.lit(True))
         if not remaining:
             break
+        one_chunk = 2 * remaining <= chunk_rows
     components = levels.pop()
     for parents in reversed(levels):
         merged = components.toDF("component", "merged")
