@@ -18,7 +18,7 @@ CHUNK_BYTES = 1 << 20
 # Keys that a task counts together before it hands their counts to the shuffle.
 COUNTED_KEYS = 3_000_000
 # Rows of a few numbers each that may be broadcast, which spares the texts a shuffle.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 1_000_000
 
 Batches = Iterator[pa.RecordBatch]
 

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from quarterbook.llm.arrays import owners_of, scramble
 from quarterbook.llm.words import WHITE_SPACE, hash_endings, hash_words, split_words, string_bytes
@@ -61,22 +60,17 @@ def metadata_view(chunk: pa.RecordBatch) -> np.ndarray:
     """What a page is like, whatever its words: origin, language, size, layout and kinds of bytes."""
     data, bounds = string_bytes(chunk["text"])
     sizes, rows = np.diff(bounds), len(chunk)
-    kind_of = bytearray(256)
-    for kind, members in enumerate(BYTE_KINDS, 1):
-        for code in members:
-            kind_of[code] = kind
-    kinds = np.frombuffer(data.translate(kind_of), np.uint8)
-    make_up = _shares(owners_of(sizes), kinds, rows, len(BYTE_KINDS) + 1)
+    texts = np.split(np.frombuffer(data, np.uint8), bounds[1:-1])
+    counts = np.array([np.bincount(text, minlength=256) for text in texts])
+    by_kind = [counts[:, list(kind)].sum(axis=1) for kind in BYTE_KINDS]
+    make_up = np.sqrt([*by_kind, sizes - sum(by_kind)] / np.maximum(sizes, 1))
     lines = split_words(chunk["text"], b"\n")
-    origins = (
-        hash_words(pc.binary_join_element_wise(name, chunk[name].cast(pa.string()).fill_null(""), ":"))
-        for name in ("source", "lang")
-    )
+    origins = (hash_words(chunk[name].cast(pa.string())) for name in ("source", "lang"))
     return np.hstack(
         [
             *(_shares(np.arange(rows), origin, rows, ORIGIN_SLOTS) / 4 for origin in origins),
             _steps(
-                *make_up.T,
+                *make_up,
                 np.log1p(sizes) / 12,
                 np.log1p(sizes / np.maximum(lines.counts, 1)) / 8,
                 _repeated_share(hash_words(lines.values), lines.counts),

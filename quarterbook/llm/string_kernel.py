@@ -9,7 +9,7 @@ then one table of slots, and the cost of scoring a word does not depend on the l
 """
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,8 @@ from quarterbook.llm.words import NON_ALPHANUMERIC, string_bytes
 
 LENGTH, GAPS, DECAY = 4, 2, 0.6
 SLOT_BITS = 22
-# The places of a subsequence's later bytes, counted from its first.
-SHAPES = tuple(combinations(range(1, LENGTH + GAPS), LENGTH - 1))
+# The places of a subsequence's later bytes, counted from its first. The last is its span.
+SHAPES = sorted(combinations(range(1, LENGTH + GAPS), LENGTH - 1), key=max)
 
 
 class Subsequences:
@@ -35,41 +35,36 @@ class Subsequences:
         self._sizes = np.diff(self._starts, append=len(kept))
         self._room = np.repeat(self._starts + self._sizes, self._sizes) - np.arange(len(kept))
         # Every word gets a vector of length one, unless a subsequence occurs in it twice.
-        squares = sum(
-            np.maximum(self._sizes - shape[-1], 0) * _weight(shape) ** 2 for shape in SHAPES
-        )
+        squares = sum(np.maximum(self._sizes - x, 0) * _weight(x) ** 2 for x in map(max, SHAPES))
         self._scales = 1 / np.sqrt(np.maximum(squares, 1))
 
-    def _by_shape(self) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """For each shape: the slot at every byte, whether it stays in the word, and its weight."""
+    def _by_span(self) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        """For each span: the slots of its shapes at every byte, and their weight, 0 past a word."""
         size = len(self._room)
-        for shape in SHAPES:
-            packed = self._bytes[:size].copy()
-            for offset in shape:
-                packed <<= 8
-                packed |= self._bytes[offset : offset + size]
-            packed *= np.uint32(2654435761)
-            yield packed >> (32 - SLOT_BITS), self._room > shape[-1], _weight(shape)
+        # Multiplicative hashing of the bytes as one number, which is a sum over the bytes.
+        first, *later = (self._bytes * np.uint32(2654435761) << 8 * n for n in range(LENGTH))
+        for span, shapes in groupby(SHAPES, key=max):
+            parts = ([x[at : at + size] for x, at in zip(later, shape)] for shape in shapes)
+            slots = [sum(each, first[:size]) >> (32 - SLOT_BITS) for each in parts]
+            yield slots, (self._room > span) * _weight(span)
 
     def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word, the slot and the value of every subsequence."""
-        word_at = owners_of(self._sizes)
-        parts = [
-            (word_at[fits], slots[fits], weight * self._scales[word_at[fits]])
-            for slots, fits, weight in self._by_shape()
-        ]
+        word_at, parts = owners_of(self._sizes), []
+        for shapes, weights in self._by_span():
+            at = np.flatnonzero(weights)
+            values = weights[at] * self._scales[word_at[at]]
+            parts += [(word_at[at], slots[at], values) for slots in shapes]
         return tuple(map(np.concatenate, zip(*parts)))
 
     def weighted(self, table: np.ndarray) -> np.ndarray:
         """Each word's inner product with a `table` of slots."""
-        sums = np.zeros(len(self._room), np.float32)
-        for slots, fits, weight in self._by_shape():
-            sums += table.take(slots) * fits * np.float32(weight)
-        return np.add.reduceat(sums, self._starts, dtype=np.float64) * self._scales
+        sums = sum(sum(map(table.take, shapes)) * weights for shapes, weights in self._by_span())
+        return np.add.reduceat(sums, self._starts) * self._scales
 
 
-def _weight(shape: tuple[int, ...]) -> float:
-    return DECAY ** (shape[-1] + 1 - LENGTH)
+def _weight(span: int) -> np.float32:
+    return np.float32(DECAY ** (span + 1 - LENGTH))
 
 
 class Landmarks:

@@ -14,7 +14,7 @@ from quarterbook.llm.words import hash_endings, positions_in
 
 # The token that ends each text. No word is empty. It is unit 0, and alone in class 0.
 END = ""
-ENDING_CHARACTERS = 3
+ENDING_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Units:
     def of(self, words: pa.Array) -> np.ndarray:
         """The unit of each of `words`."""
         own = positions_in(words, self.words)
-        shared = (hash_endings(words, ENDING_CHARACTERS) % self.endings).astype(np.int64)
+        shared = (hash_endings(words, ENDING_BYTES) % self.endings).astype(np.int64)
         return np.where(own >= 0, own, len(self.words) + shared)
 
 

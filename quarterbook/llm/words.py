@@ -69,20 +69,27 @@ def positions_in(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     return pc.index_in(words, vocabulary.cast(words.type)).fill_null(-1).to_numpy()
 
 
+def _pieces(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each of `lengths` with as many bytes from its start, but at most eight."""
+    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+    pieces = eight_bytes_at[starts] & masks.take(lengths, mode="clip")
+    return scramble(pieces + lengths.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each of `words`, none of which is empty."""
+    """An unsigned 64-bit hash of each of `words`."""
     data, bounds = string_bytes(words)
     lengths = np.diff(bounds)
-    pieces = (lengths + 7) >> 3
-    word, place = expand_ranges(np.zeros_like(pieces), pieces)
-    eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
-    left = lengths[word] - 8 * place
-    surplus = (64 - 8 * np.minimum(left, 8)).view(np.uint64)
-    piece = scramble(eight_bytes_at[bounds[word] + 8 * place] << surplus)
-    return np.add.reduceat(scramble(piece + left.view(np.uint64)), bounds_of(pieces)[:-1])
-
-
-def hash_endings(words: pa.Array, characters: int) -> np.ndarray:
-    """An unsigned 64-bit hash of the last few `characters` of each of `words`."""
-    padded = pc.utf8_lpad(pc.utf8_slice_codeunits(words, -characters), characters)
-    return hash_words(padded)
+    hashes, long = _pieces(data, bounds[:-1], lengths), np.flatnonzero(lengths > 8)
+    owner, place = expand_ranges(np.ones_like(long), (lengths[long] - 1) >> 3)
+    word = long[owner]
+    np.add.at(hashes, word, _pieces(data, bounds[word] + 8 * place, lengths[word] - 8 * place))
+    return hashes
+
+
+def hash_endings(words: pa.Array, size: int) -> np.ndarray:
+    """An unsigned 64-bit hash of the last `size` bytes, up to eight, of each of `words`."""
+    data, bounds = string_bytes(words)
+    lengths = np.minimum(np.diff(bounds), size)
+    return _pieces(data, bounds[1:] - lengths, lengths)
