@@ -45,8 +45,8 @@ class _Sentences:
         self._sentence, self._word = pairs >> 32, pairs & 0xFFFFFFFF
         self._text_of, self._texts = text_of[opens], len(texts)
 
-    def worst(self, word_scores: WordScores) -> tuple[np.ndarray, pa.ListArray]:
-        """The highest sum of word scores in each text, and the words of that sentence."""
+    def worst(self, word_scores: WordScores) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """For each text: the highest sum of word scores, how many sentences, and the worst one."""
         sums = np.bincount(self._sentence, word_scores(self.vocabulary)[self._word])
         order = np.lexsort((-sums, self._text_of))
         best = order[np.diff(self._text_of[order], prepend=-1) > 0]
@@ -54,7 +54,8 @@ class _Sentences:
         lengths = np.bincount(self._sentence)
         scores[self._text_of[best]], sizes[self._text_of[best]] = sums[best], lengths[best]
         _, members = expand_ranges(bounds_of(lengths)[best], lengths[best])
-        return scores, as_lists(self.vocabulary.take(self._word[members]), sizes)
+        counts = np.bincount(self._text_of, minlength=self._texts)
+        return scores, counts, as_lists(self.vocabulary.take(self._word[members]), sizes)
 
 
 def _cut_runs(begins: np.ndarray, longest: int) -> np.ndarray:
@@ -77,6 +78,11 @@ def _spelt_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return strings_of(data, bounds[begins]), text_of[begins[:-1]]
 
 
+def _signals(worst: np.ndarray, sentences: np.ndarray) -> np.ndarray:
+    """What is calibrated. The more sentences a clean text has, the worse its worst is by chance."""
+    return np.column_stack([worst, np.log1p(sentences)])
+
+
 def _plain(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(words, "[[:punct:]]+", "")
 
@@ -126,7 +132,7 @@ def _worst_sentences(sample: DataFrame, word_scores: WordScores) -> pa.Table:
     def choose(chunk: pa.RecordBatch) -> tuple:
         return _Sentences(chunk["text"]).worst(word_scores)
 
-    worst = map_texts(sample, choose, "score double, words array<string>")
+    worst = map_texts(sample, choose, "score double, sentences long, words array<string>")
     return worst.toArrow().sort_by("doc_id")
 
 
@@ -141,7 +147,7 @@ def train_toxicity(
     max_labelled: int = 6000,
     n_landmarks: int = 768,
     passes: int = 3,
-    penalty: float = 1.0,
+    penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from the `text` of the documents that `labels` marks `toxic` 1 or 0.
 
@@ -163,7 +169,8 @@ def train_toxicity(
     marks = _choose_landmarks(sample, toxic / size, n_landmarks) if 0 < toxic < size else None
     if not marks:
         odds = (toxic + 0.1) / (size - toxic + 0.9)
-        return ToxicityModel(np.zeros(1 << SLOT_BITS, np.float32), Linear(np.zeros(1), np.log(odds)))
+        constant = Linear(np.zeros(2), np.log(odds))
+        return ToxicityModel(np.zeros(1 << SLOT_BITS, np.float32), constant)
 
     known, evidence = marks["word"].combine_chunks(), np.append(marks["evidence"], 0).clip(0) ** 4
     landmarks = Landmarks(known)
@@ -177,7 +184,7 @@ def train_toxicity(
         support = [features[(wanted == 0) & (machine(features) > -1)]]
         table = landmarks.table(machine.weights)
         worst = _worst_sentences(sample, _kernel_scores(sample, table))
-    return ToxicityModel(table, calibrate(worst["score"].to_numpy()[:, None], label))
+    return ToxicityModel(table, calibrate(_signals(worst["score"], worst["sentences"]), label))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -190,7 +197,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     word_scores, calibration = _kernel_scores(docs, model.table), model.calibration
 
     def score(chunk: pa.RecordBatch) -> tuple:
-        worst, words = _Sentences(chunk["text"]).worst(word_scores)
-        return sigmoid(calibration(worst[:, None])), words
+        worst, sentences, words = _Sentences(chunk["text"]).worst(word_scores)
+        return sigmoid(calibration(_signals(worst, sentences))), words
 
     return map_texts(docs.select("doc_id", "text"), score, "score double, evidence array<string>")
