@@ -1,12 +1,18 @@
 """Proposing the successions that the register has failed to record.
 
 When a body ends, its staff turn up elsewhere in the next quarter: in one new body (a rename), in
-several (a split), or as a lasting jump in an existing one (a merger). Departures and arrivals that
-no link explains are matched through clues, and a clue counts only if it points to one departure of
-that series and quarter. So the work grows with the arrivals, not with all possible pairs.
+several (a split), or in an existing body or pooled with others in a new one (a merger). Departures
+and arrivals that no link explains are scored by what they have in common. The weights also tell
+what a pair must share to reach the wanted confidence, and only such pairs are formed; none is lost.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations
+from math import log
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.analytics.groups import assign_groups
@@ -15,19 +21,38 @@ from quarterbook.functions.periods import period_ordinal, year_and_quarter
 from quarterbook.functions.text import jaccard, plain_form, words
 from quarterbook.lineage.successions import succession_edges
 from quarterbook.models.logistic import logistic
-from quarterbook.operators.grouping import first_per_group, splittable_join
+from quarterbook.operators.grouping import first_per_group, salted_join, with_key_rows
 from quarterbook.operators.histories import history_window, neighbour
 from quarterbook.operators.vintages import BODY, best_known_figures
 from quarterbook.workspace import materialize
 
 # A rise by this factor that lasts is taken for an intake of staff, not for ordinary growth.
-INTAKE_FACTOR = 1.2
+INTAKE_FACTOR = 1.1
+
+# A split is taken to have a further part if the body was this much larger than its known parts.
+LEFT_OVER_FACTOR = 1.2
 
 # Two staff numbers within this factor of each other may be the same people.
 SAME_STAFF_FACTOR = 1.3
 
 # Where and when staff change hands: `handover` is their first quarter in the new place.
 PLACE = ("series_id", "handover")
+ARRIVAL = ("successor_id", "handover")
+
+
+class Weights(NamedTuple):
+    """Log odds of a link: at first, for a trait that `(agrees, differs)`, and for equal names."""
+
+    prior: float
+    traits: dict[str, tuple[float, float]]
+    name: float
+
+
+# One body becomes a new one or a part of it; joins an existing one; or is one of several whose
+# staff add up to those that arrive.
+NEW_BODY = Weights(-2.0, {"staff": (2.0, 0.0), "group": (1.5, -1.0), "type": (1.5, -1.5)}, 3.0)
+INTAKE = Weights(-1.5, {"staff": (3.0, -2.0), "group": (1.0, 0.0)}, 0.0)
+POOLED = Weights(-1.5, {"group": (1.5, -1.0), "type": (0.5, 0.0)}, 3.0)
 
 
 def _bodies(ledger: DataFrame, organisations: DataFrame) -> DataFrame:
@@ -76,7 +101,7 @@ def _departures(bodies: DataFrame, links: DataFrame) -> DataFrame:
         bodies.where(F.isnotnull("last_period"))
         .join(recorded, "organisation_id", "left")
         .join(passed_on, "organisation_id", "left")
-        .where(f"was_split IS NULL OR (was_split AND last_staff > passed_on * {INTAKE_FACTOR})")
+        .where(f"was_split IS NULL OR (was_split AND last_staff > passed_on * {LEFT_OVER_FACTOR})")
         .selectExpr(
             "*",
             "last_period AS period",
@@ -118,61 +143,106 @@ def _described(events: DataFrame, group_spells: DataFrame, detail: str) -> DataF
     )
 
 
-def _combined(clues: Column, details: Column) -> Column:
-    def extended(clue: Column) -> Column:
-        return F.transform(details, lambda detail: F.concat(clue, F.lit("|"), detail))
+def _sufficient(weights: Weights, min_confidence: float) -> Iterator[frozenset[str]]:
+    """The sets of traits, and perhaps a "word" of the name, with which a pair can be so likely."""
+    needed = log(min_confidence / (1 - min_confidence)) - weights.prior - 1e-9
+    gains = {trait: agrees for trait, (agrees, _) in weights.traits.items()}
+    gains["word"] = weights.name
+    for size in range(len(gains) + 1):
+        for shared in combinations(gains, size):
+            if sum(map(gains.get, shared)) >= needed:
+                yield frozenset(shared)
 
-    return F.flatten(F.transform(clues, extended))
 
-
-def _clues(events: DataFrame, body: str, size_slack: int) -> DataFrame:
-    """Each event's clues: the words of its name, and its size, group and type in combination."""
+def _clues(events: DataFrame, role: str, min_confidence: float, size_slack: int) -> DataFrame:
+    """Each event, as `role`, under its values of every smallest sufficient set of traits."""
     band = F.floor(F.log(SAME_STAFF_FACTOR, "staff"))
-    bands = F.sequence(band - size_slack, band + size_slack).cast("array<string>")
-    clues = F.array(F.lit(""))
-    for details in (bands, F.array("group"), F.array("type")):
-        clues = _combined(clues, F.array_append(F.coalesce(details, F.array()), "any"))
-    clue = F.explode(F.concat(F.array_compact(clues), F.coalesce("words", F.array())))
-    return events.select(*PLACE, F.col("organisation_id").alias(body), clue.alias("clue"))
-
-
-def _candidates(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each arrival, as `new`, with every departure, as `old`, that one of its clues singles out."""
-    telling = (
-        _clues(departures, "predecessor_id", size_slack=1)
-        .groupBy(*PLACE, "clue")
-        .agg(F.count("*").alias("departures"), F.min("predecessor_id").alias("predecessor_id"))
-        .where("departures = 1")
-    )
-    pairs = (
-        splittable_join(_clues(arrivals, "successor_id", size_slack=0), telling, [*PLACE, "clue"])
-        .where("predecessor_id != successor_id")
-        .select(*PLACE, "predecessor_id", "successor_id")
-        .distinct()
+    values = {
+        "staff": F.sequence(band - size_slack, band + size_slack).cast("array<string>"),
+        "group": F.array("group"),
+        "type": F.array("type"),
+        "word": F.col("words"),
+    }
+
+    def extended(clues: Column, trait: str) -> Column:
+        known = F.array_compact(F.coalesce(values[trait], F.array()))
+        return F.flatten(
+            F.transform(clues, lambda clue: F.transform(known, lambda x: F.concat_ws("|", clue, x)))
+        )
+
+    enough = {x for kind in (NEW_BODY, INTAKE, POOLED) for x in _sufficient(kind, min_confidence)}
+    smallest = sorted(sorted(traits) for traits in enough if not any(x < traits for x in enough))
+    clues = (reduce(extended, traits, F.array(F.lit("+".join(traits)))) for traits in smallest)
+    clue = F.explode(F.concat(F.array().cast("array<string>"), *clues)).alias("clue")
+    return events.select(*PLACE, F.struct(*events.columns).alias(role), clue)
+
+
+def _log_odds(weights: Weights) -> Column:
+    """Each piece of evidence adds to the log odds, unless it is unknown."""
+    total = weights.prior + weights.name * F.coalesce("name_similarity", F.lit(0))
+    for trait, (agrees, differs) in weights.traits.items():
+        same = F.col(f"same_{trait}")
+        total += F.when(same, agrees).when(~same, differs).otherwise(0.0)
+    return total
+
+
+def _scored_pairs(departures: DataFrame, arrivals: DataFrame, min_confidence: float) -> DataFrame:
+    """The pairs that reach `min_confidence` `alone`, or would if `pooled` with other departures."""
+    keys, ratio = [*PLACE, "clue"], F.col("staff_ratio")
+    old = _clues(departures, "old", min_confidence, size_slack=0)
+    new = _clues(arrivals, "new", min_confidence, size_slack=1)
+    misfit = F.when(ratio.between(0.1, SAME_STAFF_FACTOR), 0).when(ratio.isNull(), 0.5).otherwise(4)
+    alone = F.when(F.col("is_new"), _log_odds(NEW_BODY) - misfit).otherwise(_log_odds(INTAKE))
+    return (
+        salted_join(with_key_rows(new, old, keys), with_key_rows(old, old, keys), keys, "old")
+        .where("old.organisation_id != new.organisation_id")
+        .select(
+            *PLACE,
+            F.col("old.organisation_id").alias("predecessor_id"),
+            F.col("old.name").alias("predecessor_name"),
+            F.col("new.organisation_id").alias("successor_id"),
+            F.col("new.name").alias("successor_name"),
+            "old.was_split",
+            "new.is_new",
+            (F.col("new.staff") / F.col("old.staff")).alias("staff_ratio"),
+            jaccard("old.words", "new.words").alias("name_similarity"),
+            (F.col("old.group") == F.col("new.group")).alias("same_group"),
+            (F.col("old.type") == F.col("new.type")).alias("same_type"),
+        )
+        .withColumn("same_staff", ratio.between(1 / SAME_STAFF_FACTOR, SAME_STAFF_FACTOR))
+        .withColumn("alone", logistic(alone))
+        .withColumn("pooled", F.when(ratio > 1, logistic(_log_odds(POOLED))))
+        .where(F.greatest("alone", "pooled") >= min_confidence)
     )
-    old = departures.selectExpr("organisation_id AS predecessor_id", "struct(*) AS old")
-    new = arrivals.selectExpr("organisation_id AS successor_id", "handover", "struct(*) AS new")
-    return pairs.join(old, "predecessor_id").join(new, ["successor_id", "handover"])
-
-
-def _confidence() -> Column:
-    """How likely a candidate is. Each piece of evidence adds to the log odds, unless unknown."""
-
-    def weigh(agrees: Column, in_favour: float, against: float) -> Column:
-        return F.when(agrees, in_favour).when(~agrees, against).otherwise(0.0)
-
-    ratio, same_group = F.col("staff_ratio"), F.col("same_group")
-    same_staff = ratio.between(1 / SAME_STAFF_FACTOR, SAME_STAFF_FACTOR)
-    as_new_body = (
-        -2.5
-        + weigh(same_staff, 2.0, 0.0)
-        + weigh(ratio.between(0.1, SAME_STAFF_FACTOR), 0.5, -3.5)
-        + weigh(same_group, 1.5, -1.0)
-        + weigh(F.col("same_type"), 1.5, -1.5)
-        + F.coalesce("name_similarity", F.lit(0)) * 3
+
+
+def _likeliest(pairs: DataFrame, per: tuple[str, ...], confidence: Column) -> DataFrame:
+    """The pair with the highest `confidence` for each key; of equals, the closest in staff."""
+    gap = F.coalesce(F.abs(F.log("staff_ratio")), F.lit(float("inf")))
+    ranked = pairs.withColumns({"doubt": -confidence, "gap": gap})
+    ids = [name for name in ("predecessor_id", "successor_id") if name not in per]
+    return first_per_group(ranked, per, ["doubt", "gap", *ids])
+
+
+def _pools(pairs: DataFrame, min_confidence: float) -> DataFrame:
+    """The departures that together explain an arrival better than the likeliest of them alone.
+
+    Each departure goes to its likeliest arrival. There they are added up in order of confidence,
+    as far as that brings the sum nearer to the staff who arrive.
+    """
+    suitors = _likeliest(pairs, ("predecessor_id",), F.greatest("alone", "pooled"))
+    arrival = Window.partitionBy(*ARRIVAL)
+    in_order = arrival.orderBy("doubt", "gap", "predecessor_id")
+    # Some small body nearly always closes the gap a little, so each must earn its place.
+    fit = F.struct(F.col("shortfall") + 0.05 * F.col("members"), "members", "shortfall")
+    return (
+        suitors.where(F.col("pooled") >= min_confidence)
+        .withColumn("members", F.row_number().over(in_order))
+        .withColumn("shortfall", F.abs(F.log(F.sum(1 / F.col("staff_ratio")).over(in_order))))
+        .withColumn("best", F.min(fit).over(arrival))
+        .where("members <= best.members AND best.members > 1")
+        .where(F.col("best.shortfall") <= log(SAME_STAFF_FACTOR))
     )
-    as_merger = -1.5 + weigh(same_staff, 3.0, -2.0) + weigh(same_group, 1.0, 0.0)
-    return logistic(F.when(F.col("new.is_new"), as_new_body).otherwise(as_merger))
 
 
 def infer_successions(
@@ -182,34 +252,31 @@ def infer_successions(
     links: DataFrame,
     min_confidence: float = 0.5,
 ) -> DataFrame:
-    """The likeliest predecessor of each unexplained arrival of staff, with the evidence for it."""
+    """The predecessors that best explain each unexplained arrival of staff, with the evidence.
+
+    These are all the bodies whose staff add up to it, or else the likeliest single one.
+    """
+    if not 0 < min_confidence < 1:
+        raise ValueError(f"min_confidence must lie between 0 and 1, not at {min_confidence}")
     bodies = materialize(_bodies(ledger, organisations))
     departures = materialize(_described(_departures(bodies, links), group_spells, "was_split"))
     arrivals = materialize(_described(_arrivals(bodies, links), group_spells, "is_new"))
-    evidence = {
-        "staff_ratio": F.col("new.staff") / F.col("old.staff"),
-        "name_similarity": jaccard("old.words", "new.words"),
-        "same_group": F.col("old.group") == F.col("new.group"),
-        "same_type": F.col("old.type") == F.col("new.type"),
-    }
-    is_part = F.col("old.was_split") | (F.col("staff_ratio") < 1 / SAME_STAFF_FACTOR)
-    link_type = first_label({"merger": ~F.col("new.is_new"), "split": is_part}, otherwise="rename")
-    proposals = (
-        _candidates(departures, arrivals)
-        .withColumns(evidence)
-        .select(
+    pairs = materialize(_scored_pairs(departures, arrivals, min_confidence))
+    pools = materialize(_pools(pairs, min_confidence))
+    others = pairs.join(pools, list(ARRIVAL), "left_anti")
+    others = others.join(pools, "predecessor_id", "left_anti")
+    singles = _likeliest(others.where(F.col("alone") >= min_confidence), ARRIVAL, F.col("alone"))
+
+    def proposals(chosen: DataFrame, link_type: Column, confidence: str) -> DataFrame:
+        return chosen.select(
             "series_id",
-            "predecessor_id",
-            F.col("old.name").alias("predecessor_name"),
-            "successor_id",
-            F.col("new.name").alias("successor_name"),
+            *(f"{end}_{part}" for end in ("predecessor", "successor") for part in ("id", "name")),
             link_type.alias("link_type"),
             *year_and_quarter("handover"),
-            *evidence,
-            _confidence().alias("confidence"),
+            *("staff_ratio", "name_similarity", "same_group", "same_type"),
+            F.col(confidence).alias("confidence"),
         )
-        .where(F.col("confidence") >= min_confidence)
-    )
-    ranked = proposals.withColumn("doubt", -F.col("confidence"))
-    best = first_per_group(ranked, ["successor_id", "year", "quarter"], ["doubt", "predecessor_id"])
-    return best.select(*proposals.columns)
+
+    is_part = F.col("was_split") | (F.col("staff_ratio") < 1 / SAME_STAFF_FACTOR)
+    link_type = first_label({"merger": ~F.col("is_new"), "split": is_part}, otherwise="rename")
+    return proposals(singles, link_type, "alone").union(proposals(pools, F.lit("merger"), "pooled"))

@@ -15,7 +15,6 @@ MIN_RATIOS = 8
 # Those limits confine all bodies to a grid of at most 201 by 101 cells of this width.
 CELL_WIDTH = 0.001
 RESTARTS = 10
-MAX_STEPS = 100
 
 
 def trajectory_features(ledger: DataFrame) -> DataFrame:
@@ -43,14 +42,13 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     chosen = np.random.default_rng(seed).choice(len(points), k, False, weights / weights.sum())
-    centres = points[chosen]
-    for _ in range(MAX_STEPS):
+    centres, visited = points[chosen], set()
+    while centres.tobytes() not in visited:
+        visited.add(centres.tobytes())
         nearest, moved = _squared_distances(points, centres).argmin(axis=1), centres.copy()
         for cluster in np.unique(nearest):
             members = nearest == cluster
             moved[cluster] = np.average(points[members], axis=0, weights=weights[members])
-        if np.array_equal(moved, centres):
-            break
         centres = moved
     return centres
 

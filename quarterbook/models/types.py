@@ -37,11 +37,9 @@ def classify_types(organisations: DataFrame, held_out: Column | None = None) ->
     is_target = F.isnull("type") if held_out is None else F.isnull("type") | held_out
     named = organisations.where(F.isnotnull("name"))
     targets = named.where(is_target)
+    tokens = targets.select("name").distinct().select("name", _tokens())
     scores = (
-        targets.select("name")
-        .distinct()
-        .select("name", _tokens())
-        .join(word_evidence(named.where(~is_target)), "word")
+        splittable_join(tokens, word_evidence(named.where(~is_target)), ["word"])
         .groupBy("name", F.col("type").alias("predicted_type"))
         .agg((-F.sum("evidence")).alias("doubt"))
     )

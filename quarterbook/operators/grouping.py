@@ -5,6 +5,8 @@ shuffle, or cut it into blocks.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ from quarterbook.workspace import materialize_as_table
 # Rows of one key that a task takes on at a time.
 BLOCK_ROWS = 2048
 
+# Pairs that are worth a block of their own, and the blocks per task that spread a key evenly.
+BLOCK_PAIRS = 20_000
+BLOCKS_PER_TASK = 32
+
 
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
@@ -25,6 +31,16 @@ def first_per_group(
     return grouped.select(*keys, "_first.*", *grouped.columns[len(keys) + 1 :])
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session of `rows` gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal `rows` out to all tasks, however few they are, since each stands for much work."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BLOCK_ROWS) -> DataFrame:
     """`rows`, marked for broadcast if there are at most `max_rows`; otherwise left to Spark."""
     return F.broadcast(rows) if rows.offset(max_rows).isEmpty() else rows
@@ -62,6 +78,15 @@ def outside_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_nulls_equal(rows, keys, keys.columns, "left_anti")
 
 
+def spanned_by(batch: DataFrame, *columns: str) -> Column:
+    """Whether a row lies within the range that `batch` has in each of `columns`.
+
+    Unlike a join, this reaches the scan of a large table, which can then skip most of it.
+    """
+    ends = batch.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
+    return reduce(and_, (F.col(name).between(*span) for name, span in zip(columns, ends)))
+
+
 def not_yet_in(batch: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose `keys` are not in `held`.
 
@@ -113,9 +138,19 @@ def salted_join(
 
     Both sides carry `key_rows`, the same for all rows of a key: about how many right rows have it.
     Those are dealt into blocks by `right_id`, and a left row visits each block of its key. Keys
-    with few rows have one block and cost nothing extra.
+    with few rows have one block. A key gets more blocks as its pairs grow, until all tasks have
+    some. Both sides are `spread`, since Spark sizes tasks by their input and not by their output.
     """
-    blocks = F.greatest(F.ceil(F.col("key_rows") / block_rows), F.lit(1))
+    enough = F.lit(BLOCKS_PER_TASK * shuffle_partitions(left))
+    by_pairs = F.least(F.ceil(F.pow("key_rows", 2) / BLOCK_PAIRS), enough)
+    blocks = F.greatest(F.ceil(F.col("key_rows") / block_rows), by_pairs, F.lit(1))
     visitors = left.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     dealt = right.withColumn("_salt", F.pmod(F.xxhash64(right_id), blocks))
-    return visitors.drop("key_rows").join(dealt.drop("key_rows"), [*keys, "_salt"]).drop("_salt")
+    block = [*keys, "_salt"]
+    visitors, dealt = (spread(side.drop("key_rows"), *block) for side in (visitors, dealt))
+    return visitors.join(dealt, block).drop("_salt")
+
+
+def with_key_rows(rows: DataFrame, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose `keys` occur in `counted`, with the `key_rows` that `salted_join` needs."""
+    return splittable_join(rows, counted.groupBy(*keys).agg(F.count("*").alias("key_rows")), keys)

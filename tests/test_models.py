@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.lineage.inference import infer_successions
 from quarterbook.models import fte, name_matches, queries, revisions, trajectories, types
 from quarterbook.sources.inputs import read_table, read_tables
+from tests.small_release import ledger_row
 from tests.support import assert_same_rows, defined, frame, run_sql, tuples
 
 
@@ -172,3 +173,34 @@ def test_hidden_successions_are_proposed_again(spark, sample_dir):
     assert not proposed & shown
     assert len(proposed & hidden) >= 0.7 * len(proposed)
     assert len(proposed & hidden) >= 0.6 * len(hidden)
+    # About half of the mergers leave no trace: the figures end first, or the intake is tiny.
+    for link_type, share in {"rename": 0.7, "split": 0.6, "merger": 0.4}.items():
+        of_type = set(tuples(links.where(is_hidden & (F.col("link_type") == link_type)), *pair))
+        assert len(proposed & of_type) >= share * len(of_type) > 0, link_type
+
+
+def test_crowded_renames_and_pooled_mergers_are_proposed(spark):
+    compass = ("North", "South", "East", "West")
+    before = [(1, f"{side} Salt Office", 500) for side in compass]
+    after = [(1, f"{side} Salt Agency", 500) for side in compass]
+    before += [(2, "Salt Office", 500), (2, "Mill Office", 400), (2, "Tiny Office", 5)]
+    after += [(2, "Salt and Mill Office", 900)]
+    register, ledger = [], []
+    for bodies, bound, quarter in ((before, "end", 1), (after, "start", 2)):
+        for series, name, staff in bodies:
+            body = {"id": name, "series_id": series, "name": name, "type": "Agency"}
+            register.append(body | {f"{bound}_year": 2025, f"{bound}_quarter": quarter})
+            figures = {"series_id": series, "organisation_id": name, "headcount": staff}
+            ledger.append(ledger_row(name, quarter, **figures))
+    spells = [{"organisation_id": body["id"], "group_id": "pans"} for body in register]
+    proposed = infer_successions(
+        frame(spark, "staff_ledger", ledger),
+        frame(spark, "organisations", register),
+        frame(spark, "group_spells", spells),
+        frame(spark, "organisation_links"),
+    )
+    assert tuples(proposed, "link_type", "predecessor_name", "successor_name") == [
+        ("merger", "Mill Office", "Salt and Mill Office"),
+        ("merger", "Salt Office", "Salt and Mill Office"),
+        *(("rename", f"{side} Salt Office", f"{side} Salt Agency") for side in sorted(compass)),
+    ]
