@@ -1,5 +1,7 @@
 """Finding the table in a sheet whose layout has changed, and moving it back into place."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from quarterbook.releases.checks import layout_checks, run_checks
 from quarterbook.workspace import materialize_as_table
 
 # The ways in which publishers word the two column headers, and remarks such as "(p)" on a label.
-HEADCOUNT_HEADER = r"(?iU)\A\s*head[\s-]*counts?\b"
-FTE_HEADER = r"(?iU)\A\s*(?:ftes?|full[\s-]*time[\s-]*equivalents?)\b"
+# A header may bear a footnote number, but any further word makes it another measure.
+HEADCOUNT_HEADER = r"(?iU)\A\s*head[\s-]*counts?[\s\d]*\z"
+FTE_HEADER = r"(?iU)\A\s*(?:ftes?|full[\s-]*time[\s-]*equivalents?(?:\s*\(ftes?\))?)[\s\d]*\z"
+NOT_BLANK = r"(?U)\S"
 LABEL_REMARK = r"[(\[][^()\[\]]*[)\]]"
 
 
@@ -35,53 +39,70 @@ def _period_labels() -> Column:
 
 
 def _header_blocks(sheets: DataFrame) -> DataFrame:
-    """Per sheet: its first row of text, of period labels, and of column headers."""
+    """Per sheet: its first row of text, its first of column headers, and the labels next above."""
 
-    def first_row(condition: Column, *values: str) -> Column:
-        return F.min_by(F.struct("row_idx", *values), F.when(condition, F.col("row_idx")))
+    def row_of(choose: Callable, condition: Column, *values: str) -> Column:
+        return choose(F.struct("row_idx", *values), F.when(condition, F.col("row_idx")))
 
+    rows = sheets.select(
+        "release_id",
+        "row_idx",
+        _positions_matching(r"\p{L}").alias("texts"),
+        _positions_matching(NOT_BLANK).alias("filled"),
+        _period_labels().alias("periods"),
+        _positions_matching(HEADCOUNT_HEADER).alias("headcounts"),
+        _positions_matching(FTE_HEADER).alias("ftes"),
+    )
+    is_header = F.size("headcounts") + F.size("ftes") > 1
+    tops = rows.groupBy("release_id").agg(
+        row_of(F.min_by, F.size("texts") > 0, "texts").alias("title"),
+        row_of(F.min_by, is_header, "headcounts", "ftes", "filled").alias("header"),
+    )
+    is_above = F.isnull("header") | (F.col("row_idx") < F.col("header.row_idx"))
     return (
-        sheets.select(
-            "release_id",
-            "row_idx",
-            _positions_matching(r"\p{L}").alias("texts"),
-            _period_labels().alias("periods"),
-            _positions_matching(HEADCOUNT_HEADER).alias("headcounts"),
-            _positions_matching(FTE_HEADER).alias("ftes"),
-        )
-        .groupBy("release_id")
-        .agg(
-            first_row(F.size("texts") > 0, "texts").alias("title"),
-            first_row(F.size("periods") > 1, "periods").alias("both_labels"),
-            first_row(F.size("periods") > 0, "periods").alias("any_label"),
-            first_row(F.size("headcounts") > 1, "headcounts", "ftes").alias("header"),
-        )
-        .withColumn("labels", F.coalesce("both_labels", "any_label"))
+        tops.join(rows.where(F.size("periods") > 0), "release_id", "left")
+        .groupBy(*tops.columns)
+        .agg(row_of(F.max_by, is_above, "periods", "filled").alias("labels"))
     )
 
 
-def _figure_cells(blocks: DataFrame) -> DataFrame:
-    """Give each label the headers under it. The new quarter is the listed one, else the latest."""
+def _measures_under(start: Column) -> tuple[Column, Column]:
+    """The headcount and FTE cells under the label at `start`; null unless there is just one.
+
+    A label reaches up to the next, and the last is as wide as the one before it.
+    """
+    following = F.array_min(F.filter("labels.filled", lambda at: at > start))
+    preceding = F.array_max(F.filter("labels.filled", lambda at: at < start))
+    width = F.coalesce(following - start, start - preceding)
+    headcounts, ftes, filled = (
+        F.filter(f"header.{kind}", lambda at: (at >= start) & (at < start + width))
+        for kind in ("headcounts", "ftes", "filled")
+    )
+    headcount, fte = (F.when(F.size(found) == 1, F.get(found, 0)) for found in (headcounts, ftes))
+    # The only guess: of two columns, a headcount is followed by one that has no header at all.
+    unnamed = (width == 2) & (headcount == start) & (F.size(filled) == 1)
+    return headcount, F.when(unnamed, start + 1).otherwise(fte)
 
-    def first_from(positions: str, start: Column) -> Column:
-        return F.array_min(F.filter(positions, lambda at: at >= start))
 
+def _figure_cells(blocks: DataFrame) -> DataFrame:
+    """Give each label the headers under it.
+
+    The new quarter is the listed one, else the latest. The previous one is the latest before it,
+    but never the same quarter of the year before, which sheets give for comparison only.
+    """
     as_listed = F.filter("labels.periods", lambda label: label["period"] == period_ordinal())
     new_label = F.coalesce(F.get(as_listed, 0), F.array_max("labels.periods"))
-    others = F.array_remove("labels.periods", F.col("new_label"))
+    earlier = F.filter(
+        "labels.periods", lambda label: (F.col("new_label.period") - label["period"]).between(1, 3)
+    )
     labelled = blocks.withColumn("new_label", new_label).withColumn(
-        "previous_label", F.get(others, 0)
+        "previous_label", F.array_max(earlier)
     )
     columns = {}
     for prefix in ("new", "previous"):
-        start = F.col(f"{prefix}_label.at")
-        headcount, fte = first_from("header.headcounts", start), first_from("header.ftes", start)
+        headcount, fte = _measures_under(F.col(f"{prefix}_label.at"))
         columns[f"{prefix}_period"] = F.col(f"{prefix}_label.period")
-        columns[f"{prefix}_headcount_cell"] = headcount
-        # A blank or unknown FTE header is taken to stand directly after its headcount.
-        columns[f"{prefix}_fte_cell"] = F.when(F.abs(fte - headcount) == 1, fte).otherwise(
-            headcount + 1
-        )
+        columns |= {f"{prefix}_headcount_cell": headcount, f"{prefix}_fte_cell": fte}
     return labelled.select(
         "release_id",
         "series_id",
@@ -154,7 +175,8 @@ def realign_sheets(
     """Rewrite each recognised sheet in the standard layout; the others stay as they are.
 
     Labels and headers get their standard wording. Rows of the table keep their `row_idx`, unless
-    the standard header block needs their place.
+    the standard header block needs their place. Other rows above a moved header get a negative one,
+    so a release that has figures there is still refused.
     """
     width = max(standard.name_cell, *standard.figure_cells.values()) + 1
 
@@ -172,9 +194,10 @@ def realign_sheets(
         standard.previous_cell: period_label("previous_period"),
     }
     at, moved = F.col("row_idx"), F.col("status") == "moved"
-    below_headers = at - F.greatest("header_row", "label_row")
+    below_headers = at - F.col("header_row")
+    in_table = F.greatest(at, below_headers + standard.first_body_row - 1)
     body = row(
-        F.greatest(at, below_headers + standard.first_body_row - 1),
+        F.when(below_headers > 0, in_table).otherwise(below_headers),
         {position: found(role) for role, position in roles.items()},
     )
     # The other cells stay at the end of the row: an NA token may occur only there.
@@ -187,13 +210,10 @@ def realign_sheets(
         .when(at == F.col("header_row"), row(F.lit(standard.header_row), wording))
         .when(~moved, unchanged)
         .when(at == F.col("title_row"), row(F.lit(standard.title_row), {0: found("title")}))
-        .when(below_headers > 0, body.withField("cells", F.concat(body["cells"], others)))
-    )
-    return (
-        sheets.join(layouts.where("status != 'unrecognised'"), "release_id", "left")
-        .select("release_id", F.inline(F.array(realigned)))
-        .where(F.isnotnull("row_idx"))
+        .otherwise(body.withField("cells", F.concat(body["cells"], others)))
     )
+    placed = sheets.join(layouts.where("status != 'unrecognised'"), "release_id", "left")
+    return placed.select("release_id", F.inline(F.array(realigned)))
 
 
 def repair_sheets(

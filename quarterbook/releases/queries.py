@@ -77,6 +77,12 @@ def infer_sheet_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.infer_layouts(*_releases(spark, data_dir))
 
 
+def infer_redesigned_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the headers, names and figures stand in the editions that publishers redesigned."""
+    tables = read_tables(spark, data_dir, "release_manifest", "redesigned_sheets")
+    return layout.infer_layouts(*tables)
+
+
 def restatement_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures in the ledger that each listed release revises, with both values."""
     held = read_tables(spark, data_dir, "organisations", "staff_ledger")

@@ -33,6 +33,7 @@ INPUT_SCHEMAS = {
         "listed_at timestamp_ntz"
     ),
     "release_sheets": "release_id bigint, row_idx bigint, cells array<string>",
+    "redesigned_sheets": "release_id bigint, row_idx bigint, cells array<string>",
     "workbook_files": (
         "source_file string, series_id bigint, kind string, received_at timestamp_ntz, "
         "content binary"

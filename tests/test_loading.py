@@ -11,7 +11,7 @@ from quarterbook.releases.sheets import data_rows
 from quarterbook.sources.ledger import append_ledger
 from quarterbook.sources.tables import LEDGER, LOAD_LOG, UNRESOLVED_ON_LOAD
 from tests.small_release import REGISTER, ROWS_PER_RELEASE, entry, grid, ledger_row, sheet
-from tests.support import assert_same_rows, defined, frame, tuples
+from tests.support import assert_same_rows, defined, frame, tuples, write_inputs
 
 
 def releases(spark, *listed):
@@ -175,3 +175,51 @@ def test_realigning_never_changes_a_valid_release(spark, data_dir):
     valid = {release for (release,) in tuples(loaded, "release_id") if verdicts[release] is None}
     assert [row for row in tuples(loaded) if row[1] in valid] == [r for r in usual if r[1] in valid]
     assert loaded.num_rows >= defined("backlog_rows", data_dir).num_rows
+
+
+def test_realigning_loads_shifted_sheets_and_refuses_doubtful_ones(spark, tmp_path):
+    def headed(*headers):
+        return grid(2) | {3: [None, None, *headers * 2]}
+
+    shifted = moved(grid(2), 10, [None, 0, 4, 5, 2, 3])
+    variants = [
+        shifted | {11: [None, "Published with June 2024 and March 2024", "Mar 2025"]},
+        shifted | {11: [None, "Stray Board", "1", "2", "3", "4"]},
+        headed("Headcount", "Vacancies"),
+        headed("Headcount", "FTE (contractors)"),
+        headed("Headcount of casuals", "FTE"),
+        headed("Headcount", "Headcount"),
+    ]
+    folder = write_inputs(
+        tmp_path,
+        organisations=REGISTER,
+        release_manifest=[entry(n, 2, series_id=n) for n in range(1, len(variants) + 1)],
+        release_sheets=[row for n, rows in enumerate(variants, 1) for row in sheet(n, rows)],
+    )
+    columns = ("release_id", "row_idx", "quarter", "organisation_name", "headcount", "fte")
+    assert tuples(queries.ingest_realigned_releases(spark, folder), *columns) == [
+        (1, 16, 1, "Salt Office", 95, 85),
+        (1, 16, 2, "Salt Office", 100, 90),
+        (1, 18, 1, "New Board", None, None),
+        (1, 18, 2, "New Board", 10, 5),
+        (1, 20, 1, "Total employment", 110, 95),
+        (1, 20, 2, "Total employment", 110, 95),
+    ]
+
+
+def test_measures_are_sought_only_under_their_own_quarter(spark):
+    labels = ["Q2 2024", None, None, "Q2 2025", "", None, "Change", None, None, "Q1 2025"]
+    rows = {
+        0: ["Staff by body"],
+        4: labels,
+        5: [None, "persons"],
+        6: [*["FTE", "Vacancies", "\xa0HEADCOUNT\n"] * 4, "Body"],
+        8: [*map(str, range(12)), "Salt Office"],
+    }
+    unreadable = rows | {4: [*labels[:-1], "last time"]}
+    layouts = infer_layouts(*releases(spark, (entry(1, 2), rows), (entry(2, 2), unreadable)))
+    cells = [f"{figure}_cell" for figure in ("name", *SheetLayout().figure_cells)]
+    assert tuples(layouts, "status", *cells) == [
+        ("moved", 12, 5, 3, 11, 9),
+        ("unrecognised", 12, 5, 3, None, None),
+    ]
