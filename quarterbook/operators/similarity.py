@@ -8,6 +8,7 @@ only within their scope.
 
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,76 +27,107 @@ def _with_crowding(pieces: DataFrame, crowding: DataFrame) -> DataFrame:
     return splittable_join(pieces, crowding, crowding.columns[:-1], "left")
 
 
-def _piece_width(length: Column, max_distance: int) -> Column:
-    """The width, up to PIECE_LENGTH, at which a text has more pieces than edits can spoil."""
-    return F.least(F.floor(length / (max_distance + 1)), F.lit(PIECE_LENGTH)).cast("int")
+def _pieces(texts: DataFrame, max_distance: int) -> DataFrame:
+    """Every short `piece` of each text, with the code points `before` and `after` it.
 
-
-def _all_pieces(texts: DataFrame, max_distance: int) -> DataFrame:
-    """Every substring by which a text of about the same length might look this one up."""
-    length = F.length("text")
-    widths = F.sequence(
-        _piece_width(F.greatest(length - max_distance, F.lit(0)), max_distance),
-        _piece_width(length + max_distance, max_distance),
+    A text that edits could replace altogether is found by its length, so through an empty piece.
+    """
+    narrowest = f"if(length(text) <= {2 * max_distance}, 0, 1)"
+    widths = F.expr(f"sequence({narrowest}, least(length(text), {PIECE_LENGTH}))")
+    starts = F.expr("sequence(0, if(width > 0, length(text) - width, 0))")
+    return (
+        texts.withColumn("width", F.explode(widths))
+        .withColumn("before", F.explode(starts))
+        .selectExpr(
+            "scope",
+            "text",
+            "substring(text, before + 1, width) AS piece",
+            "before",
+            "length(text) - before - width AS after",
+        )
     )
-    starts = F.sequence(F.lit(0), F.when(F.col("width") > 0, length - F.col("width")).otherwise(0))
-    return _cut(texts.withColumn("width", F.explode(widths)), starts)
 
 
-def _disjoint_pieces(texts: DataFrame, max_distance: int) -> DataFrame:
-    """A text cut into pieces that do not overlap. A very short text has one piece, empty."""
-    length, width = F.length("text"), F.col("width")
-    starts = F.when(width > 0, F.sequence(F.lit(0), length - width, width))
-    sized = texts.withColumn("width", _piece_width(length, max_distance))
-    return _cut(sized, starts.otherwise(F.array(F.lit(0))))
+def _cheapest_pieces(offers: Column, number: int) -> Column:
+    """`number` disjoint pieces, left to right, with the least `cost` among the sorted `offers`."""
 
+    def choose(starts: list[int], ends: list[int], costs: list[float]) -> list[int]:
+        # best[end][k]: the cost and the offers of the cheapest k pieces that stop by `end`.
+        best = [[(0.0, []), *[(float("inf"), [0])] * number]]
+        for offer, (start, end, cost) in enumerate(zip(starts, ends, costs)):
+            if end == len(best):
+                best.append(best[-1].copy())
+            for k, (so_far, chosen) in enumerate(best[start][:number] if start < end else ()):
+                if so_far + cost < best[end][k + 1][0]:
+                    best[end][k + 1] = (so_far + cost, [*chosen, offer])
+        return best[-1][number][1]
 
-def _cut(texts: DataFrame, starts: Column) -> DataFrame:
-    """The `piece` at each start, with the number of code points `before` and `after` it."""
-    return texts.withColumn("before", F.explode(starts)).selectExpr(
-        "scope",
-        "text",
-        "substring(text, before + 1, width) AS piece",
-        "before",
-        "length(text) - before - width AS after",
-    )
+    @F.arrow_udf("array<int>")
+    def choices(starts: pa.Array, ends: pa.Array, costs: pa.Array) -> pa.Array:
+        lists = (column.to_pylist() for column in (starts, ends, costs))
+        return pa.array(list(map(choose, *lists)), pa.list_(pa.int32()))
 
+    return F.transform(choices(offers.before, offers.end, offers.cost), lambda at: offers[at])
 
-def edit_distance_join(
+
+def edit_candidates(
     probes: DataFrame, texts: DataFrame, max_distance: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """`(scope, text, match, distance)` for each probe and text within `max_distance` edits.
+    """The distinct `(scope, text, match)` that could be within `max_distance` edits.
 
-    Of any `max_distance + 1` disjoint pieces of a probe, one survives the edits whole, and the
-    lengths before and after it change by at most `max_distance` together. Only texts with such a
-    piece in such a place are measured.
+    Of any `max_distance + 1` disjoint pieces of a probe, some piece i survives whole, with at most
+    i edits before it and the rest after it (Li and others, "Pass-Join", 2011). Each probe picks the
+    pieces, of any width and place, that the fewest texts have near that place. So names that share
+    a long stem are looked up by what sets them apart, if need be a letter at a time.
     """
-    pieces = _all_pieces(texts, max_distance).withColumnRenamed("text", "match")
-    crowding = materialize(pieces.groupBy("scope", "piece").agg(F.count("*").alias("key_rows")))
-    rarest_first = Window.partitionBy("scope", "text").orderBy("key_rows", "before")
-    reach = F.lit(max_distance)
-    slack = reach - F.abs("shift_before")
-    lookups = (
-        _with_crowding(_disjoint_pieces(probes, max_distance), crowding)
-        .withColumn("rarity", F.row_number().over(rarest_first))
-        .where((F.col("rarity") <= max_distance + 1) & F.isnotnull("key_rows"))
-        .withColumn("shift_before", F.explode(F.sequence(-reach, reach)))
-        .withColumn("shift_after", F.explode(F.sequence(-slack, slack)))
-        .selectExpr(
-            "scope",
-            "text",
-            "piece",
-            "key_rows",
-            "before + shift_before AS before",
-            "after + shift_after AS after",
-        )
-        .where("before >= 0 AND after >= 0")
+    pieces = _pieces(texts, max_distance).withColumnRenamed("text", "match")
+    crowding = (
+        pieces.groupBy("scope", "piece", "before")
+        .agg(F.count("*").alias("texts"))
+        .groupBy("scope", "piece")
+        .agg(F.collect_list(F.struct("before", "texts")).alias("places"))
+    )
+    # Texts that have the piece further off count a little, since edits may shift it there.
+    nearby = "(sum, place) -> sum + place.texts / pow(1 + abs(place.before - before), 3)"
+    offer = F.struct(
+        (F.col("before") + F.length("piece")).alias("end"),
+        "before",
+        "after",
+        "piece",
+        F.expr(f"coalesce(aggregate(places, 0D, {nearby}), 0)").alias("cost"),
+        F.array_max("places.texts").alias("key_rows"),
     )
-    place = ["scope", "piece", "before", "after"]
-    index = _with_crowding(pieces, crowding)
-    candidates = salted_join(lookups, index, place, "match", block_rows)
-    distance = F.levenshtein("text", "match", max_distance).alias("distance")
-    return candidates.select("scope", "text", "match", distance).where("distance >= 0").distinct()
+    chosen = materialize(
+        _with_crowding(_pieces(probes, max_distance), crowding)
+        .groupBy("scope", "text")
+        .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+        .select("scope", "text", _cheapest_pieces(F.col("offers"), max_distance + 1).alias("best"))
+        .select("scope", "text", F.posexplode("best").alias("rank", "offer"))
+        .select("scope", "text", "rank", "offer.*")
+        .where(F.isnotnull("key_rows"))
+    )
+
+    def shifted(length: str, edits: Column) -> Column:
+        shortest = F.greatest(F.col(length) - edits, F.lit(0))
+        return F.explode(F.sequence(shortest, F.col(length) + edits))
+
+    lookups = chosen.withColumn("before", shifted("before", F.col("rank"))).withColumn(
+        "after", shifted("after", max_distance - F.col("rank"))
+    )
+    wanted = chosen.select("scope", "piece", "key_rows").distinct()
+    index = splittable_join(pieces, wanted, ["scope", "piece"])
+    found = salted_join(lookups, index, ["scope", "piece", "before", "after"], "match", block_rows)
+    return found.select("scope", "text", "match").distinct()
+
+
+def edit_distance_join(
+    probes: DataFrame, texts: DataFrame, max_distance: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """`(scope, text, match, distance)` for each probe and text within `max_distance` edits."""
+    # As the output of a generator, the distance is measured once, after copies of a pair are gone.
+    distance = F.explode(F.array(F.levenshtein("text", "match", max_distance))).alias("distance")
+    candidates = edit_candidates(probes, texts, max_distance, block_rows)
+    return candidates.select("*", distance).where("distance >= 0")
 
 
 def _at_least(size: Column, fraction: Fraction) -> Column:

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise
+from string import ascii_lowercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,16 @@ def test_edit_distance_join_misses_nothing(spark, limit):
     assert tuples(found) == sorted(expected)
 
 
+@pytest.mark.parametrize(("limit", "share"), [(2, 0.02), (4, 0.4)])
+def test_names_with_a_long_common_stem_make_few_candidates(spark, limit, share):
+    chance = random.Random(8)
+    codes = {"".join(chance.choices(ascii_lowercase + digits, k=6)) for _ in range(2000)}
+    texts = [(1, f"district office {code}") for code in sorted(codes)]
+    sides = (rows_of(spark, rows, TEXTS) for rows in (texts[::10], texts))
+    candidates = tuples(similarity.edit_candidates(*sides, limit))
+    assert len(set(candidates)) == len(candidates) < share * len(texts[::10]) * len(texts)
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.7, 1.0])
 def test_trigram_join_finds_each_pair_once(spark, threshold):
     texts = misspellings(7) + [(1, "ababa"), (1, "babab")]
