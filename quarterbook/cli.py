@@ -4,26 +4,27 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from quarterbook.catalog import all_queries
-from quarterbook.conventions import HISTORY_SHEET
+from quarterbook.conventions import HISTORY_SHEET, STANDARD_LAYOUT, SheetLayout
 from quarterbook.errors import JobError
 from quarterbook.models import name_matches
-from quarterbook.plans import load, maintain, migrate, publish
+from quarterbook.plans import load, maintain, migrate, publish, withdraw
+from quarterbook.plans.routine import Routine, publish_ledger
 from quarterbook.releases.admission import select_latest_releases
 from quarterbook.releases.layout import repair_sheets
 from quarterbook.reporting.dimension import Lookups
 from quarterbook.session import build_session
 from quarterbook.sources.database import Database
-from quarterbook.sources.inputs import Inputs, query_source
+from quarterbook.sources.inputs import Inputs, location_kind, query_source
 from quarterbook.sources.landing import read_landing
 from quarterbook.sources.ledger import DatabaseLedger, open_store
 from quarterbook.sources.schemas import INPUT_SCHEMAS
-from quarterbook.sources.store import Store, Transaction
+from quarterbook.sources.store import Store
 from quarterbook.sources.tables import DECODED_SHEETS, LEDGER, STORED_TABLES
 from quarterbook.streaming import arrivals, figures, releases
 
@@ -45,27 +46,43 @@ class Run:
             return self.store()
         return open_store(self.inputs, self.options.store, self.options.shards)
 
-    def ledger(self, transaction: Transaction) -> DataFrame:
-        """The ledger to report on: the store's if it has one, and otherwise the input."""
-        if transaction.has(LEDGER):
-            return transaction.read(LEDGER)
-        return self.inputs.read("staff_ledger")
-
-    def sheets(self, transaction: Transaction, manifest: DataFrame) -> DataFrame:
+    def follows_store(self) -> bool:
+        """Whether the ledger to read is the store's: it has one, and `--table` names no other."""
+        if "staff_ledger" in self.inputs.locations or not self.options.store:
+            return False
+        return self.store().snapshot().has(LEDGER)
+
+    def current_inputs(self) -> Inputs:
+        """The input tables, with the ledger as loads have left it."""
+        stored = {"staff_ledger": f"store:{self.options.store}"} if self.follows_store() else {}
+        return replace(self.inputs, locations={**self.inputs.locations, **stored})
+
+    def routine(self, needs_ledger: bool = True) -> Routine:
+        """The routine on the SQL table that is named, or else on the store's ledger."""
+        table = self.options.into_database
+        database = DatabaseLedger(Database.from_environment(), table) if table else None
+        store = self.store_with_ledger() if needs_ledger and not database else self.store()
+        return Routine(self.inputs, store, database, self.options.layout)
+
+    def sheets(self, manifest: DataFrame) -> DataFrame:
         """The release sheets, from the landing folder if one is given."""
         if self.options.workbooks:
             workbooks = read_landing(self.inputs.spark, self.options.workbooks)
-            sheets = load.decode_releases(transaction, workbooks, manifest)
+            with self.store().transaction() as transaction:
+                sheets = load.decode_releases(transaction, workbooks, manifest)
         else:
             sheets = self.inputs.read("release_sheets")
-        return repair_sheets(manifest, sheets) if self.options.realign else sheets
+        if self.options.realign:
+            return repair_sheets(manifest, sheets, self.options.layout)
+        return sheets
 
-    def history(self, transaction: Transaction) -> DataFrame:
+    def history(self) -> DataFrame:
         """The hand-kept history, from the landing folder if one is given."""
-        if self.options.workbooks:
-            workbooks = read_landing(self.inputs.spark, self.options.workbooks)
+        if not self.options.workbooks:
+            return self.inputs.read_history()
+        workbooks = read_landing(self.inputs.spark, self.options.workbooks)
+        with self.store().transaction() as transaction:
             return migrate.decode_history(transaction, workbooks, self.options.sheet)
-        return self.inputs.read_history()
 
     def deliver(self, rows: DataFrame) -> None:
         """Write all of `rows` to `--out`, or show the first of them."""
@@ -77,17 +94,10 @@ class Run:
 
 def load_command(run: Run) -> None:
     """Check the listed releases, append those that pass, and show those that were refused."""
-    manifest, organisations = run.inputs.read("release_manifest"), run.inputs.read("organisations")
+    manifest = run.inputs.read("release_manifest")
     if run.options.latest:
         manifest = select_latest_releases(manifest)
-    table = run.options.into_database
-    ledger = DatabaseLedger(Database.from_environment(), table) if table else None
-    store = run.store() if ledger else run.store_with_ledger()
-    with store.transaction() as transaction:
-        sheets = run.sheets(transaction, manifest)
-        loaded = load.load_releases(
-            transaction, manifest, sheets, organisations, ledger=ledger, dry_run=run.options.dry_run
-        )
+    loaded = run.routine().load(manifest, run.sheets(manifest), run.options.dry_run)
     refused = loaded.log.where("status != 'loaded'")
     run.deliver(refused.select("release_id", "source_file", "status", "failed_check", "detail"))
 
@@ -95,33 +105,46 @@ def load_command(run: Run) -> None:
 def reload_command(run: Run) -> None:
     """Let reissued and late releases replace the ledger rows that they supersede."""
     manifest, organisations = run.inputs.read("release_manifest"), run.inputs.read("organisations")
-    with run.store_with_ledger().transaction() as transaction:
-        sheets = run.sheets(transaction, manifest)
-        slices = load.reload_releases(transaction, manifest, sheets, organisations)
+    store, tables = run.store_with_ledger(), (manifest, run.sheets(manifest), organisations)
+    with store.transaction() as transaction:
+        slices = load.reload_releases(transaction, *tables, run.options.layout)
     run.deliver(slices)
 
 
+def withdraw_command(run: Run) -> None:
+    """Take the newest load of each series out of the ledger, so that it can be loaded again."""
+    with run.store_with_ledger().transaction() as transaction:
+        latest = withdraw.latest_loads(transaction.read(LEDGER))
+        if run.options.series:
+            latest = latest.where(latest["series_id"].isin(run.options.series))
+        removed = withdraw.withdraw_loads(transaction, run.options.request, latest)
+    run.deliver(removed)
+
+
 def decode_command(run: Run) -> None:
     """Store the listed sheets of the landing folder as the table decoded_sheets."""
+    sheets = run.sheets(run.inputs.read("release_manifest"))
     with run.store().transaction() as transaction:
-        sheets = run.sheets(transaction, run.inputs.read("release_manifest"))
         decoded = transaction.replace(DECODED_SHEETS, sheets)
     run.deliver(decoded)
 
 
 def publish_command(run: Run) -> None:
     """Publish the report on the ledger as CSV and Parquet."""
-    with run.store().transaction() as transaction:
-        publish.publish_report(transaction, run.ledger(transaction), Lookups.read(run.inputs))
+    inputs, store = run.current_inputs(), run.store()
+    in_database = location_kind(inputs.location("staff_ledger")) == "database"
+    publish_ledger(inputs, store, inputs.read("staff_ledger"), in_database, run.options.address)
 
 
 def update_command(run: Run) -> None:
     """Run the quarterly routine: load each series' last listed release, then publish."""
-    store = run.store_with_ledger()
     manifest = select_latest_releases(run.inputs.read("release_manifest"))
-    with store.transaction() as transaction:
-        sheets = run.sheets(transaction, manifest)
-    publish.quarterly_update(store, manifest, sheets, Lookups.read(run.inputs))
+    run.routine().update(manifest, run.sheets(manifest), run.options.address)
+
+
+def routine_command(run: Run) -> None:
+    """Rebuild the ledger from the hand-kept history and all listed releases, then publish."""
+    run.routine(needs_ledger=False).run(run.options.address)
 
 
 def refresh_command(run: Run) -> None:
@@ -133,25 +156,21 @@ def refresh_command(run: Run) -> None:
 
 def backfill_command(run: Run) -> None:
     """Replace the ledger with the hand-kept history."""
-    with run.store().transaction() as transaction:
-        history = run.history(transaction)
-        migrate.backfill_ledger(transaction, history, run.inputs.read("organisations"))
+    run.routine(needs_ledger=False).backfill(run.history())
 
 
 def reconcile_command(run: Run) -> None:
     """Compare the hand-kept history with the ledger, and print a summary."""
+    history, ledger = run.history(), run.current_inputs().read("staff_ledger")
     with run.store().transaction() as transaction:
-        history, ledger = run.history(transaction), run.ledger(transaction)
         verified = migrate.verify_ledger(transaction, history, ledger, Lookups.read(run.inputs))
     print(verified.description)
 
 
 def migrate_command(run: Run) -> None:
     """Backfill the ledger, then reconcile it with the history that it came from."""
-    store = run.store()
-    with store.transaction() as transaction:
-        history = run.history(transaction)
-    print(migrate.migrate_and_verify(store, history, Lookups.read(run.inputs)).description)
+    verified = migrate.migrate_and_verify(run.store(), run.history(), Lookups.read(run.inputs))
+    print(verified.description)
 
 
 def reresolve_command(run: Run) -> None:
@@ -187,23 +206,24 @@ def score_command(run: Run) -> None:
 
 def watch_command(run: Run) -> None:
     """Run a stream into the store, from where it last stopped."""
-    inputs, every = run.inputs, run.options.every
+    inputs, every, layout = run.inputs, run.options.every, run.options.layout
+
+    def ledger_rows() -> DataFrame | None:
+        return None if run.follows_store() else inputs.stream("staff_ledger")
+
     match run.options.stream:
         case "releases" if run.options.workbooks:
-            folder = run.options.workbooks
-            stream = releases.stream_workbooks(folder, inputs, run.store_with_ledger(), every)
+            folder, store = run.options.workbooks, run.store_with_ledger()
+            stream = releases.stream_workbooks(folder, inputs, store, every, layout=layout)
         case "releases":
-            entries = inputs.stream("release_manifest")
-            stream = releases.stream_releases(entries, inputs, run.store_with_ledger(), every)
+            entries, store = inputs.stream("release_manifest"), run.store_with_ledger()
+            stream = releases.stream_releases(entries, inputs, store, every, layout)
         case "figures":
-            rows = inputs.stream("staff_ledger")
-            stream = figures.stream_preferred_vintage(rows, run.store(), every)
+            stream = figures.stream_preferred_vintage(ledger_rows(), run.store(), every)
         case "groups":
-            rows = inputs.stream("staff_ledger")
-            stream = figures.stream_group_totals(rows, inputs, run.store(), every)
+            stream = figures.stream_group_totals(ledger_rows(), inputs, run.store(), every)
         case "revisions":
-            rows = inputs.stream("staff_ledger")
-            stream = figures.stream_revision_pairs(rows, run.store(), every)
+            stream = figures.stream_revision_pairs(ledger_rows(), run.store(), every)
         case "arrivals":
             files = inputs.stream("workbook_files")
             stream = arrivals.stream_weekly_arrivals(files, run.store(), every)
@@ -211,14 +231,14 @@ def watch_command(run: Run) -> None:
 
 
 def query_command(run: Run) -> None:
-    """Run one of the named queries on a folder of input tables."""
-    run.deliver(all_queries()[run.options.query](run.inputs.spark, run.inputs.folder))
+    """Run one of the named queries on the input tables, with the store's ledger if it has one."""
+    run.deliver(all_queries()[run.options.query](run.inputs.spark, run.current_inputs()))
 
 
 def sql_command(run: Run) -> None:
     """Run SQL in which {name} is a stored or input table and :name a parameter."""
-    text, snapshot = run.options.text, run.store().snapshot()
-    tables = {name: run.inputs.read(name) for name in INPUT_SCHEMAS if f"{{{name}}}" in text}
+    text, snapshot, inputs = run.options.text, run.store().snapshot(), run.current_inputs()
+    tables = {name: inputs.read(name) for name in INPUT_SCHEMAS if f"{{{name}}}" in text}
     tables |= {n: snapshot.read(table) for n, table in STORED_TABLES.items() if f"{{{n}}}" in text}
     run.deliver(query_source(run.inputs.spark, text, dict(run.options.param), **tables))
 
@@ -252,6 +272,11 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _layout(text: str) -> SheetLayout:
+    settings = dict(json.loads(text))
+    return SheetLayout(**{k: tuple(v) if isinstance(v, list) else v for k, v in settings.items()})
+
+
 def _flag(help_text: str) -> dict:
     return {"action": "store_true", "help": help_text}
 
@@ -260,54 +285,76 @@ def _repeatable(parse: Callable[[str], tuple], metavar: str, help_text: str) ->
     return {"action": "append", "default": [], "type": parse, "metavar": metavar, "help": help_text}
 
 
+# An option that means different things to different commands has a remark after its name.
 OPTIONS = {
     "--inputs": {"metavar": "FOLDER", "help": "holds each input table as NAME.parquet"},
     "--table": _repeatable(_table_location, "NAME=LOCATION", "an input table that lies elsewhere"),
+    "--ignore-id-case": _flag("match organisation ids regardless of case"),
     "--store": {"metavar": "FOLDER", "required": True, "help": "holds the ledger and all output"},
+    "--store if any": {"metavar": "FOLDER", "help": "read the ledger of this store"},
     "--shards": {"type": int, "default": 1, "help": "partitions per quarter in a new store"},
     "--new-ledger": _flag("start a new store with an empty ledger, not with staff_ledger"),
     "--workbooks": {"metavar": "FOLDER", "help": "read .xlsx files from this landing folder"},
     "--realign": _flag("move sheets whose layout has changed back into place first"),
+    "--layout": {
+        "type": _layout,
+        "metavar": "JSON",
+        "help": 'sheet positions and footnote pattern, such as {"name_cell": 1}',
+    },
     "--sheet": {"default": HISTORY_SHEET, "help": "the sheet that holds the history"},
     "--out": {"metavar": "FOLDER", "help": "write the whole result here, as Parquet"},
+    "--out address": {"dest": "address", "help": "a path or table:NAME that always has the report"},
     "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "rows to show without --out"},
     "--latest": _flag("take only the last listed release of each series"),
     "--dry-run": _flag("write the log, but leave the ledger as it is"),
-    "--into-database": {"metavar": "TABLE", "help": "load into this SQL table, not the store"},
+    "--into-database": {"metavar": "TABLE", "help": "this SQL table is the ledger"},
     "--rebuild": _flag("work out every quarter again, as after a change to the lookups"),
     "--relearn": _flag("replace the saved model"),
     "--mode": {"choices": ("replace", "append"), "required": True},
     "--max-writes": {"type": int, "default": 20, "help": "leave tables of no more writes alone"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes', say"},
     "--param": _repeatable(_parameter, "NAME=VALUE", "a parameter; VALUE is JSON or plain text"),
+    "--series": {"type": int, "nargs": "+", "metavar": "ID", "help": "only these series"},
+    "request": {"help": "a name for this withdrawal; repeating it withdraws nothing more"},
     "stream": {"choices": ("releases", "figures", "groups", "revisions", "arrivals")},
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
     "target": {"help": "the database table"},
     "text": {"help": "the SQL statement"},
 }
 
-STORE = ("--inputs", "--table", "--store", "--shards")
+INPUTS = ("--inputs", "--table", "--ignore-id-case")
+STORE = (*INPUTS, "--store", "--shards")
 LEDGER_STORE = (*STORE, "--new-ledger")
-SHEETS = ("--workbooks", "--realign")
+SHEETS = ("--workbooks", "--realign", "--layout")
 HISTORY = ("--workbooks", "--sheet")
 RESULT = ("--out", "--show")
 
+DEFAULTS = {
+    "inputs": None,
+    "table": [],
+    "ignore_id_case": False,
+    "shards": 1,
+    "layout": STANDARD_LAYOUT,
+}
+
 COMMANDS = {
     load_command: (*LEDGER_STORE, *SHEETS, "--latest", "--dry-run", "--into-database", *RESULT),
     reload_command: (*LEDGER_STORE, *SHEETS, *RESULT),
+    withdraw_command: ("request", *LEDGER_STORE, "--series", *RESULT),
     decode_command: (*STORE, *SHEETS, *RESULT),
-    publish_command: STORE,
-    update_command: (*LEDGER_STORE, *SHEETS),
+    publish_command: (*STORE, "--out address"),
+    update_command: (*LEDGER_STORE, *SHEETS, "--into-database", "--out address"),
+    routine_command: (*STORE, "--layout", "--into-database", "--out address"),
     refresh_command: (*LEDGER_STORE, "--rebuild", *RESULT),
-    backfill_command: (*STORE, *HISTORY),
+    backfill_command: (*STORE, *HISTORY, "--into-database"),
     reconcile_command: (*STORE, *HISTORY),
     migrate_command: (*STORE, *HISTORY),
     reresolve_command: (*LEDGER_STORE, *RESULT),
     deduplicate_command: (*LEDGER_STORE, *RESULT),
     export_command: ("target", *LEDGER_STORE, "--mode", *RESULT),
     score_command: (*STORE, "--relearn", *RESULT),
-    watch_command: ("stream", *LEDGER_STORE, "--workbooks", "--every"),
-    query_command: ("query", "--inputs", *RESULT),
+    watch_command: ("stream", *LEDGER_STORE, "--workbooks", "--layout", "--every"),
+    query_command: ("query", *INPUTS, "--store if any", *RESULT),
     sql_command: ("text", *STORE, "--param", *RESULT),
     tables_command: ("--store",),
     compact_command: ("--store", "--max-writes"),
@@ -321,9 +368,9 @@ def build_parser() -> argparse.ArgumentParser:
     for command, options in COMMANDS.items():
         name = command.__name__.removesuffix("_command")
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command, inputs=None, table=[], shards=1)
+        subparser.set_defaults(command=command, **DEFAULTS)
         for option in options:
-            subparser.add_argument(option, **OPTIONS[option])
+            subparser.add_argument(option.split()[0], **OPTIONS[option])
     return parser
 
 
@@ -333,7 +380,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s: %(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)
-    inputs = Inputs(build_session(), options.inputs, dict(options.table))
+    inputs = Inputs(build_session(), options.inputs, dict(options.table), options.ignore_id_case)
     try:
         options.command(Run(options, inputs))
     except (JobError, AnalysisException) as problem:

@@ -20,12 +20,16 @@ TEXT_LIMITS = {"organisation_name": 200, "original": 20}
 HISTORY_SHEET = "Data.Collated"
 HISTORY_NA_VALUES = ("-", "..", "N/A")
 
+# A footnote marker: the run of decimal digits, in any script, that ends a name.
+FOOTNOTE_PATTERN = r"(?<!\p{Nd})\p{Nd}++\z"
+
 
 @dataclass(frozen=True)
 class SheetLayout:
     """Where things stand in a release sheet. Rows and cells count from 0.
 
-    Each quarter takes two adjoining cells, headcount and then FTE, under one period label.
+    Each quarter takes two adjoining cells, headcount and then FTE, under one period label. The
+    `footnote_pattern`, a Java regular expression, is taken out of every name.
     """
 
     title_row: int = 0
@@ -37,6 +41,7 @@ class SheetLayout:
     previous_cell: int = 4
     measure_headers: tuple[str, str] = ("Headcount", "Full Time Equivalent")
     last_row_name: str = TOTAL_ROW
+    footnote_pattern: str = FOOTNOTE_PATTERN
 
     @property
     def figure_cells(self) -> dict[str, int]:

@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarterbook.conventions import FOOTNOTE_PATTERN
+
 from quarterbook.functions import ColumnOrName, as_column
 
 # The code points with the Unicode White_Space property. Spark's `trim` knows only the plain space.
@@ -13,9 +15,6 @@ WHITE_SPACE = (
     "\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A footnote marker: the run of decimal digits, in any script, that ends a name.
-FOOTNOTE_PATTERN = r"(?<!\p{Nd})\p{Nd}++\z"
-
 # The tag by which a hand-kept history tells apart bodies of the same name: " - 2017 iteration".
 ITERATION_PATTERN = r"(?U)\s*-\s*\d{4}\s*iteration\s*"
 

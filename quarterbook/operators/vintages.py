@@ -19,7 +19,10 @@ SERIES_QUARTER = ("series_id", "year", "quarter")
 
 # A restatement beats anything else; name and id only make the choice repeatable.
 PREFERENCE = ("unrestated", "organisation_name", "id")
+# For a ledger whose ids may differ when it is built again, the figures decide before the id does.
+PREFERENCE_BY_FIGURES = ("unrestated", "organisation_name", "figure_order", "id")
 
+Ties = Literal["by_id", "by_figures"]
 Quarter = tuple[int | None, int | None]
 
 
@@ -28,14 +31,21 @@ def is_restated() -> Column:
     return F.col("original").eqNullSafe(RESTATED)
 
 
-def choose_vintage(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def choose_vintage(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, ties: Ties = "by_id"
+) -> DataFrame:
     """The preferred whole row of each group. Figures are never mixed between rows."""
     ranked = rows.withColumn("unrestated", ~is_restated())
-    return first_per_group(ranked, keys, PREFERENCE, *aggregates).drop("unrestated")
+    if ties == "by_id":
+        return first_per_group(ranked, keys, PREFERENCE, *aggregates).drop("unrestated")
+    nulls_last = (F.struct(F.isnull(name), name) for name in ("headcount", "fte", "original"))
+    ranked = ranked.withColumn("figure_order", F.struct(*nulls_last))
+    chosen = first_per_group(ranked, keys, PREFERENCE_BY_FIGURES, *aggregates)
+    return chosen.drop("unrestated", "figure_order")
 
 
 def preferred_vintage(
-    ledger: DataFrame, null_keys: Literal["collapse", "by_name"] = "collapse"
+    ledger: DataFrame, null_keys: Literal["collapse", "by_name"] = "collapse", ties: Ties = "by_id"
 ) -> DataFrame:
     """The best-known row per organisation and quarter, and the number of `candidates` for it.
 
@@ -48,7 +58,7 @@ def preferred_vintage(
     if null_keys == "by_name":
         unmatched_name = F.when(F.isnull("organisation_id"), F.col("organisation_name"))
         rows, keys = ledger.withColumn("unmatched_name", unmatched_name), [*keys, "unmatched_name"]
-    chosen = choose_vintage(rows, keys, F.count("*").alias("candidates"))
+    chosen = choose_vintage(rows, keys, F.count("*").alias("candidates"), ties=ties)
     return chosen.select(*ledger.columns, "candidates")
 
 

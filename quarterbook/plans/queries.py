@@ -4,21 +4,21 @@ Each does the whole job, writes included, in a new store under the session's sha
 inputs never change. To keep a store from run to run, use the command line or the jobs themselves.
 """
 
-import os
 import sys
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.conventions import STANDARD_LAYOUT, SheetLayout
 from quarterbook.history import comparison
-from quarterbook.plans import load, maintain, migrate, publish
+from quarterbook.plans import load, maintain, migrate, publish, withdraw
+from quarterbook.plans.routine import Routine
 from quarterbook.releases.admission import select_latest_releases
 from quarterbook.releases.layout import repair_sheets
 from quarterbook.reporting.dimension import Lookups
-from quarterbook.sources.database import URL_VARIABLE, Database, embedded_database
+from quarterbook.sources.database import Database, trial_database
 from quarterbook.sources.inputs import Inputs
 from quarterbook.sources.landing import Workbooks, land_workbooks, read_landing
-from quarterbook.sources.ledger import empty_store, ledger_copy
+from quarterbook.sources.ledger import DatabaseLedger, empty_store, ledger_copy
 from quarterbook.sources.schemas import LEDGER_COLUMNS
 from quarterbook.sources.tables import DECODED_SHEETS, DIFFERENCE_COUNTS, DIFFERENCES, LEDGER
 from quarterbook.workspace import materialize
@@ -46,7 +46,7 @@ def _trial_load(
 
 def ingest_latest_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the release that each series lists last, and return the rows appended."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     manifest, sheets = _releases(inputs)
     loaded = _trial_load(inputs, select_latest_releases(manifest), sheets)
     return _with_origin(loaded.rows, "release_id", "row_idx")
@@ -54,13 +54,13 @@ def ingest_latest_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_release_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every listed release in list order, and return the rows appended."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return _with_origin(_trial_load(inputs, *_releases(inputs)).rows, "release_id", "row_idx")
 
 
 def ingest_realigned_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the backlog after moving changed layouts back into place; return the rows appended."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     manifest, sheets = _releases(inputs)
     realigned = repair_sheets(manifest, sheets)
     return _with_origin(_trial_load(inputs, manifest, realigned).rows, "release_id", "row_idx")
@@ -68,7 +68,7 @@ def ingest_realigned_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the backlog: whether each release would load, why not, and what it brings."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return _trial_load(inputs, *_releases(inputs), dry_run=True).log.select(
         "release_id",
         "series_id",
@@ -82,7 +82,7 @@ def release_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_release_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the listed sheet of every workbook in a landing folder into a table of cells."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     workbooks = _landed(inputs.read("workbook_files"))
     with empty_store(spark).transaction() as transaction:
         sheets = load.decode_releases(transaction, workbooks, inputs.read("release_manifest"))
@@ -91,7 +91,7 @@ def decode_release_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_release_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every listed release from its workbook file, and return the rows appended."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     manifest, workbooks = inputs.read("release_manifest"), _landed(inputs.read("workbook_files"))
     with ledger_copy(inputs).transaction() as transaction:
         sheets = load.decode_releases(transaction, workbooks, manifest)
@@ -101,7 +101,7 @@ def ingest_release_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_corrected_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let reissued and late releases replace the rows they supersede; return the whole ledger."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     store = ledger_copy(inputs)
     with store.transaction() as transaction:
         load.reload_releases(transaction, *_releases(inputs), inputs.read("organisations"))
@@ -110,7 +110,7 @@ def reload_corrected_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the best-known figures as sorted CSV and Parquet, and return the report."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     ledger, lookups = inputs.read("staff_ledger"), Lookups.read(inputs)
     with empty_store(spark).transaction() as transaction:
         return publish.publish_report(transaction, ledger, lookups)
@@ -118,13 +118,13 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarterly_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the quarterly routine, loading and then publishing, and return the report."""
-    inputs = Inputs(spark, data_dir)
-    return publish.quarterly_update(ledger_copy(inputs), *_releases(inputs), Lookups.read(inputs))
+    inputs = Inputs.of(spark, data_dir)
+    return Routine(inputs, ledger_copy(inputs)).update(*_releases(inputs))
 
 
 def refresh_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report, load the backlog, refresh the report, and return the rows that changed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     store, lookups = ledger_copy(inputs), Lookups.read(inputs)
     with store.transaction() as transaction:
         publish.store_report(transaction, lookups)
@@ -135,7 +135,7 @@ def refresh_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a ledger from the hand-kept history, and return it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     history, organisations = inputs.read_history(), inputs.read("organisations")
     with empty_store(spark).transaction() as transaction:
         return _with_origin(migrate.backfill_ledger(transaction, history, organisations))
@@ -143,14 +143,15 @@ def backfill_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_history_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the history workbooks in a landing folder as one table, finding columns by header."""
-    workbooks = _landed(Inputs(spark, data_dir).read("workbook_files").where("kind = 'history'"))
+    archive = Inputs.of(spark, data_dir).read("workbook_files")
+    workbooks = _landed(archive.where("kind = 'history'"))
     with empty_store(spark).transaction() as transaction:
         return migrate.decode_history(transaction, workbooks)
 
 
 def backfill_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a ledger from the history workbooks in a landing folder, and return it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     workbooks = _landed(inputs.read("workbook_files").where("kind = 'history'"))
     with empty_store(spark).transaction() as transaction:
         history = migrate.decode_history(transaction, workbooks)
@@ -166,12 +167,12 @@ def _compare(inputs: Inputs) -> comparison.Reconciliation:
 def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key and cell in which the hand-kept history and the ledger differ."""
     with empty_store(spark).transaction() as transaction:
-        return transaction.replace(DIFFERENCES, _compare(Inputs(spark, data_dir)).differences())
+        return transaction.replace(DIFFERENCES, _compare(Inputs.of(spark, data_dir)).differences())
 
 
 def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the ledger reproduces the hand-kept history, per series; also printed in brief."""
-    compared = _compare(Inputs(spark, data_dir))
+    compared = _compare(Inputs.of(spark, data_dir))
     with empty_store(spark).transaction() as transaction:
         counts = transaction.replace(DIFFERENCE_COUNTS, compared.summary("series_id"))
     print(comparison.describe_comparison(compared, counts), file=sys.stderr)
@@ -180,21 +181,21 @@ def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the hand-kept history, and return how well the new ledger reproduces it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     history, lookups = inputs.read_history(), Lookups.read(inputs)
     return migrate.migrate_and_verify(empty_store(spark), history, lookups).counts
 
 
 def reresolve_ledger_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the organisation ids that the register can now supply; return the rows updated."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     with ledger_copy(inputs).transaction() as transaction:
         return maintain.reresolve_ledger(transaction, inputs.read("organisations"))
 
 
 def deduplicate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove rows that were loaded more than once; return the rest, marking any that disagree."""
-    with ledger_copy(Inputs(spark, data_dir)).transaction() as transaction:
+    with ledger_copy(Inputs.of(spark, data_dir)).transaction() as transaction:
         kept = maintain.deduplicate_ledger(transaction)
     return kept.select(*LEDGER_COLUMNS, "copies", "conflicting")
 
@@ -210,10 +211,31 @@ def load_ledger_database(
     The database is `database`, else the one that the environment names, else a throwaway one
     inside Spark's own process.
     """
-    if database is None and URL_VARIABLE in os.environ:
-        database = Database.from_environment()
     with (
-        nullcontext(database) if database else embedded_database(spark) as target,
-        ledger_copy(Inputs(spark, data_dir)).transaction() as transaction,
+        trial_database(spark, database) as target,
+        ledger_copy(Inputs.of(spark, data_dir)).transaction() as transaction,
     ):
         return materialize(maintain.export_ledger(transaction, target, table))
+
+
+def run_database_routine(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    table: str = "staff_ledger_routine_trial",
+    address: str = "table:staff_report_trial",
+    layout: SheetLayout = STANDARD_LAYOUT,
+) -> DataFrame:
+    """Backfill a ledger in a SQL database, load every listed release, and publish its report.
+
+    The database is chosen as by `load_ledger_database`. The report is left at `address`.
+    """
+    with trial_database(spark, database) as target:
+        ledger = DatabaseLedger(target, table)
+        return Routine(Inputs.of(spark, data_dir), empty_store(spark), ledger, layout).run(address)
+
+
+def withdraw_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each series' newest load out of the ledger, and return the rows removed."""
+    with ledger_copy(Inputs.of(spark, data_dir)).transaction() as transaction:
+        return withdraw.withdraw_loads(transaction, "latest")

@@ -96,10 +96,11 @@ def _reading_steps(layout: SheetLayout) -> tuple[dict[str, Column], ...]:
     """The columns that `read_rows` adds, in steps of which each builds on the last."""
     positions = {"name_cell": layout.name_cell, **layout.figure_cells}
     is_data = F.isnotnull("name_cell") & F.isnotnull("new_headcount")
+    listed_name = strip_footnote("name_cell", layout.footnote_pattern)
     without_remarks = remove_literals(F.col("listed_name"), "name_removals")
     return (
         {name: null_sentinels(cell(at), F.col("na_values")) for name, at in positions.items()},
-        {"is_data": is_data, "listed_name": F.when(is_data, strip_footnote("name_cell"))},
+        {"is_data": is_data, "listed_name": F.when(is_data, listed_name)},
         {"organisation_name": replace_literals(without_remarks, "name_replacements")},
     )
 

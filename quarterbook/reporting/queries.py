@@ -23,13 +23,13 @@ def preferred_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the published report, neither sorted nor written, for further querying."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return reports.current_report(inputs.read("staff_ledger"), Lookups.read(inputs))
 
 
 def legacy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vintage in the conventions of the hand-kept history, in reading order."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     report = reports.legacy_report(inputs.read("staff_ledger"), Lookups.read(inputs))
     return reports.order_report(report)
 

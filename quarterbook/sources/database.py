@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.conventions import TEXT_LIMITS
+from quarterbook.conventions import RESTATED, TEXT_LIMITS
 from quarterbook.errors import SetupError
 from quarterbook.operators.columns import enforce_schema
+from quarterbook.operators.vintages import count_period_rows
 from quarterbook.sources.schemas import LEDGER_SCHEMA
+from quarterbook.workspace import materialize_as_table
 
 URL_VARIABLE = "QUARTERBOOK_JDBC_URL"
 PROPERTY_VARIABLES = {"user": "QUARTERBOOK_JDBC_USER", "password": "QUARTERBOOK_JDBC_PASSWORD"}
@@ -26,6 +28,17 @@ ROWS_PER_INSERT = 10_000
 STORED_LENGTHS = {"id": 200, "organisation_id": 200, **TEXT_LIMITS}
 TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)*", re.ASCII)
 
+# How some databases test a column for an ASCII text, heeding case and trailing spaces.
+EXACT_EQUALITY = {
+    "derby": "{column} = '{text}' AND LENGTH({column}) = LENGTH('{text}')",
+    "postgresql": "{column} = '{text}'",
+    "sqlserver": "CAST({column} AS VARBINARY(400)) = CAST(N'{text}' AS VARBINARY(400))",
+}
+COUNTS_SCHEMA = (
+    "series_id bigint, year int, quarter int, n_rows bigint, restated_rows bigint, "
+    "unresolved_rows bigint"
+)
+
 
 class _Connection:
     """A connection for the few statements that frame a load. Rows never pass through it."""
@@ -100,6 +113,20 @@ class Database:
             self.url, _checked(table), properties=dict(self.properties), **ranges
         )
 
+    def fetch(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        """A copy of `table` as it is now, with the columns and types of `schema`.
+
+        Later steps neither ask the database again nor have it compare text by its own rules.
+        """
+        declared = StructType.fromDDL(schema)
+        rows = self.read(spark, table, "series_id" if "series_id" in declared.names else None)
+        return materialize_as_table(enforce_schema(rows, declared))
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether there is such a table or view."""
+        with self.connect(spark) as connection:
+            return connection.has_table(_checked(table))
+
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator[_Connection]:
         """Open a connection from Spark's JVM, where the JDBC libraries are."""
@@ -129,6 +156,16 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             pass
 
 
+@contextmanager
+def trial_database(spark: SparkSession, database: Database | None = None) -> Iterator[Database]:
+    """`database`, else the one that the environment names, else an embedded one."""
+    if database or URL_VARIABLE in os.environ:
+        yield database or Database.from_environment()
+    else:
+        with embedded_database(spark) as embedded:
+            yield embedded
+
+
 def _checked(table: str) -> str:
     if not TABLE_NAME.fullmatch(table):
         raise ValueError(f"Not a plain table name: {table!r}")
@@ -158,6 +195,26 @@ def is_oversized() -> Column:
     return F.expr(" OR ".join(tests))
 
 
+def count_ledger_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """`count_period_rows` of a stored ledger. The database counts, if it can compare exactly."""
+    equality = EXACT_EQUALITY.get(database.url.split(":")[1])
+    if equality is None:
+        return count_period_rows(database.read(spark, table, split_by="series_id"))
+    declared = StructType.fromDDL(COUNTS_SCHEMA)
+    with database.connect(spark) as connection:
+        names = list(map(connection.quoted, declared.names))
+        restated = equality.format(column=connection.quoted("original"), text=RESTATED)
+        conditions = ("1 = 1", restated, f"{connection.quoted('organisation_id')} IS NULL")
+    keys = ", ".join(names[:3])
+    sums = ", ".join(
+        f"SUM(CAST(CASE WHEN {condition} THEN 1 ELSE 0 END AS BIGINT)) AS {name}"
+        for name, condition in zip(names[3:], conditions)
+    )
+    query = f"(SELECT {keys}, {sums} FROM {_checked(table)} GROUP BY {keys}) counts"
+    counts = spark.read.jdbc(database.url, query, properties=dict(database.properties))
+    return enforce_schema(counts, declared)
+
+
 def write_ledger_table(
     ledger: DataFrame, database: Database, table: str, mode: Literal["append", "replace"]
 ) -> None:

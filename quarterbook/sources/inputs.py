@@ -14,18 +14,33 @@ from quarterbook.operators.columns import enforce_schema, require_columns
 from quarterbook.sources.database import Database
 from quarterbook.sources.files import FileSystem, file_stream
 from quarterbook.sources.schemas import HISTORY_COLUMNS, INPUT_SCHEMAS
-
-
-def location_kind(location: str) -> Literal["table", "database", "json", "parquet"]:
+from quarterbook.sources.store import Store
+from quarterbook.sources.tables import LEDGER
+from quarterbook.workspace import materialize_as_table
+
+# The columns that hold the id of an organisation, by table.
+ORGANISATION_IDS = {
+    "staff_ledger": ("organisation_id",),
+    "organisations": ("id",),
+    "core_flags": ("organisation_id",),
+    "group_spells": ("organisation_id", "group_id"),
+    "latest_successors": ("organisation_id",),
+    "organisation_links": ("predecessor_id", "successor_id"),
+    "name_reviews": ("organisation_id",),
+}
+
+
+def location_kind(location: str) -> Literal["table", "database", "store", "json", "parquet"]:
     """Which of these `location` is.
 
     - `table:NAME`: a table in Spark's catalog.
     - `database:NAME`: a table or view in the SQL database that the environment names.
+    - `store:FOLDER`: the ledger of a store.
     - a path ending in `.json`: a JSON array of records, which suits a hand-kept manifest.
     - any other path: Parquet.
     """
     prefix = location.partition(":")[0]
-    if ":" in location and prefix in ("table", "database"):
+    if ":" in location and prefix in ("table", "database", "store"):
         return prefix
     return "json" if location.endswith(".json") else "parquet"
 
@@ -40,10 +55,10 @@ def scan_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
             return spark.read.schema(schema).json(location, multiLine=True, mode="FAILFAST")
         case "table":
             return enforce_schema(spark.table(name), StructType.fromDDL(schema))
+        case "store":
+            return enforce_schema(Store(spark, name).read(LEDGER), StructType.fromDDL(schema))
         case "database":
-            declared = StructType.fromDDL(schema)
-            split_by = "series_id" if "series_id" in declared.names else None
-            return enforce_schema(Database.from_environment().read(spark, name, split_by), declared)
+            return Database.from_environment().fetch(spark, name, schema)
 
 
 def query_source(
@@ -58,11 +73,20 @@ def query_source(
 
 @dataclass(frozen=True)
 class Inputs:
-    """The input tables: `<folder>/<name>.parquet`, unless `locations` names another place."""
+    """The input tables: `<folder>/<name>.parquet`, unless `locations` names another place.
+
+    Databases often give UUIDs in upper case; `ignore_id_case` lets those match lower-case ones.
+    """
 
     spark: SparkSession
     folder: str | None = None
     locations: Mapping[str, str] = field(default_factory=dict)
+    ignore_id_case: bool = False
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | Inputs") -> "Inputs":
+        """The tables in the folder `source`. Any query also takes `Inputs` in place of a folder."""
+        return source if isinstance(source, Inputs) else cls(spark, source)
 
     def location(self, name: str) -> str:
         """Where the table `name` is."""
@@ -74,18 +98,28 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """The table `name`."""
-        return scan_table(self.spark, self.location(name), INPUT_SCHEMAS[name])
+        rows = scan_table(self.spark, self.location(name), INPUT_SCHEMAS[name])
+        return self.with_comparable_ids(rows, name)
+
+    def with_comparable_ids(self, rows: DataFrame, name: str = "staff_ledger") -> DataFrame:
+        """`rows` of the table `name`, with organisation ids in lower case if case is ignored."""
+        ids = ORGANISATION_IDS.get(name, ()) if self.ignore_id_case else ()
+        return rows.withColumns({column: F.lower(column) for column in ids}) if ids else rows
 
     def read_history(self) -> DataFrame:
-        """The Parquet table `collated_history`, with the `source_file` and `row_idx` of each row.
+        """The table `collated_history`, with a `source_file` and `row_idx` that identify each row.
 
-        A declared schema would read a missing column as nulls, so the files are checked first.
+        A declared schema would read a missing column as nulls, so files are checked first.
         """
-        stored = self.spark.read.parquet(self.location("collated_history"))
-        require_columns(stored, ["series_id", *HISTORY_COLUMNS])
-        return self.read("collated_history").withColumns(
-            {"source_file": F.col("_metadata.file_path"), "row_idx": F.col("_metadata.row_index")}
-        )
+        location, columns = self.location("collated_history"), ["series_id", *HISTORY_COLUMNS]
+        kind, history = location_kind(location), self.read("collated_history")
+        if kind in ("parquet", "json"):
+            require_columns(self.spark.read.load(location, kind, multiLine=True), columns)
+        if kind == "parquet":
+            place = ("_metadata.file_path AS source_file", "_metadata.row_index AS row_idx")
+            return history.selectExpr("*", *place)
+        place = {"source_file": F.lit(location), "row_idx": F.monotonically_increasing_id()}
+        return materialize_as_table(history.withColumns(place))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet table `name` as a stream of its present and future files."""
@@ -94,12 +128,12 @@ class Inputs:
         if FileSystem(self.spark, location).is_file(location):
             # A stream takes a folder or a pattern; braces make a file's path into a pattern.
             location = re.sub(r"[^/]+$", r"{\g<0>}", location)
-        return reader.parquet(location)
+        return self.with_comparable_ids(reader.parquet(location), name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `name` in the folder `data_dir`."""
-    return Inputs(spark, data_dir).read(name)
+    return Inputs.of(spark, data_dir).read(name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

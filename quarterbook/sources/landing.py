@@ -3,21 +3,29 @@
 A file's `source_file` is its path within the folder, its series is the number that ends the name of
 its top folder ("northmark-12/2026 Q1.xlsx"), and it was received when it was last modified. A
 folder may instead keep these facts in a Parquet table `_receipts`, written before the files that
-it describes. Spark never lists an empty file, so only a receipt can tell of one.
+it describes. Names that start with "_" or "." are passed over, so write a file under such a name
+and rename it once it is complete.
 """
 
 import posixpath
+import sys
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.errors import SetupError
+from quarterbook.operators.grouping import spread
 from quarterbook.sources.files import FileSystem, file_stream
-from quarterbook.workspace import run_folder
+from quarterbook.workspace import materialize, run_folder
+
+# `Folder` travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECEIPTS_FOLDER = "_receipts"
 RECEIPTS_SCHEMA = (
@@ -33,59 +41,106 @@ PORTABLE_PATH = r"\A(?:[A-Za-z0-9][\w ()-]{0,99}/){0,8}[A-Za-z0-9][\w ().-]{0,99
 
 
 @dataclass(frozen=True)
-class Workbooks:
-    """Some workbooks, with their description apart from their bytes so that joins stay narrow.
+class Folder:
+    """The files under the qualified path `root`, as a task reaches them."""
+
+    root: str
+
+    def _open(self) -> tuple[pyarrow.fs.FileSystem, str]:
+        if self.root.startswith("file:"):
+            return pyarrow.fs.LocalFileSystem(), self.root.removeprefix("file:")
+        return pyarrow.fs.FileSystem.from_uri(self.root.replace("s3a://", "s3://", 1))
+
+    def entries(self, within: str = "") -> list[dict]:
+        """The `file`, `modified` time and `size` of all that lies anywhere `within` a subfolder.
+
+        Without one, of what lies at the top. A folder has no size.
+        """
+        files, base = self._open()
+        wanted = pyarrow.fs.FileSelector(f"{base}/{within}", recursive=bool(within))
+        named = ((x.path[len(base) :].lstrip("/"), x) for x in files.get_file_info(wanted))
+        return [
+            {"file": name, "modified": entry.mtime, "size": entry.size}
+            for name, entry in named
+            if not any(part.startswith(("_", ".")) for part in name.split("/"))
+        ]
+
+    def read(self, file: str) -> bytes:
+        """The content of `file`."""
+        files, base = self._open()
+        with files.open_input_stream(f"{base}/{file}", compression=None) as stream:
+            return stream.readall()
+
+    def create(self, file: str, content: bytes) -> None:
+        """Make `file` appear complete or not at all, unless it is there already."""
+        files, base = self._open()
+        path = f"{base}/{file}"
+        if not files.get_file_info(path).is_file:
+            draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+            files.create_dir(posixpath.dirname(path))
+            with files.open_output_stream(draft, compression=None) as stream:
+                stream.write(content)
+            files.move(draft, path)
 
-    `receipts` has the columns of RECEIPTS_SCHEMA. `contents` has `file` and `content`.
-    """
+
+@dataclass(frozen=True)
+class Workbooks:
+    """Some workbooks in a `folder`, described by `receipts` with the columns of RECEIPTS_SCHEMA."""
 
     receipts: DataFrame
-    contents: DataFrame
+    folder: Folder
 
     def of_kind(self, kind: str) -> "Workbooks":
         """Leave out the files that are known to be of another kind."""
-        wanted = F.coalesce("kind", F.lit(kind)) == kind
-        return Workbooks(self.receipts.where(wanted), self.contents)
+        return replace(self, receipts=self.receipts.where(F.coalesce("kind", F.lit(kind)) == kind))
 
 
-def describe_files(listing: DataFrame, folder: str) -> Workbooks:
-    """The files in a `binaryFile` listing of `folder`, and any empty ones that have a receipt."""
-    spark = listing.sparkSession
+def _list_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Every file, including the empty ones that Spark's readers hide. Tasks list the subfolders."""
+    schema = pa.schema({"file": "string", "modified": pa.timestamp("us", "UTC"), "size": "int64"})
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            for subfolder in batch["file"].filter(batch["size"].is_null()).to_pylist():
+                yield pa.RecordBatch.from_pylist(folder.entries(subfolder), batch.schema)
+
+    top = spark.createDataFrame(pa.Table.from_pylist(folder.entries(), schema))
+    return spread(top, "file").mapInArrow(descend, top.schema).where(F.isnotnull("size"))
+
+
+def read_landing(spark: SparkSession, folder: str) -> Workbooks:
+    """The workbooks that are in `folder` now. None of them is opened."""
     files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        raise SetupError(f"There is no landing folder at {folder}")
     root = files.qualified(folder)
-    found = listing.withColumn("file", F.substr("path", F.lit(len(root) + 2)))
-    receipts = found.select(
+    receipts = _list_files(spark, Folder(root)).select(
         "file",
         F.col("file").alias("source_file"),
         F.regexp_extract("file", SERIES_IN_PATH, 1).try_cast("bigint").alias("series_id"),
         F.lit(None).cast("string").alias("kind"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("received_at"),
-        F.col("length").alias("size"),
+        F.convert_timezone(None, F.lit("UTC"), "modified").alias("received_at"),
+        "size",
     )
+    # Files are listed before their receipts are, so that no listed file lacks its receipt.
+    receipts = materialize(receipts)
     if files.exists(f"{root}/{RECEIPTS_FOLDER}"):
         recorded = spark.read.schema(RECEIPTS_SCHEMA).parquet(f"{root}/{RECEIPTS_FOLDER}")
         facts = [f"coalesce(recorded.{c}, seen.{c}) AS {c}" for c in receipts.columns[1:]]
-        receipts = (
-            recorded.alias("recorded")
-            .join(receipts.alias("seen"), "file", "full")
-            .where("seen.size IS NOT NULL OR recorded.size = 0")
-            .selectExpr("file", *facts)
-        )
-    return Workbooks(receipts, found.select("file", "content"))
-
-
-def read_landing(spark: SparkSession, folder: str) -> Workbooks:
-    """The workbooks that are in `folder` now."""
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return describe_files(listing, folder)
+        both = receipts.alias("seen").join(recorded.alias("recorded"), "file", "left")
+        receipts = both.selectExpr("file", *facts)
+    return Workbooks(receipts, Folder(root))
 
 
 def watch_landing(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files of `folder` as a stream, oldest first. Pass each batch to `describe_files`."""
+    """A stream of the name of each `file` that appears in `folder`. None of them is opened."""
     reader = file_stream(spark, LISTING_SCHEMA, files_per_batch)
-    return reader.load(folder, "binaryFile", recursiveFileLookup=True)
+    start = len(FileSystem(spark, folder).qualified(folder)) + 2
+    listing = reader.load(folder, "binaryFile", recursiveFileLookup=True)
+    return listing.select(F.substr("path", F.lit(start)).alias("file"))
 
 
 def land_workbooks(archive: DataFrame, folder: str | None = None) -> str:
@@ -106,20 +161,9 @@ def land_workbooks(archive: DataFrame, folder: str | None = None) -> str:
     receipts.write.parquet(f"{root}/{RECEIPTS_FOLDER}", mode="append")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if root.startswith("file:"):
-            target, base = pyarrow.fs.LocalFileSystem(), root.removeprefix("file:")
-        else:
-            target, base = pyarrow.fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
         for batch in batches:
-            for file, content in zip(batch["file"].to_pylist(), batch["content"]):
-                path = f"{base}/{file}"
-                if target.get_file_info(path).is_file:
-                    continue
-                draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
-                target.create_dir(posixpath.dirname(path))
-                with target.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_py())
-                target.move(draft, path)
+            for file, content in zip(batch["file"], batch["content"]):
+                Folder(root).create(file.as_py(), content.as_py())
             yield batch.select(["file"])
 
     named.select("file", "content").mapInArrow(write_files, "file string").count()

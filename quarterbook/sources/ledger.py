@@ -1,19 +1,26 @@
 """Writing the ledger: the table of every figure that was ever loaded, in every vintage."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.conventions import TEXT_LIMITS
+from quarterbook.errors import SetupError
 from quarterbook.operators.columns import enforce_schema
+from quarterbook.operators.grouping import spanned_by
 from quarterbook.sources.database import Database, write_ledger_table
 from quarterbook.sources.inputs import Inputs, location_kind
+from quarterbook.sources.schemas import LEDGER_SCHEMA
 from quarterbook.sources.store import Store, Transaction
 from quarterbook.sources.tables import LEDGER, PROVENANCE
 from quarterbook.workspace import materialize_as_table, run_folder
 
+# The mark that holds the location of the ledger which a store started from.
+STARTED_FROM = "started_from"
+
 
 def with_provenance(rows: DataFrame) -> DataFrame:
     """`rows` with nulls for the provenance columns that it lacks."""
@@ -38,52 +45,75 @@ def replace_ledger(transaction: Transaction, rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredLedger:
-    """The ledger of a store, as a target for loads."""
+    """The ledger of a store, as a target for loads and backfills."""
 
     transaction: Transaction
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """All ledger rows of the series and quarters of `rows`, and perhaps others."""
-        return self.transaction.read_around(LEDGER, rows)
+        return self.transaction.look_up(LEDGER, rows)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of `rows` or none, and return them."""
         return append_ledger(self.transaction, rows)
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole ledger or leave it as it is, and return them."""
+        return replace_ledger(self.transaction, rows)
+
 
 @dataclass(frozen=True)
 class DatabaseLedger:
-    """A ledger that is an existing table in a SQL database, as a target for loads."""
+    """A ledger that is a table in a SQL database. The first write creates the table."""
 
     database: Database
     table: str
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All its rows, as committed."""
+        return self.database.fetch(spark, self.table, LEDGER_SCHEMA)
+
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The ledger rows of the years that `rows` span. The database does the filtering."""
-        first, last = rows.agg(F.min("year"), F.max("year")).first()
-        held = self.database.read(rows.sparkSession, self.table, split_by="series_id")
-        return held.where(F.col("year").between(first, last))
+        """The ledger rows of the series and years that `rows` span, as the database finds them."""
+        spark = rows.sparkSession
+        if not self.database.has_table(spark, self.table):
+            return spark.createDataFrame([], LEDGER_SCHEMA)
+        held = self.database.read(spark, self.table, split_by="series_id")
+        return held.where(spanned_by(rows, "series_id", "year"))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of `rows` or none, and return them."""
+        return self._write(rows, "append")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole ledger or leave it as it is, and return them."""
+        return self._write(rows, "replace")
+
+    def _write(self, rows: DataFrame, mode: Literal["append", "replace"]) -> DataFrame:
         rows = materialize_as_table(rows)
-        write_ledger_table(rows, self.database, self.table, "append")
+        write_ledger_table(rows, self.database, self.table, mode)
         return rows
 
 
+Ledger = StoredLedger | DatabaseLedger
+
+
 def open_store(inputs: Inputs, root: str, shards: int = 1) -> Store:
     """The store at `root`. If it has no ledger yet, it starts from the input `staff_ledger`.
 
-    A Parquet ledger is not copied: the store reads it where it is, and never changes it.
+    A Parquet ledger is not copied: the store reads it where it is, and never changes it. It is an
+    error to name another ledger for a store that has one.
     """
-    store = Store(inputs.spark, root, shards)
+    store, named = Store(inputs.spark, root, shards), inputs.locations.get("staff_ledger")
     with store.transaction() as transaction:
         if not transaction.has(LEDGER):
-            location = inputs.location("staff_ledger")
-            if location_kind(location) == "parquet":
+            location = transaction.marks[STARTED_FROM] = inputs.location("staff_ledger")
+            if location_kind(location) == "parquet" and not inputs.ignore_id_case:
                 transaction.adopt(LEDGER, location)
             else:
                 replace_ledger(transaction, inputs.read("staff_ledger"))
+        elif named not in (None, transaction.marks.get(STARTED_FROM)):
+            raise SetupError(f"The store has a ledger of its own, so {named} would be ignored")
     return store
 
 

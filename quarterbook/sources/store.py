@@ -15,14 +15,15 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.errors import ConcurrentWriteError, SetupError
@@ -35,13 +36,19 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. One that is partitioned `by_quarter` has a series, a year and a quarter."""
+    """A stored table. One that is partitioned `by_quarter` has a series, a year and a quarter.
+
+    One that is sorted `by_series` lets a filter on the series skip most of each file.
+    A table with `settle` is written by appending changes, which that function merges on reading.
+    """
 
     name: str
     schema: str
     by_quarter: bool = False
+    by_series: bool = False
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    settle: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 @dataclass(frozen=True)
@@ -93,10 +100,11 @@ class Store:
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
         self.shards = shards
+        self.commit_folder = f"{self.root}/_commits"
 
     def commit_file(self, version: int) -> str:
         """Where the commit numbered `version` is recorded."""
-        return f"{self.root}/_commits/{version:010d}.json"
+        return f"{self.commit_folder}/{version:010d}.json"
 
     def version(self) -> int:
         """The number of the last commit; 0 if there is none."""
@@ -154,18 +162,30 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of `table` in its declared columns and types; none if it was never written."""
-        return self._scan(table, self.segments(table))
+        return table.settle(self._scan(table, self.segments(table)))
 
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
         """The whole of those partitions of `table` in which `rows` would fall."""
-        if not self.segments(table):
-            return self.read(table)
+        return self._partitions(table, self._places(rows) if self.segments(table) else [])
+
+    def look_up(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The part of `read_around` that lies within the range of the series of `rows`."""
+        places = self._places(rows) if self.segments(table) else []
+        series = [end for place in places for end in place.series if end is not None] or [0]
+        held = self._partitions(table, places)
+        return held.where(F.col("series_id").between(min(series), max(series)))
+
+    def _places(self, rows: DataFrame) -> list[Row]:
+        """The partitions that `rows` fall in: at most one per quarter and shard."""
         layout = self._partitioning
-        places = layout.with_shard(rows).selectExpr(layout.folder, "year", "quarter")
-        # Only the names of partitions are fetched: at most one per quarter and shard.
-        touched = {folder: (year, quarter) for folder, year, quarter in places.distinct().collect()}
-        held = self._scan(table, self.segments(table), layout.within(touched))
-        return period_slice(held, set(touched.values()))
+        folder = F.expr(layout.folder).alias("folder")
+        series = F.array(F.min("series_id"), F.max("series_id")).alias("series")
+        return layout.with_shard(rows).groupBy(folder, "year", "quarter").agg(series).collect()
+
+    def _partitions(self, table: Table, places: Sequence[Row]) -> DataFrame:
+        wanted = self._partitioning.within(place.folder for place in places)
+        held = self._scan(table, self.segments(table), wanted)
+        return table.settle(period_slice(held, {(place.year, place.quarter) for place in places}))
 
     def bookmark(self, table: Table) -> list:
         """The present state of `table`, in a form that can be kept among the `marks`."""
@@ -223,10 +243,18 @@ class Transaction(Snapshot):
         self._segments[table.name] = self._write(table, rows)
         return self.read(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole of each partition that they fall in, and leave the others alone."""
+    def clear(self, *tables: Table) -> None:
+        """Leave `tables` without rows."""
+        self._segments |= {table.name: [] for table in tables}
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, removed: DataFrame | None = None
+    ) -> DataFrame:
+        """Make `rows` the whole of each partition that they, or any `removed` rows, fall in."""
         written = self._write(table, rows)
         replaced = {partition for segment in written for partition in segment.partitions}
+        if removed is not None:
+            replaced.update(place.folder for place in self._places(removed))
         remaining = []
         for old in self.segments(table):
             superseded = replaced.union(old.superseded)
@@ -255,6 +283,7 @@ class Transaction(Snapshot):
         folder = self._location(segment)
         rows = enforce_schema(rows, StructType.fromDDL(table.schema))
         if not table.by_quarter:
+            rows = rows.orderBy("series_id") if table.by_series else rows
             rows.write.save(folder, table.format, **table.options)
             return [segment]
         # Rebalancing gives each partition few files, yet splits a large one among many tasks.

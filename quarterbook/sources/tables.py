@@ -1,5 +1,10 @@
 """The tables that the jobs keep in a store."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarterbook.operators.grouping import first_per_group
+from quarterbook.operators.vintages import SERIES_QUARTER, preferred_vintage
 from quarterbook.sources.schemas import HISTORY_FIGURE_COLUMNS, INPUT_SCHEMAS, LEDGER_SCHEMA
 from quarterbook.sources.store import Table
 
@@ -39,6 +44,7 @@ REPLACED_SLICES = Table(
 )
 RESOLVED_ROWS = Table("resolved_rows", LEDGER_SCHEMA)
 REMOVED_COPIES = Table("removed_copies", f"{LEDGER_SCHEMA}, kept_id string")
+WITHDRAWN_ROWS = Table("withdrawn_rows", f"{LEDGER_SCHEMA}, reason string, request string")
 OVERSIZED_ROWS = Table("oversized_rows", LEDGER_SCHEMA)
 
 REPORT_SCHEMA = (
@@ -95,13 +101,25 @@ DIFFERENCE_COUNTS = Table(
     "difference_counts", "series_id bigint, status string, column_name string, n bigint"
 )
 
-CURRENT_FIGURES = Table("current_figures", LEDGER_SCHEMA, by_quarter=True)
-COUNTED_FIGURES = Table("counted_figures", LEDGER_SCHEMA, by_quarter=True)
+
+def _best_known(rows: DataFrame) -> DataFrame:
+    return preferred_vintage(rows).drop("candidates")
+
+
+def _newest_totals(rows: DataFrame) -> DataFrame:
+    aged = rows.withColumn("age", -F.col("version"))
+    newest = first_per_group(aged, [*SERIES_QUARTER, "group_id"], ["age"])
+    return newest.where("members > 0").select(*rows.columns)
+
+
+CURRENT_FIGURES = Table("current_figures", LEDGER_SCHEMA, by_quarter=True, settle=_best_known)
+COUNTED_FIGURES = Table("counted_figures", LEDGER_SCHEMA, by_quarter=True, settle=_best_known)
 GROUP_TOTALS = Table(
     "group_totals",
     "series_id bigint, group_id string, year int, quarter int, members bigint, "
-    "headcount bigint, fte bigint",
+    "headcount bigint, fte bigint, version bigint",
     by_quarter=True,
+    settle=_newest_totals,
 )
 PAIRABLE_ROWS = Table(
     "pairable_rows",
@@ -124,6 +142,7 @@ FILE_FINGERPRINTS = Table(
     "file_fingerprints",
     "source_file string, series_id bigint, kind string, received_at timestamp_ntz, "
     "week_start date, size bigint, digest string",
+    by_series=True,
 )
 WEEKLY_ARRIVALS = Table(
     "weekly_arrivals",

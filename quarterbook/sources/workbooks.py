@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import blank_to_null, snake_case
+from quarterbook.operators.grouping import broadcast_if_small, spread
 from quarterbook.sources import xlsx
 from quarterbook.sources.landing import Workbooks
 from quarterbook.workspace import materialize, materialize_as_table
@@ -19,6 +20,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 ROWS_PER_BATCH = 10_000
 DECODED_SCHEMA = "row_idx bigint, cells array<string>, problem string"
+NO_CONTENT = "the file is missing or empty"
 
 
 @dataclass(frozen=True)
@@ -32,54 +34,52 @@ class Decoded:
     problems: DataFrame
 
 
-def _decode(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each file's `keys` beside the rows of its sheet, then a closing row with any `problem`."""
+def _decode(workbooks: Workbooks, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each request's `keys` beside the rows of its sheet, then a closing row with any `problem`."""
     schema = pa.schema({"row_idx": pa.int64(), "cells": pa.list_(pa.utf8()), "problem": pa.utf8()})
+    folder = workbooks.folder
 
-    def decode_file(content: bytes, sheet_name: str) -> list[pa.RecordBatch]:
-        # Rows are held back to the end of the sheet, so a file that breaks off gives none at all.
+    def decode_file(content: bytes, sheet_name: str) -> Iterator[pa.RecordBatch]:
+        problem = "the sheet is empty"
         try:
-            parts = [
-                pa.record_batch([*zip(*rows), [None] * len(rows)], schema)
-                for rows in batched(xlsx.sheet_rows(content, sheet_name), ROWS_PER_BATCH)
-            ]
-            problem = None if parts else "the sheet is empty"
+            for rows in batched(xlsx.sheet_rows(content, sheet_name), ROWS_PER_BATCH):
+                problem = None
+                yield pa.record_batch([*zip(*rows), [None] * len(rows)], schema)
         except xlsx.MissingSheetError:
-            parts, problem = [], "the workbook has no such sheet"
+            problem = "the workbook has no such sheet"
         except xlsx.DAMAGE as damage:
-            parts, problem = [], f"the file is damaged: {damage!r}"
-        return [*parts, pa.record_batch([[None], [None], [problem]], schema)]
+            problem = f"the file is damaged: {damage!r}" if content else NO_CONTENT
+        yield pa.record_batch([[None], [None], [problem]], schema)
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, (content, sheet) in enumerate(zip(batch["content"], batch["sheet_name"])):
-                for part in decode_file(content.as_py(), sheet.as_py()):
+            for index, (file, sheet) in enumerate(zip(batch["file"], batch["sheet_name"])):
+                # A failure to fetch the file fails the task, and is not mistaken for damage.
+                content = folder.read(file.as_py()) if file.is_valid else b""
+                for part in decode_file(content, sheet.as_py()):
                     for key in keys:
                         part = part.append_column(key, pa.repeat(batch[key][index], len(part)))
                     yield part
 
-    key_fields = files.select(*keys).schema.toNullable().toDDL()
-    narrow = files.select(*keys, "sheet_name", "content")
+    key_fields = requests.select(*keys).schema.toNullable().toDDL()
+    narrow = spread(requests.select(*keys, "file"), *keys)
     return narrow.mapInArrow(decode_files, f"{DECODED_SCHEMA}, {key_fields}")
 
 
-def read_sheet_grid(contents: DataFrame, requests: DataFrame, keys: Sequence[str]) -> Decoded:
+def read_sheet_grid(workbooks: Workbooks, requests: DataFrame, keys: Sequence[str]) -> Decoded:
     """Decode sheets into `(*keys, row_idx, cells)`, keeping the position of every cell.
 
-    A request has `keys` that identify it, a `source_file`, the `file` in `contents` that holds it,
-    and a `sheet_name`. A file that cannot be read never stops the others.
+    A request has `keys` that identify it, a `source_file`, the `file` of `workbooks` that holds it,
+    and a `sheet_name`. Only those files are opened, and their bytes never leave the task. A file
+    that cannot be read to its end gives no rows, and never stops the others.
     """
-    requests = materialize_as_table(requests)
-    decoded = materialize(_decode(contents.join(requests, "file"), keys))
-    opened = decoded.where(F.isnull("row_idx")).selectExpr(*keys, "problem", "true AS opened")
-    problems = requests.join(opened, list(keys), "left").selectExpr(
-        "source_file",
-        "sheet_name",
-        "if(opened, problem, 'the file is missing or empty') AS problem",
-    )
+    carried = list(dict.fromkeys([*keys, "source_file", "sheet_name"]))
+    decoded = materialize_as_table(_decode(workbooks, requests, carried))
+    failed = decoded.where(F.isnotnull("problem"))
+    rows = decoded.where(F.isnotnull("row_idx")).select(*keys, "row_idx", "cells")
     return Decoded(
-        decoded.where(F.isnotnull("row_idx")).select(*keys, "row_idx", "cells"),
-        problems.where(F.isnotnull("problem")),
+        rows.join(broadcast_if_small(failed.select(*keys)), list(keys), "left_anti"),
+        failed.select("source_file", "sheet_name", "problem"),
     )
 
 
@@ -88,7 +88,7 @@ def read_release_sheets(workbooks: Workbooks, manifest: DataFrame) -> Decoded:
     requests = manifest.select("release_id", "source_file", "sheet_name").join(
         workbooks.receipts.select("source_file", "file"), "source_file", "left"
     )
-    return read_sheet_grid(workbooks.contents, requests, ["release_id"])
+    return read_sheet_grid(workbooks, requests, ["release_id"])
 
 
 def normalise_headers(headers: str, renames: Mapping[str, str]) -> Column:
@@ -130,7 +130,7 @@ def read_sheet_table(
     requests = workbooks.receipts.select(
         "file", "source_file", "series_id", F.lit(sheet_name).alias("sheet_name")
     )
-    grid = read_sheet_grid(workbooks.contents, requests, ["source_file"])
+    grid = read_sheet_grid(workbooks, requests, ["source_file"])
     header = F.any_value(F.when(F.col("row_idx") == 0, F.col("cells")), True)
     no_series = F.when(F.isnull("series_id"), "the file belongs to no series")
     layouts = materialize(

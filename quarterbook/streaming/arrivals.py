@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterbook.operators.grouping import among_keys, first_per_group, not_yet_in
+from quarterbook.operators.grouping import among_keys, first_per_group, not_yet_in, spanned_by
 from quarterbook.sources.store import Store, Transaction
 from quarterbook.sources.tables import FILE_FINGERPRINTS, WEEKLY_ARRIVALS
 from quarterbook.streaming.batches import start_stream
+from quarterbook.workspace import materialize
 
 WEEK = ["kind", "week_start"]
 SERIES_WEEK = ["series_id", *WEEK]
@@ -36,9 +37,10 @@ def update_weekly_arrivals(transaction: Transaction, files: DataFrame) -> None:
 
     Every file is a repeat but the first received of its content. A file that arrives late can take
     that place from one counted long ago, so the first of each content concerned is chosen anew.
+    Fingerprints are stored in order of series, so a batch skips those of the series outside it.
     """
-    held = transaction.read(FILE_FINGERPRINTS)
-    unseen = not_yet_in(fingerprints(files), held, ["source_file"])
+    held = transaction.read(FILE_FINGERPRINTS).where(spanned_by(files, "series_id"))
+    unseen = not_yet_in(materialize(fingerprints(files)), held, ["source_file"])
     new = transaction.append(FILE_FINGERPRINTS, unseen)
     rivals = among_keys(held, new.select(*SAME_DOWNLOAD).distinct())
     publishers = not_yet_in(new.select(*SERIES_WEEK).distinct(), held, SERIES_WEEK)

@@ -1,15 +1,31 @@
 """Applying each micro-batch of a stream to a store exactly once."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterbook.sources.store import Store, Transaction
+from quarterbook.errors import ConcurrentWriteError
+from quarterbook.sources.files import file_stream
+from quarterbook.sources.store import Store, Table, Transaction
+from quarterbook.sources.tables import LEDGER
+
+logger = logging.getLogger(__name__)
 
 BatchJob = Callable[[Transaction, DataFrame], object]
 
 
+def _until_committed(store: Store, work: Callable[[Transaction], None]) -> None:
+    """Do `work`, and again on the newer tables whenever another writer gets in first."""
+    while True:
+        try:
+            with store.transaction() as transaction:
+                return work(transaction)
+        except ConcurrentWriteError as clash:
+            logger.info("Repeating a batch: %s", clash)
+
+
 def apply_once(
     store: Store, stream_id: str, batch_id: int, batch: DataFrame, job: BatchJob
 ) -> None:
@@ -18,11 +34,22 @@ def apply_once(
     Spark replays the last batch after a stop. The batch's number is committed together with the
     job's writes, so a replay is recognised before the job could mistake it for a double load.
     """
-    with store.transaction() as transaction:
+
+    def work(transaction: Transaction) -> None:
         if transaction.marks.get(stream_id, -1) < batch_id:
             job(transaction, batch)
             transaction.marks[stream_id] = batch_id
 
+    _until_committed(store, work)
+
+
+def _start(
+    rows: DataFrame, store: Store, name: str, handle: Callable, interval: str | None
+) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
+
 
 def start_stream(
     rows: DataFrame, store: Store, name: str, job: BatchJob, interval: str | None = None
@@ -38,6 +65,37 @@ def start_stream(
         target = Store(batch.sparkSession, store.root, store.shards)
         apply_once(target, f"{name}:{query_id}", batch_id, batch, job)
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
+    return _start(rows, store, name, handle, interval)
+
+
+def follow_ledger(
+    rows: DataFrame | None,
+    store: Store,
+    derived: Sequence[Table],
+    job: BatchJob,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Feed ledger rows to a `job` that keeps the `derived` tables.
+
+    Without a stream of `rows`, each commit of the store wakes the job with what its ledger has
+    gained. If the ledger has also lost rows, the derived tables start again from the whole of it.
+    """
+    if rows is not None:
+        return start_stream(rows, store, derived[0].name, job, interval)
+    name = f"{derived[0].name}_of_ledger"
+
+    def catch_up(transaction: Transaction) -> None:
+        seen, present = transaction.marks.get(name), transaction.bookmark(LEDGER)
+        if seen == present:
+            return
+        gained = None if seen is None else transaction.appended_since(LEDGER, seen)
+        if gained is None:
+            transaction.clear(*derived)
+        job(transaction, transaction.read(LEDGER) if gained is None else gained)
+        transaction.marks[name] = present
+
+    def handle(commits: DataFrame, _: int) -> None:
+        _until_committed(Store(commits.sparkSession, store.root, store.shards), catch_up)
+
+    commits = file_stream(store.spark, "value string", None).text(store.commit_folder)
+    return _start(commits, store, name, handle, interval)

@@ -1,4 +1,7 @@
-"""Keeping best-known figures, group totals and revisions current as ledger rows arrive."""
+"""Keeping best-known figures, group totals and revisions current as ledger rows arrive.
+
+Each stream takes a stream of ledger `rows`, or None to follow the ledger of its own store.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from quarterbook.analytics.groups import total_by_group
 from quarterbook.conventions import ORIGINAL, RESTATED
 from quarterbook.functions.periods import period_ordinal
-from quarterbook.operators.grouping import among_keys, outside_keys, splittable_join
+from quarterbook.operators.grouping import (
+    among_keys,
+    outside_keys,
+    salted_join,
+    splittable_join,
+    with_key_rows,
+)
 from quarterbook.operators.vintages import (
     BODY_QUARTER,
     SERIES_QUARTER,
@@ -24,52 +33,59 @@ from quarterbook.sources.tables import (
     PAIRABLE_ROWS,
     REVISION_PAIRS,
 )
-from quarterbook.streaming.batches import start_stream
+from quarterbook.streaming.batches import follow_ledger
 
 
 def upsert_preferred(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
-    """Merge `rows` into the best-known rows in `table`; return the partitions as rewritten.
+    """Append to `table` those of `rows` that become the best known, and return them.
 
-    The preferred row is the least by a fixed order, so the order of arrival cannot matter.
+    The preferred row is the least by a fixed order, so the order of arrival cannot matter. Only the
+    keys of `rows` are ranked, and nothing else is written.
     """
-    held = transaction.read_around(table, rows)
-    best = preferred_vintage(held.unionByName(rows.select(*LEDGER_COLUMNS)))
-    return transaction.replace_partitions(table, best)
+    offered = rows.select(*LEDGER_COLUMNS, F.lit(True).alias("is_new"))
+    held = among_keys(transaction.look_up(table, rows), rows.select(*BODY_QUARTER).distinct())
+    best = preferred_vintage(offered.union(held.withColumn("is_new", F.lit(False))))
+    return transaction.append(table, best.where("is_new"))
 
 
 def stream_preferred_vintage(
-    rows: DataFrame, store: Store, interval: str | None = None
+    rows: DataFrame | None, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table `current_figures` at the best-known row per organisation and quarter."""
 
     def upsert_batch(transaction: Transaction, batch: DataFrame) -> None:
         upsert_preferred(transaction, CURRENT_FIGURES, batch)
 
-    return start_stream(rows, store, "current_figures", upsert_batch, interval)
+    return follow_ledger(rows, store, [CURRENT_FIGURES], upsert_batch, interval)
 
 
 def update_group_totals(transaction: Transaction, rows: DataFrame, group_spells: DataFrame) -> None:
-    """Count `rows` in, and work out again the totals of the series and quarters that they touch.
+    """Count `rows` in, and append the totals that this changes, under the store's `version`.
 
     Totals are derived from the best-known rows, so a superseded figure simply stops counting.
     """
-    rows = body_rows(rows)
-    touched = rows.select(*SERIES_QUARTER).distinct()
-    counted = among_keys(upsert_preferred(transaction, COUNTED_FIGURES, rows), touched)
+    is_first = not transaction.segments(COUNTED_FIGURES)
+    counted = upsert_preferred(transaction, COUNTED_FIGURES, body_rows(rows))
+    touched = counted.select(*SERIES_QUARTER).distinct()
+    if not is_first:
+        counted = among_keys(transaction.look_up(COUNTED_FIGURES, touched), touched)
+    held = among_keys(transaction.look_up(GROUP_TOTALS, touched), touched).drop("version")
     fresh = total_by_group(counted.withColumn("period", period_ordinal()), group_spells)
-    held = transaction.read_around(GROUP_TOTALS, touched)
-    transaction.replace_partitions(GROUP_TOTALS, outside_keys(held, touched).unionByName(fresh))
+    emptied = outside_keys(held, fresh.select(*SERIES_QUARTER, "group_id"))
+    changes = outside_keys(fresh, held).unionByName(emptied.withColumn("members", F.lit(0)))
+    transaction.append(GROUP_TOTALS, changes.withColumn("version", F.lit(transaction.version + 1)))
 
 
 def stream_group_totals(
-    rows: DataFrame, inputs: Inputs, store: Store, interval: str | None = None
+    rows: DataFrame | None, inputs: Inputs, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table `group_totals` at each group's best-known staff per quarter."""
 
     def total_batch(transaction: Transaction, batch: DataFrame) -> None:
+        batch = inputs.with_comparable_ids(batch)
         update_group_totals(transaction, batch, inputs.read("group_spells"))
 
-    return start_stream(rows, store, "group_totals", total_batch, interval)
+    return follow_ledger(rows, store, [GROUP_TOTALS, COUNTED_FIGURES], total_batch, interval)
 
 
 def revision_pairs(rows: DataFrame) -> DataFrame:
@@ -81,12 +97,14 @@ def revision_pairs(rows: DataFrame) -> DataFrame:
     key = list(BODY_QUARTER)
     version = F.struct(F.struct("headcount", "fte").alias("figures"), "is_new")
 
-    def side(vintage: str, name: str) -> DataFrame:
+    def of_vintage(vintage: str, name: str) -> DataFrame:
         chosen = rows.where(F.col("original") == vintage)
         return chosen.select(*key, version.alias(name), F.col("id").alias(f"{name}_id"))
 
-    originals, restatements = side(ORIGINAL, "original"), side(RESTATED, "restated")
-    revised = splittable_join(originals, restatements.drop("restated_id").distinct(), key).where(
+    originals, restatements = of_vintage(ORIGINAL, "original"), of_vintage(RESTATED, "restated")
+    versions = restatements.groupBy(*key, "restated").agg(F.count("*").alias("copies"))
+    sides = (with_key_rows(side, versions, key) for side in (originals, versions))
+    revised = salted_join(*sides, key, "restated").where(
         "original.figures != restated.figures AND (original.is_new OR restated.is_new)"
     )
     figures = [
@@ -94,14 +112,16 @@ def revision_pairs(rows: DataFrame) -> DataFrame:
         for figure in ("headcount", "fte")
         for name in ("original", "restated")
     ]
-    pairs = revised.join(restatements, [*key, "restated"])
+    copies = splittable_join(restatements, versions, [*key, "restated"])
+    sides = (side.withColumnRenamed("copies", "key_rows") for side in (revised, copies))
+    pairs = salted_join(*sides, [*key, "restated"], "restated_id")
     return pairs.selectExpr("original_id", "restated_id", *key, *figures)
 
 
 def announce_revisions(transaction: Transaction, rows: DataFrame) -> None:
     """Keep `rows` for partners still to come, and append the revisions that they complete."""
     pairable = rows.where(F.col("original").isin(ORIGINAL, RESTATED)).dropna(subset=BODY_QUARTER)
-    held = transaction.read_around(PAIRABLE_ROWS, pairable)
+    held = transaction.look_up(PAIRABLE_ROWS, pairable)
     waiting = among_keys(held, pairable.select(*BODY_QUARTER).distinct())
     new = transaction.append(PAIRABLE_ROWS, pairable.join(waiting, "id", "left_anti"))
     both = new.selectExpr("*", "true AS is_new").union(waiting.selectExpr("*", "false"))
@@ -109,7 +129,7 @@ def announce_revisions(transaction: Transaction, rows: DataFrame) -> None:
 
 
 def stream_revision_pairs(
-    rows: DataFrame, store: Store, interval: str | None = None
+    rows: DataFrame | None, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append each revision to the table `revision_pairs` once both of its rows have arrived."""
-    return start_stream(rows, store, "revision_pairs", announce_revisions, interval)
+    return follow_ledger(rows, store, [REVISION_PAIRS, PAIRABLE_ROWS], announce_revisions, interval)

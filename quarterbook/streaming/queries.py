@@ -15,7 +15,7 @@ from quarterbook.streaming import arrivals, figures, releases
 
 def ingest_release_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load releases as their manifest entries arrive, and return the whole ledger."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     store = ledger_copy(inputs)
     releases.stream_releases(inputs.stream("release_manifest"), inputs, store).awaitTermination()
     return store.read(tables.LEDGER).select(*LEDGER_COLUMNS)
@@ -23,7 +23,7 @@ def ingest_release_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_workbook_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load release workbooks as they land in a folder, and return what became of each file."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     store = ledger_copy(inputs)
     folder = land_workbooks(inputs.read("workbook_files").where("kind = 'release'"))
     releases.stream_workbooks(folder, inputs, store).awaitTermination()
@@ -32,27 +32,27 @@ def ingest_workbook_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_preferred_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-known row per organisation and quarter, kept current as ledger rows arrive."""
-    store, rows = empty_store(spark), Inputs(spark, data_dir).stream("staff_ledger")
+    store, rows = empty_store(spark), Inputs.of(spark, data_dir).stream("staff_ledger")
     figures.stream_preferred_vintage(rows, store).awaitTermination()
     return store.read(tables.CURRENT_FIGURES)
 
 
 def stream_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff per group and quarter, kept current as ledger rows arrive."""
-    store, inputs = empty_store(spark), Inputs(spark, data_dir)
+    store, inputs = empty_store(spark), Inputs.of(spark, data_dir)
     figures.stream_group_totals(inputs.stream("staff_ledger"), inputs, store).awaitTermination()
-    return store.read(tables.GROUP_TOTALS)
+    return store.read(tables.GROUP_TOTALS).drop("version")
 
 
 def stream_revision_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The originals and restatements that differ, paired as ledger rows arrive."""
-    store, rows = empty_store(spark), Inputs(spark, data_dir).stream("staff_ledger")
+    store, rows = empty_store(spark), Inputs.of(spark, data_dir).stream("staff_ledger")
     figures.stream_revision_pairs(rows, store).awaitTermination()
     return store.read(tables.REVISION_PAIRS)
 
 
 def stream_workbook_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes, publishers and repeated downloads per week, kept current as files arrive."""
-    store, files = empty_store(spark), Inputs(spark, data_dir).stream("workbook_files")
+    store, files = empty_store(spark), Inputs.of(spark, data_dir).stream("workbook_files")
     arrivals.stream_weekly_arrivals(files, store).awaitTermination()
     return store.read(tables.WEEKLY_ARRIVALS)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterbook.operators.grouping import not_yet_in
+from quarterbook.conventions import STANDARD_LAYOUT, SheetLayout
+from quarterbook.operators.grouping import join_nulls_equal, not_yet_in, spanned_by
 from quarterbook.plans.load import decode_releases, load_releases
 from quarterbook.releases.admission import select_latest_releases
 from quarterbook.sources.inputs import Inputs
-from quarterbook.sources.landing import Workbooks, describe_files, watch_landing
+from quarterbook.sources.landing import Workbooks, read_landing, watch_landing
 from quarterbook.sources.store import Store, Transaction
 from quarterbook.sources.tables import FILE_LOG
 from quarterbook.streaming.batches import start_stream
@@ -18,7 +19,11 @@ ARRIVAL_ORDER = ("received_at", "source_file")
 
 
 def stream_releases(
-    entries: DataFrame, inputs: Inputs, store: Store, interval: str | None = None
+    entries: DataFrame,
+    inputs: Inputs,
+    store: Store,
+    interval: str | None = None,
+    layout: SheetLayout = STANDARD_LAYOUT,
 ) -> StreamingQuery:
     """Load each release when its manifest entry arrives in the stream `entries`.
 
@@ -26,27 +31,36 @@ def stream_releases(
     """
 
     def load_batch(transaction: Transaction, manifest: DataFrame) -> None:
-        sheets, organisations = inputs.read("release_sheets"), inputs.read("organisations")
-        load_releases(transaction, manifest, sheets, organisations)
+        sheets = inputs.read("release_sheets").where(spanned_by(manifest, "release_id"))
+        organisations = inputs.read("organisations").where(spanned_by(manifest, "series_id"))
+        load_releases(transaction, manifest, sheets, organisations, layout=layout)
 
     return start_stream(entries, store, "releases", load_batch, interval)
 
 
 def load_arrivals(
-    transaction: Transaction, workbooks: Workbooks, manifest: DataFrame, organisations: DataFrame
+    transaction: Transaction,
+    workbooks: Workbooks,
+    manifest: DataFrame,
+    organisations: DataFrame,
+    layout: SheetLayout = STANDARD_LAYOUT,
 ) -> None:
     """Load the release workbooks that the file log does not know yet, in order of arrival.
 
     Each is logged as "unlisted", "unreadable", "invalid", "already_loaded" or "loaded".
     """
     file = ["series_id", "source_file"]
-    logged = transaction.read(FILE_LOG)
+    concerned = spanned_by(workbooks.receipts, "series_id") | F.isnull("series_id")
+    logged, manifest, organisations = (
+        table.where(concerned) for table in (transaction.read(FILE_LOG), manifest, organisations)
+    )
     arrived = not_yet_in(workbooks.of_kind("release").receipts, logged, ["source_file"])
     listings = select_latest_releases(manifest.where(F.isnotnull("source_file")), per=file)
     files = materialize(arrived.join(listings, file, "left"))
     entries = files.where(F.isnotnull("release_id"))
-    sheets = decode_releases(transaction, Workbooks(entries, workbooks.contents), entries)
-    log = load_releases(transaction, entries, sheets, organisations, order=ARRIVAL_ORDER).log
+    sheets = decode_releases(transaction, Workbooks(entries, workbooks.folder), entries)
+    tables = (entries, sheets, organisations)
+    log = load_releases(transaction, *tables, order=ARRIVAL_ORDER, layout=layout).log
     listed = log.replace("no_sheet", "unreadable", "status").withColumns(
         {
             "appended_rows": F.col("original_rows") + F.col("restated_rows"),
@@ -59,18 +73,36 @@ def load_arrivals(
     transaction.append(FILE_LOG, listed.select(*unlisted.columns).unionByName(unlisted))
 
 
+def _due(landed: Workbooks, noticed: DataFrame) -> Workbooks:
+    """The `noticed` files, all that their series received earlier, and the empty ones.
+
+    Spark notices files by modification time and hides empty ones, so it cannot set the order.
+    """
+    arrival = F.struct(*ARRIVAL_ORDER)
+    batch = landed.receipts.join(noticed, "file", "left_semi")
+    latest = batch.groupBy("series_id").agg(F.max(arrival).alias("latest"))
+    compared = join_nulls_equal(landed.receipts, latest, ["series_id"], "left")
+    due = compared.where((arrival <= F.col("latest")) | (F.col("size") == 0))
+    return Workbooks(materialize(due.drop("latest")), landed.folder)
+
+
 def stream_workbooks(
     folder: str,
     inputs: Inputs,
     store: Store,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    layout: SheetLayout = STANDARD_LAYOUT,
 ) -> StreamingQuery:
-    """Watch the landing `folder`, and load each release workbook once, when it arrives."""
+    """Watch the landing `folder`, and load each release workbook once, when it arrives.
+
+    Of the files that have landed, those received first load first, however they fall into batches.
+    """
 
-    def load_batch(transaction: Transaction, listing: DataFrame) -> None:
+    def load_batch(transaction: Transaction, noticed: DataFrame) -> None:
         manifest, organisations = inputs.read("release_manifest"), inputs.read("organisations")
-        load_arrivals(transaction, describe_files(listing, folder), manifest, organisations)
+        due = _due(read_landing(noticed.sparkSession, folder), noticed)
+        load_arrivals(transaction, due, manifest, organisations, layout)
 
     files = watch_landing(inputs.spark, folder, files_per_batch)
     return start_stream(files, store, "workbooks", load_batch, interval)

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook import workspace
+from quarterbook.audits.register import name_overlaps
 from quarterbook.catalog import all_queries
 from quarterbook.errors import SetupError
+from quarterbook.matching.names import similar_organisations
 from quarterbook.operators.grouping import broadcast_if_small, splittable_join
 from quarterbook.operators.temporal import resolve_entity_id
 from quarterbook.operators.vintages import period_slice
@@ -17,6 +19,7 @@ from quarterbook.reporting.dimension import assemble_dimension
 from quarterbook.sources.inputs import Inputs
 from quarterbook.sources.ledger import append_ledger
 from quarterbook.sources.tables import LEDGER
+from quarterbook.streaming.figures import revision_pairs
 from tests.small_release import REGISTER, ledger_row
 from tests.support import assert_same_rows, frame, tuples
 
@@ -159,3 +162,23 @@ def test_inputs_may_come_from_the_catalog(spark):
     register.withColumn("series_id", F.lit("1")).createOrReplaceTempView("bodies")
     inputs = Inputs(spark, locations={"organisations": "table:bodies"})
     assert_same_rows(inputs.read("organisations"), register)
+
+
+def assert_pairs_are_spread(pairs, expected):
+    """No task makes over a quarter of the pairs, under Spark's default adaptive settings."""
+    made = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == expected and max(made) <= expected / 4
+
+
+@pytest.mark.parametrize("pair_up", [name_overlaps, similar_organisations])
+def test_the_pairs_of_one_name_are_spread_over_the_tasks(spark, pair_up):
+    bodies = [REGISTER[0] | {"id": f"body {n}"} for n in range(2000)]
+    assert_pairs_are_spread(pair_up(frame(spark, "organisations", bodies)), 2000 * 1999 // 2)
+
+
+@pytest.mark.parametrize("versions", [1, 1500])
+def test_the_revisions_of_one_figure_are_spread_over_the_tasks(spark, versions):
+    rows = [ledger_row(f"first {n}", 1, fte=-1) for n in range(1500)]
+    rows += [ledger_row(f"then {n}", 1, original="Restated", fte=n % versions) for n in range(1500)]
+    arrived = frame(spark, "staff_ledger", rows).withColumn("is_new", F.lit(True))
+    assert_pairs_are_spread(revision_pairs(arrived), 1500 * 1500)

@@ -1,7 +1,9 @@
 """Streams reach the same result whatever the batches, restarts and replays."""
 
+import os
 import random
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,9 +13,10 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from quarterbook.sources import tables
 from quarterbook.sources.inputs import Inputs
 from quarterbook.sources.landing import land_workbooks
-from quarterbook.sources.ledger import ledger_copy
+from quarterbook.sources.ledger import append_ledger, ledger_copy
 from quarterbook.streaming import arrivals, batches, figures, queries, releases
 from tests.one_by_one import decoded_sheets
+from tests.small_release import REGISTER, entry, grid, ledger_row, release_workbook
 from tests.support import (
     assert_fresh_ids,
     assert_same_rows,
@@ -22,6 +25,7 @@ from tests.support import (
     input_rows,
     stored_input,
     tuples,
+    write_inputs,
 )
 
 
@@ -76,7 +80,7 @@ def test_rows_may_arrive_in_any_order_and_twice(
     deliver(feed, source, third + first[:20])
     start().awaitTermination()
     assert store.version() == 3
-    assert_same_rows(store.read(table), defined(definition, awkward_dir))
+    assert_same_rows(store.read(table), defined(definition, awkward_dir), ["version"])
 
 
 def test_a_stream_of_a_missing_table_fails_at_once(spark, tmp_path):
@@ -165,3 +169,64 @@ def test_workbooks_load_in_order_of_arrival_across_restarts(
     assert tuples(store.read(tables.FILE_LOG)) == log
     appended = store.read(tables.LEDGER).where("release_id IS NOT NULL").count()
     assert appended == sum(row[4] for row in log) > 0
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_receipts_and_not_batches_decide_which_issue_loads(spark, tmp_path, files_per_batch):
+    entries = [entry(number, 2) for number in (1, 2, 3)]
+    files = [
+        listed
+        | {"kind": "release", "received_at": datetime(2025, 9, day)}
+        | {"content": release_workbook(grid(2, 100 * listed["release_id"]))}
+        for listed, day in zip(entries, (9, 1, 1))
+    ]
+    folder = land_workbooks(frame(spark, "workbook_files", files), str(tmp_path / "landing"))
+    for listed, modified in zip(entries, (1e9, 1.2e9, 1.1e9)):
+        os.utime(Path(folder, listed["source_file"]), (modified, modified))
+    given = write_inputs(tmp_path / "in", organisations=REGISTER, release_manifest=entries)
+    store = ledger_copy(inputs := Inputs(spark, given))
+    releases.stream_workbooks(folder, inputs, store, None, files_per_batch).awaitTermination()
+    log = tuples(store.read(tables.FILE_LOG), "release_id", "status")
+    assert log == [(1, "already_loaded"), (2, "loaded"), (3, "already_loaded")]
+    salt = store.read(tables.LEDGER).where("organisation_id = 'salt'")
+    assert tuples(salt, "original", "headcount") == [("Original", 200), ("Restated", 95)]
+
+
+def test_an_empty_file_without_a_receipt_is_logged(spark, tmp_path):
+    listed, landing = entry(1, 2), tmp_path / "landing"
+    (landing / "north-1").mkdir(parents=True)
+    (landing / listed["source_file"]).touch()
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", release_manifest=[listed]))
+    store = ledger_copy(inputs)
+    releases.stream_workbooks(str(landing), inputs, store).awaitTermination()
+    assert tuples(store.read(tables.FILE_LOG)) == [
+        (listed["source_file"], 1, 1, "unreadable", 0, 0)
+    ]
+    assert tuples(
+        store.read(tables.REFUSED_FILES), "problem"
+    ) == [("the file is missing or empty",)]
+
+
+def test_a_batch_writes_only_what_it_changes(spark, store):
+    spells = frame(spark, "group_spells", [{"organisation_id": "salt", "group_id": "pans"}])
+    many = [ledger_row(f"row {n}", 1, series_id=n) for n in range(50)]
+    few = [ledger_row("new", 1, original="Restated", headcount=70), ledger_row("too late", 1)]
+    for batch in (many, few):
+        before = store.snapshot()
+        with store.transaction() as transaction:
+            figures.update_group_totals(transaction, frame(spark, "staff_ledger", batch), spells)
+    for table in (tables.COUNTED_FIGURES, tables.GROUP_TOTALS):
+        written = store.snapshot().appended_since(table, before.bookmark(table))
+        assert tuples(written, "series_id", "headcount") == [(1, 70)]
+        assert Counter(tuples(store.read(table), "headcount")) == {(50,): 49, (70,): 1}
+
+
+def test_a_batch_is_repeated_if_another_stream_commits_first(spark, store):
+    mine, theirs = (frame(spark, "staff_ledger", [ledger_row(name, 1)]) for name in "ab")
+
+    def overtaken(transaction, batch):
+        append_ledger(transaction, batch)
+        batches.apply_once(store, "other", 0, theirs, append_ledger)
+
+    batches.apply_once(store, "this", 0, mine, overtaken)
+    assert tuples(store.read(tables.LEDGER), "id") == [("a",), ("b",)]

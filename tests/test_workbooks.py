@@ -84,13 +84,28 @@ def test_unreadable_files_are_reported_and_stop_nothing(spark, tmp_path):
     assert set(tuples(workbooks.receipts, "series_id")) == {(1,)}
 
 
+def test_only_listed_files_are_opened_and_late_damage_gives_no_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quarterbook.sources.workbooks.ROWS_PER_BATCH", 2)
+    # The second workbook is deliberately cut off after its last row.
+    contents = [release_workbook(grid(1)), workbook({"Table 9": sheet_xml(grid(1)) + "<row"}), b"x"]
+    *listed, unlisted = entries = [entry(number, 1) for number in range(3)]
+    (tmp_path / "north-1").mkdir()
+    for each, content in zip(entries, contents):
+        (tmp_path / each["source_file"]).write_bytes(content)
+    workbooks = read_landing(spark, str(tmp_path))
+    (tmp_path / unlisted["source_file"]).unlink()
+    decoded = read_release_sheets(workbooks, frame(spark, "release_manifest", listed))
+    assert workbooks.receipts.count() == 3
+    assert tuples(decoded.rows) == [(0, at, cells) for at, cells in grid(1).items()]
+
+
 def test_landing_keeps_every_file_inside_the_folder(spark, awkward_dir, tmp_path):
     archive = read_table(spark, awkward_dir, "workbook_files")
     landed = read_landing(spark, land_workbooks(archive, str(tmp_path / "landing")))
     assert [path.name for path in tmp_path.iterdir()] == ["landing"]
-    restored = landed.receipts.join(landed.contents, "file", "left")
-    columns = [*archive.columns[:-1], "coalesce(content, X'') AS content"]
-    assert_same_rows(restored.selectExpr(*columns), archive)
+    receipts = landed.receipts.toArrow().to_pylist()
+    restored = [receipt | {"content": landed.folder.read(receipt["file"])} for receipt in receipts]
+    assert_same_rows(frame(spark, "workbook_files", restored), archive)
 
 
 def test_history_files_are_refused_by_their_headers(spark, awkward_dir):
