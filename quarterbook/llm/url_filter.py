@@ -59,7 +59,8 @@ def prefix_join(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The other columns of `points`, beside each distinct `prefix` that their `key` starts with.
 
     The sort order is cut into ranges with about as many points each. A prefix is sent to every
-    range that its interval touches, so no task needs to know what came before it.
+    range that its interval touches, so no task needs to know what came before it. Equal keys share
+    a range, so keys should be distinct.
     """
     points = materialize_as_table(points.withColumn("key", F.col("key").cast("binary")))
     sample = bounded_sample(
@@ -92,7 +93,7 @@ def _keyed_rules(rules: DataFrame) -> DataFrame:
     host = _ascii_lower(F.substring_index("rule", "/", 1))
     path = F.substr("rule", F.length(host) + 1)
     return (
-        rules.where(F.col("rule").isNotNull() & F.col("verdict").isin("allow", "block"))
+        rules.where(~F.col("rule").rlike("[?#]") & F.col("verdict").isin("allow", "block"))
         .groupBy(
             F.concat(host, path).alias("rule"),
             _host_key(host).alias("host_key"),
@@ -122,9 +123,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         places.withColumn("key", _full_key(_host_key(F.col("host")), "path")),
         keyed.select(F.col("host_key").alias("prefix")),
     )
-    under_paths = prefix_join(
-        under_hosts.select("host", "path", _full_key("prefix", "path").alias("key")), keyed
-    )
+    # Countless subdomains may have one path, so the host ends the key to keep them apart.
+    by_path = F.concat(_full_key("prefix", "path"), F.lit("#"), "host").alias("key")
+    under_paths = prefix_join(under_hosts.select("host", "path", by_path), keyed)
     winners = (
         splittable_join(under_paths, keyed, ["prefix"])
         .groupBy("host", "path")
