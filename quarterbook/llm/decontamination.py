@@ -39,7 +39,9 @@ def _windows(items: pa.Table, window: int) -> _Windows:
     for length in np.unique(lengths[lengths > 0]):
         windows = np.where(lengths == length, words.counts - length + 1, 0)
         item, start = expand_ranges(bounds_of(words.counts)[:-1], windows)
-        groups.append((item, encoded.indices.to_numpy()[start[:, None] + np.arange(length)]))
+        phrases = encoded.indices.to_numpy()[start[:, None] + np.arange(length)]
+        distinct = np.unique(np.column_stack([item, phrases]), axis=0)
+        groups.append((distinct[:, 0].copy(), distinct[:, 1:].astype(np.int32)))
     return _Windows(items["item_id"].combine_chunks(), encoded.dictionary, groups)
 
 

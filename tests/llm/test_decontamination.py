@@ -23,7 +23,7 @@ def covered(words, items, window, slop):
         item = plain_words(text)
         for first in range(max(len(item) - window + 1, 1) if item else 0):
             phrase = item[first : first + window]
-            for start in (n for n, word in enumerate(words) if word == phrase[0]) if phrase[0] in words else ():
+            for start in (n for n, word in enumerate(words) if word == phrase[0]):
                 rest = iter(range(start, min(start + len(phrase) + slop, len(words))))
                 path = [next((n for n in rest if words[n] == word), None) for word in phrase]
                 if None not in path:
@@ -64,8 +64,8 @@ def test_hits_and_items_agree_with_brute_force(spark, tmp_path):
 def test_proximity_agrees_with_brute_force_over_many_segments_and_blocks(spark):
     rng = random.Random(7)
     texts, asked = (
-        [" ".join(rng.choices("abcde", [8, 4, 2, 1, 1], k=rng.randint(low, high))) for _ in range(n)]
-        for n, low, high in ((150, 0, 40), (12, 3, 8))
+        [" ".join(rng.choices("abcde", [8, 4, 2, 1, 1], k=rng.randint(*span))) for _ in range(n)]
+        for n, *span in ((150, 0, 40), (12, 3, 8))
     )
     items = list(enumerate(asked))
     index = build_index(documents(spark, enumerate(texts)), segment_bytes=300)
@@ -80,5 +80,5 @@ def test_proximity_agrees_with_brute_force_over_many_segments_and_blocks(spark):
 
 def test_a_long_run_of_one_word_is_one_passage(spark):
     index = build_index(documents(spark, [(1, "start " + "echo " * 200_000)]))
-    benchmark = rows_of(spark, [(1, "echo " * 13)], SCHEMAS["benchmark"])
+    benchmark = rows_of(spark, [(1, "echo " * 50_000)], SCHEMAS["benchmark"])
     assert find_contamination(index, benchmark).first().passages == [(1, 200_001, 1, True)]
