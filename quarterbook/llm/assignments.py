@@ -1,7 +1,7 @@
 """A tolerant lexer for the assignments in source code and configuration files.
 
 It knows no single language. It reads `name = value` with `=`, `:`, `:=`, `=>` or `+=`, with quoted,
-subscripted or typed names, and also `#define NAME value`, `ENV NAME value` and `<name>value</name>`.
+subscripted or typed names, and `#define NAME value`, `ENV NAME value` and `<name>value</name>`.
 A value is a chain of strings, bare words and names. Every pattern runs in linear time.
 """
 
@@ -12,7 +12,8 @@ from dataclasses import dataclass, field
 TARGET = re.compile(
     r"""
       (?<![\w.$-]) (?P<name>[\w.$-]++) ["']? \]? [ \t]*+
-      (?: : [ \t]*+ &? (?:[Ss]tr(?:ing)?|bytes|Final(?:\[str\])?) [ \t]*+ (?==) | \[\d*+\] [ \t]*+ )?
+      (?: : [ \t]*+ &? (?:[Ss]tr(?:ing)?|bytes|Final(?:\[str\])?) [ \t]*+ (?==)
+        | \[\d*+\] [ \t]*+ )?
       (?P<operator> := | => | \+= | =(?![=~]) | :(?![:/]) ) [ \t]*+
     | ^ [ \t]*+ (?:\#define|ENV) [ \t]++ (?P<declared>\w++) [ \t]++
     | < (?P<tag>[\w.-]++) > (?P<content>[^<\n]++) (?=</)

@@ -46,7 +46,7 @@ def _links_within_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
 
 
 def _summarise(nodes: DataFrame, graph: NeighbourGraph, threshold: float) -> DataFrame:
-    """`nodes` with their `component`, and with `links`: how many unequal vectors each is linked to."""
+    """`nodes` with their `component`, and the number of their `links` to unequal vectors."""
     links = materialize_as_table(graph.links())
     components = connected_components(links)
     both_ways = links.selectExpr("stack(2, source, target, target, source) AS (node, partner)")
@@ -72,7 +72,7 @@ def _summarise(nodes: DataFrame, graph: NeighbourGraph, threshold: float) -> Dat
 
 
 def _audit_recall(summary: DataFrame, threshold: float, size: int) -> float:
-    """The mean share of their true links that some nodes were given, by brute force on all nodes."""
+    """The mean share of their true links that some nodes got, by brute force on all nodes."""
     sample = bounded_sample(summary, size, "first_id").toArrow().combine_chunks()
     if not sample:
         return 1.0
@@ -118,7 +118,7 @@ def near_duplicate_vectors(
     rows = embeddings.select("vec_id", "label", "embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     nonzero = F.exists("embedding", lambda value: value != 0)
-    usable = F.coalesce(F.isnotnull("vec_id") & F.isnotnull("label") & finite & nonzero, F.lit(False))
+    usable = (F.isnotnull("vec_id") & F.isnotnull("label") & finite & nonzero).eqNullSafe(True)
     nodes = numbered(
         rows.where(usable)
         .groupBy("label", "embedding")

@@ -36,7 +36,7 @@ def squared_hinge_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def fit_linear(features: np.ndarray, labels: np.ndarray, loss: Loss, penalty: float) -> Linear:
-    """Minimise the summed `loss` plus `penalty` times half the squared weights; labels are 0 or 1."""
+    """Minimise the `loss` on labels of 0 or 1, plus `penalty` times half the squared weights."""
     signed = np.column_stack([features, np.ones(len(features))])
     signed *= (2.0 * labels - 1)[:, None]
     penalties = np.append(np.full(features.shape[1], penalty), 1e-6)

@@ -78,7 +78,8 @@ def _local_join(members: DataFrame, rows: int, threshold: float) -> DataFrame:
                 batch[name].to_numpy() for name in ("cell", "node", "capacity", "floor")
             )
             for start in range(0, len(batch), REACH):
-                own, met = slice(start, start + REACH), slice(max(start - REACH, 0), start + 2 * REACH)
+                own = slice(start, start + REACH)
+                met = slice(max(start - REACH, 0), start + 2 * REACH)
                 cosines = vectors[own] @ vectors[met].T
                 cosines[(cell[own, None] != cell[met]) | (node[own, None] == node[met])] = NO_COSINE
                 ranked, each = np.sort(cosines)[:, ::-1], np.arange(len(cosines))
@@ -113,7 +114,9 @@ class NeighbourGraph:
     def links(self) -> DataFrame:
         """Each link once, as `(source, target)` with the smaller node first."""
         ends = ("node", "neighbour")
-        pairs = self._links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+        pairs = self._links.select(
+            F.least(*ends).alias("source"), F.greatest(*ends).alias("target")
+        )
         return pairs.distinct()
 
     def saturated(self) -> DataFrame:
@@ -157,7 +160,7 @@ class NeighbourGraph:
         self._links = links if self._links is None else self._links.union(links)
         if self.lists is not None:
             offers = offers.unionByName(self.lists.select("node", F.inline("nearest")))
-        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour"))
+        nearest_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
         nearest = F.sort_array(F.collect_list(F.struct("cosine", "neighbour")), asc=False)
         n_links = F.count_if(F.col("cosine") >= self._threshold)
         doublings = F.greatest(F.ceil(F.log2((F.col("n_links") + 1) / smallest)), F.lit(0))
@@ -165,7 +168,7 @@ class NeighbourGraph:
         self.lists = materialize_as_table(
             offers.groupBy("node", "neighbour")
             .agg(F.max("cosine").alias("cosine"))
-            .withColumn("rank", rank)
+            .withColumn("rank", F.row_number().over(nearest_first))
             .where(F.col("rank") <= largest)
             .groupBy("node")
             .agg(nearest.alias("nearest"), n_links.alias("n_links"))

@@ -31,7 +31,7 @@ CALIBRATION_EVERY = 4
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The calibrated log odds of each view, how they are combined, and the labels each was given."""
+    """Each view's calibrated log odds, how they are combined, and the labels each was given."""
 
     views: dict[str, Linear]
     combined: Linear
@@ -61,7 +61,9 @@ def describe_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         packed = (np.rint(255 * view(chunk)).astype(np.uint8) for view in VIEWS.values())
         return [list(map(bytes, rows)) for rows in packed]
 
-    views = map_texts(identified(docs, "source", "lang"), describe, "content binary, metadata binary")
+    views = map_texts(
+        identified(docs, "source", "lang"), describe, "content binary, metadata binary"
+    )
     labelled = splittable_join(views, usable_labels(labels, "quality"), ["doc_id"], "left")
     return materialize_as_table(labelled.drop("source", "lang"))
 
@@ -69,10 +71,13 @@ def describe_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _pseudo_labels(
     unlabelled: DataFrame, classifiers: dict[str, Linear], confidence: float, limit: int, seed: int
 ) -> pa.Table:
-    """Rows that some view is sure of while no view is sure of the opposite, with each one's vote."""
+    """Rows that some view is sure of while none is sure of the opposite, with each one's vote."""
     sure = np.log(confidence / (1 - confidence))
     odds = {view: _log_odds(view, classifier) for view, classifier in classifiers.items()}
-    votes = {f"{view}_vote": F.when(F.abs(x) >= sure, F.signum(x)).otherwise(0) for view, x in odds.items()}
+    votes = {
+        f"{view}_vote": F.when(F.abs(value) >= sure, F.signum(value)).otherwise(0)
+        for view, value in odds.items()
+    }
     verdict = sum(map(F.col, votes))
     decided = unlabelled.withColumns(votes).where(verdict != 0)
     drawn = bounded_sample(decided, limit, F.lit(seed), "doc_id", "text_hash")
@@ -119,7 +124,8 @@ def co_train(
     for exchange in range(exchanges):
         drawn = _pseudo_labels(unlabelled, classifiers, confidence, labels_per_exchange, exchange)
         for view, teacher in zip(VIEWS, reversed(VIEWS)):
-            given = drawn.filter(drawn[f"{teacher}_vote"].to_numpy() != 0).select(known.column_names)
+            voted = drawn[f"{teacher}_vote"].to_numpy() != 0
+            given = drawn.filter(voted).select(known.column_names)
             lessons[view] = pa.concat_tables([lessons[view], given], promote_options="default")
             classifiers[view] = _fit(view, lessons[view], penalty)
 
@@ -133,7 +139,7 @@ def score_quality(described: DataFrame, model: QualityModel, threshold: float =
     """`doc_id`, `text_hash`, `content_score`, `metadata_score`, `score` and `keep` for every row.
 
     Scores are probabilities of good quality, and a document is kept from `threshold` on. A row's
-    own label plays no part. An empty text is scored like any other, and repeated rows stay repeated.
+    own label plays no part. An empty text is scored like any other; repeated rows stay repeated.
     """
 
     def probability(log_odds: Column) -> Column:

@@ -57,7 +57,7 @@ def content_view(chunk: pa.RecordBatch) -> np.ndarray:
 
 
 def metadata_view(chunk: pa.RecordBatch) -> np.ndarray:
-    """What a page is like, whatever its words: origin, language, size, layout and kinds of bytes."""
+    """What a page is like, words aside: origin, language, size, layout and kinds of bytes."""
     data, bounds = string_bytes(chunk["text"])
     sizes, rows = np.diff(bounds), len(chunk)
     texts = np.split(np.frombuffer(data, np.uint8), bounds[1:-1])

@@ -40,7 +40,9 @@ def _sorted_list(values: Column) -> Column:
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block each page by the longest rule that fits its URL; by default, allow it."""
-    listed = (F.struct(F.lit(rule).alias("rule"), F.lit(x).alias("verdict")) for rule, x in URL_RULES)
+    listed = (
+        F.struct(F.lit(rule).alias("rule"), F.lit(x).alias("verdict")) for rule, x in URL_RULES
+    )
     rules = spark.range(1, numPartitions=1).select(F.inline(F.array(*listed)))
     return judge_urls(read_table(spark, sf_dir, "pages"), rules)
 
@@ -83,7 +85,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     index = build_index(read_table(spark, sf_dir, "documents"))
     return find_contamination(index, read_table(spark, sf_dir, "benchmark")).select(
         "doc_id",
@@ -101,7 +103,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, 4)
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

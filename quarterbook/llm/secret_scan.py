@@ -70,7 +70,7 @@ def name_sensitivity(name: str) -> float:
 
 
 def value_plausibility(value: str, quoted: bool) -> float:
-    """From 0 to 1, how much `value` looks like a credential and not a placeholder, name or prose."""
+    """From 0 to 1, how much `value` looks like a credential, not a placeholder, name or prose."""
     if len(value) < SHORTEST_SECRET or PLACEHOLDER.fullmatch(value):
         return 0.0
     if not quoted and (IDENTIFIER.fullmatch(value) or value.isdigit()):
@@ -92,7 +92,7 @@ def _by_shape(text: str) -> Iterator[Finding]:
 
 
 def _by_assignment(text: str, min_score: float) -> Iterator[Finding]:
-    """Fold constants forwards to get each value, then pass scores back to the literals behind it."""
+    """Fold constants to get each value, then pass scores back to the literals behind it."""
     if not any(sign in text for sign in ("=", ":", "</", "#define", "ENV")):
         return
     assignments = read_assignments(text)

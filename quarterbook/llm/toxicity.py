@@ -65,7 +65,7 @@ def _cut_runs(begins: np.ndarray, longest: int) -> np.ndarray:
 
 
 def _spelt_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words, and the text of each. Letters that are spaced out, `l i k e` this, are one word."""
+    """The words, and the text of each. Letters spaced out `l i k e` this are one word."""
     words = split_words(texts, WHITE_SPACE)
     if (pc.max(pc.binary_length(words.values)).as_py() or 0) > WORD_CHARACTERS:
         cut = pc.replace_substring_regex(texts, rf"[^\t-\r ]{{{WORD_CHARACTERS}}}", r"\0 ")

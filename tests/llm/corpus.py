@@ -51,10 +51,11 @@ def with_odd_rows(texts: Sequence[str | None]) -> list[tuple]:
 
 def document_rows(rows: Iterable[tuple]) -> list[tuple]:
     """`(doc_id, text)` filled up to whole documents, some without a language or source."""
-    return [
-        (id_, text, *(("en", f"s{id_ % 3}") if id_ and id_ % 7 else (None, None)), text and len(text) or None)
-        for id_, text in rows
-    ]
+
+    def origin(doc_id: int | None) -> tuple:
+        return ("en", f"s{doc_id % 3}") if doc_id and doc_id % 7 else (None, None)
+
+    return [(id_, text, *origin(id_), len(text) if text else None) for id_, text in rows]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
@@ -68,7 +69,9 @@ def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
     tables["documents"] = document_rows(tables.get("documents", ()))
     for name, ddl in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in tables.get(name, ())], schema)
+        rows = pa.Table.from_pylist(
+            [dict(zip(schema.names, r)) for r in tables.get(name, ())], schema
+        )
         for extra in sorted(set(CLASHING) - set(schema.names)):
             rows = rows.append_column(extra, pa.array(["extra"] * len(rows), pa.string()))
         pq.write_table(rows, folder / f"{name}.parquet")
@@ -99,6 +102,6 @@ def groups_of(size: int, links: Iterable[tuple[int, int]]) -> list[set[int]]:
 
 
 def assert_rows(actual: DataFrame, columns: str, expected: Iterable[tuple]) -> None:
-    """`actual` begins with `columns`, given with their types, and these hold the `expected` rows."""
+    """`actual` begins with `columns`, given with types, and these hold the `expected` rows."""
     wanted = rows_of(actual.sparkSession, expected, columns)
     assert_same_rows(actual.select(actual.columns[: len(wanted.columns)]), wanted)

@@ -73,7 +73,9 @@ def test_groups_cut_into_small_blocks_lose_no_link(spark, texts):
 
 def test_every_pair_of_different_sets_is_listed_once(spark, texts):
     sets = [shingles(text, 2) for text in texts]
-    membership, pairs = similar_pairs(documents(spark, enumerate(texts)), 2, 0.85, block_tokens=3000)
+    membership, pairs = similar_pairs(
+        documents(spark, enumerate(texts)), 2, 0.85, block_tokens=3000
+    )
     firsts = [sets.index(each) if each else n for n, each in enumerate(sets)]
     assert_rows(membership, "doc_id long, representative long", enumerate(firsts))
     expected = [
@@ -94,13 +96,17 @@ def test_similar_sets_share_a_signature_whichever_tokens_are_frequent(percent):
         differing = np.argsort(counts, kind="stable")[: len(union) * (100 - percent) // 100]
         side = rng.random(len(differing)) < rng.choice([0, 0.5])
         sets = [np.delete(union, differing[side]), np.delete(union, differing[~side])]
-        signer = Signer(Similarity(3, Fraction(percent, 100)), pd.Index(union), np.append(counts, 0))
+        signer = Signer(
+            Similarity(3, Fraction(percent, 100)), pd.Index(union), np.append(counts, 0)
+        )
         (one, other), _ = signer.sign(sets)
         assert np.intersect1d(one, other).size
 
 
 def test_one_shared_frequent_token_makes_no_candidates():
     tokens = np.sort(np.random.default_rng(15).integers(0, 2**63, 199, np.uint64))
-    signer = Signer(Similarity(3, Fraction(9, 10)), pd.Index(tokens), np.append(np.full(199, 50), 0))
+    signer = Signer(
+        Similarity(3, Fraction(9, 10)), pd.Index(tokens), np.append(np.full(199, 50), 0)
+    )
     (one, other), _ = signer.sign([tokens[:100], np.append(tokens[0], tokens[100:])])
     assert not np.intersect1d(one, other).size and len(one) < 50

@@ -10,7 +10,14 @@ import pytest
 from quarterbook.llm import queries
 from quarterbook.llm.language_model import score_texts, train_class_model, witten_bell
 from quarterbook.llm.word_classes import exchange_classes
-from tests.llm.corpus import assert_rows, documents, prose, spaced_words, with_odd_rows, write_corpus
+from tests.llm.corpus import (
+    assert_rows,
+    documents,
+    prose,
+    spaced_words,
+    with_odd_rows,
+    write_corpus,
+)
 
 PARTS = [["the", "a", "one"], ["cat", "dog", "owl", "fox"], ["sees", "eats", "hears"]]
 
@@ -66,7 +73,9 @@ def test_no_single_move_improves_on_the_exchange():
         return sum(n * math.log(n) for n in pairs) - 2 * sum(n * math.log(n) for n in sizes)
 
     found = exchange_classes(bigrams, 5, sweeps=50)
-    moves = (np.where(np.arange(20) == unit, to, found) for unit in range(1, 20) for to in range(1, 5))
+    moves = (
+        np.where(np.arange(20) == unit, to, found) for unit in range(1, 20) for to in range(1, 5)
+    )
     assert max(map(likelihood, moves)) <= likelihood(found) + 1e-5
 
 
@@ -94,7 +103,9 @@ def test_scores_are_transitions_times_emissions(spark, model, training_texts, br
         )
 
     texts = ["the cat sees a dog eats", "cat the a sees eats dog", "the unheard sees", ""]
-    scored = sorted(score_texts(documents(spark, enumerate(texts)), model, broadcast_words).collect())
+    scored = sorted(
+        score_texts(documents(spark, enumerate(texts)), model, broadcast_words).collect()
+    )
     assert [row.score for row in scored] == pytest.approx(list(map(score, texts)))
     assert [row.n_known for row in scored] == [7, 7, 3, 1]
     assert scored[0].perplexity < 5 < 100 < scored[1].perplexity

@@ -25,7 +25,8 @@ def named(doc_id, text):
         if words[start : start + len(phrase)] == phrase
     ]
     starts, labels = [start for start, _ in places], ",".join(sorted({x for _, x in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), first, last, labels
 
 
 def test_every_place_of_a_name_is_found(spark, tmp_path):
@@ -35,25 +36,32 @@ def test_every_place_of_a_name_is_found(spark, tmp_path):
     rows = with_odd_rows([*texts, "ends with MIT", "License begins"])
     assert_rows(
         queries.licence_scan(spark, write_corpus(tmp_path, documents=rows)),
-        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string",
+        "doc_id long, n_words long, n_base long, first_word long, last_word long, "
+        "base_labels string",
         [named(*row) for row in rows],
     )
 
 
 def test_notices_tolerate_edits_but_need_their_key_phrases(spark):
     bsd = "Redistribution and use in source and binary forms"
-    rest = "with or without modification, are permitted provided that the following conditions are met"
+    rest = (
+        "with or without modification, are permitted provided that the following conditions are met"
+    )
     cases = {
         f"/* {bsd}, {rest.replace('are permitted', 'are hereby allowed')}": {"bsd"},
         f"{bsd.replace('binary', 'other')}, {rest}": set(),
         f"{bsd} is a topic of this essay": set(),
         "Licensed under the Apache License (the one of) Version 2.0": {"apache", "apache-2.0"},
         "Licensed under the Apache License, Version 1.1": {"apache"},
-        "Licensed under CC BY-NC 4.0. All rights reserved.": {"cc-by", "cc-by-nc-4.0", "all-rights-reserved"},
+        "Licensed under CC BY-NC 4.0. All rights reserved.": {
+            "cc-by", "cc-by-nc-4.0", "all-rights-reserved"
+        },
     }
     texts = [*cases, *(template.wording for template in TEMPLATES)]
-    found = [row.matches for row in sorted(scan_licences(documents(spark, enumerate(texts))).collect())]
-    assert [{match.label for match in matches} for matches in found[: len(cases)]] == [*cases.values()]
+    found = [
+        row.matches for row in sorted(scan_licences(documents(spark, enumerate(texts))).collect())
+    ]
+    assert {text: {match.label for match in each} for text, each in zip(cases, found)} == cases
     assert 0.7 < found[0][0].score < 1
     for template, matches in zip(TEMPLATES, found[len(cases) :]):
         assert (template.label, 1.0) in {(match.label, match.score) for match in matches}

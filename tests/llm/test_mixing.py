@@ -25,7 +25,9 @@ def test_the_quantile_inverts_the_distribution(spark):
         return count
 
     cases = [(m, p) for m in (0.0, 0.01, 1.0, 7.5, 64.0) for p in (1e-9, 0.3, 0.9, 1 - 1e-9)]
-    counts = rows_of(spark, cases, "m double, p double").select(poisson_quantile(F.col("m"), F.col("p")))
+    counts = rows_of(spark, cases, "m double, p double").select(
+        poisson_quantile(F.col("m"), F.col("p"))
+    )
     assert [row[0] for row in counts.collect()] == [quantile(*case) for case in cases]
 
 

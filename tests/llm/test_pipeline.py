@@ -46,7 +46,9 @@ def test_filters_tell_rows_apart_whose_ids_are_null_or_repeated(spark, tmp_path)
     docs = documents(spark, odd + twice + leaks)
     once = corpus_pipeline.remove_near_duplicates(spark, docs, folder)
     assert_same_rows(once, documents(spark, odd + twice[:1] + leaks))
-    assert_same_rows(corpus_pipeline.decontaminate(spark, docs, folder), documents(spark, odd + twice))
+    assert_same_rows(
+        corpus_pipeline.decontaminate(spark, docs, folder), documents(spark, odd + twice)
+    )
 
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)

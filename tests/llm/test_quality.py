@@ -22,7 +22,9 @@ def test_co_training_judges_unlabelled_documents_rightly(spark):
     rows = with_odd_rows([text if n % 5 else spoil(text, n % 3) for n, text in enumerate(texts)])
     labels = [(n, int(n % 5 > 0), 0) for n in range(120)]
     labels += [labels[0], (1, 0, 0), (200, None, 0), (None, 0, 0)]
-    described = describe_documents(documents(spark, rows), rows_of(spark, labels, SCHEMAS["labels"]))
+    described = describe_documents(
+        documents(spark, rows), rows_of(spark, labels, SCHEMAS["labels"])
+    )
     model = co_train(described, labels_per_exchange=100)
     assert all(0 < given <= 300 for given in model.pseudo_labels.values())
     scored = score_quality(described, model).collect()
@@ -44,5 +46,7 @@ def test_the_fits_recover_a_known_rule():
     labels = rng.random(20_000) < sigmoid(features @ [2, -1] + 0.5)
     fitted = fit_linear(features, labels, logistic_loss, 0.1)
     assert [*fitted.weights, fitted.bias] == pytest.approx([2, -1, 0.5], abs=0.07)
-    machine = fit_linear(np.array([[1.0], [3.0], [9.0]]), np.array([0, 1, 1]), squared_hinge_loss, 1e-3)
+    machine = fit_linear(
+        np.array([[1.0], [3.0], [9.0]]), np.array([0, 1, 1]), squared_hinge_loss, 1e-3
+    )
     assert [*machine.weights, machine.bias] == pytest.approx([1, -2], abs=0.01)

@@ -12,8 +12,9 @@ from quarterbook.llm.secret_scan import SHAPE_KINDS, find_secrets, redact_secret
 from tests.llm.corpus import assert_rows, documents, with_odd_rows, write_corpus
 from tests.support import assert_same_rows
 
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("assign", ASSIGN, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 )
@@ -69,12 +70,15 @@ def test_shapes_agree_with_plain_patterns(spark, tmp_path):
     ],
 )
 def test_literals_are_judged_by_the_names_that_they_reach(text, expected):
-    found = [(x.kind, text[x.start : x.end]) for x in find_secrets(text) if x.kind not in SHAPE_KINDS]
+    found = [
+        (x.kind, text[x.start : x.end]) for x in find_secrets(text) if x.kind not in SHAPE_KINDS
+    ]
     assert found == expected
 
 
 @pytest.mark.parametrize(
-    "piece", ["a=", "a:", 'a="', "a = a + a\n", 'pwd += "x1"\n', "a: `", "<a>", " ", 'a="""x', "a:a="]
+    "piece",
+    ["a=", "a:", 'a="', "a = a + a\n", 'pwd += "x1"\n', "a: `", "<a>", " ", 'a="""x', "a:a="],
 )
 def test_hostile_texts_take_linear_time(piece):
     start = time.process_time()

@@ -37,7 +37,9 @@ def test_the_kernel_counts_shared_subsequences():
         return Counter({key: weight / norm for key, weight in found.items()})
 
     words = ["stupid", "stuxpid", "cupid", "clown", "ñu", "a"]
-    expected = [[sum(x * features(b)[k] for k, x in features(a).items()) for b in words] for a in words]
+    expected = [
+        [sum(x * features(b)[k] for k, x in features(a).items()) for b in words] for a in words
+    ]
     landmarks, alone = Landmarks(pa.array(words)), np.ones(len(words), int)
     assert landmarks.kernel(pa.array(words), alone) == pytest.approx(np.array(expected))
     embedded = landmarks.embed(pa.array(words), alone)
@@ -51,8 +53,11 @@ def test_held_out_documents_are_judged_rightly_and_their_labels_are_unused(spark
     rows, labels = corpus
     held = {n for n in range(400) if zlib.crc32(str(n).encode()) % 4 == 2}
     misleading = [(n, quality, 1 - toxic if n in held else toxic) for n, quality, toxic in labels]
-    scores = queries.toxicity_scores(spark, write_corpus(tmp_path, documents=rows, labels=misleading))
-    assert scores.schema.simpleString() == "struct<doc_id:bigint,held_out:boolean,score:double,predicted:int>"
+    scores = queries.toxicity_scores(
+        spark, write_corpus(tmp_path, documents=rows, labels=misleading)
+    )
+    assert scores.columns == ["doc_id", "held_out", "score", "predicted"]
+    assert [kind for _, kind in scores.dtypes] == ["bigint", "boolean", "double", "int"]
     scored = scores.collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     judged = {row.doc_id: row.predicted for row in scored if row.held_out and row.doc_id < 400}
@@ -66,7 +71,9 @@ def test_disguised_and_buried_insults_are_found(spark, corpus):
     disguised = ["I.D.I.O.T", "m o r o n", "stu-pid", "stuupid", "idiiot", "worthxless", "mo*ron"]
     toxic = [f"bala {word} kime" for word in disguised] + [f"{prose(rng, 30_000)} idiot"]
     clean = ["", None, "bala studio kime", prose(rng, 30_000)]
-    scores = tuples(score_toxicity(documents(spark, enumerate(toxic + clean)), model), "doc_id", "score")
+    scores = tuples(
+        score_toxicity(documents(spark, enumerate(toxic + clean)), model), "doc_id", "score"
+    )
     assert [score >= 0.3 for _, score in scores] == [True] * len(toxic) + [False] * len(clean)
 
 

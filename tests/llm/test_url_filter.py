@@ -24,7 +24,7 @@ def judged(pages, rules, default="allow"):
 
 def test_the_longest_fitting_rule_decides(spark, tmp_path):
     cases = [
-        ("http://WWW.Example.NET/en/a?b/#c", "www.example.net", "/en/a", "example.net/en/", "allow"),
+        ("http://WWW.Example.NET/en/?b/#c", "www.example.net", "/en/", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.net?x=/en/", "example.net", "", None, "allow"),
