@@ -2,9 +2,11 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables.
 Its result is written as Parquet in the shared folder and read back, so a lost executor costs at
-most the stage that is running.
+most the stage that is running. Run it with `python corpus_pipeline.py INPUTS OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.llm.decontamination import drop_contaminated
@@ -13,7 +15,8 @@ from quarterbook.llm.mixing import mix_sources, repetition_rates
 from quarterbook.llm.quality import drop_low_quality
 from quarterbook.llm.queries import read_table
 from quarterbook.llm.secret_scan import redact_secrets
-from quarterbook.workspace import materialize_as_table
+from quarterbook.session import build_session
+from quarterbook.workspace import run_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +53,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. An empty table gives an empty mixture."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`. An empty table gives an empty mixture.
+
+    The last stage goes to the new folder `output`, if one is named. Its files, in order of their
+    names, hold the mixture in its shuffled order.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    folders = [run_folder(spark, name) for name, _ in STAGES]
+    for (_, stage), folder in zip(STAGES, [*folders[:-1], output or folders[-1]]):
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("inputs", help="holds documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output", help="a new folder for the mixture")
+    options = parser.parse_args()
+    run(build_session(), options.inputs, options.output)
