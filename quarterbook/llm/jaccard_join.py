@@ -2,7 +2,8 @@
 
 1. Documents with equal sets become one *node*, and each node is signed (see `prefix_signatures`).
 2. The nodes that share a signature are candidates. Near copies share dozens, so all signatures
-   with the same smallest node make one *group*, and a text travels once to each of its groups.
+   with the same smallest node make one *group*. Bitmaps turn away the members that are there by
+   chance, and only the texts of the others travel, once to each of their groups.
 3. A group is cut into blocks, and each block is verified in some task, together with the group's
    most typical member. Only members that this leaves apart from it visit the other blocks.
 
@@ -30,7 +31,7 @@ from quarterbook.llm.frames import (
     stored_lookup,
 )
 from quarterbook.llm.prefix_signatures import FREQUENT, Signer, Similarity
-from quarterbook.llm.set_verification import LINKS, verify_tile
+from quarterbook.llm.set_verification import LINKS, may_link, sketch_sets, verify_tile
 from quarterbook.operators.graph import connected_components
 from quarterbook.operators.grouping import splittable_join
 from quarterbook.workspace import materialize_as_table
@@ -61,10 +62,14 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
             [blake2b(each, digest_size=16).digest() for each in sets],
             list(map(len, sets)),
             rare,
+            sketch_sets(sets, similarity),
             as_lists(np.concatenate(signatures).view(np.int64), list(map(len, signatures))),
         )
 
-    results = "set_hash binary, n_shingles long, n_rare long, signatures array<long>"
+    results = (
+        "set_hash binary, n_shingles long, n_rare long, sketch array<array<long>>, "
+        "signatures array<long>"
+    )
     return numbered(map_texts(identified(docs), sign, results), "row")
 
 
@@ -85,17 +90,30 @@ def _group_members(signed: DataFrame, documents: DataFrame) -> DataFrame:
     return ends.union(postings.join(larger, "signature").select("group", "node")).distinct()
 
 
-def _deal_into_blocks(members: DataFrame, nodes: DataFrame, block_tokens: int) -> DataFrame:
-    """`(group, node, block, blocks, centre)`. The centre is the member with the fewest rare tokens."""
-    members = materialize_as_table(members.join(nodes.select("node", "n_shingles", "n_rare"), "node"))
-    load = F.sum(F.greatest(F.col("n_shingles") / block_tokens, F.lit(0.001)))
+def _deal_into_blocks(members: DataFrame, signed: DataFrame, block_tokens: int) -> DataFrame:
+    """`members` with their `set`, their `block`, and their group's `blocks` and `centre`.
+
+    The centre is the member with the fewest rare tokens.
+    """
+    sets = signed.selectExpr("row AS node", "n_rare", "struct(n_shingles, sketch) AS set")
+    members = materialize_as_table(members.join(sets, "node"))
+    load = F.sum(F.greatest(F.col("set.n_shingles"), F.lit(block_tokens // 1000))) / block_tokens
     groups = members.groupBy("group").agg(
         F.least(F.ceil(load), F.count("*")).alias("blocks"),
         F.min(F.struct("n_rare", "node")).node.alias("centre"),
     )
-    block = F.pmod(F.xxhash64("node"), "blocks").alias("block")
     dealt = splittable_join(members, groups, ["group"])
-    return materialize_as_table(dealt.select("group", "node", block, "blocks", "centre"))
+    return dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).drop("n_rare")
+
+
+def _with_possible_partner(dealt: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may link to another of their group. Those of a split group all stay."""
+    whole = dealt.where("blocks = 1")
+    others = whole.selectExpr("group AS their_group", "node AS their_node", "set AS their_set")
+    partner = F.expr("group = their_group AND node != their_node")
+    possible = may_link(F.col("set"), F.col("their_set"), similarity)
+    kept = whole.join(others, partner & possible, "left_semi")
+    return kept.union(dealt.where("blocks > 1")).drop("set")
 
 
 def _verify(
@@ -150,12 +168,13 @@ def _self_join(
     signed = _sign(docs, similarity)
     firsts = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("row").alias("node"))
     documents = materialize_as_table(
-        splittable_join(signed.drop("signatures"), firsts, ["set_hash"], "left")
+        splittable_join(signed.drop("signatures", "sketch", "n_rare"), firsts, ["set_hash"], "left")
         .withColumn("node", F.coalesce("node", "row"))
         .drop("set_hash")
     )
     nodes = documents.where("row = node")
-    dealt = _deal_into_blocks(_group_members(signed, documents), nodes, block_tokens)
+    dealt = _deal_into_blocks(_group_members(signed, documents), signed, block_tokens)
+    dealt = materialize_as_table(_with_possible_partner(dealt, similarity))
     wanted = nodes.join(dealt, "node", "left_semi").select("doc_id", "text_hash", "node")
     texts = join_documents(docs.select("doc_id", "text"), wanted, "inner")
     texts = materialize_as_table(texts.select("node", "text").distinct())
@@ -228,10 +247,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     rows = placed.groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
     rank = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
     firsts = rows.groupBy("component").agg(F.min(rank).alias("first"))
-    judged = splittable_join(rows, firsts, ["component"]).withColumn("stays", rank == F.col("first"))
+    stays = rank == F.col("first")
+    judged = splittable_join(rows, firsts, ["component"]).withColumn("stays", stays)
     surplus = materialize_as_table(judged.where("NOT stays OR rows > 1").drop("first"))
     kept = join_documents(docs, surplus.select("doc_id", "text_hash"), "left_anti")
     repeated = surplus.where("stays").select("doc_id", "text_hash")
     if repeated.isEmpty():
         return kept
-    return kept.union(join_documents(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    copies = join_documents(docs, repeated, "left_semi")
+    return kept.union(copies.dropDuplicates(["doc_id", "text"]))

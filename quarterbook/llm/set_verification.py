@@ -1,22 +1,51 @@
-"""Exact comparison of the sets that meet in one tile of a similarity join."""
+"""Comparing the candidates of a similarity join: first by bitmaps, and then exactly.
+
+Each token flips one bit of its set's bitmap. Two bitmaps of one length then differ in no more bits
+than their sets do in tokens (Sandes and others, 2020), so they never rule out a true link.
+"""
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from quarterbook.llm.arrays import owners_of
+from quarterbook.llm.arrays import as_lists, bounds_of, expand_ranges, owners_of
 from quarterbook.llm.prefix_signatures import Similarity
 
 LINKS = "source long, target long, jaccard double"
 
 
-def _parity_bitmaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """A row of bits for each set. Two rows differ in no more bits than the sets do in tokens."""
-    words = int(sizes.mean()) // 32 + 4
-    tokens = np.concatenate(sets)
-    bitmaps = np.zeros(len(sets) * words, np.uint64)
-    cells = owners_of(sizes) * words + ((tokens >> 6) % words).astype(np.int64)
+def _bitmaps(sets: list[np.ndarray], lengths: np.ndarray) -> np.ndarray:
+    """The bitmaps of `sets`, one after another, with these `lengths` in 64-bit words."""
+    tokens, bounds = np.concatenate(sets), bounds_of(lengths)
+    owners = owners_of(list(map(len, sets)))
+    cells = bounds[owners] + ((tokens >> 6 & 0xFFFFFFFF).view(np.int64) * lengths[owners] >> 32)
+    bitmaps = np.zeros(bounds[-1], np.uint64)
     np.bitwise_xor.at(bitmaps, cells, np.uint64(1) << (tokens & 63))
-    return bitmaps.reshape(len(sets), words)
+    return bitmaps
+
+
+def sketch_sets(sets: list[np.ndarray], similarity: Similarity) -> pa.ListArray:
+    """Each set's bitmaps, of about a bit per token, in each length a smaller partner may have."""
+    shortest = np.array([(similarity.least_overlap(len(x)) // 96).bit_length() for x in sets])
+    counts = np.array([(len(x) // 96).bit_length() for x in sets]) - shortest + 1
+    owners, doublings = expand_ranges(shortest, counts)
+    bitmaps = _bitmaps([sets[owner] for owner in owners], 1 << doublings)
+    return as_lists(as_lists(bitmaps.view(np.int64), 1 << doublings), counts)
+
+
+def may_link(one: Column, other: Column, similarity: Similarity) -> Column:
+    """Whether two sets could link, as far as their `n_shingles` and their `sketch` tell."""
+    sizes = one.n_shingles + other.n_shingles
+
+    def close(own: Column, theirs: Column) -> Column:
+        differing = F.zip_with(own, theirs, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        total = F.aggregate(differing, F.lit(0).cast("long"), lambda so_far, bits: so_far + bits)
+        return (F.size(own) == F.size(theirs)) & similarity.allows(total, sizes)
+
+    return similarity.allows(F.abs(one.n_shingles - other.n_shingles), sizes) & F.exists(
+        one.sketch, lambda own: F.exists(other.sketch, lambda theirs: close(own, theirs))
+    )
 
 
 def verify_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
@@ -30,7 +59,8 @@ def verify_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.
     nodes, asking, asked = (tile[name].to_numpy() for name in ("node", "asking", "asked"))
     sets = similarity.token_sets(tile["text"].combine_chunks())
     sizes = np.array(list(map(len, sets)))
-    bitmaps, trees, waiting = _parity_bitmaps(sets, sizes), np.arange(len(sets)), asked.copy()
+    bitmaps = _bitmaps(sets, np.full(len(sets), int(sizes.mean()) // 32 + 4)).reshape(len(sets), -1)
+    trees, waiting = np.arange(len(sets)), asked.copy()
     sources, targets, scores = [], [], []
     for one in np.flatnonzero(asking):
         waiting[one] = False
@@ -48,4 +78,6 @@ def verify_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.
                 scores.append(shared / (both - shared))
                 if not every_link:
                     trees[trees == trees[other]] = trees[one]
-    return pa.table({"source": nodes[sources], "target": nodes[targets], "jaccard": np.array(scores)})
+    return pa.table(
+        {"source": nodes[sources], "target": nodes[targets], "jaccard": np.array(scores)}
+    )
