@@ -1,19 +1,63 @@
 """Brute-force versions of the workbook jobs: one file at a time, without Spark."""
 
+import io
 import re
+import zipfile
+from collections import defaultdict
+from collections.abc import Iterator
+from string import ascii_uppercase
+from xml.dom import minidom
+from xml.parsers.expat import ExpatError
 
 import pyarrow as pa
 
-from quarterbook.sources import xlsx
 from quarterbook.sources.schemas import HISTORY_COLUMNS
 from tests.support import input_rows, stored_input
 
+COLUMN_NAMES = [first + last for first in ("", *ascii_uppercase) for last in ascii_uppercase]
+
+
+def _text(node: minidom.Element, tag: str) -> str:
+    parts = (x for x in node.getElementsByTagNameNS("*", tag) if x.parentNode.localName != "rPh")
+    text = "".join(child.data for part in parts for child in part.childNodes)
+    return re.sub("_x([0-9A-F]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+
+
+def _cells(content: bytes, sheet_name: str) -> Iterator[tuple[int, int, str]]:
+    """Row, column and text of each cell, by a reader that shares nothing with the library's."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def elements(ending: str, tag: str) -> list[minidom.Element]:
+        parts = (archive.read(name) for name in archive.namelist() if name.endswith(ending))
+        return [
+            x for part in parts for x in minidom.parseString(part).getElementsByTagNameNS("*", tag)
+        ]
+
+    def lookup(ending: str, tag: str, key: str, value: str) -> dict[str, str]:
+        return {x.getAttribute(key): x.getAttribute(value) for x in elements(ending, tag)}
+
+    link = lookup("book.xml", "sheet", "name", "r:id")[sheet_name]
+    targets = lookup("book.xml.rels", "Relationship", "Id", "Target")
+    shared = [_text(item, "t") for item in elements("trings.xml", "si")]
+    at = -1
+    for row in elements(targets[link].lstrip("/"), "row"):
+        at, column = int(row.getAttribute("r") or at + 2) - 1, -1
+        for cell in row.getElementsByTagNameNS("*", "c"):
+            letters = cell.getAttribute("r").rstrip("0123456789")
+            column = COLUMN_NAMES.index(letters) if letters else column + 1
+            kind, text = cell.getAttribute("t"), _text(cell, "v") + _text(cell, "t")
+            yield at, column, shared[int(text)] if kind == "s" else "" if kind == "e" else text
+
 
 def _rows(content: bytes, sheet_name: str) -> dict[int, list]:
+    rows = defaultdict(list)
     try:
-        return dict(xlsx.sheet_rows(content, sheet_name))
-    except xlsx.DAMAGE:
+        for at, column, text in _cells(content, sheet_name):
+            if text:
+                rows[at] += [None] * (column - len(rows[at])) + [text]
+    except (zipfile.BadZipFile, ExpatError, KeyError):
         return {}
+    return dict(rows)
 
 
 def decoded_sheets(data_dir: str) -> pa.Table:
