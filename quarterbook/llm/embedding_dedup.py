@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.frames import Batches, bounded_sample, numbered, shuffle_partitions
+from quarterbook.llm.frames import Batches, bounded_sample, numbered
 from quarterbook.llm.neighbour_descent import Descent, NeighbourGraph, unit_vectors
 from quarterbook.operators.graph import connected_components
-from quarterbook.operators.grouping import splittable_join
+from quarterbook.operators.grouping import shuffle_partitions, splittable_join
 from quarterbook.workspace import materialize_as_table
 
 # Vectors on one side of a matrix of cosines.

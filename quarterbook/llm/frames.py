@@ -23,11 +23,6 @@ BROADCAST_ROWS = 1_000_000
 Batches = Iterator[pa.RecordBatch]
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session of `rows` gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def text_chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Batches:
     """`batches`, cut between rows into pieces with about `limit` bytes in the column `text`."""
     for batch in batches:

@@ -27,13 +27,12 @@ from quarterbook.llm.frames import (
     join_documents,
     map_texts,
     numbered,
-    shuffle_partitions,
     stored_lookup,
 )
 from quarterbook.llm.prefix_signatures import FREQUENT, Signer, Similarity
 from quarterbook.llm.set_verification import LINKS, may_link, sketch_sets, verify_tile
 from quarterbook.operators.graph import connected_components
-from quarterbook.operators.grouping import splittable_join
+from quarterbook.operators.grouping import splittable_join, spread
 from quarterbook.workspace import materialize_as_table
 
 # The most tokens that are broadcast as frequent. Any others are signed alone, which is as exact.
@@ -122,8 +121,7 @@ def _verify(
     """Bring each node's text to its `seats` in the tiles `(group, block, visited)`, and compare."""
     tile = ("group", "block", "visited")
     return materialize_as_table(
-        seats.join(texts, "node")
-        .repartition(shuffle_partitions(seats), *tile)
+        spread(seats.join(texts, "node"), *tile)
         .groupBy(*tile)
         .applyInArrow(lambda rows: verify_tile(rows, similarity, every_link), LINKS)
     )

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.frames import shuffle_partitions, uniform
-from quarterbook.operators.grouping import broadcast_if_small, join_nulls_equal
+from quarterbook.llm.frames import uniform
+from quarterbook.operators.grouping import broadcast_if_small, join_nulls_equal, shuffle_partitions
 from quarterbook.workspace import materialize_as_table
 
 ADDED_COLUMNS = ("repetition_rate", "copy", "shuffle_key")

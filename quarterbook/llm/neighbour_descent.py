@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import as_lists
-from quarterbook.llm.frames import Batches, shuffle_partitions
+from quarterbook.llm.frames import Batches
+from quarterbook.operators.grouping import shuffle_partitions
 from quarterbook.workspace import materialize_as_table
 
 # A node meets at least this many others on each side of it in a cell.

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.frames import Batches, bounded_sample, shuffle_partitions
-from quarterbook.operators.grouping import splittable_join
+from quarterbook.llm.frames import Batches, bounded_sample
+from quarterbook.operators.grouping import shuffle_partitions, splittable_join
 from quarterbook.workspace import materialize_as_table
 
 URL_PARTS = "://([^/?#]*)([^?#]*)"

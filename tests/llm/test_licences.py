@@ -67,6 +67,11 @@ def test_notices_tolerate_edits_but_need_their_key_phrases(spark):
         assert (template.label, 1.0) in {(match.label, match.score) for match in matches}
 
 
+def test_a_corpus_without_words_has_no_matches(spark):
+    found = scan_licences(documents(spark, [(1, None), (2, "")]))
+    assert sorted(found.collect()) == [(1, 0, []), (2, 0, [])]
+
+
 def test_a_template_without_a_key_phrase_is_refused(spark):
     with pytest.raises(ValueError, match="key phrases"):
         scan_licences(documents(spark, []), [Template("x", "notice", "some words")])
