@@ -27,16 +27,17 @@ def _with_crowding(pieces: DataFrame, crowding: DataFrame) -> DataFrame:
     return splittable_join(pieces, crowding, crowding.columns[:-1], "left")
 
 
-def _pieces(texts: DataFrame, max_distance: int) -> DataFrame:
-    """Every short `piece` of each text, with the code points `before` and `after` it.
+def _pieces(texts: DataFrame, scopes: DataFrame, max_distance: int) -> DataFrame:
+    """Every `piece` up to its scope's `widest`, with the code points `before` and `after` it.
 
     A text that edits could replace altogether is found by its length, so through an empty piece.
     """
-    narrowest = f"if(length(text) <= {2 * max_distance}, 0, 1)"
-    widths = F.expr(f"sequence({narrowest}, least(length(text), {PIECE_LENGTH}))")
+    narrowest = f"if(length(text) <= {2 * max_distance} OR widest = 0, 0, 1)"
+    widths = F.expr(f"sequence({narrowest}, least(length(text), widest))")
     starts = F.expr("sequence(0, if(width > 0, length(text) - width, 0))")
     return (
-        texts.withColumn("width", F.explode(widths))
+        splittable_join(texts, scopes, ["scope"])
+        .withColumn("width", F.explode(widths))
         .withColumn("before", F.explode(starts))
         .selectExpr(
             "scope",
@@ -80,7 +81,10 @@ def edit_candidates(
     pieces, of any width and place, that the fewest texts have near that place. So names that share
     a long stem are looked up by what sets them apart, if need be a letter at a time.
     """
-    pieces = _pieces(texts, max_distance).withColumnRenamed("text", "match")
+    # A scope with fewer texts than a name has pieces is searched faster by length alone.
+    widest = F.when(F.count("*") > block_rows // 16, PIECE_LENGTH).otherwise(0)
+    scopes = texts.groupBy("scope").agg(widest.alias("widest"))
+    pieces = _pieces(texts, scopes, max_distance).withColumnRenamed("text", "match")
     crowding = (
         pieces.groupBy("scope", "piece", "before")
         .agg(F.count("*").alias("texts"))
@@ -98,7 +102,7 @@ def edit_candidates(
         F.array_max("places.texts").alias("key_rows"),
     )
     chosen = materialize(
-        _with_crowding(_pieces(probes, max_distance), crowding)
+        _with_crowding(_pieces(probes, scopes, max_distance), crowding)
         .groupBy("scope", "text")
         .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
         .select("scope", "text", _cheapest_pieces(F.col("offers"), max_distance + 1).alias("best"))
