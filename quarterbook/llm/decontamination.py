@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import bounds_of, expand_ranges
-from quarterbook.llm.frames import Batches, join_documents
+from quarterbook.llm.frames import Batches, in_small_batches, join_documents
 from quarterbook.llm.positional_index import (
     POSITION_BITS,
     POSITION_MASK,
@@ -85,7 +85,8 @@ def _search_block(index: DataFrame, items: DataFrame, window: int, slop: int) ->
 
     id_type = items.schema["item_id"].dataType.simpleString()
     schema = f"segment long, document int, start long, end long, item_id {id_type}, exact boolean"
-    passages = materialize_as_table(index.drop("doc_id", "text_hash").mapInArrow(search, schema))
+    lists = in_small_batches(index.drop("doc_id", "text_hash"))
+    passages = materialize_as_table(lists.mapInArrow(search, schema))
     shared.unpersist()
     return passages
 

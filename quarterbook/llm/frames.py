@@ -15,6 +15,7 @@ from quarterbook.workspace import materialize_as_table
 
 # Text that a task works on at a time. With the longest single text, this bounds its memory.
 CHUNK_BYTES = 1 << 20
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 # Keys that a task counts together before it hands their counts to the shuffle.
 COUNTED_KEYS = 3_000_000
 # Rows of a few numbers each that may be broadcast, which spares the texts a shuffle.
@@ -23,6 +24,16 @@ BROADCAST_ROWS = 1_000_000
 Batches = Iterator[pa.RecordBatch]
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """`rows`, after lowering the size of their session's Arrow batches if it has not set one.
+
+    A task holds several copies of a batch outside the heap, and texts fill the default 64 MB.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_SIZE)
+    return rows
+
+
 def text_chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Batches:
     """`batches`, cut between rows into pieces with about `limit` bytes in the column `text`."""
     for batch in batches:
@@ -43,7 +54,7 @@ def map_texts(
             made = {f.name: pa.array(column, f.type) for f, column in zip(fields, work(chunk))}
             yield pa.record_batch({name: chunk[name] for name in names} | made)
 
-    return docs.mapInArrow(apply, StructType(carried.fields + added.fields))
+    return in_small_batches(docs).mapInArrow(apply, StructType(carried.fields + added.fields))
 
 
 def count_keys(
@@ -76,7 +87,7 @@ def count_keys(
         if held:
             yield tally(held)
 
-    partial = docs.select("text").mapInArrow(count, f"key {key_type}, count long")
+    partial = in_small_batches(docs).select("text").mapInArrow(count, f"key {key_type}, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 

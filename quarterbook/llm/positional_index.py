@@ -19,7 +19,7 @@ from quarterbook.llm.arrays import (
     slices_within,
     sorted_distinct,
 )
-from quarterbook.llm.frames import Batches, identified, text_chunks
+from quarterbook.llm.frames import Batches, identified, in_small_batches, text_chunks
 from quarterbook.llm.words import NON_ALPHANUMERIC, positions_in, split_words
 from quarterbook.workspace import run_folder
 
@@ -68,7 +68,7 @@ def build_index(
     def invert(batches: Batches) -> Batches:
         return map(_invert, text_chunks(batches, segment_bytes))
 
-    segments = identified(docs).mapInArrow(
+    segments = in_small_batches(identified(docs)).mapInArrow(
         invert,
         f"doc_id array<{id_type}>, text_hash array<long>, n_words array<long>, "
         "terms array<string>, frequencies array<int>, positions array<int>",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.assignments import read_assignments
-from quarterbook.llm.frames import map_texts
+from quarterbook.llm.frames import in_small_batches, map_texts
 
 FINDINGS = (
     "array<struct<start: long, end: long, kind: string, value_start: long, target: string, "
@@ -162,4 +162,4 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", min_score: float =
     columns = {"text": F.coalesce(changed, "text")}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.coalesce(F.length(changed), "n_chars")
-    return docs.withColumns(columns)
+    return in_small_batches(docs).withColumns(columns)
