@@ -26,23 +26,61 @@ def _count_tile(tile: pa.Table) -> pa.Table:
     return pa.table({"node": tile["node"], "links": linked @ copies})
 
 
-def _links_within_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
-    """`(node, links)`, counted exactly among the `crowded` nodes of each component.
+def _with_core(crowded: DataFrame, threshold: float) -> DataFrame:
+    """`crowded`, marked `core` within half the linking angle of the mean of their `component`."""
+    # The margin leaves every pair that rounding could decide to a real comparison.
+    least_cosine = np.sqrt((1 + threshold) / 2) + 1e-9
+
+    @F.arrow_udf("boolean")
+    def is_core(embeddings: pa.Array, means: pa.Array) -> pa.Array:
+        # A mean of zero has no direction, and so no core.
+        with np.errstate(invalid="ignore"):
+            cosines = (unit_vectors(embeddings) * unit_vectors(means)).sum(axis=1)
+        return pa.array(cosines >= least_cosine)
+
+    means = (
+        crowded.select("component", F.posexplode("embedding").alias("axis", "value"))
+        .groupBy("component", "axis")
+        .agg(F.avg("value").alias("value"))
+        .groupBy("component")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("mean"))
+    )
+    return materialize_as_table(
+        splittable_join(crowded, means, ["component"]).select(
+            "component", "node", "embedding", "copies", is_core("embedding", "mean").alias("core")
+        )
+    )
+
 
-    A crowd has more links than lists can hold. It is cut into blocks, and each pair of blocks is
-    one product of matrices in some task. Only counts leave the task, never the pairs.
+def links_within_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
+    """Rows of `(node, links)` that add up to each node's exact links within its `component`.
+
+    A crowd has more links than lists can hold. By the triangle inequality, all members of its core
+    link to each other, so a mass of close copies is counted without a comparison. Core and rim are
+    cut into blocks, and each block of the rim meets every block in one product of matrices in some
+    task. Only counts leave the task, never the pairs.
     """
-    sizes = crowded.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    return (
-        splittable_join(crowded, sizes, ["component"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    marked, core = _with_core(crowded, threshold), F.col("core")
+    sizes = marked.groupBy("component").agg(
+        F.ceil(F.count_if(~core) / BLOCK_ROWS).alias("rim_blocks"),
+        F.ceil(F.count_if(core) / BLOCK_ROWS).alias("core_blocks"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+    )
+    sized = splittable_join(marked, sizes, ["component"])
+    rim_blocks, core_blocks, draw = F.col("rim_blocks"), F.col("core_blocks"), F.xxhash64("node")
+    block = F.when(core, rim_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rim_blocks))
+    visits = F.when(core, rim_blocks).otherwise(rim_blocks + core_blocks)
+    compared = (
+        sized.where(rim_blocks > 0)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), visits - 1)))
         .withColumn("threshold", F.lit(threshold))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .repartition(shuffle_partitions(crowded), "component", "low", "high")
         .groupBy("component", "low", "high")
         .applyInArrow(_count_tile, "node long, links long")
     )
+    return compared.union(sized.where(core).selectExpr("node", "core_copies - copies"))
 
 
 def _summarise(nodes: DataFrame, graph: NeighbourGraph, threshold: float) -> DataFrame:
@@ -64,7 +102,7 @@ def _summarise(nodes: DataFrame, graph: NeighbourGraph, threshold: float) -> Dat
         .join(placed.select("node", "crowded"), "node")
         .where("NOT (crowded AND among_crowd)")
         .select("node", "links")
-        .union(_links_within_crowds(placed.where("crowded"), threshold))
+        .union(links_within_crowds(placed.where("crowded"), threshold))
         .groupBy("node")
         .agg(F.sum("links").alias("links"))
     )

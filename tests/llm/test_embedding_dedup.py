@@ -66,3 +66,30 @@ def test_the_audit_reports_a_search_that_was_too_weak(spark, sphere):
     result, wanted = found.toArrow().sort_by("vec_id"), true_links(sphere.astype(float)).sum(axis=1)
     recall = np.mean(result["n_links"].to_numpy()[wanted > 0] / wanted[wanted > 0])
     assert result["audited_recall"][0].as_py() == pytest.approx(recall)
+
+
+def crowd(spark, vectors, copies):
+    rows = [(0, n, x.tolist(), int(k)) for n, (x, k) in enumerate(zip(vectors, copies))]
+    return rows_of(spark, rows, "component long, node long, embedding array<double>, copies long")
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+    def refuse(tile):
+        raise AssertionError("Members of the core were compared")
+
+    monkeypatch.setattr(embedding_dedup, "_count_tile", refuse)
+    vectors = 1 + 0.02 * np.random.default_rng(14).normal(size=(3000, 16))
+    counted = embedding_dedup.links_within_crowds(crowd(spark, vectors, [2] * 3000), 0.98)
+    assert_rows(counted, "node long, links long", [(n, 5998) for n in range(3000)])
+
+
+@pytest.mark.parametrize("mirrored", [False, True])
+def test_core_and_rim_add_up_to_brute_force(spark, monkeypatch, mirrored):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 64)
+    rng = np.random.default_rng(15)
+    vectors = np.rint(100 + rng.uniform(0, 25, (300, 1)) * rng.normal(size=(300, 8)))
+    vectors = np.vstack([vectors, -vectors]) if mirrored else vectors
+    copies = rng.integers(1, 4, len(vectors))
+    counted = embedding_dedup.links_within_crowds(crowd(spark, vectors, copies), 0.98)
+    totals = dict(counted.groupBy("node").sum("links").collect())
+    assert totals == dict(enumerate(true_links(vectors) @ copies))
