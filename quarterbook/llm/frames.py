@@ -57,16 +57,25 @@ def map_texts(
     return in_small_batches(docs).mapInArrow(apply, StructType(carried.fields + added.fields))
 
 
+def _repeated_or_drawn(keys: np.ndarray, counts: np.ndarray, thinning: int) -> np.ndarray:
+    """The draw depends on all `keys`, so it differs between tasks but not between retries."""
+    reported = counts > 1
+    reported[int(keys.sum()) % thinning :: thinning] = True
+    return reported
+
+
 def count_keys(
     docs: DataFrame,
     keys_of: Callable[[pa.Array], np.ndarray | pa.Array],
     key_type: str,
-    repeats_only: bool = False,
+    thinning: int = 1,
 ) -> DataFrame:
     """`(key, count)` for the keys that `keys_of` finds in the texts, pre-aggregated in each task.
 
-    With `repeats_only`, a task reports only the keys that it saw twice. Counts are then lower
-    bounds, good for frequent keys, and the mass of unique keys is never shuffled.
+    Counts are exact unless `thinning` is above 1, which suits hashed keys. Of the keys that a task
+    saw only once, it then reports one in `thinning`, so the mass of unique keys is never shuffled.
+    Each such report after a key's first stands for that many sightings. So a frequent key gets a
+    fair estimate even if it is spread so thinly that no task sees it twice.
     """
 
     def tally(held: list) -> pa.RecordBatch:
@@ -75,7 +84,9 @@ def count_keys(
         else:
             keys, counts = np.unique(np.concatenate(held), return_counts=True)
         counted = pa.record_batch({"key": keys, "count": counts})
-        return counted.filter(pc.greater(counted["count"], 1)) if repeats_only else counted
+        if thinning == 1:
+            return counted
+        return counted.filter(_repeated_or_drawn(keys, counts, thinning))
 
     def count(batches: Batches) -> Batches:
         held = []
@@ -88,7 +99,10 @@ def count_keys(
             yield tally(held)
 
     partial = in_small_batches(docs).select("text").mapInArrow(count, f"key {key_type}, count long")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+    total = F.sum("count")
+    if thinning > 1:
+        total += (thinning - 1) * F.greatest(F.count_if(F.col("count") == 1) - 1, F.lit(0))
+    return partial.groupBy("key").agg(total.alias("count"))
 
 
 def count_threshold(counts: DataFrame, limit: int) -> int:

@@ -37,6 +37,8 @@ from quarterbook.workspace import materialize_as_table
 
 # The most tokens that are broadcast as frequent. Any others are signed alone, which is as exact.
 FREQUENT_TOKENS = 1_000_000
+# Of the tokens that a task sees only once, one in this many is counted across the tasks.
+THINNING = 256
 # The tokens of one block of a group. A member counts as at least a thousandth of that.
 BLOCK_TOKENS = 250_000
 
@@ -47,7 +49,7 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def tokens(texts: pa.Array) -> np.ndarray:
         return np.concatenate(similarity.token_sets(texts)).view(np.int64)
 
-    counts = count_keys(docs, tokens, "long", repeats_only=True)
+    counts = count_keys(docs, tokens, "long", thinning=THINNING)
     counts = materialize_as_table(counts.where(F.col("count") >= FREQUENT))
     frequent = counts.where(F.col("count") >= count_threshold(counts, FREQUENT_TOKENS)).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
