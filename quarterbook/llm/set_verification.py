@@ -53,7 +53,8 @@ def verify_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.
 
     Bitmaps rule out most pairs, and the rest are intersected. Unless `every_link` is wanted, a pair
     that other links already connect is passed over: n near copies then take n - 1 intersections.
-    A node that `leads` asks first, so all its links are reported.
+    Each node is then reported, with a null `jaccard`, beside the first one that links lead to from
+    it. A node that `leads` comes first, so all that reach it, by however many links, name it.
     """
     tile = tile.sort_by([("leads", "descending"), ("node", "ascending")])
     nodes, asking, asked = (tile[name].to_numpy() for name in ("node", "asking", "asked"))
@@ -72,12 +73,17 @@ def verify_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.
                 continue
             both = sizes[one] + sizes[other]
             shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-            if similarity.allows(both - 2 * shared, both):
+            if not similarity.allows(both - 2 * shared, both):
+                continue
+            if every_link:
                 sources.append(one)
                 targets.append(other)
                 scores.append(shared / (both - shared))
-                if not every_link:
-                    trees[trees == trees[other]] = trees[one]
-    return pa.table(
-        {"source": nodes[sources], "target": nodes[targets], "jaccard": np.array(scores)}
-    )
+            else:
+                first, second = sorted(trees[[one, other]])
+                trees[trees == second] = first
+    if not every_link:
+        targets = np.flatnonzero(trees != np.arange(len(trees)))
+        sources, scores = trees[targets], [None] * len(targets)
+    jaccard = pa.array(scores, pa.float64())
+    return pa.table({"source": nodes[sources], "target": nodes[targets], "jaccard": jaccard})

@@ -4,11 +4,13 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from quarterbook.llm import queries
 from quarterbook.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from quarterbook.llm.prefix_signatures import Signer, Similarity
+from quarterbook.llm.set_verification import verify_tile
 from tests.llm.corpus import (
     assert_rows,
     documents,
@@ -110,3 +112,12 @@ def test_one_shared_frequent_token_makes_no_candidates():
     )
     (one, other), _ = signer.sign([tokens[:100], np.append(tokens[0], tokens[100:])])
     assert not np.intersect1d(one, other).size and len(one) < 50
+
+
+def test_members_that_reach_the_leader_through_others_are_tied_to_it():
+    chain = [" ".join(map(str, range(start, start + 20))) for start in (6, 0, 4, 100, 2, 8)]
+    everyone = dict.fromkeys(["asking", "asked"], [True] * 6)
+    tile = pa.table({"node": np.arange(6), "text": chain, "leads": np.arange(6) == 5, **everyone})
+    ties = verify_tile(tile, Similarity(1, Fraction(4, 5)), every_link=False)
+    assert ties["source"].to_pylist() == [5] * 4
+    assert sorted(ties["target"].to_pylist()) == [0, 1, 2, 4]
