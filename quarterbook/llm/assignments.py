@@ -2,7 +2,9 @@
 
 It knows no single language. It reads `name = value` with `=`, `:`, `:=`, `=>` or `+=`, with quoted,
 subscripted or typed names, and `#define NAME value`, `ENV NAME value` and `<name>value</name>`.
-A value is a chain of strings, bare words and names. Every pattern runs in linear time.
+It also reads setters such as `put("name", value)`, the option `--name value`, and settings that
+give a `name` or `key` and then its `value`. A value is a chain of strings, bare words and names.
+Every pattern runs in linear time.
 """
 
 import re
@@ -16,6 +18,8 @@ TARGET = re.compile(
         | \[\d*+\] [ \t]*+ )?
       (?P<operator> := | => | \+= | =(?![=~]) | :(?![:/]) ) [ \t]*+
     | ^ [ \t]*+ (?:\#define|ENV) [ \t]++ (?P<declared>\w++) [ \t]++
+    | \b (?:[Ss]et|put|define) \w*+ \( [ \t]*+ ["'] (?P<setting>[\w.-]++) ["'] , [ \t]*+
+    | (?<!\S) -- (?P<option>\w[\w-]*+) [ \t]++ (?!-)
     | < (?P<tag>[\w.-]++) > (?P<content>[^<\n]++) (?=</)
     """,
     re.VERBOSE | re.MULTILINE | re.ASCII,
@@ -34,6 +38,8 @@ TERM = re.compile(
 OPENING = re.compile(r"(?:\(\s*+)?")
 JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\|)\s*+|[ \t]*+(?:\\\n\s*+)?(?=["'])""")
 INTERPOLATION = re.compile(r"\$?\{([\w.]++)\}|\$(\w++)")
+# What may stand between the name of a setting and the word `value`, in YAML, JSON and XML.
+BEFORE_VALUE = re.compile(r"""(?:</\w++>)?[\s"',]*+""")
 
 
 @dataclass
@@ -82,13 +88,23 @@ def _add_term(assignment: Assignment, term: re.Match, bound: dict[str, int]) ->
         assignment.literals.append((start, end))
 
 
+def _target(found: re.Match, earlier: list[Assignment]) -> str:
+    """The name that is assigned to. A `value` belongs to the `name` or `key` just before it."""
+    target = next(filter(None, found.group("name", "declared", "setting", "option", "tag")))
+    if target.lower() == "value" and earlier and earlier[-1].target.lower() in ("name", "key"):
+        for start, end in earlier[-1].literals[-1:]:
+            if BEFORE_VALUE.fullmatch(found.string, end, found.start()):
+                return found.string[start:end]
+    return target
+
+
 def read_assignments(text: str) -> list[Assignment]:
     """The assignments of `text` in order. A name stands for the last value given to it."""
     assignments: list[Assignment] = []
     bound: dict[str, int] = {}
     at = 0
     while (found := TARGET.search(text, at)) is not None:
-        assignment = Assignment(found["name"] or found["declared"] or found["tag"])
+        assignment = Assignment(_target(found, assignments))
         name, at = _variable(assignment.target), found.end()
         if found["tag"]:
             assignment.literals, assignment.quoted = [found.span("content")], True

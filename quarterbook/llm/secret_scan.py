@@ -93,7 +93,7 @@ def _by_shape(text: str) -> Iterator[Finding]:
 
 def _by_assignment(text: str, min_score: float) -> Iterator[Finding]:
     """Fold constants to get each value, then pass scores back to the literals behind it."""
-    if not any(sign in text for sign in ("=", ":", "</", "#define", "ENV")):
+    if not any(sign in text for sign in ("=", ":", "</", "#define", "ENV", "--", '",', "',")):
         return
     assignments = read_assignments(text)
     values, verdicts = [], []

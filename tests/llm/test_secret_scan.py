@@ -61,6 +61,18 @@ def test_shapes_agree_with_plain_patterns(spark, tmp_path):
         ('P=m4deUp\nexport DB_PWD="${P}-2"', [("propagated", "m4deUp"), ("literal", "-2")]),
         ('a = "m4deUp1"\na = "m4deUp2"\npwd = a', [("propagated", "m4deUp2")]),
         ('pwd = "m4d"\npwd += "eUp"', [("propagated", "m4d"), ("literal", "eUp")]),
+        ("env:\n  - name: DB_PWD\n    value: m4deUp!", [("literal", "m4deUp!")]),
+        ('<add key="ClientSecret" value="m4deUp!"/>', [("literal", "m4deUp!")]),
+        ('{"name": "api_key", "value": "m4deUp!"}', [("literal", "m4deUp!")]),
+        ("<name>db.password</name>\n<value>m4deUp!</value>", [("literal", "m4deUp!")]),
+        ('props.setProperty("db.password", "m4deUp!")', [("literal", "m4deUp!")]),
+        ("define('DB_PWD', 'm4deUp!');", [("literal", "m4deUp!")]),
+        ('k = "m4deUp!"\nconf.put("pwd", k)', [("propagated", "m4deUp!")]),
+        ("login --user someone --password m4deUp! --quiet", [("literal", "m4deUp!")]),
+        ("login --password --m4deUp; the --password option asks for it", []),
+        ("name: greeting\nvalue: m4deUp!", []),
+        ("name: password\nand much later, value: m4deUp!", []),
+        ('print("password", "m4deUp!")', []),
         ('greeting = "m4deUp!"', []),
         ('password_file = "/etc/m4deUp"', []),
         ('bypass = "m4deUp!"; tokenizer = "m4deUp!"', []),
@@ -78,7 +90,8 @@ def test_literals_are_judged_by_the_names_that_they_reach(text, expected):
 
 @pytest.mark.parametrize(
     "piece",
-    ["a=", "a:", 'a="', "a = a + a\n", 'pwd += "x1"\n', "a: `", "<a>", " ", 'a="""x', "a:a="],
+    ["a=", "a:", 'a="', "a = a + a\n", 'pwd += "x1"\n', "a: `", "<a>", " ", 'a="""x', "a:a="]
+    + ["set", 'set("a", ', "--a ", "--", "name: a value: "],
 )
 def test_hostile_texts_take_linear_time(piece):
     start = time.process_time()
