@@ -2,10 +2,12 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables.
 Its result is written as Parquet in the shared folder and read back, so a lost executor costs at
-most the stage that is running. Run it with `python corpus_pipeline.py INPUTS OUTPUT`.
+most the stage that is running. Run it with `python corpus_pipeline.py INPUTS OUTPUT`; with
+`--work FOLDER`, an interrupted run goes on after the last stage that it finished.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ from quarterbook.llm.mixing import mix_sources, repetition_rates
 from quarterbook.llm.quality import drop_low_quality
 from quarterbook.llm.queries import read_table
 from quarterbook.llm.secret_scan import redact_secrets
+from quarterbook.llm.stages import run_stages
 from quarterbook.session import build_session
 from quarterbook.workspace import run_folder
 
@@ -53,24 +56,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, work: str | None = None
+) -> DataFrame:
     """Apply all stages to the table `documents`. An empty table gives an empty mixture.
 
     The last stage goes to the new folder `output`, if one is named. Its files, in order of their
-    names, hold the mixture in its shuffled order.
+    names, hold the mixture in its shuffled order. Stages that an earlier run finished in the
+    folder `work` are not repeated. Without `work`, every stage runs.
     """
     docs = read_table(spark, sf_dir, "documents")
-    folders = [run_folder(spark, name) for name, _ in STAGES]
-    for (_, stage), folder in zip(STAGES, [*folders[:-1], output or folders[-1]]):
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
-    return docs
+    return run_stages(STAGES, docs, sf_dir, work or run_folder(spark, "pipeline"), output)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("inputs", help="holds documents, labels and benchmark as NAME.parquet")
     parser.add_argument("output", help="a new folder for the mixture")
+    parser.add_argument("--work", help="a shared folder that keeps finished stages between runs")
     options = parser.parse_args()
-    run(build_session(), options.inputs, options.output)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("quarterbook").setLevel(logging.INFO)
+    run(build_session(), options.inputs, options.output, options.work)
