@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.frames import (
+    Batches,
     bounded_sample,
     identified,
     join_documents,
@@ -68,20 +69,29 @@ def describe_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize_as_table(labelled.drop("source", "lang"))
 
 
-def _pseudo_labels(
-    unlabelled: DataFrame, classifiers: dict[str, Linear], confidence: float, limit: int, seed: int
-) -> pa.Table:
-    """Rows that some view is sure of while none is sure of the opposite, with each one's vote."""
-    sure = np.log(confidence / (1 - confidence))
-    odds = {view: _log_odds(view, classifier) for view, classifier in classifiers.items()}
-    votes = {
-        f"{view}_vote": F.when(F.abs(value) >= sure, F.signum(value)).otherwise(0)
-        for view, value in odds.items()
-    }
-    verdict = sum(map(F.col, votes))
-    decided = unlabelled.withColumns(votes).where(verdict != 0)
-    drawn = bounded_sample(decided, limit, F.lit(seed), "doc_id", "text_hash")
-    return drawn.withColumn("label", (verdict > 0).cast("int")).toArrow()
+def pseudo_labels(
+    unlabelled: DataFrame, classifiers: dict[str, Linear], confidence: float
+) -> DataFrame:
+    """Rows that some view is sure of while none is sure of the opposite, with that `label`.
+
+    `<view>_vote` says whether that view was sure. Voting and filtering are one step: a filter on a
+    Python column would be computed a second time, by a second Python worker in every task.
+    """
+    sure, rows = np.log(confidence / (1 - confidence)), unlabelled.drop("label")
+
+    def decide(batches: Batches) -> Batches:
+        for batch in batches:
+            verdict = np.zeros(len(batch))
+            for view, classifier in classifiers.items():
+                odds = classifier(_unpack(batch[view]))
+                votes = np.abs(odds) >= sure
+                verdict += np.sign(odds) * votes
+                batch = batch.append_column(f"{view}_vote", pa.array(votes))
+            labels = pa.array((verdict > 0).astype(np.int32))
+            yield batch.append_column("label", labels).filter(verdict != 0)
+
+    added = [*(f"{view}_vote boolean" for view in classifiers), "label int"]
+    return rows.mapInArrow(decide, ", ".join([rows.schema.toDDL(), *added]))
 
 
 def _fit(view: str, rows: pa.Table, penalty: float) -> Linear:
@@ -122,10 +132,11 @@ def co_train(
     classifiers = {view: _fit(view, taught, penalty) for view in VIEWS}
     unlabelled = described.where("label IS NULL")
     for exchange in range(exchanges):
-        drawn = _pseudo_labels(unlabelled, classifiers, confidence, labels_per_exchange, exchange)
+        decided = pseudo_labels(unlabelled, classifiers, confidence)
+        keys = (F.lit(exchange), "doc_id", "text_hash")
+        drawn = bounded_sample(decided, labels_per_exchange, *keys).toArrow()
         for view, teacher in zip(VIEWS, reversed(VIEWS)):
-            voted = drawn[f"{teacher}_vote"].to_numpy() != 0
-            given = drawn.filter(voted).select(known.column_names)
+            given = drawn.filter(drawn[f"{teacher}_vote"]).select(known.column_names)
             lessons[view] = pa.concat_tables([lessons[view], given], promote_options="default")
             classifiers[view] = _fit(view, lessons[view], penalty)
 

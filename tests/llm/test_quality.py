@@ -5,10 +5,16 @@ import random
 import numpy as np
 import pytest
 
-from quarterbook.llm.linear import fit_linear, logistic_loss, sigmoid, squared_hinge_loss
-from quarterbook.llm.quality import co_train, describe_documents, drop_low_quality, score_quality
+from quarterbook.llm.linear import Linear, fit_linear, logistic_loss, sigmoid, squared_hinge_loss
+from quarterbook.llm.quality import (
+    co_train,
+    describe_documents,
+    drop_low_quality,
+    pseudo_labels,
+    score_quality,
+)
 from tests.llm.corpus import SCHEMAS, documents, prose, with_odd_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, tuples
 
 
 def spoil(text, kind):
@@ -35,6 +41,24 @@ def test_co_training_judges_unlabelled_documents_rightly(spark):
         assert np.mean([(row[view] > 0.5) == row.keep for row in unlabelled]) > 0.95
 
 
+def test_a_label_is_passed_on_if_one_view_is_sure_and_none_objects(spark, capsys):
+    bad, unsure, good = bytes([0]), bytes([128]), bytes([255])
+    views = [(good, good), (good, unsure), (unsure, bad), (good, bad), (unsure, unsure)]
+    rows = [(n, *pair) for n, pair in enumerate(views)]
+    classifiers = dict.fromkeys(["content", "metadata"], Linear(np.array([10.0]), -5.0))
+    decided = pseudo_labels(
+        rows_of(spark, rows, "doc_id long, content binary, metadata binary"), classifiers, 0.95
+    )
+    assert tuples(decided, "doc_id", "content_vote", "metadata_vote", "label") == [
+        (0, True, True, 1),
+        (1, True, False, 1),
+        (2, False, True, 0),
+    ]
+    decided.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_without_bad_examples_every_document_stays(spark):
     docs = documents(spark, [(1, "a | b"), (1, "a | b"), (2, None), (None, "c")])
     assert_same_rows(drop_low_quality(docs, rows_of(spark, [(1, 1, 0)], SCHEMAS["labels"])), docs)
