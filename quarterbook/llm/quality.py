@@ -1,7 +1,7 @@
 """A quality classifier that learns from few labels by co-training (Blum and Mitchell, 1998).
 
 One classifier reads a document's content and another its page metadata. Again and again, Spark
-scores all unlabelled documents with both, and each classifier passes labels that it is sure of to
+scores unlabelled documents with both, and each classifier passes labels that it is sure of to
 the other. In the end each is calibrated on labels that were kept aside, and the two are combined.
 """
 
@@ -18,6 +18,7 @@ from quarterbook.llm.frames import (
     identified,
     join_documents,
     map_texts,
+    uniform,
     usable_labels,
 )
 from quarterbook.llm.linear import Linear, calibrate, fit_linear, logistic_loss
@@ -94,6 +95,27 @@ def pseudo_labels(
     return rows.mapInArrow(decide, ", ".join([rows.schema.toDDL(), *added]))
 
 
+def _first_pseudo_labels(
+    unlabelled: DataFrame,
+    classifiers: dict[str, Linear],
+    confidence: float,
+    limit: int,
+    draw: Column,
+) -> pa.Table:
+    """Of the `pseudo_labels` of all rows, the `limit` with the lowest `draw`.
+
+    A draw does not depend on the votes, so rows are voted on from the lowest draws up. Once enough
+    are decided, no other row could be among the first, and those need not go to Python and back.
+    """
+    share = (2 * limit + 50) / max(unlabelled.count(), 1)
+    while True:
+        decided = pseudo_labels(unlabelled.where(draw < share), classifiers, confidence)
+        drawn = decided.orderBy(draw).limit(limit).toArrow()
+        if len(drawn) == limit or share >= 1:
+            return drawn
+        share *= 8
+
+
 def _fit(view: str, rows: pa.Table, penalty: float) -> Linear:
     return fit_linear(_unpack(rows[view]), rows["label"].to_numpy(), logistic_loss, penalty)
 
@@ -132,9 +154,8 @@ def co_train(
     classifiers = {view: _fit(view, taught, penalty) for view in VIEWS}
     unlabelled = described.where("label IS NULL")
     for exchange in range(exchanges):
-        decided = pseudo_labels(unlabelled, classifiers, confidence)
-        keys = (F.lit(exchange), "doc_id", "text_hash")
-        drawn = bounded_sample(decided, labels_per_exchange, *keys).toArrow()
+        draw = uniform(F.lit(exchange), "doc_id", "text_hash")
+        drawn = _first_pseudo_labels(unlabelled, classifiers, confidence, labels_per_exchange, draw)
         for view, teacher in zip(VIEWS, reversed(VIEWS)):
             given = drawn.filter(drawn[f"{teacher}_vote"]).select(known.column_names)
             lessons[view] = pa.concat_tables([lessons[view], given], promote_options="default")

@@ -5,6 +5,8 @@ import random
 import numpy as np
 import pytest
 
+from quarterbook.llm import quality
+from quarterbook.llm.frames import uniform
 from quarterbook.llm.linear import Linear, fit_linear, logistic_loss, sigmoid, squared_hinge_loss
 from quarterbook.llm.quality import (
     co_train,
@@ -74,3 +76,28 @@ def test_the_fits_recover_a_known_rule():
         np.array([[1.0], [3.0], [9.0]]), np.array([0, 1, 1]), squared_hinge_loss, 1e-3
     )
     assert [*machine.weights, machine.bias] == pytest.approx([1, -2], abs=0.01)
+
+
+def test_an_exchange_does_not_send_the_whole_corpus_to_python(spark, monkeypatch):
+    voted = []
+
+    def counting(rows, *arguments):
+        voted.append(rows.count())
+        return pseudo_labels(rows, *arguments)
+
+    monkeypatch.setattr(quality, "pseudo_labels", counting)
+    views = (f"if(id % 2 = 0, X'00', X'FF') AS {view}" for view in quality.VIEWS)
+    described = spark.range(20_000).selectExpr(
+        "id AS doc_id", "id AS text_hash", *views, "if(id < 400, int(id % 2), NULL) AS label"
+    )
+    model = co_train(described, exchanges=1, labels_per_exchange=50)
+    assert set(model.pseudo_labels.values()) == {50} and sum(voted) < 500
+
+
+@pytest.mark.parametrize("limit", [10, 100])
+def test_rare_pseudo_labels_are_drawn_as_if_every_row_had_voted(spark, limit):
+    views = (f"if(id % 100 = 0, X'FF', X'80') AS {view}" for view in quality.VIEWS)
+    rows, draw = spark.range(5000).selectExpr("id AS doc_id", *views), uniform("doc_id")
+    classifiers = dict.fromkeys(quality.VIEWS, Linear(np.array([10.0]), -5.0))
+    expected = pseudo_labels(rows, classifiers, 0.95).orderBy(draw).limit(limit)
+    assert_same_rows(quality._first_pseudo_labels(rows, classifiers, 0.95, limit, draw), expected)
