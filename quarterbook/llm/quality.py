@@ -44,12 +44,17 @@ def _unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(len(packed), -1) / 255
 
 
-def _log_odds(view: str, classifier: Linear) -> Column:
-    @F.arrow_udf("double")
-    def log_odds(packed: pa.Array) -> pa.Array:
-        return pa.array(classifier(_unpack(packed)))
+def _log_odds(described: DataFrame, classifiers: dict[str, Linear]) -> DataFrame:
+    """`doc_id`, `text_hash` and, under each view's name, the log odds that its classifier gives."""
+    keys = ["doc_id", "text_hash"]
 
-    return log_odds(view)
+    def judge(batches: Batches) -> Batches:
+        for batch in batches:
+            odds = {view: linear(_unpack(batch[view])) for view, linear in classifiers.items()}
+            yield pa.record_batch({key: batch[key] for key in keys} | odds)
+
+    columns = [described.select(keys).schema.toDDL(), *(f"{view} double" for view in classifiers)]
+    return described.select(*keys, *classifiers).mapInArrow(judge, ", ".join(columns))
 
 
 def describe_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -66,7 +71,9 @@ def describe_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     views = map_texts(
         identified(docs, "source", "lang"), describe, "content binary, metadata binary"
     )
-    labelled = splittable_join(views, usable_labels(labels, "quality"), ["doc_id"], "left")
+    # Labels compress so well that Spark, going by their file size, would broadcast millions.
+    marks = usable_labels(labels, "quality").hint("merge")
+    labelled = splittable_join(views, marks, ["doc_id"], "left")
     return materialize_as_table(labelled.drop("source", "lang"))
 
 
@@ -177,9 +184,10 @@ def score_quality(described: DataFrame, model: QualityModel, threshold: float =
     def probability(log_odds: Column) -> Column:
         return 1 / (1 + F.exp(-log_odds))
 
-    odds = {view: _log_odds(view, classifier) for view, classifier in model.views.items()}
+    odds = {view: F.col(view) for view in model.views}
     terms = (float(weight) * x for weight, x in zip(model.combined.weights, odds.values()))
-    return described.select(
+    judged = _log_odds(described, model.views)
+    return judged.select(
         "doc_id",
         "text_hash",
         *(probability(odds.get(view, F.lit(0.0))).alias(f"{view}_score") for view in VIEWS),

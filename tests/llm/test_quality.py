@@ -101,3 +101,12 @@ def test_rare_pseudo_labels_are_drawn_as_if_every_row_had_voted(spark, limit):
     classifiers = dict.fromkeys(quality.VIEWS, Linear(np.array([10.0]), -5.0))
     expected = pseudo_labels(rows, classifiers, 0.95).orderBy(draw).limit(limit)
     assert_same_rows(quality._first_pseudo_labels(rows, classifiers, 0.95, limit, draw), expected)
+
+
+def test_labels_are_not_broadcast_however_small_they_look(spark, monkeypatch, capsys):
+    monkeypatch.setattr(quality, "materialize_as_table", lambda rows: rows)
+    labels = rows_of(spark, [(1, 1, 0)], SCHEMAS["labels"])
+    described = describe_documents(documents(spark, [(1, "a"), (2, "b")]), labels)
+    assert tuples(described, "doc_id", "label") == [(1, 1), (2, None)]
+    described.explain()
+    assert "Broadcast" not in capsys.readouterr().out
