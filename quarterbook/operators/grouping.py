@@ -133,6 +133,7 @@ def salted_join(
     keys: Sequence[str],
     right_id: str,
     block_rows: int = BLOCK_ROWS,
+    sieve: Column | None = None,
 ) -> DataFrame:
     """An inner join on `keys` in which a crowded key is shared among many tasks.
 
@@ -140,15 +141,20 @@ def salted_join(
     Those are dealt into blocks by `right_id`, and a left row visits each block of its key. Keys
     with few rows have one block. A key gets more blocks as its pairs grow, until all tasks have
     some. Both sides are `spread`, since Spark sizes tasks by their input and not by their output.
+
+    Only pairs that pass the `sieve` are kept. It should be cheap and drop most. A pair then costs
+    far less than a visit, so blocks go by rows alone, and a key has no more than there are tasks.
     """
-    enough = F.lit(BLOCKS_PER_TASK * shuffle_partitions(left))
-    by_pairs = F.least(F.ceil(F.pow("key_rows", 2) / BLOCK_PAIRS), enough)
-    blocks = F.greatest(F.ceil(F.col("key_rows") / block_rows), by_pairs, F.lit(1))
+    tasks, by_rows = F.lit(shuffle_partitions(left)), F.ceil(F.col("key_rows") / block_rows)
+    by_pairs = F.least(F.ceil(F.pow("key_rows", 2) / BLOCK_PAIRS), BLOCKS_PER_TASK * tasks)
+    wanted = F.greatest(by_rows, by_pairs) if sieve is None else F.least(by_rows, tasks)
+    blocks = F.greatest(wanted, F.lit(1))
     visitors = left.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     dealt = right.withColumn("_salt", F.pmod(F.xxhash64(right_id), blocks))
     block = [*keys, "_salt"]
     visitors, dealt = (spread(side.drop("key_rows"), *block) for side in (visitors, dealt))
-    return visitors.join(dealt, block).drop("_salt")
+    pairs = visitors.join(dealt, block).drop("_salt")
+    return pairs if sieve is None else pairs.where(sieve)
 
 
 def with_key_rows(rows: DataFrame, counted: DataFrame, keys: Sequence[str]) -> DataFrame:

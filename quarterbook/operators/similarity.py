@@ -7,6 +7,9 @@ only within their scope.
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import xor
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +30,26 @@ def _with_crowding(pieces: DataFrame, crowding: DataFrame) -> DataFrame:
     return splittable_join(pieces, crowding, crowding.columns[:-1], "left")
 
 
+def _with_parities(texts: DataFrame) -> DataFrame:
+    """Add `letters` and `couples`: 63 bits, one flipped for each run of one or two code points.
+
+    An edit takes away at most one letter and two couples, and brings at most as many.
+    """
+
+    def parity(width: int) -> Column:
+        def of_text(text: str) -> int:
+            runs = (text[at : at + width] for at in range(len(text) - width + 1))
+            return reduce(xor, (1 << crc32(run.encode()) % 63 for run in runs), 0)
+
+        @F.arrow_udf("long")
+        def parities(column: pa.Array) -> pa.Array:
+            return pa.array([of_text(text or "") for text in column.to_pylist()], pa.int64())
+
+        return parities("text")
+
+    return texts.select("scope", "text", parity(1).alias("letters"), parity(2).alias("couples"))
+
+
 def _pieces(texts: DataFrame, scopes: DataFrame, max_distance: int) -> DataFrame:
     """Every `piece` up to its scope's `widest`, with the code points `before` and `after` it.
 
@@ -40,8 +63,7 @@ def _pieces(texts: DataFrame, scopes: DataFrame, max_distance: int) -> DataFrame
         .withColumn("width", F.explode(widths))
         .withColumn("before", F.explode(starts))
         .selectExpr(
-            "scope",
-            "text",
+            *texts.columns,
             "substring(text, before + 1, width) AS piece",
             "before",
             "length(text) - before - width AS after",
@@ -65,7 +87,8 @@ def _cheapest_pieces(offers: Column, number: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def choices(starts: pa.Array, ends: pa.Array, costs: pa.Array) -> pa.Array:
-        lists = (column.to_pylist() for column in (starts, ends, costs))
+        arrays = (column.to_numpy(zero_copy_only=False) for column in (starts, ends, costs))
+        lists = ((row.tolist() for row in rows) for rows in arrays)
         return pa.array(list(map(choose, *lists)), pa.list_(pa.int32()))
 
     return F.transform(choices(offers.before, offers.end, offers.cost), lambda at: offers[at])
@@ -80,34 +103,43 @@ def edit_candidates(
     i edits before it and the rest after it (Li and others, "Pass-Join", 2011). Each probe picks the
     pieces, of any width and place, that the fewest texts have near that place. So names that share
     a long stem are looked up by what sets them apart, if need be a letter at a time.
+
+    Names made of a few common words still meet a fixed share of all others. Their parities turn
+    those pairs away within the join, so that they are never shuffled.
     """
+    is_self_join, texts = probes is texts, materialize(_with_parities(texts))
+    probes = texts if is_self_join else materialize(_with_parities(probes))
+    probe = ["scope", "text", "letters", "couples"]
+    as_match = {"text": "match", "letters": "match_letters", "couples": "match_couples"}
     # A scope with fewer texts than a name has pieces is searched faster by length alone.
     widest = F.when(F.count("*") > block_rows // 16, PIECE_LENGTH).otherwise(0)
     scopes = texts.groupBy("scope").agg(widest.alias("widest"))
-    pieces = _pieces(texts, scopes, max_distance).withColumnRenamed("text", "match")
+    pieces = _pieces(texts, scopes, max_distance).withColumnsRenamed(as_match)
+    # Texts that have the piece further off count a little, since edits may shift it there.
     crowding = (
         pieces.groupBy("scope", "piece", "before")
         .agg(F.count("*").alias("texts"))
-        .groupBy("scope", "piece")
-        .agg(F.collect_list(F.struct("before", "texts")).alias("places"))
+        .withColumn("key_rows", F.max("texts").over(Window.partitionBy("scope", "piece")))
+        .withColumn("shift", F.explode(F.lit(list(range(-max_distance, max_distance + 1)))))
+        .groupBy("scope", "piece", F.expr("before + shift AS before"), "key_rows")
+        .agg(F.expr("sum(texts / pow(1 + abs(shift), 3)) AS cost"))
     )
-    # Texts that have the piece further off count a little, since edits may shift it there.
-    nearby = "(sum, place) -> sum + place.texts / pow(1 + abs(place.before - before), 3)"
     offer = F.struct(
         (F.col("before") + F.length("piece")).alias("end"),
         "before",
         "after",
         "piece",
-        F.expr(f"coalesce(aggregate(places, 0D, {nearby}), 0)").alias("cost"),
-        F.array_max("places.texts").alias("key_rows"),
+        F.expr("coalesce(cost, 0) AS cost"),
+        "key_rows",
     )
+    offered = _pieces(probes, scopes, max_distance)
     chosen = materialize(
-        _with_crowding(_pieces(probes, scopes, max_distance), crowding)
-        .groupBy("scope", "text")
+        splittable_join(offered, crowding, ["scope", "piece", "before"], "left")
+        .groupBy(*probe)
         .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
-        .select("scope", "text", _cheapest_pieces(F.col("offers"), max_distance + 1).alias("best"))
-        .select("scope", "text", F.posexplode("best").alias("rank", "offer"))
-        .select("scope", "text", "rank", "offer.*")
+        .select(*probe, _cheapest_pieces(F.col("offers"), max_distance + 1).alias("best"))
+        .select(*probe, F.posexplode("best").alias("rank", "offer"))
+        .select(*probe, "rank", "offer.*")
         .where(F.isnotnull("key_rows"))
     )
 
@@ -120,7 +152,12 @@ def edit_candidates(
     )
     wanted = chosen.select("scope", "piece", "key_rows").distinct()
     index = splittable_join(pieces, wanted, ["scope", "piece"])
-    found = salted_join(lookups, index, ["scope", "piece", "before", "after"], "match", block_rows)
+    within_reach = F.expr(
+        f"bit_count(couples ^ match_couples) <= {4 * max_distance} "
+        f"AND bit_count(letters ^ match_letters) <= {2 * max_distance}"
+    )
+    place = ["scope", "piece", "before", "after"]
+    found = salted_join(lookups, index, place, "match", block_rows, within_reach)
     return found.select("scope", "text", "match").distinct()
 
 

@@ -64,6 +64,14 @@ def test_names_with_a_long_common_stem_make_few_candidates(spark, limit, share):
     assert len(set(candidates)) == len(candidates) < share * len(texts[::10]) * len(texts)
 
 
+def test_names_made_of_a_few_common_words_make_few_candidates(spark):
+    chance = random.Random(9)
+    words = ["".join(chance.choices(ascii_lowercase, k=8)) for _ in range(10)]
+    texts = [(1, f"office of {a}, {b} and {c}") for a in words for b in words for c in words]
+    rows = rows_of(spark, texts, TEXTS)
+    assert len(texts) <= similarity.edit_candidates(rows, rows, 2).count() < 20 * len(texts)
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.7, 1.0])
 def test_trigram_join_finds_each_pair_once(spark, threshold):
     texts = misspellings(7) + [(1, "ababa"), (1, "babab")]
