@@ -15,6 +15,7 @@ from quarterbook.matching.names import similar_organisations
 from quarterbook.operators.grouping import broadcast_if_small, splittable_join
 from quarterbook.operators.temporal import resolve_entity_id
 from quarterbook.operators.vintages import period_slice
+from quarterbook.plans import maintain
 from quarterbook.reporting.dimension import assemble_dimension
 from quarterbook.sources.inputs import Inputs
 from quarterbook.sources.ledger import append_ledger
@@ -182,3 +183,33 @@ def test_the_revisions_of_one_figure_are_spread_over_the_tasks(spark, versions):
     rows += [ledger_row(f"then {n}", 1, original="Restated", fte=n % versions) for n in range(1500)]
     arrived = frame(spark, "staff_ledger", rows).withColumn("is_new", F.lit(True))
     assert_pairs_are_spread(revision_pairs(arrived), 1500 * 1500)
+
+
+@pytest.fixture
+def rows_given_to(monkeypatch):
+    """Watch a function of a module, and list the size of its first argument in each call."""
+
+    def watch(module, name):
+        sizes, function = [], getattr(module, name)
+
+        def counting(rows, *arguments):
+            sizes.append(rows.count())
+            return function(rows, *arguments)
+
+        monkeypatch.setattr(module, name, counting)
+        return sizes
+
+    return watch
+
+
+def test_only_rows_that_share_a_key_are_compared_for_copies(spark, store, rows_given_to):
+    alone = [ledger_row(f"alone {n:02}", 1, series_id=100 + n) for n in range(50)]
+    shared = [ledger_row("x", None), ledger_row("y", None), ledger_row("z", None, fte=-1)]
+    compared = rows_given_to(maintain, "distinct_rows")
+    with store.transaction() as transaction:
+        append_ledger(transaction, frame(spark, "staff_ledger", alone + shared))
+        kept = maintain.deduplicate_ledger(transaction)
+    expected = [*((row["id"], 1, False) for row in alone), ("x", 2, True), ("z", 1, True)]
+    assert tuples(kept, "id", "copies", "conflicting") == expected
+    assert tuples(store.read(LEDGER), "id") == [row[:1] for row in expected]
+    assert compared == [3]
