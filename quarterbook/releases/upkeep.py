@@ -81,10 +81,12 @@ def roster_changes(
         .where(F.isnotnull("previous_release_id"))
         .withColumn("roster_id", F.explode(F.array("release_id", "previous_release_id")))
     )
+    # Names repeat so much that Spark, going by their file size, would broadcast all the rosters.
+    names = rosters.selectExpr("release_id AS roster_id", "organisation_name").hint("merge")
     in_later = F.col("roster_id") == F.col("release_id")
     step_and_name = ["series_id", "release_id", "previous_release_id", "organisation_name"]
     return (
-        steps.join(rosters.selectExpr("release_id AS roster_id", "organisation_name"), "roster_id")
+        steps.join(names, "roster_id")
         .groupBy(*step_and_name)
         .agg(F.bool_or(in_later).alias("now"), F.bool_or(~in_later).alias("before"))
         .where("now != before")

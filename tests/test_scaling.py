@@ -16,12 +16,13 @@ from quarterbook.operators.grouping import broadcast_if_small, splittable_join
 from quarterbook.operators.temporal import resolve_entity_id
 from quarterbook.operators.vintages import period_slice
 from quarterbook.plans import maintain
+from quarterbook.releases.upkeep import roster_changes
 from quarterbook.reporting.dimension import assemble_dimension
 from quarterbook.sources.inputs import Inputs
 from quarterbook.sources.ledger import append_ledger
 from quarterbook.sources.tables import LEDGER
 from quarterbook.streaming.figures import revision_pairs
-from tests.small_release import REGISTER, ledger_row
+from tests.small_release import REGISTER, entry, grid, ledger_row, sheet
 from tests.support import assert_same_rows, frame, tuples
 
 # With these, a megabyte of rows behaves as gigabytes would under Spark's defaults.
@@ -213,3 +214,9 @@ def test_only_rows_that_share_a_key_are_compared_for_copies(spark, store, rows_g
     assert tuples(kept, "id", "copies", "conflicting") == expected
     assert tuples(store.read(LEDGER), "id") == [row[:1] for row in expected]
     assert compared == [3]
+
+
+def test_rosters_are_not_broadcast_however_small_they_look(spark, capsys):
+    manifest = frame(spark, "release_manifest", [entry(1, 2)])
+    roster_changes(manifest, frame(spark, "release_sheets", sheet(1, grid(2)))).explain()
+    assert re.findall(r"(\w+Join) \[roster_id", capsys.readouterr().out) == ["SortMergeJoin"]
