@@ -3,6 +3,8 @@
 Each stream takes a stream of ledger `rows`, or None to follow the ledger of its own store.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,7 @@ from quarterbook.operators.grouping import (
     among_keys,
     outside_keys,
     salted_join,
+    split_off_crowded,
     splittable_join,
     with_key_rows,
 )
@@ -35,6 +38,9 @@ from quarterbook.sources.tables import (
 )
 from quarterbook.streaming.batches import follow_ledger
 
+# Up to this many rows of one organisation and quarter are simply compared with each other.
+FEW_ROWS = 32
+
 
 def upsert_preferred(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Append to `table` those of `rows` that become the best known, and return them.
@@ -91,22 +97,27 @@ def stream_group_totals(
 def revision_pairs(rows: DataFrame) -> DataFrame:
     """Each original with each restatement that differs from it, where either `is_new`.
 
-    An original meets only the distinct restated figures at first, and then the rows of those that
-    differ. So copies that agree are never paired, however many there are.
+    Most keys have a few rows, which one join pairs. Under a crowded key, an original meets only the
+    distinct restated figures at first, and then the rows of those that differ. So copies that
+    agree are never paired, however many there are.
     """
     key = list(BODY_QUARTER)
     version = F.struct(F.struct("headcount", "fte").alias("figures"), "is_new")
+    is_news = "original.figures != restated.figures AND (original.is_new OR restated.is_new)"
+
+    def vintages(part: DataFrame) -> Iterator[DataFrame]:
+        for vintage, name in ((ORIGINAL, "original"), (RESTATED, "restated")):
+            chosen = part.where(F.col("original") == vintage)
+            yield chosen.select(*key, version.alias(name), F.col("id").alias(f"{name}_id"))
 
-    def of_vintage(vintage: str, name: str) -> DataFrame:
-        chosen = rows.where(F.col("original") == vintage)
-        return chosen.select(*key, version.alias(name), F.col("id").alias(f"{name}_id"))
+    usual, crowded = split_off_crowded(rows, key, FEW_ROWS)
+    usual_originals, usual_restatements = vintages(usual)
+    usual_pairs = usual_originals.join(usual_restatements, key).where(is_news)
 
-    originals, restatements = of_vintage(ORIGINAL, "original"), of_vintage(RESTATED, "restated")
+    originals, restatements = vintages(crowded)
     versions = restatements.groupBy(*key, "restated").agg(F.count("*").alias("copies"))
     sides = (with_key_rows(side, versions, key) for side in (originals, versions))
-    revised = salted_join(*sides, key, "restated").where(
-        "original.figures != restated.figures AND (original.is_new OR restated.is_new)"
-    )
+    revised = salted_join(*sides, key, "restated").where(is_news)
     figures = [
         f"{name}.figures.{figure} AS {name}_{figure}"
         for figure in ("headcount", "fte")
@@ -114,7 +125,7 @@ def revision_pairs(rows: DataFrame) -> DataFrame:
     ]
     copies = splittable_join(restatements, versions, [*key, "restated"])
     sides = (side.withColumnRenamed("copies", "key_rows") for side in (revised, copies))
-    pairs = salted_join(*sides, [*key, "restated"], "restated_id")
+    pairs = salted_join(*sides, [*key, "restated"], "restated_id").unionByName(usual_pairs)
     return pairs.selectExpr("original_id", "restated_id", *key, *figures)
 
 

@@ -21,6 +21,7 @@ from quarterbook.reporting.dimension import assemble_dimension
 from quarterbook.sources.inputs import Inputs
 from quarterbook.sources.ledger import append_ledger
 from quarterbook.sources.tables import LEDGER
+from quarterbook.streaming import figures
 from quarterbook.streaming.figures import revision_pairs
 from tests.small_release import REGISTER, entry, grid, ledger_row, sheet
 from tests.support import assert_same_rows, frame, tuples
@@ -220,3 +221,14 @@ def test_rosters_are_not_broadcast_however_small_they_look(spark, capsys):
     manifest = frame(spark, "release_manifest", [entry(1, 2)])
     roster_changes(manifest, frame(spark, "release_sheets", sheet(1, grid(2)))).explain()
     assert re.findall(r"(\w+Join) \[roster_id", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
+def test_only_crowded_keys_are_paired_in_blocks(spark, rows_given_to):
+    rows = [ledger_row(f"copy {n:02}", 1, fte=1) for n in range(40)]
+    rows += [ledger_row("revised", 2, fte=1), ledger_row("upheld", 3, fte=None)]
+    rows += [ledger_row(f"then {n}", n, original="Restated", fte=None) for n in (1, 2, 3)]
+    in_blocks = rows_given_to(figures, "salted_join")
+    pairs = revision_pairs(frame(spark, "staff_ledger", rows).withColumn("is_new", F.lit(True)))
+    expected = [*((f"copy {n:02}", "then 1") for n in range(40)), ("revised", "then 2")]
+    assert tuples(pairs, "original_id", "restated_id") == expected
+    assert in_blocks == [40, 40]
