@@ -15,16 +15,16 @@ from quarterbook.matching.names import similar_organisations
 from quarterbook.operators.grouping import broadcast_if_small, splittable_join
 from quarterbook.operators.temporal import resolve_entity_id
 from quarterbook.operators.vintages import period_slice
-from quarterbook.plans import maintain
+from quarterbook.plans import maintain, publish
 from quarterbook.releases.upkeep import roster_changes
-from quarterbook.reporting.dimension import assemble_dimension
+from quarterbook.reporting.dimension import Lookups, assemble_dimension
 from quarterbook.sources.inputs import Inputs
-from quarterbook.sources.ledger import append_ledger
+from quarterbook.sources.ledger import append_ledger, ledger_copy
 from quarterbook.sources.tables import LEDGER
 from quarterbook.streaming import figures
 from quarterbook.streaming.figures import revision_pairs
 from tests.small_release import REGISTER, entry, grid, ledger_row, sheet
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, tuples, write_inputs
 
 # With these, a megabyte of rows behaves as gigabytes would under Spark's defaults.
 AS_IF_HUGE = {
@@ -232,3 +232,17 @@ def test_only_crowded_keys_are_paired_in_blocks(spark, rows_given_to):
     expected = [*((f"copy {n:02}", "then 1") for n in range(40)), ("revised", "then 2")]
     assert tuples(pairs, "original_id", "restated_id") == expected
     assert in_blocks == [40, 40]
+
+
+def test_a_refresh_compares_only_the_series_that_gained_rows(spark, tmp_path, rows_given_to):
+    held = [ledger_row(f"held {n}", 1, series_id=n) for n in range(1, 20)]
+    inputs = Inputs(spark, write_inputs(tmp_path, organisations=REGISTER, staff_ledger=held))
+    store, lookups = ledger_copy(inputs), Lookups.read(inputs)
+    gained = frame(spark, "staff_ledger", [ledger_row("new", 1, original="Restated")])
+    compared = rows_given_to(publish, "row_changes")
+    with store.transaction() as transaction:
+        publish.store_report(transaction, lookups)
+        append_ledger(transaction, gained)
+        changes = publish.refresh_report(transaction, lookups)
+    assert tuples(changes, "series_id", "change") == [(1, "added"), (1, "removed")]
+    assert compared == [1]
