@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import jaccard, trigrams
-from quarterbook.operators.grouping import BLOCK_ROWS, salted_join, splittable_join
+from quarterbook.operators.grouping import BLOCK_ROWS, salted_join, splittable_join, spread
 from quarterbook.workspace import materialize
 
 PIECE_LENGTH = 3
@@ -176,6 +176,24 @@ def _at_least(size: Column, fraction: Fraction) -> Column:
     return F.ceil(size * fraction.numerator / fraction.denominator)
 
 
+def _flips() -> list[str]:
+    """SQL for the bit that `gram` flips in each word of a signature; 0 in all words but one."""
+    bit = f"pmod(hash(gram), {64 * SIGNATURE_WORDS})"
+    flip = f"shiftleft(1L, {bit} % 64)"
+    return [f"if({bit} div 64 = {word}, {flip}, 0)" for word in range(SIGNATURE_WORDS)]
+
+
+def _blank_fronts(texts: DataFrame) -> DataFrame:
+    """Like `_fronts`, but one row per text, under an empty `gram` that its whole scope shares."""
+    signature = F.array(*(F.expr(f"bit_xor({flip})") for flip in _flips()))
+    return (
+        texts.selectExpr("scope", "text", "explode(grams) AS gram")
+        .groupBy("scope", "text")
+        .agg(F.count("*").alias("size"), signature.alias("bits"))
+        .selectExpr("*", "'' AS gram", "size AS remaining", "1L AS key_rows")
+    )
+
+
 def _fronts(texts: DataFrame, bound: Fraction) -> DataFrame:
     """Each text's rarest trigrams: so many that a match must share one of them.
 
@@ -187,11 +205,7 @@ def _fronts(texts: DataFrame, bound: Fraction) -> DataFrame:
     crowding = grams.groupBy("scope", "gram").agg(F.count("*").alias("key_rows"))
     rarest_first = Window.partitionBy("scope", "text").orderBy("key_rows", "gram")
     whole_text = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bit = f"pmod(hash(gram), {64 * SIGNATURE_WORDS})"
-    signature = (
-        F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0))").over(whole_text)
-        for word in range(SIGNATURE_WORDS)
-    )
+    signature = (F.expr(f"bit_xor({flip})").over(whole_text) for flip in _flips())
     remaining = F.col("size") - F.row_number().over(rarest_first) + 1
     return (
         _with_crowding(grams, crowding)
@@ -215,7 +229,12 @@ def trigram_self_join(
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     bound = Fraction(threshold).limit_denominator(10_000)
     sets = materialize(texts.withColumn("grams", trigrams("text")))
-    fronts = materialize(_fronts(sets, bound))
+    # In a small scope, comparing all signatures costs less than ranking the trigrams would.
+    large = sets.groupBy("scope").count().where(F.col("count") > block_rows // 16).drop("count")
+    ranked, few = (splittable_join(sets, large, ["scope"], how) for how in ("semi", "anti"))
+    # The texts of a large scope often lie together, and each is about to become many rows.
+    fronts = _fronts(spread(ranked, "text"), bound).unionByName(_blank_fronts(few))
+    fronts = materialize(fronts)
     as_match = {"text": "match"} | {c: f"match_{c}" for c in ("size", "remaining", "bits", "grams")}
     # The smaller set of a pair must share more of itself, so a shorter front will do for it.
     shorter_front = F.col("remaining") >= _at_least(F.col("size"), 2 * bound / (1 + bound))
@@ -226,9 +245,9 @@ def trigram_self_join(
     differing = " + ".join(
         f"bit_count(bits[{w}] ^ match_bits[{w}])" for w in range(SIGNATURE_WORDS)
     )
+    within_reach = F.expr(differing) <= both_sizes - 2 * needed_overlap
     candidates = (
-        salted_join(fronts, smaller, ["scope", "gram"], "match", block_rows)
-        .where(F.expr(differing) <= both_sizes - 2 * needed_overlap)
+        salted_join(fronts, smaller, ["scope", "gram"], "match", block_rows, within_reach)
         .where(F.least("remaining", "match_remaining") >= needed_overlap)
         .where("match_size < size OR (match_size = size AND match < text)")
         .select("scope", "text", "match")

@@ -86,6 +86,19 @@ def test_trigram_join_finds_each_pair_once(spark, threshold):
     assert sorted((scope, *sorted([a, b])) for scope, a, b, _ in tuples(found)) == sorted(expected)
 
 
+def test_only_the_trigrams_of_large_scopes_are_ranked(spark, monkeypatch):
+    rows, ranked, fronts = rows_of(spark, misspellings(7), TEXTS), [], similarity._fronts
+
+    def noting_scopes(texts, bound):
+        ranked.append(tuples(texts.select("scope").distinct()))
+        return fronts(texts, bound)
+
+    monkeypatch.setattr(similarity, "_fronts", noting_scopes)
+    expected, found = (tuples(similarity.trigram_self_join(rows, 0.5, n)) for n in (16, 1024))
+    assert found == expected and {scope for scope, *_ in found} == {1, 2}
+    assert ranked == [[(1,), (2,)], [(1,)]]
+
+
 def tangle(seed: int, nodes: int, links: int) -> list[tuple[str, str]]:
     """A long chain beside some random links."""
     chance = random.Random(seed)
