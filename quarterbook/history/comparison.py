migrate_and_verify: keep row ids out of the shuffles

Symptom: Migrating and verifying 879,340 history rows shuffled 387 MB, many times the size of the input.
Evidence: Two shuffles carried a UUID per row, which hardly compresses: the one to the ledger's quarters (75 MB) and the report's join (79 MB), although ids are not compared.
Fix: The backfill derives its ids after the rows reach their partitions. The comparison keeps an id only on rows without an organisation, which the join spreads by it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 888 -> 919 s, shuffle 4.29 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.29 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 505 -> 287 MB; at 6 GB of input CPU 3426 -> 3211 s, shuffle 26.20 -> 14.18 GB, spill 1.91 -> 0.00 GB, read 6.90 -> 7.82 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 1040 -> 541 MB; with hot keys, at 1 GB of input CPU 899 -> 940 s, shuffle 3.99 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.44 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 472 -> 304 MB.

@@ -46,6 +46,10 @@ def reconcile_history(history: DataFrame, ledger: DataFrame, lookups: Lookups) -
     )
     series = materialize_as_table(history.select("series_id").distinct())
     covered = ledger.join(series, "series_id", "left_semi")
+    if "id" not in history.columns:
+        # Ids are not compared then, and they hardly compress. The report's shuffle needs them only
+        # to spread the rows that have no organisation.
+        covered = covered.withColumn("id", F.when(F.isnull("organisation_id"), F.col("id")))
     right = in_history_style(legacy_report(covered, lookups), lookups.label_rules).withColumns(
         {name: F.col(name).cast("string") for name in NUMBER_TYPES}
     )

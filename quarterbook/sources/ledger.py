@@ -14,7 +14,7 @@ from quarterbook.operators.grouping import spanned_by
 from quarterbook.sources.database import Database, write_ledger_table
 from quarterbook.sources.inputs import Inputs, location_kind
 from quarterbook.sources.schemas import LEDGER_SCHEMA
-from quarterbook.sources.store import Store, Transaction
+from quarterbook.sources.store import Derivation, Store, Transaction
 from quarterbook.sources.tables import LEDGER, PROVENANCE
 from quarterbook.workspace import materialize_as_table, run_folder
 
@@ -38,9 +38,11 @@ def append_ledger(transaction: Transaction, rows: DataFrame) -> DataFrame:
     return transaction.append(LEDGER, _admissible(rows))
 
 
-def replace_ledger(transaction: Transaction, rows: DataFrame) -> DataFrame:
+def replace_ledger(
+    transaction: Transaction, rows: DataFrame, rederive: Derivation | None = None
+) -> DataFrame:
     """Make new `rows` the whole ledger, within its types and lengths, and return them as stored."""
-    return transaction.replace(LEDGER, _admissible(rows))
+    return transaction.replace(LEDGER, _admissible(rows), rederive)
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,12 @@ class StoredLedger:
         """Add all of `rows` or none, and return them."""
         return append_ledger(self.transaction, rows)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole ledger or leave it as it is, and return them."""
-        return replace_ledger(self.transaction, rows)
+    def replace(self, rows: DataFrame, rederive: Derivation | None = None) -> DataFrame:
+        """Make `rows` the whole ledger or leave it as it is, and return them.
+
+        Columns that `rederive` can restore are not shuffled.
+        """
+        return replace_ledger(self.transaction, rows, rederive)
 
 
 @dataclass(frozen=True)
@@ -85,8 +90,11 @@ class DatabaseLedger:
         """Add all of `rows` or none, and return them."""
         return self._write(rows, "append")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole ledger or leave it as it is, and return them."""
+    def replace(self, rows: DataFrame, rederive: Derivation | None = None) -> DataFrame:
+        """Make `rows` the whole ledger or leave it as it is, and return them.
+
+        They are not dealt out to partitions here, so there is nothing to `rederive`.
+        """
         return self._write(rows, "replace")
 
     def _write(self, rows: DataFrame, mode: Literal["append", "replace"]) -> DataFrame:

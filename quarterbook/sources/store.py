@@ -33,6 +33,9 @@ from quarterbook.sources.files import FileSystem
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A step that works out some columns of each row anew from its other columns.
+Derivation = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -241,9 +244,14 @@ class Transaction(Snapshot):
         self._segments[table.name] = self.segments(table) + written
         return self._scan(table, written)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole of `table`."""
-        self._segments[table.name] = self._write(table, rows)
+    def replace(
+        self, table: Table, rows: DataFrame, rederive: Derivation | None = None
+    ) -> DataFrame:
+        """Make `rows` the whole of `table`.
+
+        Columns that `rederive` can restore are left out of the shuffle to the table's partitions.
+        """
+        self._segments[table.name] = self._write(table, rows, rederive)
         return self.read(table)
 
     def clear(self, *tables: Table) -> None:
@@ -280,7 +288,9 @@ class Transaction(Snapshot):
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.store.root} changed during this job") from clash
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Segment]:
+    def _write(
+        self, table: Table, rows: DataFrame, rederive: Derivation | None = None
+    ) -> list[Segment]:
         write_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         segment = Segment(f"{table.name}/write={write_id}")
         folder = self._location(segment)
@@ -293,6 +303,7 @@ class Transaction(Snapshot):
         columns = self._partitioning.columns
         route = [name for name in columns if not (table.years_together and name == "quarter")]
         balanced = self._partitioning.with_shard(rows).hint("rebalance", *route)
+        balanced = rederive(balanced) if rederive else balanced
         balanced.write.save(folder, table.format, partitionBy=columns, **table.options)
         leaves = self.store.files.glob(folder + "/*=*" * len(columns))
         segment.partitions = [leaf.removeprefix(f"{folder}/") for leaf in leaves]
