@@ -8,12 +8,14 @@ from pyspark.sql import DataFrameWriter
 from quarterbook.history import comparison
 from quarterbook.history.backfill import backfill_history
 from quarterbook.plans import migrate
+from quarterbook.reporting import dimension, queries
 from quarterbook.reporting.dimension import Lookups
 from quarterbook.reporting.reports import legacy_report
 from quarterbook.sources.inputs import Inputs
 from quarterbook.sources.store import Store
 from tests.small_release import REGISTER, ledger_row
 from tests.support import assert_fresh_ids, assert_same_rows, tuples, write_inputs
+from tests.test_scaling import AS_IF_HUGE, settings
 
 
 def history_row(quarter: str | None, **changes) -> dict:
@@ -95,3 +97,52 @@ def test_a_comparison_shuffles_only_the_ids_that_it_needs(spark, tmp_path, monke
             ("2", "right_only"),
         ]
     assert reported == [[(1, None), (2, "unmatched")], [(1, "matched"), (2, "unmatched")]]
+
+
+def test_bodies_joined_to_their_spells_are_not_shuffled_for_their_successors(
+    spark, tmp_path, monkeypatch, shuffles_of
+):
+    shuffled = []
+
+    def recording(lookups):
+        shuffled.extend(set(columns) for columns, _ in shuffles_of(lookups))
+        return lookups
+
+    monkeypatch.setattr(dimension, "materialize_as_table", recording)
+    inputs = Inputs(spark, write_inputs(tmp_path))
+    with settings(spark, AS_IF_HUGE):
+        legacy_report(inputs.read("staff_ledger"), Lookups.read(inputs))
+    of_body_and_spell = {"organisation_type", "group_short_name"}
+    assert max(len(of_body_and_spell & columns) for columns in shuffled) == 1
+
+
+def test_repeated_successors_multiply_report_rows_and_null_ids_match_nothing(spark, tmp_path):
+    successors = [("salt", "A"), ("salt", "B"), ("total", "T"), ("total", "T"), (None, "N")]
+    successors += [("group", "G"), ("group", "")]
+    folder = write_inputs(
+        tmp_path,
+        staff_ledger=[
+            ledger_row("grouped", 1),
+            ledger_row("spell-less", 1, organisation_id="total"),
+            ledger_row("unmatched", 1, organisation_id=None),
+        ],
+        organisations=[*REGISTER, {"id": None, "type": "Unknown"}],
+        group_spells=[
+            {"organisation_id": body, "group_id": group}
+            for body, group in (("salt", "group"), ("salt", None), (None, "group"))
+        ],
+        latest_successors=[
+            {
+                "organisation_id": body,
+                "latest_organisation_name": name,
+                "latest_organisation_short_name": name.lower(),
+            }
+            for body, name in successors
+        ],
+    )
+    report = queries.legacy_report(spark, folder)
+    assert tuples(report, "id", "latest_organisation", "latest_departmental_group") == [
+        *(("grouped", body, group) for body in "AB" for group in ("", None, "g")),
+        *[("spell-less", "T", None)] * 2,
+        ("unmatched", None, None),
+    ]
