reconcile_summary: shuffle each organisation's rows together

Symptom: Summing up the comparison of history and ledger shuffled 277 MB for 0.09 GB of input.
Evidence: Pairing the two sides took 133 MB. It dealt rows by the whole key, so the texts that an organisation repeats every quarter went to different blocks and compressed badly.
Fix: Rows are dealt by series and name. A name with over 2,048 rows is still reduced first and dealt by the whole key. The ledger's side is stored, so counting the names does not repeat its join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 524 -> 538 s, shuffle 3.07 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.25 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 505 -> 304 MB; at 6 GB of input CPU 1739 -> 1706 s, shuffle 19.00 -> 8.34 GB, spill 1.91 -> 0.00 GB, read 6.04 -> 7.65 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 1040 -> 373 MB; with hot keys, at 1 GB of input CPU 555 -> 659 s, shuffle 3.35 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.41 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 472 -> 338 MB.

@@ -53,7 +53,7 @@ def reconcile_history(history: DataFrame, ledger: DataFrame, lookups: Lookups) -
     right = in_history_style(legacy_report(covered, lookups), lookups.label_rules).withColumns(
         {name: F.col(name).cast("string") for name in NUMBER_TYPES}
     )
-    return reconcile(left, right, COMPARISON_KEY)
+    return reconcile(left, right, COMPARISON_KEY, together=("series_id", "organisation"))
 
 
 def describe_comparison(comparison: Reconciliation, counts: DataFrame) -> str:

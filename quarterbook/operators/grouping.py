@@ -127,6 +127,21 @@ def split_off_crowded(
     return usual, materialize_as_table(crowded)
 
 
+def aggregate_together(
+    rows: DataFrame, keys: Sequence[str], together: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """`aggregates` by `keys`, shuffling the rows by only those of the keys that are in `together`.
+
+    Texts that such rows repeat then share a shuffle block, where they compress well. Where they are
+    too many for one task, they are reduced first and shuffled by all keys, as in any aggregation.
+    Telling the two apart reads `rows` more than once.
+    """
+    usual, crowded = split_off_crowded(rows, together, BLOCK_ROWS)
+    # The hash changes no group. It comes first because Spark sorts fastest on a varied number.
+    grouped = spread(usual, *together).groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return grouped.agg(*aggregates).drop("_hash").union(crowded.groupBy(*keys).agg(*aggregates))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], position: str, value: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

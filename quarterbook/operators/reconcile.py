@@ -1,7 +1,7 @@
 """Comparing two tables, by key or as multisets of rows.
 
 Both stack the two sides and aggregate once. Unlike a full outer join, that cannot multiply the
-rows of a repeated key, and it shrinks them before the shuffle.
+rows of a repeated key, and it shrinks a hot key before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.labels import first_label
+from quarterbook.operators.grouping import aggregate_together
+from quarterbook.workspace import materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -54,29 +56,36 @@ def _mismatches(columns: Sequence[str]) -> Column:
     return F.filter(cells, lambda cell: ~cell["left_value"].eqNullSafe(cell["right_value"]))
 
 
-def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Reconciliation:
+def reconcile(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], together: Sequence[str] = ()
+) -> Reconciliation:
     """Pair rows on `keys` and compare the columns that both sides have, as text, nulls equal.
 
     A key that is repeated on either side cannot be paired, and is reported as such.
+
+    If rows that agree in some of the keys repeat their texts, name those keys in `together`, as for
+    `aggregate_together`. `left` is then read more than once, while `right` is computed once and
+    stored, so make it the costlier side.
     """
     compared = [name for name in left.columns if name in right.columns and name not in keys]
-    values = F.array(*(F.col(name).cast("string") for name in compared))
+    texts = [F.col(name).cast("string") for name in compared]
 
     def side(rows: DataFrame, is_left: bool) -> DataFrame:
-        return rows.select(*keys, F.lit(is_left).alias("_is_left"), values.alias("_values"))
-
-    on_left = F.col("_is_left")
-    paired = (
-        side(left, True)
-        .unionByName(side(right, False))
-        .groupBy(*keys)
-        .agg(
-            F.count_if(on_left).alias("_left_rows"),
-            F.count_if(~on_left).alias("_right_rows"),
-            F.any_value(F.when(on_left, F.col("_values")), True).alias("_left"),
-            F.any_value(F.when(~on_left, F.col("_values")), True).alias("_right"),
-        )
+        return rows.select(*keys, F.lit(is_left).alias("_is_left"), *texts)
+
+    on_left, values = F.col("_is_left"), F.array(*compared)
+    per_key = (
+        F.count_if(on_left).alias("_left_rows"),
+        F.count_if(~on_left).alias("_right_rows"),
+        F.any_value(F.when(on_left, values), True).alias("_left"),
+        F.any_value(F.when(~on_left, values), True).alias("_right"),
     )
+    if together:
+        stored = materialize_as_table(right.select(*keys, *compared))
+        stacked = side(left, True).unionByName(side(stored, False))
+        paired = aggregate_together(stacked, keys, together, *per_key)
+    else:
+        paired = side(left, True).unionByName(side(right, False)).groupBy(*keys).agg(*per_key)
     left_rows, right_rows = F.col("_left_rows"), F.col("_right_rows")
     status = first_label(
         {

@@ -4,9 +4,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from quarterbook.history import comparison
 from quarterbook.history.backfill import backfill_history
+from quarterbook.operators import grouping
 from quarterbook.plans import migrate
 from quarterbook.reporting import dimension, queries
 from quarterbook.reporting.dimension import Lookups
@@ -14,8 +16,8 @@ from quarterbook.reporting.reports import legacy_report
 from quarterbook.sources.inputs import Inputs
 from quarterbook.sources.store import Store
 from tests.small_release import REGISTER, ledger_row
-from tests.support import assert_fresh_ids, assert_same_rows, tuples, write_inputs
-from tests.test_scaling import AS_IF_HUGE, settings
+from tests.support import assert_fresh_ids, assert_same_rows, defined, tuples, write_inputs
+from tests.test_scaling import AS_IF_HUGE, a_third_under_one_name, largest_task_share, settings
 
 
 def history_row(quarter: str | None, **changes) -> dict:
@@ -146,3 +148,52 @@ def test_repeated_successors_multiply_report_rows_and_null_ids_match_nothing(spa
         *[("spell-less", "T", None)] * 2,
         ("unmatched", None, None),
     ]
+
+
+def compare(spark, folder):
+    inputs = Inputs(spark, folder)
+    history, ledger = inputs.read("collated_history"), inputs.read("staff_ledger")
+    return comparison.reconcile_history(history, ledger, Lookups.read(inputs))
+
+
+def test_a_comparison_shuffles_the_rows_of_a_name_together(spark, tmp_path, shuffles_of):
+    folder = write_inputs(tmp_path, collated_history=[history_row("1")])
+    routes = [route for _, route in shuffles_of(compare(spark, folder).outcomes)]
+    assert any(re.match(r"hashpartitioning\(series_id, organisation, \d", r) for r in routes)
+
+
+def test_a_crowded_name_is_spread_instead_of_kept_together(spark):
+    rows, name = a_third_under_one_name(spark), ["organisation_name"]
+    with settings(spark, AS_IF_HUGE):
+        counted = grouping.aggregate_together(rows, [*name, "id"], name, F.count("*").alias("n"))
+        assert largest_task_share(counted) < 0.1
+
+
+def test_odd_rows_compare_alike_whether_or_not_they_are_kept_together(spark, tmp_path, monkeypatch):
+    history, held = [history_row("1", organisation=None)], []
+    for name, copies in (("Salt Office", 2), ("Crowded Office", 20)):
+        history += [history_row(quarter, organisation=name) for quarter in ("1", "2", "4", None)]
+        history += [history_row("3", organisation=name)] * copies
+        held += [ledger_row("same id", n, organisation_name=name) for n in (1, 3, None)]
+        held += [ledger_row("blank", 2, organisation_name=name, organisation_id=None, fte=None)]
+    held.append(ledger_row("nameless", 1, organisation_name=None))
+    tables = {"collated_history": history, "staff_ledger": held, "organisations": REGISTER}
+    folder = write_inputs(tmp_path, **tables)
+    monkeypatch.setattr(grouping, "BLOCK_ROWS", 20)
+    counts = compare(spark, folder).summary("series_id").toArrow()
+    assert_same_rows(counts, defined("reconcile_summary", folder))
+    assert tuples(counts, "status", "column_name", "n") == [
+        ("different", None, 4),
+        ("duplicate_key", None, 2),
+        ("equal", None, 2),
+        ("left_only", None, 2),
+        ("mismatch", "fte", 2),
+        ("mismatch", "organisation_type", 4),
+        ("right_only", None, 1),
+    ]
+
+
+def test_empty_tables_have_nothing_to_keep_together(spark, tmp_path):
+    folder = write_inputs(tmp_path)
+    counts = compare(spark, folder).summary("series_id")
+    assert_same_rows(counts, defined("reconcile_summary", folder))
